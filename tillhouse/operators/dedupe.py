@@ -42,25 +42,19 @@ def mark_first(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     flag: str,
-    like: DataFrame | None = None,
+    hot: bool | None = None,
 ) -> DataFrame:
     """Keep all rows and set ``flag`` on exactly one per key, even among identical rows.
 
     If a key is hot, rows first compete within their input partition and only the winners of
-    those heats meet, so no task sees the whole key. ``like`` is a cheaper table with the same
-    keys, to look for hot ones in.
+    those heats meet, so no task sees the whole key. Unless ``hot`` tells, that is measured first.
     """
 
     def wins(*groups: ColumnOrName) -> Column:
         return F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) == 1
 
-    if not is_skewed(rows if like is None else like, keys):
+    if not (is_skewed(rows, keys) if hot is None else hot):
         return rows.withColumn(flag, wins(*keys))
     heats = rows.withColumn("_heat", F.spark_partition_id()).withColumn(flag, wins(*keys, "_heat"))
     losers_heat = F.when(~F.col(flag), F.col("_heat"))
     return heats.withColumn(flag, F.col(flag) & wins(*keys, losers_heat)).drop("_heat")
-
-
-def mark_latest(rows: DataFrame, keys: Sequence[str], by: str, flag: str) -> DataFrame:
-    """Keep all rows and set ``flag`` on the one that :func:`keep_latest` would keep."""
-    return mark_first(rows, keys, newest_first(rows, keys, by), flag)

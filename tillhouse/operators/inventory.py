@@ -39,6 +39,12 @@ def needs_reorder() -> Column:
     return F.expr("(quantity_on_hand <= reorder_point) IS TRUE")
 
 
+def whole_days(stock: DataFrame, touched: DataFrame) -> DataFrame:
+    """All counts of each day that has a count in ``touched``. The filter reaches the scan."""
+    days = [row.snapshot_date for row in touched.select("snapshot_date").distinct().collect()]
+    return stock.where(F.col("snapshot_date").isin(days))
+
+
 def _checked_counts(stock: DataFrame) -> DataFrame:
     """The last count of each position and day, in integers, with a ``reason`` if unusable.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
 from tillhouse.functions.dates import day_of
+from tillhouse.functions.names import quoted
 from tillhouse.functions.rules import Rules
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
 from tillhouse.specs import Dimension
@@ -45,21 +46,25 @@ def current_members(dim: DataFrame, dimension: Dimension, *take: str) -> DataFra
     )
 
 
-def enrich(rows: DataFrame, members: DataFrame, on: str) -> DataFrame:
+def enrich(rows: DataFrame, members: DataFrame, on: str, hot: bool = True) -> DataFrame:
     """Add the columns of ``members``, which has one row per ``on``; null where none matches.
 
     A null id matches nothing. The comparison is null-safe all the same, because that gives
     ``members`` a shuffle of its own even if it was just grouped by ``on``, and Spark only splits
-    a hot join partition when both sides come straight from a shuffle.
+    a hot join partition when both sides come straight from a shuffle. Where no id is ``hot``,
+    a plain comparison lets both sides keep a partitioning they already have.
     """
     named = members.withColumnRenamed(on, "_member").where("_member IS NOT NULL")
-    return rows.join(named, F.col(on).eqNullSafe(F.col("_member")), "left").drop("_member")
+    same = F.expr(f"{quoted(on)} {'<=>' if hot else '='} _member")
+    return rows.join(named, same, "left").drop("_member")
 
 
-def mark_known(rows: DataFrame, parent: DataFrame, on: str, flag: str) -> DataFrame:
+def mark_known(
+    rows: DataFrame, parent: DataFrame, on: str, flag: str, hot: bool = True
+) -> DataFrame:
     """Add ``flag``: whether any row of ``parent`` has the row's value of ``on``."""
     known = parent.select(on).distinct().withColumn(flag, F.lit(True))
-    return enrich(rows, known, on).withColumn(flag, F.col(flag).isNotNull())
+    return enrich(rows, known, on, hot).withColumn(flag, F.isnotnull(flag))
 
 
 def new_members(rows: DataFrame, parent: DataFrame, on: str) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import percent_of, to_cents
+from tillhouse.functions.names import ColumnOrName
 from tillhouse.operators.columns import conform
-from tillhouse.operators.dedupe import keep_latest, mark_first, mark_latest, newest_first
+from tillhouse.operators.dedupe import keep_latest, mark_first, newest_first
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookups import (
     Dimensions,
@@ -27,6 +28,8 @@ from tillhouse.operators.lookups import (
     star_join,
 )
 from tillhouse.operators.routing import trailing_window, with_reason
+from tillhouse.operators.skew import is_skewed
+from tillhouse.session import run_together
 from tillhouse.tables import FACT_SALES
 
 _TRANSACTION = ["transaction_id"]
@@ -112,13 +115,21 @@ def _merge_checks(sales: DataFrame, dims: Dimensions) -> DataFrame:
     return with_reason(sales_profit(keyed), rules)
 
 
-def _possibly_loaded(facts: DataFrame, staged: DataFrame) -> DataFrame:
-    """The facts whose ids lie within the batch's range of ids.
-
-    Tills number their sales upwards, so Parquet statistics rule out most of a long history.
-    """
-    lowest, highest = staged.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    return facts.where(F.col("transaction_id").between(lowest, highest))
+def _rank_and_match(
+    rows: DataFrame, order: Sequence[ColumnOrName], staged: DataFrame, facts: DataFrame | None
+) -> DataFrame:
+    """Flag each transaction's ``_first`` row, and whether the transaction is ``_loaded``."""
+    hot, (lowest, highest) = run_together(
+        staged.sparkSession,
+        lambda: is_skewed(staged, _TRANSACTION),
+        staged.agg(F.min("transaction_id"), F.max("transaction_id")).first,
+    )
+    ranked = mark_first(rows, _TRANSACTION, order, "_first", hot)
+    if facts is None:
+        return ranked.withColumn("_loaded", F.lit(False))
+    # Tills number their sales upwards, so Parquet statistics rule out most of a long history.
+    nearby = facts.where(F.col("transaction_id").between(lowest, highest))
+    return mark_known(ranked, nearby, "transaction_id", "_loaded", hot)
 
 
 def screen_for_merge(staged: DataFrame, facts: DataFrame | None, dims: Dimensions) -> DataFrame:
@@ -127,12 +138,10 @@ def screen_for_merge(staged: DataFrame, facts: DataFrame | None, dims: Dimension
     Of a transaction's rows only the latest extract is considered. Without ``facts``, nothing
     counts as already loaded.
     """
-    rows = mark_latest(staged, _TRANSACTION, "extract_date", "_latest")
-    rules = {"duplicate": ~F.col("_latest")}
-    if facts is not None:
-        rows = mark_known(rows, _possibly_loaded(facts, staged), "transaction_id", "_loaded")
-        rules["already_loaded"] = F.col("_loaded")
-    return _merge_checks(with_reason(rows, rules).drop("_latest", "_loaded"), dims)
+    order = newest_first(staged, _TRANSACTION, "extract_date")
+    rules = {"duplicate": ~F.col("_first"), "already_loaded": F.col("_loaded")}
+    rows = with_reason(_rank_and_match(staged, order, staged, facts), rules)
+    return _merge_checks(rows.drop("_first", "_loaded"), dims)
 
 
 def screen_arrivals(staged: DataFrame, facts: DataFrame, dims: Dimensions) -> DataFrame:
@@ -142,11 +151,10 @@ def screen_arrivals(staged: DataFrame, facts: DataFrame, dims: Dimensions) -> Da
     is cut into batches.
     """
     _, *tie_breaks = newest_first(staged, _TRANSACTION, "extract_date")
-    known = mark_known(staged, _possibly_loaded(facts, staged), "transaction_id", "_loaded")
-    rows = _merge_checks(with_reason(known, {"already_loaded": F.col("_loaded")}), dims)
     order = [F.isnotnull("reason"), "extract_date", *tie_breaks]
-    ranked = mark_first(rows, _TRANSACTION, order, "_first", like=staged)
-    return with_reason(ranked, {"duplicate": ~F.col("_first")}).drop("_loaded", "_first")
+    rules = {"already_loaded": F.col("_loaded"), "duplicate": ~F.col("_first")}
+    rows = _rank_and_match(_merge_checks(staged, dims), order, staged, facts)
+    return with_reason(rows, rules).drop("_first", "_loaded")
 
 
 def screen_for_flow(staged: DataFrame, dims: Dimensions, run_ts: datetime) -> DataFrame:

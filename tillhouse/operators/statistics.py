@@ -34,30 +34,38 @@ def _one_row_per_column(rows: DataFrame, reports: Sequence[str], names: Sequence
     )
 
 
+def _distinct_counts(rows: DataFrame) -> DataFrame:
+    """The exact ``distinct_count`` of each column that has any value.
+
+    Several distinct counts in one aggregate would copy every row, at full width, per column.
+    As narrow pairs of column and value, the repeats of a value collapse before the shuffle.
+    """
+    counts = []
+    for data_type in dict.fromkeys(field.dataType for field in rows.schema):
+        names = [field.name for field in rows.schema if field.dataType == data_type]
+        counts.append(
+            rows.select(F.posexplode(F.array(*names)).alias("pos", "value"))
+            .groupBy("pos")
+            .agg(F.count_distinct("value").alias("distinct_count"))
+            .select(F.lit(names)[F.col("pos")].alias("column_name"), "distinct_count")
+        )
+    return union_branches(*counts)
+
+
 def table_statistics(rows: DataFrame) -> DataFrame:
     """Exact row, null and distinct counts of every column, and its least and greatest value."""
     fields = rows.schema.fields
     ranges = [
         f"""struct(
             count(*) AS row_count,
-            count_if({quoted(f.name)} IS NULL) AS null_count,
+            count(*) - count({quoted(f.name)}) AS null_count,
             {_as_text(f"min({quoted(f.name)})", f.dataType)} AS min_value,
             {_as_text(f"max({quoted(f.name)})", f.dataType)} AS max_value)"""
         for f in fields
     ]
-    # Counting many columns distinctly at once would copy every row, at full width, per column.
-    # As narrow (column, text) pairs, the repeats of a value collapse before the shuffle.
-    texts = ", ".join(f"CAST({quoted(f.name)} AS STRING)" for f in fields)
-    distinct = (
-        rows.selectExpr(f"posexplode(array({texts})) AS (pos, text)")
-        .where("text IS NOT NULL")
-        .groupBy("pos")
-        .agg(F.count_distinct("text").alias("distinct_count"))
-        .select(F.lit(rows.columns)[F.col("pos")].alias("column_name"), "distinct_count")
-    )
     return (
         _one_row_per_column(rows, ranges, rows.columns)
-        .join(distinct, "column_name", "left")
+        .join(_distinct_counts(rows), "column_name", "left")
         .selectExpr(
             "column_name",
             "row_count",
@@ -77,7 +85,7 @@ def partition_statistics(rows: DataFrame, partition: str) -> DataFrame:
     columns = [
         F.expr(
             f"""struct(
-                count_if({name} IS NULL) AS nulls, min({name}) AS least, max({name}) AS most,
+                count(*) - count({name}) AS nulls, min({name}) AS least, max({name}) AS most,
                 hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name}))) AS sketch) AS {name}"""
         )
         for name in map(quoted, rows.columns)

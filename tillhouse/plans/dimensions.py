@@ -79,11 +79,18 @@ def load_products(
 def load_product_versions(
     warehouse: Warehouse, dim: DataFrame, updates: DataFrame, run_ts: datetime
 ) -> Revision:
-    """Keep product history instead: each complete record that changes something is a version."""
+    """Keep product history instead: each complete record that changes something is a version.
+
+    The table remembers the last update it holds, so no update is applied twice.
+    """
+    table = warehouse.table(DIM_PRODUCT)
 
     def version(records: DataFrame) -> Revision:
-        revision = scd2_replay(dim, records, PRODUCT, run_ts, ["received_at", "update_id"])
-        warehouse.table(DIM_PRODUCT).replace(revision.dimension)
+        applied = table.bookmark
+        unread = records if applied is None else records.where(F.col("update_id") > applied)
+        revision = scd2_replay(dim, unread, PRODUCT, run_ts, ["received_at", "update_id"])
+        last = unread.agg(F.coalesce(F.max("update_id"), F.lit(applied))).first()[0]
+        table.replace(revision.dimension, bookmark=last)
         return revision
 
     records = master_records(updates, "product_row", PRODUCT)

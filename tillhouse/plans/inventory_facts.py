@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
 from tillhouse.operators.columns import conform
-from tillhouse.operators.inventory import screen_stock
+from tillhouse.operators.inventory import screen_stock, whole_days
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.routing import Split, split_by_reason
@@ -20,12 +20,7 @@ from tillhouse.tables import FACT_INVENTORY
 
 def days_touched_since(stock: DataFrame, since: datetime) -> DataFrame:
     """All counts of each day for which any count was extracted at or after ``since``."""
-    touched = stock.where(F.col("extract_date") >= moment(since))
-    return stock.where(F.col("snapshot_date").isin(_days(touched.select("snapshot_date").distinct())))
-
-
-def _days(rows: DataFrame) -> list[date]:
-    return [row.snapshot_date for row in rows.collect()]
+    return whole_days(stock, stock.where(F.col("extract_date") >= moment(since)))
 
 
 def load_inventory(
@@ -47,7 +42,7 @@ def load_inventory(
         facts = assign_keys(rows, table.read(), "inventory_key", FACT_INVENTORY.layout)
         if table.exists():
             by_day = screened.groupBy("snapshot_date").agg(F.expr("any(reason IS NULL) AS usable"))
-            table.empty_partitions(_days(by_day.where("NOT usable")))
+            table.empty_partitions(day for day, usable in by_day.collect() if not usable)
         table.replace_partitions(facts)
         return facts
 

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key_of
 from tillhouse.operators import quality
 from tillhouse.operators.calendar import Calendar
-from tillhouse.operators.inventory import SUPPLY_WINDOW_DAYS
+from tillhouse.operators.inventory import SUPPLY_WINDOW_DAYS, whole_days
+from tillhouse.operators.lookups import Dimensions
 from tillhouse.plans import cleansing, dimensions, extracts
 from tillhouse.plans.audit import BatchLog, Step, record_issues
 from tillhouse.plans.bookmarks import WATERMARK_COLUMNS, Watermarks
 from tillhouse.plans.inventory_facts import load_inventory
 from tillhouse.plans.maintenance import refresh_statistics
-from tillhouse.plans.sales_facts import append_new_sales
+from tillhouse.plans.sales_facts import append_new_sales, with_waiting_sales
 from tillhouse.plans.summaries import refresh_summaries
 from tillhouse.sources.landing import scan_table
 from tillhouse.sources.warehouse import Warehouse, batch_label
@@ -47,8 +48,10 @@ class Sources:
     @classmethod
     def landed(cls, spark: SparkSession, data_dir: str, only: Sequence[str] = ()) -> Sources:
         """The sources in a landing folder: all of them, or ``only`` those named."""
-        names = only or [field.name for field in fields(cls)]
-        return cls(**{name: scan_table(spark, data_dir, name) for name in names})
+        return cls(**{name: scan_table(spark, data_dir, name) for name in only or SOURCE_NAMES})
+
+
+SOURCE_NAMES = tuple(field.name for field in fields(Sources))
 
 
 def run_nightly(
@@ -122,7 +125,8 @@ class _Night:
     def _extract(self, source: str, stage: Callable[..., DataFrame]) -> int:
         rows = getattr(self.sources, source)
         if source in ("pos_sales", "stock_levels"):
-            rows = extracts.unread_rows(self.marks, source, rows, self.run_ts, self.lookback)
+            unread = extracts.unread_rows(self.marks, source, rows, self.run_ts, self.lookback)
+            rows = whole_days(rows, unread) if source == "stock_levels" else unread
         staged = stage(self.warehouse, rows, self.run_ts)
         self.extracted[source] = extracts.measure_extract(source, staged, self.run_ts)
         return self.extracted[source].row_count
@@ -160,17 +164,18 @@ class _Night:
         members = quality.known_members(dims)
         steps, inspections = {}, {}
         if "pos_sales" in self.extracted:
-            sales = self._staged("pos_sales")
-            inspections["pos_sales"] = quality.inspect_sales(sales, members)
-            steps["merge_sales"] = lambda: append_new_sales(
-                self.warehouse, sales, dims, self.run_ts
-            ).count()
+            inspections["pos_sales"] = quality.inspect_sales(self._staged("pos_sales"), members)
+            steps["merge_sales"] = partial(self._merge_sales, dims)
         if "stock_levels" in self.extracted:
             inspections["stock_levels"] = quality.inspect_stock(self._staged("stock_levels"), members)
         if inspections:
             steps["log_issues"] = lambda: record_issues(self.warehouse, inspections, self.run_ts)
         return steps
 
+    def _merge_sales(self, dims: Dimensions) -> int:
+        sales = with_waiting_sales(self.warehouse, self._staged("pos_sales"), self.run_ts)
+        return append_new_sales(self.warehouse, sales, dims, self.run_ts).count()
+
     def report_steps(self) -> dict[str, Step]:
         """What depends on the finished sales facts, as days of supply do."""
         steps = {"refresh_summaries": lambda: refresh_summaries(self.warehouse)}

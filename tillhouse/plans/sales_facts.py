@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
 from tillhouse.operators.constraints import missing_value_rules
-from tillhouse.operators.lookups import Dimensions, missing_key_rules
+from tillhouse.operators.lookups import Dimensions, missing_key_rules, new_members
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
 from tillhouse.operators.sales import screen_for_flow, screen_for_merge, to_facts
 from tillhouse.plans.maintenance import refresh_statistics
@@ -62,6 +62,23 @@ def append_new_sales(
     return _write_facts(warehouse, split, dims, existing, run_ts, StoredTable.append, batch)
 
 
+def with_waiting_sales(warehouse: Warehouse, staged: DataFrame, run_ts: datetime) -> DataFrame:
+    """``staged``, plus the sales that an earlier run held back for an unknown store or product.
+
+    Each run quarantines again those that must go on waiting, so its last such batch has them all.
+    """
+    quarantine = warehouse.quarantine(FACT_SALES.name)
+    if not quarantine.exists():
+        return staged
+    batch = F.col("batch")
+    held = quarantine.read().where("reason IN ('unknown_store', 'unknown_product')")
+    last_batch = held.where(batch < batch_label(run_ts)).agg(F.max(batch)).first()[0]
+    if last_batch is None:
+        return staged
+    waiting = held.where(batch == last_batch).select(*staged.columns)
+    return staged.union(materialize(new_members(waiting, staged, "transaction_id")))
+
+
 def merge_sales(
     warehouse: Warehouse, staged: DataFrame, dims: Dimensions, run_ts: datetime
 ) -> DataFrame:

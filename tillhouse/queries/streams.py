@@ -24,7 +24,7 @@ def stream_supplier_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = new_warehouse(spark), work_folder(spark, "price-files")
     for files in in_any_order(scan_table(spark, data_dir, "supplier_files"), "file_name"):
         land_files(files, folder)
-        drain(staging.stage_arriving_prices(warehouse, watch_price_folder(spark, folder)))
+        drain(spark, staging.stage_arriving_prices(warehouse, watch_price_folder(spark, folder)))
     prices = staging.streamed_prices(warehouse).accepted
     return prices.groupBy("file_name", "supplier_id").agg(
         F.count("*").alias("prices"),

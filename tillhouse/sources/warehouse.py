@@ -1,7 +1,7 @@
 """Warehouse tables as plain Parquet folders.
 
 A table lives in ``<root>/<layer>/<name>/``. Replacing it writes the next numbered folder
-(``v000001``, ``v000002``, ...) and then publishes that folder by adding its schema file. Readers
+(``v000001``, ``v000002``, ...) and then publishes that folder by adding a small manifest. Readers
 use the highest published folder, so a replacement takes effect whole or not at all, and a job can
 read the table it is replacing. One job writes to a table at a time.
 """
@@ -12,7 +12,7 @@ import json
 import re
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,11 @@ from tillhouse.operators.columns import conform
 from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.routing import Split
 from tillhouse.session import control_rows, run_together
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, one_listing_task_per_core
 from tillhouse.specs import TableSpec
 from tillhouse.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE
 
-SCHEMA_FILE = "_schema.json"
+MANIFEST_FILE = "_manifest.json"
 
 PartitionValue = str | int | date
 Result = TypeVar("Result")
@@ -53,25 +53,27 @@ class Versions:
         return sorted(int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name))
 
     def is_published(self, number: int) -> bool:
-        return self._folder.has(self._schema_file(number))
+        return self._folder.has(self._manifest_file(number))
 
     def latest(self) -> int | None:
         return next(filter(self.is_published, reversed(self.begun())), None)
 
-    def publish(self, number: int, schema: StructType) -> None:
-        self._folder.add_text(self._schema_file(number), schema.json())
+    def publish(self, number: int, schema: StructType, bookmark: int | None = None) -> None:
+        manifest = {"schema": schema.jsonValue(), "bookmark": bookmark}
+        self._folder.add_text(self._manifest_file(number), json.dumps(manifest))
 
-    def schema(self, number: int) -> StructType:
-        return StructType.fromJson(json.loads(self._folder.read_text(self._schema_file(number))))
+    def manifest(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(self._manifest_file(number)))
 
     def read(self, *numbers: int, schema: StructType | None = None) -> DataFrame:
-        schema = schema or self.schema(numbers[-1])
-        rows = self._spark.read.schema(schema).parquet(*map(self.path, numbers))
+        schema = schema or StructType.fromJson(self.manifest(numbers[-1])["schema"])
+        with one_listing_task_per_core(self._spark):
+            rows = self._spark.read.schema(schema).parquet(*map(self.path, numbers))
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     @staticmethod
-    def _schema_file(number: int) -> str:
-        return f"v{number:06d}/{SCHEMA_FILE}"
+    def _manifest_file(number: int) -> str:
+        return f"v{number:06d}/{MANIFEST_FILE}"
 
 
 class StoredTable:
@@ -97,6 +99,12 @@ class StoredTable:
         version = self.version
         return None if version is None else self._versions.path(version)
 
+    @property
+    def bookmark(self) -> int | None:
+        """What the last :meth:`replace` noted of how far it had read its input."""
+        version = self.version
+        return None if version is None else self._versions.manifest(version)["bookmark"]
+
     def exists(self) -> bool:
         return self.version is not None
 
@@ -119,9 +127,12 @@ class StoredTable:
         self.replace(self._no_rows())
 
     def replace(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        bookmark: int | None = None,
     ) -> StoredTable:
-        """Replace the whole table at once.
+        """Replace the whole table, and its bookmark, at once.
 
         ``check`` sees the written rows before anyone else does. If it or the write raises,
         the table stays as it was.
@@ -131,7 +142,7 @@ class StoredTable:
         self._writer(rows).parquet(self._versions.path(number))
         if check:
             check(self._versions.read(number, schema=rows.schema))
-        self._versions.publish(number, rows.schema)
+        self._versions.publish(number, rows.schema, bookmark)
         return self
 
     def append(self, rows: DataFrame) -> StoredTable:

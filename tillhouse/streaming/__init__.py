@@ -1,5 +1,5 @@
 """Incremental loads as Structured Streaming jobs.
 
-Each job returns its configured writers, so the caller chooses between running them without end
+Each job returns its configured writer, so the caller chooses between running it without end
 and draining what has arrived. Checkpoints lie in the warehouse, beside the tables they guard.
 """

@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import moment
 from tillhouse.session import work_folder
-
-Writers = DataStreamWriter | Sequence[DataStreamWriter]
+from tillhouse.sources.files import one_listing_task_per_core
 
 DELIVERIES = 3
 
@@ -22,17 +21,14 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType, **options
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def drain(writers: Writers) -> None:
-    """Start from the checkpoints, process all that has arrived, and stop."""
-    queries = []
+def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Start a stream from its checkpoint, process all that has arrived, and stop."""
+    with one_listing_task_per_core(spark):
+        query = writer.trigger(availableNow=True).start()
     try:
-        for writer in [writers] if isinstance(writers, DataStreamWriter) else writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def in_any_order(rows: DataFrame, *by: str, parts: int = DELIVERIES) -> list[DataFrame]:
@@ -52,7 +48,7 @@ def in_time_order(rows: DataFrame, column: str, parts: int = DELIVERIES) -> list
     return [*deliveries, rows]
 
 
-def replay(deliveries: Sequence[DataFrame], job: Callable[[DataFrame], Writers]) -> None:
+def replay(deliveries: Sequence[DataFrame], job: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Feed archived rows to a streaming job, to seed its tables or to rehearse a change to it.
 
     The job is started for each delivery and stopped after it, so every batch but the first
@@ -62,4 +58,4 @@ def replay(deliveries: Sequence[DataFrame], job: Callable[[DataFrame], Writers])
     inbox = work_folder(spark, "inbox")
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
-        drain(job(watch_folder(spark, inbox, schema)))
+        drain(spark, job(watch_folder(spark, inbox, schema)))

@@ -1,4 +1,7 @@
-"""Streams that append to staging through Spark's file sink, which commits each batch once."""
+"""Streams that append to staging through Spark's file sink, which commits each batch once.
+
+Good and bad rows go to two partitions of one sink, so they are committed together.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import epoch_micros
+from tillhouse.operators.columns import union_branches
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
 from tillhouse.plans.extracts import TILL_COLUMNS
-from tillhouse.sources.price_files import check_price_lines, split_price_lines
+from tillhouse.sources.price_files import check_price_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.state import stream_folder
 from tillhouse.tables import STAGED_PRICES, STAGED_SALES
@@ -18,42 +22,42 @@ from tillhouse.tables import STAGED_PRICES, STAGED_SALES
 REPLAY_DAYS = 7
 
 
-def _append(rows: DataFrame, folder: str) -> DataStreamWriter:
-    options = {"path": f"{folder}/rows", "checkpointLocation": f"{folder}/checkpoint"}
-    return rows.writeStream.format("parquet").options(**options)
-
-
-def _append_both(warehouse: Warehouse, name: str, split: Split) -> list[DataStreamWriter]:
+def _append(warehouse: Warehouse, name: str, checked: DataFrame) -> DataStreamWriter:
     folder = stream_folder(warehouse, name)
-    return [_append(rows, f"{folder}/{side}") for side, rows in split._asdict().items()]
+    return (
+        checked.withColumn("outcome", F.expr("IF(reason IS NULL, 'staged', 'quarantined')"))
+        .writeStream.format("parquet")
+        .partitionBy("outcome")
+        .options(path=f"{folder}/rows", checkpointLocation=f"{folder}/checkpoint")
+    )
 
 
-def _read_both(warehouse: Warehouse, name: str, *schemas: StructType | str) -> Split:
-    folder = stream_folder(warehouse, name)
-    return Split(
-        *[
-            warehouse.spark.read.schema(schema).parquet(f"{folder}/{side}/rows")
-            for side, schema in zip(Split._fields, schemas)
-        ]
-    )
+def _read(warehouse: Warehouse, name: str, outcome: str, schema: StructType) -> DataFrame:
+    reader = warehouse.spark.read.schema(StructType([*schema]).add("outcome", "string"))
+    rows = reader.parquet(f"{stream_folder(warehouse, name)}/rows")
+    return rows.where(F.col("outcome") == outcome).drop("outcome")
 
 
-def stage_arriving_prices(warehouse: Warehouse, files: DataFrame) -> list[DataStreamWriter]:
+def stage_arriving_prices(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
     """Append the good lines of arriving price files to staging, and set the bad ones aside."""
-    prices, bad_lines = split_price_lines(check_price_lines(files))
-    stamped = prices.withColumn("extract_date", F.localtimestamp())
-    return _append_both(warehouse, "prices", Split(stamped, bad_lines))
+    lines = check_price_lines(files).withColumns(
+        {"extract_date": F.localtimestamp(), "line": F.expr("IF(reason IS NULL, NULL, line)")}
+    )
+    return _append(warehouse, "prices", lines)
 
 
 def streamed_prices(warehouse: Warehouse) -> Split:
     """What :func:`stage_arriving_prices` has committed."""
-    bad_lines = "file_name string, line_number int, line string, reason string"
-    return _read_both(warehouse, "prices", STAGED_PRICES.schema, bad_lines)
+    bad_lines = StructType.fromDDL("file_name string, line_number int, line string, reason string")
+    return Split(
+        _read(warehouse, "prices", "staged", STAGED_PRICES.schema),
+        _read(warehouse, "prices", "quarantined", bad_lines),
+    )
 
 
 def stage_first_copies(
     warehouse: Warehouse, sales: DataFrame, days: int = REPLAY_DAYS
-) -> list[DataStreamWriter]:
+) -> DataStreamWriter:
     """Stage each distinct sale once, from a stream in extract order, remembering only ``days``.
 
     Rows that are too old to be told from a replay, or dated after their extract, are set aside
@@ -71,11 +75,13 @@ def stage_first_copies(
         .dropDuplicates()
         .drop("event_time")
     )
-    return _append_both(warehouse, "sales", Split(first_copies, set_aside))
+    return _append(warehouse, "sales", union_branches(first_copies, set_aside))
 
 
 def streamed_sales(warehouse: Warehouse) -> Split:
     """What :func:`stage_first_copies` has committed."""
-    staged = StructType([STAGED_SALES.schema[name] for name in TILL_COLUMNS])
-    set_aside = STAGED_SALES.schema_without("batch").add("reason", "string")
-    return _read_both(warehouse, "sales", staged, set_aside)
+    arrived = STAGED_SALES.schema_without("batch")
+    return Split(
+        _read(warehouse, "sales", "staged", arrived).select(*TILL_COLUMNS),
+        _read(warehouse, "sales", "quarantined", arrived.add("reason", "string")),
+    )
