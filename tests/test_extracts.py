@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NEXT_RUN, RUN, data_files, table, values
 from tillhouse.errors import UnknownSourceError
-from tillhouse.operators.increments import BEGINNING_OF_TIME, high_water, last_extract_time
+from tillhouse.operators.increments import BEGINNING_OF_TIME, high_water, last_extract_times
 from tillhouse.plans import extracts, feeds
 from tillhouse.plans.backfill import Backfill
 from tillhouse.plans.bookmarks import Watermarks
@@ -67,7 +67,7 @@ def test_a_retried_sales_extract_stages_the_same_rows_and_the_next_adds_to_them(
     assert Watermarks(seeded).get("pos_sales") == datetime(2024, 1, 15, 9)
     log = seeded.read(EXTRACT_LOG)
     assert values(log, "extract_date", "row_count") == [(RUN, 1), (NEXT_RUN, 2)]
-    assert (last_extract_time(log, "POS"), last_extract_time(log, "CRM")) == (NEXT_RUN, None)
+    assert values(last_extract_times(log, NEXT_RUN), "last_extract") == [NEXT_RUN]
 
 
 def test_a_lookback_catches_a_late_sale(spark, seeded):

@@ -143,6 +143,27 @@ def test_two_nights_from_the_command_line(spark, data_dir, tmp_path, capsys):
     assert "advance_watermarks" in capsys.readouterr().out
 
 
+def test_a_night_can_read_plain_exports(spark, data_dir, tmp_path):
+    # The customer is made up.
+    exports = {
+        "pos_sales.csv": "T1,S1,P1,,2024-01-14 09:15:00,2,20.00,0,40.00",
+        "stock_levels.csv": "S1,P1,7,0,2024-01-10,5,2024-01-15",
+        "crm_customers.csv": "C2,Bo,Ek,,555-0102,,,,01234,US,Plus,5,,2022-03-04,2024-01-10,1",
+        "supplier_files/pricing_a.csv": "V1,P1,11.50,2024-01-02",
+    }
+    (tmp_path / "supplier_files").mkdir()
+    for name, line in exports.items():
+        (tmp_path / name).write_text(f"a header\n{line}\n")
+
+    only = ("pos_sales", "stock_levels", "crm_customers", "supplier_files")
+    root = warehouse_copy(spark, data_dir, tables.DIM_STORE, tables.DIM_PRODUCT).root
+    warehouse = run_nightly(spark, Sources.landed(spark, str(tmp_path), only), root, RUN)
+    assert values(warehouse.read(tables.FACT_SALES), "customer_key", "revenue") == [(-1, 40)]
+    assert values(warehouse.read(tables.FACT_INVENTORY), "days_of_supply") == [7 * 28 // 2]
+    assert values(warehouse.read(tables.DIM_CUSTOMER), "zip_code") == ["01234"]
+    assert values(warehouse.read(tables.STAGED_PRICES), "supplier_id") == ["V1"]
+
+
 def test_queries_from_the_command_line(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(find_queries())

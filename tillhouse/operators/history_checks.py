@@ -12,7 +12,7 @@ from tillhouse.functions.names import packed
 from tillhouse.functions.rules import all_that_apply, attributes_differ
 from tillhouse.operators.lookups import enrich
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.session import materialize
+from tillhouse.session import broadcast_if_small, materialize
 from tillhouse.specs import Dimension
 from tillhouse.tables import CUSTOMER
 
@@ -68,9 +68,8 @@ def repair_history(dim: DataFrame, dimension: Dimension) -> Repair:
     )
     mended = groups.annotate(judged.where("_survives"), following={"_next": F.col("start_date")})
     mended = mended.withColumns({"end_date": F.col("_next"), "is_current": F.isnull("_next")})
-    return Repair(
-        mended.select(*dim.columns), judged.where("NOT _survives").select(key, "surviving_key")
-    )
+    merged = judged.where("NOT _survives").select(key, "surviving_key")
+    return Repair(mended.select(*dim.columns), broadcast_if_small(merged))
 
 
 def repoint_facts(facts: DataFrame, merged: DataFrame, key: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.lookups import enrich
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.routing import after_watermark
+from tillhouse.session import broadcast_if_small, materialize
 
 # The high-water mark of a table that holds nothing yet.
 BEGINNING_OF_TIME = datetime(1900, 1, 1)
@@ -87,22 +88,31 @@ def extract_trend(log: DataFrame) -> DataFrame:
     )
 
 
-def last_extract_time(log: DataFrame, source_system: str) -> datetime | None:
-    """When a system was last extracted with success, if ever."""
-    done = log.where((F.col("source_system") == source_system) & F.expr("extract_status = 'Success'"))
-    return done.agg(F.max("extract_date")).first()[0]
+def last_extract_times(log: DataFrame, run_ts: datetime) -> DataFrame:
+    """Per source, its last successful extract, the days since, and the nights it ever missed."""
+    today, first_day = F.lit(run_ts.date()), day_of(F.min("extract_date"))
+    nights = F.count_distinct(day_of("extract_date"))
+    return (
+        log.where(F.expr("extract_status = 'Success'") & (F.col("extract_date") <= moment(run_ts)))
+        .groupBy("source_table", "source_system")
+        .agg(
+            F.max("extract_date").alias("last_extract"),
+            F.datediff(today, day_of(F.max("extract_date"))).alias("days_since"),
+            F.sum("row_count").alias("rows_extracted"),
+            (F.datediff(today, first_day) + 1 - nights).alias("missed_nights"),
+        )
+    )
 
 
 def late_arrivals(staged: DataFrame, lookback: timedelta) -> DataFrame:
     """Per extract, the sales that a strict time bookmark would lose, with and without a lookback."""
     times = ["extract_date", "transaction_date"]
-    extracts = staged.select("extract_date").distinct()
-    extracts = OrderedGroups(extracts, [], ["extract_date"]).annotate(
-        extracts, previous={"previous_extract": F.col("extract_date")}
-    )
+    dates = staged.select("extract_date").distinct()
+    before = {"previous_extract": F.col("extract_date")}
+    extracts = materialize(OrderedGroups(dates, [], ["extract_date"]).annotate(dates, before))
     arrivals = keep_first(staged.select("transaction_id", *times), ["transaction_id"], times)
     sold, previous = F.col("transaction_date"), F.col("previous_extract")
-    dated = enrich(arrivals.select(*times), extracts, "extract_date")
+    dated = enrich(arrivals.select(*times), broadcast_if_small(extracts), "extract_date")
     return (
         union_branches(dated, extracts)
         .groupBy("extract_date", "previous_extract")

@@ -90,7 +90,8 @@ class OrderedGroups:
         ranged = in_ranges(rows, self._keys + self._order)
         ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
         piece = [*self._keys, "_range"]
-        inside = ranged.withColumns(
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        inside = ranged.repartitionById(tasks, "_range").withColumns(
             _neighbours(Window.partitionBy(*piece).orderBy(*self._order), *wanted)
         )
         # Only a range's first and last key can cross a cut: at most two rows per range.

@@ -17,6 +17,7 @@ from tillhouse.functions.names import packed, quoted
 from tillhouse.operators.columns import union_branches
 from tillhouse.operators.lookups import enrich, mark_known
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.session import broadcast_if_small, materialize
 from tillhouse.specs import Dimension
 
 SHORT_HISTORY = 64
@@ -46,6 +47,7 @@ def with_version_at(
     long_lived = versions.groupBy(member).count().where(F.col("count") > short_history)
     if long_lived.isEmpty():
         return _from_arrays(events, time, versions, member)
+    events, long_lived = materialize(events), broadcast_if_small(materialize(long_lived))
 
     def part(rows: DataFrame, condition: str) -> DataFrame:
         return mark_known(rows, long_lived, member, "_long").where(condition).drop("_long")

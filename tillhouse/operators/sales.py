@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import percent_of, to_cents
 from tillhouse.functions.names import ColumnOrName
+from tillhouse.functions.rules import all_that_apply
 from tillhouse.operators.columns import conform
 from tillhouse.operators.dedupe import keep_latest, mark_first, newest_first
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookups import (
     Dimensions,
+    lookup,
     lookup_customer_key,
+    lookup_date_key,
     lookup_required_keys,
     mark_known,
     missing_key_rules,
@@ -30,6 +33,7 @@ from tillhouse.operators.lookups import (
 from tillhouse.operators.routing import trailing_window, with_reason
 from tillhouse.operators.skew import is_skewed
 from tillhouse.session import run_together
+from tillhouse.specs import MONEY
 from tillhouse.tables import FACT_SALES
 
 _TRANSACTION = ["transaction_id"]
@@ -184,3 +188,32 @@ def key_new_transactions(staged: DataFrame, facts: DataFrame) -> DataFrame:
     )
     unloaded = first_sold.join(facts.select("transaction_id").distinct(), _TRANSACTION, "left_anti")
     return assign_keys(unloaded, facts, "sales_key", ["transaction_date", "transaction_id"])
+
+
+def mend_facts(facts: DataFrame, dims: Dimensions) -> DataFrame:
+    """Every fact with its faults mended and listed in ``repairs``, or a ``reason`` to remove it.
+
+    Of a transaction that was loaded more than once, the last load stays. A fact without a cost
+    takes that of the product version it points at, and one whose date key is not the day of its
+    sale takes that day's. What the dimensions cannot tell is left as it is.
+    """
+    last = mark_first(facts, _TRANSACTION, [F.desc("load_date"), F.desc("sales_key")], "_last")
+    costed, _ = lookup(last, dims.product, "product_key", ["unit_cost"], {"unit_cost": None})
+    renamed = costed.withColumnsRenamed({"date_key": "_loaded_key", "cost": "_loaded_cost"})
+    repairs = {
+        "date_key": F.expr("date_key <> _loaded_key"),
+        "cost": F.expr("_loaded_cost IS NULL AND cost IS NOT NULL"),
+    }
+    return (
+        lookup_date_key(renamed, dims.date, "transaction_date")
+        .withColumn("cost", F.expr("coalesce(_loaded_cost, quantity * unit_cost)").try_cast(MONEY))
+        .withColumns(
+            {
+                "repairs": all_that_apply(repairs),
+                "date_key": F.coalesce("date_key", "_loaded_key"),
+                "gross_profit": F.expr("coalesce(gross_profit, revenue - cost)").try_cast(MONEY),
+                "reason": F.when(~F.col("_last"), "loaded_twice"),
+            }
+        )
+        .select(*facts.columns, "repairs", "reason")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import packed, quoted
@@ -30,29 +30,38 @@ def latest_records(records: DataFrame, dimension: Dimension) -> DataFrame:
     return latest.drop("update_id", "received_at")
 
 
-def scd1_apply(
-    dim: DataFrame, source: DataFrame, dimension: Dimension, run_ts: datetime
-) -> DataFrame:
-    """The whole dimension after an upsert from ``source``, which has one row per member.
+def _is_live(dim: DataFrame) -> Column:
+    return F.col("is_current") if "is_current" in dim.columns else F.lit(True)
 
-    A member keeps its key and takes all the source's attributes, nulls included. Expired rows and
-    members that the source does not mention stay as they are. ``change_kind`` tells what happened
-    to each row: ``inserted``, ``updated`` or ``unchanged``.
+
+def scd1_overwrite(dim: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
+    """The dimension with attributes overwritten from ``source``, which has one row per member.
+
+    A member keeps its key and takes all attributes that the source has, nulls included. Expired
+    rows and members that the source does not mention stay as they are. ``change_kind`` tells
+    whether a row was ``updated`` or is ``unchanged``.
     """
     member = dimension.business_key
     attributes = [name for name in source.columns if name != member and name in dim.columns]
-    live = F.col("is_current") if "is_current" in dim.columns else F.lit(True)
-
-    matched = enrich(dim, source.select(member, packed(attributes).alias("_new")), member)
-    updated = live & F.isnotnull("_new") & attributes_differ(attributes, "_new")
+    updated = _is_live(dim) & F.isnotnull("_new") & attributes_differ(attributes, "_new")
     overwritten = {
-        name: F.expr("IF(_updated, _new.{0}, {0})".format(quoted(name))) for name in attributes
+        name: F.expr(f"IF(_updated, _new.{quoted(name)}, {quoted(name)})") for name in attributes
     }
-    kind = F.expr("IF(_updated, 'updated', 'unchanged')")
-    kept = matched.withColumn("_updated", updated).withColumns({**overwritten, "change_kind": kind})
+    return (
+        enrich(dim, source.select(member, packed(attributes).alias("_new")), member)
+        .withColumn("_updated", updated)
+        .withColumns({**overwritten, "change_kind": F.expr("IF(_updated, 'updated', 'unchanged')")})
+        .drop("_new", "_updated")
+    )
+
 
-    unseen = conform(new_members(source, dim.where(live), member), dimension.table, run_ts)
+def scd1_apply(
+    dim: DataFrame, source: DataFrame, dimension: Dimension, run_ts: datetime
+) -> DataFrame:
+    """Like :func:`scd1_overwrite`, and members without a live row are ``inserted`` as well."""
+    member = dimension.business_key
+    unseen = conform(new_members(source, dim.where(_is_live(dim)), member), dimension.table, run_ts)
     inserted = assign_keys(unseen, dim, dimension.surrogate_key, [member])
-    return kept.drop("_new", "_updated").unionByName(
+    return scd1_overwrite(dim, source, dimension).unionByName(
         inserted.withColumn("change_kind", F.lit("inserted"))
     )

@@ -20,8 +20,9 @@ from tillhouse.operators.history import (
     scd2_replay,
     scd_classify,
 )
+from tillhouse.operators.pricing import effective_cost
 from tillhouse.operators.routing import Split, conditional_split
-from tillhouse.operators.upsert import latest_records, master_records, scd1_apply
+from tillhouse.operators.upsert import latest_records, master_records, scd1_apply, scd1_overwrite
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse, batch_label
 from tillhouse.tables import (
@@ -42,9 +43,12 @@ CHANGING_ATTRIBUTES = ("loyalty_tier", "segment", "address", "city", "state")
 def load_calendar(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Add the calendar's days that the date dimension lacks."""
     table = warehouse.table(DIM_DATE)
+    days = build_date_dim(warehouse.spark, calendar)
+    if not table.exists():
+        return table.replace(days).read()
     known = table.read()
-    missing = build_date_dim(warehouse.spark, calendar).join(known, "date_key", "left_anti")
-    return table.replace(known.unionByName(missing)).read()
+    missing = days.join(known, "date_key", "left_anti")
+    return known if missing.isEmpty() else table.replace(known.unionByName(missing)).read()
 
 
 def load_stores(
@@ -76,6 +80,16 @@ def load_products(
     return warehouse.load_split(records, "product_records", batch_label(run_ts), upsert)
 
 
+def load_supplier_costs(
+    warehouse: Warehouse, dim: DataFrame, prices: DataFrame, run_ts: datetime
+) -> DataFrame:
+    """Set each current product's cost to the supplier price in force, if that is above zero."""
+    costs = effective_cost(prices, run_ts.date()).where("unit_cost > 0")
+    products = scd1_overwrite(dim, costs.select("product_id", "unit_cost"), PRODUCT)
+    table = warehouse.table(DIM_PRODUCT)
+    return table.replace(products, bookmark=table.bookmark).read()
+
+
 def load_product_versions(
     warehouse: Warehouse, dim: DataFrame, updates: DataFrame, run_ts: datetime
 ) -> Revision:

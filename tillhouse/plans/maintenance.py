@@ -1,17 +1,22 @@
-"""Upkeep of stored tables: layout, statistics and the repair of damaged history."""
+"""Upkeep of stored tables: layout, statistics and the repair of damaged history and facts."""
 
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
 from tillhouse.operators.history_checks import Repair, repair_history, repoint_facts
+from tillhouse.operators.lookups import Dimensions
+from tillhouse.operators.routing import split_by_reason
+from tillhouse.operators.sales import mend_facts
 from tillhouse.operators.skew import in_ranges
 from tillhouse.operators.statistics import combine_statistics, partition_statistics, table_statistics
-from tillhouse.sources.warehouse import StoredTable, Warehouse
+from tillhouse.session import materialize
+from tillhouse.sources.warehouse import StoredTable, Warehouse, batch_label
 from tillhouse.specs import TableSpec
 from tillhouse.tables import CUSTOMER, DIM_CUSTOMER, FACT_SALES
 
@@ -87,3 +92,20 @@ def repair_customers(warehouse: Warehouse, dim: DataFrame, facts: DataFrame) ->
     repointed = repoint_facts(facts, repair.merged, CUSTOMER.surrogate_key)
     warehouse.table(FACT_SALES).replace(in_ranges(repointed, FACT_SALES.layout))
     return Repair(warehouse.table(DIM_CUSTOMER).replace(repair.dimension).read(), repair.merged)
+
+
+def repair_facts(
+    warehouse: Warehouse, facts: DataFrame, dims: Dimensions, run_ts: datetime
+) -> DataFrame:
+    """Store the sales facts mended, moving earlier loads of a transaction to quarantine.
+
+    Returns all of them, with their ``repairs`` and the ``reason`` for a removal.
+    """
+    mended = materialize(mend_facts(facts, dims))
+    warehouse.load_split(
+        split_by_reason(mended),
+        "removed_facts",
+        batch_label(run_ts),
+        lambda kept: warehouse.table(FACT_SALES).replace(in_ranges(kept, FACT_SALES.layout)),
+    )
+    return mended

@@ -26,7 +26,7 @@ from tillhouse.plans.inventory_facts import load_inventory
 from tillhouse.plans.maintenance import refresh_statistics
 from tillhouse.plans.sales_facts import append_new_sales, with_waiting_sales
 from tillhouse.plans.summaries import refresh_summaries
-from tillhouse.sources.landing import scan_table
+from tillhouse.sources.landing import scan_source
 from tillhouse.sources.warehouse import Warehouse, batch_label
 from tillhouse.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES
 
@@ -48,7 +48,7 @@ class Sources:
     @classmethod
     def landed(cls, spark: SparkSession, data_dir: str, only: Sequence[str] = ()) -> Sources:
         """The sources in a landing folder: all of them, or ``only`` those named."""
-        return cls(**{name: scan_table(spark, data_dir, name) for name in only or SOURCE_NAMES})
+        return cls(**{name: scan_source(spark, data_dir, name) for name in only or SOURCE_NAMES})
 
 
 SOURCE_NAMES = tuple(field.name for field in fields(Sources))

@@ -97,7 +97,8 @@ def add_to_product_totals(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
         return table.replace(_add_up(rows)).read()
 
     stored = table.read()
-    covered = stored.groupBy("sale_month").agg(F.max("loaded_through").alias("_covered"))
+    # One row per calendar month.
+    covered = F.broadcast(stored.groupBy("sale_month").agg(F.expr("max(loaded_through) _covered")))
     new = enrich(rows, covered, "sale_month").where("_covered IS NULL OR loaded_through > _covered")
     delta = materialize(_add_up(new))
     if months := [row.sale_month for row in delta.select("sale_month").distinct().collect()]:

@@ -7,15 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.executions import run_history
-from tillhouse.operators.increments import extract_trend
+from tillhouse.operators.increments import extract_history, extract_trend, last_extract_times
 from tillhouse.plans.audit import import_executions, rebuild_extract_log
 from tillhouse.queries.common import RUN_TS, new_warehouse
-from tillhouse.sources.landing import scan_table
+from tillhouse.sources.landing import scan_table, scan_tables
 
 
 def log_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each extract of sales and stock: its size, its newest data time and the size before."""
-    sales, stock = (scan_table(spark, data_dir, table) for table in ("pos_sales", "stock_levels"))
+    sales, stock = scan_tables(spark, data_dir, "pos_sales", "stock_levels")
     return extract_trend(rebuild_extract_log(new_warehouse(spark), sales, stock))
 
 
@@ -32,3 +32,9 @@ def log_package_executions(
 def package_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes, rows, durations and unusually slow runs per load step and month."""
     return run_history(scan_table(spark, data_dir, "package_events"))
+
+
+def source_freshness(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """When each source system last delivered, and how many nights it has missed."""
+    sales, stock = scan_tables(spark, data_dir, "pos_sales", "stock_levels")
+    return last_extract_times(extract_history(sales, stock), run_ts)

@@ -1,5 +1,7 @@
 """What the audit jobs return, in SQL."""
 
+from tillhouse.queries.common_sql import RUN
+
 _ENDS = """
 WITH ends AS (
     SELECT * FROM package_events WHERE status <> 'Running'
@@ -46,3 +48,14 @@ SELECT package_name, run_month, count(*) AS runs,
     max(micros) / 1e6 AS max_seconds, count(*) FILTER (micros > 3 * middle) AS slow_runs
 FROM compared GROUP BY ALL
 """
+
+SOURCE_FRESHNESS = f"""
+WITH delivered AS (
+    SELECT 'pos_sales' AS source_table, source_system, extract_date FROM pos_sales
+    UNION ALL
+    SELECT 'stock_levels', 'INVENTORY', extract_date FROM stock_levels)
+SELECT source_table, source_system, max(extract_date) AS last_extract,
+    ({RUN}::DATE - max(extract_date)::DATE)::INT AS days_since, count(*) AS rows_extracted,
+    {RUN}::DATE - min(extract_date)::DATE + 1 - count(DISTINCT extract_date::DATE) AS missed_nights
+FROM delivered WHERE extract_date <= {RUN} GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.sales import settled_sales
 from tillhouse.plans.bootstrap import import_tables
 from tillhouse.session import work_folder
-from tillhouse.sources.landing import scan_table
+from tillhouse.sources.landing import scan_table, scan_tables
 from tillhouse.sources.order_pages import parse_orders
 from tillhouse.sources.price_files import parse_prices
 from tillhouse.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ WATERMARK = datetime(2024, 1, 1)
 
 def landed_dimensions(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> Dimensions:
     """The landed store, product and customer dimensions, with the calendar of a run."""
-    stored = [scan_table(spark, data_dir, f"dim_{name}") for name in ("store", "product", "customer")]
+    stored = scan_tables(spark, data_dir, "dim_store", "dim_product", "dim_customer")
     return Dimensions(build_date_dim(spark, Calendar.for_run(run_ts)), *stored)
 
 

@@ -23,9 +23,9 @@ def totals(columns: str) -> str:
     return ", ".join(f"sum({name})::DECIMAL(38,2) AS {name}" for name in _names(columns))
 
 
-def differs(left: str, right: str, columns: str) -> str:
-    """Whether two rows differ in any of the columns, null equalling only null."""
-    tests = (f"{left}.{name} IS DISTINCT FROM {right}.{name}" for name in _names(columns))
+def differs(left: str, right: str, columns: str, test: str = "IS DISTINCT FROM") -> str:
+    """Whether two rows differ in any of the columns; by default, null equals only null."""
+    tests = (f"{left}.{name} {test} {right}.{name}" for name in _names(columns))
     return f"({' OR '.join(tests)})"
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.operators import history_checks
 from tillhouse.operators.columns import union_branches
 from tillhouse.operators.customers import active_customers, loadable_customers
-from tillhouse.operators.history import latest_expired
+from tillhouse.operators.history import latest_expired, scd2_expire
 from tillhouse.plans import dimensions, feeds
 from tillhouse.plans.maintenance import repair_customers
 from tillhouse.queries.common import RUN_TS, new_warehouse
 from tillhouse.session import materialize
-from tillhouse.sources.landing import scan_table
+from tillhouse.sources.landing import scan_table, scan_tables
 from tillhouse.tables import CUSTOMER, DIM_CUSTOMER
 
 
@@ -37,6 +37,16 @@ def load_customer_history(
     return warehouse.read(DIM_CUSTOMER)
 
 
+def changes_hidden_by_nulls(
+    spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """The outdated current versions that a load blind to changes to or from null leaves open."""
+    dim, source = _dimension_and_source(spark, data_dir)
+    after_blind_load = scd2_expire(dim, source, CUSTOMER, run_ts, null_safe=False)
+    missed = scd2_expire(after_blind_load, source, CUSTOMER, run_ts).where("just_closed")
+    return missed.select("customer_key", "customer_id", "start_date")
+
+
 def classify_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming customer's class of change, and the attributes that differ."""
     classified = dimensions.classify_customers(*_dimension_and_source(spark, data_dir))
@@ -59,7 +69,7 @@ def apply_customer_changes(
 ) -> DataFrame:
     """Update history from the change feed alone, and tell what became of each customer in it."""
     tables = ("dim_customer", "crm_changes", "crm_customers")
-    dim, changes, records = (scan_table(spark, data_dir, table) for table in tables)
+    dim, changes, records = scan_tables(spark, data_dir, *tables)
     return feeds.apply_changes(new_warehouse(spark), dim, changes, records, run_ts)
 
 
@@ -84,7 +94,7 @@ def check_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redundant customer versions; list the survivors with the rows and facts they own."""
-    dim, facts = (scan_table(spark, data_dir, t) for t in ("dim_customer", "fact_sales"))
+    dim, facts = scan_tables(spark, data_dir, "dim_customer", "fact_sales")
     repair = repair_customers(new_warehouse(spark), dim, facts)
     repointed = history_checks.repoint_facts(facts, repair.merged, "customer_key")
     owned = union_branches(

@@ -35,6 +35,12 @@ SELECT {_NEXT_KEY}, customer_id, full_name, email, phone, address, city, state,
 FROM incoming WHERE customer_id NOT IN (SELECT customer_id FROM untouched WHERE is_current)
 """
 
+CHANGES_HIDDEN_BY_NULLS = f"""{SHARED}
+SELECT customer_key, customer_id, start_date FROM dim_customer d JOIN incoming s USING (customer_id)
+WHERE is_current AND {differs("d", "s", CUSTOMER_TRACKED)}
+  AND {differs("d", "s", CUSTOMER_TRACKED, "<>")} IS NOT TRUE
+"""
+
 CLASSIFY_CUSTOMER_CHANGES = f"""{_CLASSIFIED}
 SELECT customer_id, customer_key, change_class, changed_columns FROM classified
 """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.calendar import HOLIDAYS, Calendar
 from tillhouse.plans import dimensions
 from tillhouse.queries.common import RUN_TS, new_warehouse
-from tillhouse.sources.landing import scan_table
+from tillhouse.sources.landing import scan_table, scan_tables
 from tillhouse.tables import DIM_DATE, PRODUCT
 
 
@@ -35,7 +35,7 @@ def load_store_dimension(
     spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
 ) -> DataFrame:
     """The store dimension after head office's updates, with what happened to each store."""
-    dim, updates = (scan_table(spark, data_dir, t) for t in ("dim_store", "master_updates"))
+    dim, updates = scan_tables(spark, data_dir, "dim_store", "master_updates")
     stores = dimensions.load_stores(new_warehouse(spark), dim, updates, run_ts)
     return stores.select("store_id", *stores.drop("store_id").columns)
 
@@ -44,7 +44,7 @@ def load_product_dimension(
     spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
 ) -> DataFrame:
     """The product dimension after head office's updates have overwritten it in place."""
-    dim, updates = (scan_table(spark, data_dir, t) for t in ("dim_product", "master_updates"))
+    dim, updates = scan_tables(spark, data_dir, "dim_product", "master_updates")
     return dimensions.load_products(new_warehouse(spark), dim, updates, run_ts)
 
 
@@ -52,7 +52,7 @@ def load_product_history(
     spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
 ) -> DataFrame:
     """The product versions that head office's updates open when every change is kept."""
-    dim, updates = (scan_table(spark, data_dir, t) for t in ("dim_product", "master_updates"))
+    dim, updates = scan_tables(spark, data_dir, "dim_product", "master_updates")
     revision = dimensions.load_product_versions(new_warehouse(spark), dim, updates, run_ts)
     period = ["start_date", "end_date", "is_current"]
     return revision.opened.select(

@@ -18,7 +18,7 @@ from tillhouse.plans.bookmarks import WATERMARK_COLUMNS, Watermarks
 from tillhouse.plans.summaries import add_to_product_totals
 from tillhouse.queries.common import RUN_TS, WATERMARK, new_warehouse
 from tillhouse.session import materialize
-from tillhouse.sources.landing import scan_table
+from tillhouse.sources.landing import scan_table, scan_tables
 
 FEED_CUTOFF = datetime(2024, 1, 14)
 FIRST_SUMMARY_BEFORE = datetime(2023, 8, 15)
@@ -84,7 +84,7 @@ def customer_change_feed(
     cutoff: datetime = FEED_CUTOFF,
 ) -> DataFrame:
     """The net inserts, updates and deletes between the versions in force at two times."""
-    changes, records = (scan_table(spark, data_dir, t) for t in ("crm_changes", "crm_customers"))
+    changes, records = scan_tables(spark, data_dir, "crm_changes", "crm_customers")
     after, through = versions_at(changes, watermark, cutoff)
     return feeds.publish_customer_changes(new_warehouse(spark), changes, records, after, through)
 

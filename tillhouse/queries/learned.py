@@ -18,7 +18,7 @@ from tillhouse.operators.sales import daily_units
 from tillhouse.plans.cleansing import merge_customers
 from tillhouse.queries.common import landed_sales, new_warehouse
 from tillhouse.session import materialize
-from tillhouse.sources.landing import scan_table
+from tillhouse.sources.landing import scan_table, scan_tables
 from tillhouse.specs import TableSpec
 
 HISTORY_START = date(2023, 9, 1)
@@ -63,7 +63,7 @@ def predict_customer_segment(
 
 def cluster_customers_by_spend(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
     """Each buyer's recency, frequency and spend, and the value group that they put them in."""
-    facts, customers = (scan_table(spark, data_dir, t) for t in ("fact_sales", "dim_customer"))
+    facts, customers = scan_tables(spark, data_dir, "fact_sales", "dim_customer")
     return assign_value_groups(materialize(purchase_profiles(facts, customers)), groups)
 
 
@@ -79,5 +79,5 @@ def learned_customer_matching(
 
 def detect_unusual_loads(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
     """Each night's rows and run time per load step and source, scored against their normal."""
-    events, sales = (scan_table(spark, data_dir, t) for t in ("package_events", "pos_sales"))
+    events, sales = scan_tables(spark, data_dir, "package_events", "pos_sales")
     return score_nights(nightly_series(events, sales), threshold)

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import pricing
-from tillhouse.queries.common import RUN_TS, landed_prices, landed_sales
+from tillhouse.plans.dimensions import load_supplier_costs
+from tillhouse.queries.common import RUN_TS, landed_prices, landed_sales, new_warehouse
 from tillhouse.sources.landing import scan_table
 
 
@@ -27,3 +28,11 @@ def supplier_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_at_supplier_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin per product and month, with each sale costed at the supplier price of its day."""
     return pricing.monthly_margin(landed_sales(spark, data_dir), landed_prices(spark, data_dir))
+
+
+def apply_supplier_costs(
+    spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """The product dimension with each current cost set to the supplier price in force."""
+    products, prices = scan_table(spark, data_dir, "dim_product"), landed_prices(spark, data_dir)
+    return load_supplier_costs(new_warehouse(spark), products, prices, run_ts)

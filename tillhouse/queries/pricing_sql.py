@@ -34,3 +34,9 @@ SELECT product_id, sale_month, count(*) AS transactions, count(price) AS priced,
     {totals("revenue, supplier_cost, margin")}
 FROM costed GROUP BY ALL
 """
+
+APPLY_SUPPLIER_COSTS = f"""{SHARED}
+SELECT d.* REPLACE (coalesce(p.unit_cost, d.unit_cost) AS unit_cost)
+FROM dim_product d
+LEFT JOIN prices_in_force p ON p.product_id = d.product_id AND is_current AND p.unit_cost > 0
+"""

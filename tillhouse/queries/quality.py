@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
 from tillhouse.operators.columns import add_full_name, apply_defaults, union_branches
-from tillhouse.operators.constraints import column_violations, duplicate_keys
+from tillhouse.operators.constraints import column_violations, duplicate_keys, orphans
 from tillhouse.operators.customers import fill_optional
 from tillhouse.plans import cleansing
 from tillhouse.plans.audit import record_issues
-from tillhouse.queries.common import RUN_TS, landed_dimensions, landed_orders, new_warehouse
-from tillhouse.sources.landing import scan_table
+from tillhouse.queries.common import (
+    RUN_TS,
+    landed_dimensions,
+    landed_orders,
+    landed_prices,
+    new_warehouse,
+)
+from tillhouse.sources.landing import scan_table, scan_tables
 from tillhouse.sources.order_pages import parse_orders
 from tillhouse.tables import ISSUE_LOG, STAGED_CUSTOMERS
 
@@ -147,6 +153,27 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """For each of the sales facts' four keys, the facts that point at no dimension row."""
-    facts, dims = scan_table(spark, data_dir, "fact_sales"), landed_dimensions(spark, data_dir, run_ts)
+    facts = scan_table(spark, data_dir, "fact_sales")
+    dims = landed_dimensions(spark, data_dir, run_ts)
     warehouse = new_warehouse(spark)
     return cleansing.audit_foreign_keys(warehouse, "fact_sales", facts, dims, "net_revenue", run_ts)
+
+
+def check_source_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores, products and customers that stock, prices and web orders name in vain."""
+    stock, customers = scan_tables(spark, data_dir, "stock_levels", "crm_customers")
+    known = quality.known_members(landed_dimensions(spark, data_dir))
+    links = [
+        ("stock_levels", stock, "store_id", known["store"]),
+        ("stock_levels", stock, "product_id", known["product"]),
+        ("supplier_files", landed_prices(spark, data_dir), "product_id", known["product"]),
+        ("order_pages", landed_orders(spark, data_dir), "customer_id", customers),
+    ]
+    missing = [
+        orphans(rows, parent, column).selectExpr(
+            f"'{table}' AS source_table", f"'{column}' AS column_name", f"{column} AS missing_value"
+        )
+        for table, rows, column, parent in links
+    ]
+    found = union_branches(*missing)
+    return found.groupBy(*found.columns).agg(F.count("*").alias("orphan_rows"))

@@ -186,3 +186,17 @@ CHECK_FOREIGN_KEYS = SHARED + " UNION ALL ".join(
         _orphans("customer_key", "SELECT customer_key FROM dim_customer UNION SELECT -1"),
     ]
 )
+
+CHECK_SOURCE_LINKS = f"""{SHARED}
+SELECT *, count(*) AS orphan_rows FROM (
+    SELECT 'stock_levels' AS source_table, 'store_id' AS column_name, store_id AS missing_value
+    FROM stock_levels WHERE {_UNKNOWN_STORE}
+    UNION ALL
+    SELECT 'stock_levels', 'product_id', product_id FROM stock_levels WHERE {_UNKNOWN_PRODUCT}
+    UNION ALL
+    SELECT 'supplier_files', 'product_id', product_id FROM prices WHERE {_UNKNOWN_PRODUCT}
+    UNION ALL
+    SELECT 'order_pages', 'customer_id', customer_id
+    FROM web_orders WHERE {_UNKNOWN_CUSTOMER.format("crm_customers")})
+GROUP BY ALL
+"""

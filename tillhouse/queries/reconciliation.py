@@ -11,7 +11,7 @@ from tillhouse.operators.sales import sales_revenue, settled_sales
 from tillhouse.operators.summaries import name_stores, sale_day, sale_month
 from tillhouse.plans.maintenance import store_profile
 from tillhouse.queries.common import landed_sales, new_warehouse
-from tillhouse.sources.landing import scan_table
+from tillhouse.sources.landing import scan_table, scan_tables
 
 # The fact columns that a checksum covers, in its order, and their names in staging.
 _CHECKSUMMED = {
@@ -25,7 +25,7 @@ _DAY_AND_STORE = ["sale_day", "store_id"]
 
 
 def _sales_and_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    facts, stores = (scan_table(spark, data_dir, table) for table in ("fact_sales", "dim_store"))
+    facts, stores = scan_tables(spark, data_dir, "fact_sales", "dim_store")
     as_staged = {**_CHECKSUMMED, **{name: name for name in _DAY_AND_STORE}}
     target = map_columns(name_stores(facts, stores).select("*", sale_day()), as_staged)
     return landed_sales(spark, data_dir).select("*", sale_day()), target
@@ -45,7 +45,7 @@ def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_rebuilt_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the old system's facts differ from facts rebuilt from the extracts it had seen."""
-    facts, staged = (scan_table(spark, data_dir, table) for table in ("fact_sales", "pos_sales"))
+    facts, staged = scan_tables(spark, data_dir, "fact_sales", "pos_sales")
     seen = staged.where(F.col("extract_date") <= facts.agg(F.max("load_date")).scalar())
     old = facts.select(
         "transaction_id", "transaction_date", "quantity", "revenue", "discount_amount", "net_revenue"

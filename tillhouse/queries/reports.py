@@ -18,14 +18,15 @@ from tillhouse.queries.common import (
     landed_sales,
     new_warehouse,
 )
-from tillhouse.sources.landing import scan_table
+from tillhouse.sources.landing import scan_table, scan_tables
 
 
 def sales_by_year_region_category(
     spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
 ) -> DataFrame:
     """Revenue and profit per year, region and category, straight from the staged sales."""
-    staged, dims = scan_table(spark, data_dir, "pos_sales"), landed_dimensions(spark, data_dir, run_ts)
+    staged = scan_table(spark, data_dir, "pos_sales")
+    dims = landed_dimensions(spark, data_dir, run_ts)
     sales = costed_sales(staged, dims, store=["region"], product=["category"])
     groups = [F.year("transaction_date").alias("sale_year"), "region", "category"]
     return summaries.sales_summary(sales, groups).withColumnRenamed("facts", "transactions")
@@ -40,13 +41,13 @@ def load_sales_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly sales, its share of the month and its growth."""
-    facts, products = (scan_table(spark, data_dir, t) for t in ("fact_sales", "dim_product"))
+    facts, products = scan_tables(spark, data_dir, "fact_sales", "dim_product")
     return summaries.category_trends(facts, products)
 
 
 def sales_geography_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per store (level 0), state (1) and region (2), and the grand total (3)."""
-    facts, stores = (scan_table(spark, data_dir, table) for table in ("fact_sales", "dim_store"))
+    facts, stores = scan_tables(spark, data_dir, "fact_sales", "dim_store")
     measures = ["facts", "quantity", "revenue", "gross_profit", "net_revenue"]
     return summaries.geography_subtotals(facts, stores).select(
         "subtotal_level", "region", "state", "store_id", *measures
@@ -55,7 +56,7 @@ def sales_geography_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_segment_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and buyers per customer segment and loyalty tier recorded with the facts."""
-    facts, customers = (scan_table(spark, data_dir, t) for t in ("fact_sales", "dim_customer"))
+    facts, customers = scan_tables(spark, data_dir, "fact_sales", "dim_customer")
     return summaries.segment_and_tier_sales(facts, customers)
 
 
@@ -70,7 +71,7 @@ def sales_by_fiscal_period(
 def top_products_by_region(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The best-selling products of each region and month, by net revenue."""
     tables = ("fact_sales", "dim_store", "dim_product")
-    facts, stores, products = (scan_table(spark, data_dir, table) for table in tables)
+    facts, stores, products = scan_tables(spark, data_dir, *tables)
     return summaries.top_products(facts, stores, products, places)
 
 

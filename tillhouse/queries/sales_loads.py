@@ -12,9 +12,9 @@ from tillhouse.functions.money import totals
 from tillhouse.operators.columns import union_branches
 from tillhouse.operators.sales import key_new_transactions
 from tillhouse.plans import sales_facts
-from tillhouse.plans.maintenance import ROWS_PER_FILE, compact
+from tillhouse.plans.maintenance import ROWS_PER_FILE, compact, repair_facts
 from tillhouse.queries.common import RUN_TS, landed_dimensions, new_warehouse, warehouse_copy
-from tillhouse.sources.landing import scan_table
+from tillhouse.sources.landing import scan_table, scan_tables
 from tillhouse.tables import FACT_SALES, UNKNOWN_KEY
 
 
@@ -22,7 +22,8 @@ def transform_sales_facts(
     spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS, fail_on_miss: bool = False
 ) -> DataFrame:
     """Facts for the last 24 hours of staged sales, with net revenue computed from the discount."""
-    staged, dims = scan_table(spark, data_dir, "pos_sales"), landed_dimensions(spark, data_dir, run_ts)
+    staged = scan_table(spark, data_dir, "pos_sales")
+    dims = landed_dimensions(spark, data_dir, run_ts)
     facts = sales_facts.load_recent_sales(new_warehouse(spark), staged, dims, run_ts, fail_on_miss)
     rest = facts.drop("transaction_id", "sales_key", "cost", "gross_profit", "load_date")
     return facts.select("transaction_id", *rest.columns)
@@ -30,7 +31,8 @@ def transform_sales_facts(
 
 def merge_sales_facts(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Add the valid staged sales that the fact table lacks, and return those new facts."""
-    staged, dims = scan_table(spark, data_dir, "pos_sales"), landed_dimensions(spark, data_dir, run_ts)
+    staged = scan_table(spark, data_dir, "pos_sales")
+    dims = landed_dimensions(spark, data_dir, run_ts)
     warehouse = warehouse_copy(spark, data_dir, FACT_SALES)
     facts = sales_facts.merge_sales(warehouse, staged, dims, run_ts)
     return facts.select("transaction_id", *facts.drop("transaction_id").columns)
@@ -38,7 +40,7 @@ def merge_sales_facts(spark: SparkSession, data_dir: str, run_ts: datetime = RUN
 
 def sales_load_rejects(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Every staged row that the incremental load leaves out, with the reason."""
-    staged, facts = (scan_table(spark, data_dir, table) for table in ("pos_sales", "fact_sales"))
+    staged, facts = scan_tables(spark, data_dir, "pos_sales", "fact_sales")
     dims = landed_dimensions(spark, data_dir, run_ts)
     rejects = sales_facts.export_merge_rejects(new_warehouse(spark), staged, facts, dims, run_ts)
     return rejects.drop("source_system")
@@ -46,7 +48,8 @@ def sales_load_rejects(spark: SparkSession, data_dir: str, run_ts: datetime = RU
 
 def reload_sales_facts(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Rebuild the fact table from staging alone, and sum the result per day and store."""
-    staged, dims = scan_table(spark, data_dir, "pos_sales"), landed_dimensions(spark, data_dir, run_ts)
+    staged = scan_table(spark, data_dir, "pos_sales")
+    dims = landed_dimensions(spark, data_dir, run_ts)
     warehouse = warehouse_copy(spark, data_dir, FACT_SALES)
     sales_facts.reload_sales(warehouse, staged, dims, run_ts)
     return (
@@ -65,7 +68,8 @@ def replace_sales_partitions(
     spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
 ) -> DataFrame:
     """Restate the days that staging covers, and show every day's facts before and after."""
-    staged, dims = scan_table(spark, data_dir, "pos_sales"), landed_dimensions(spark, data_dir, run_ts)
+    staged = scan_table(spark, data_dir, "pos_sales")
+    dims = landed_dimensions(spark, data_dir, run_ts)
     warehouse = warehouse_copy(spark, data_dir, FACT_SALES)
     restated = sales_facts.restate_sales_days(warehouse, staged, dims, run_ts)
     rows = union_branches(
@@ -107,5 +111,20 @@ def cluster_sales_facts(spark: SparkSession, data_dir: str, fragments: int = 4)
 
 def assign_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive surrogate keys for the staged transactions that the fact table lacks."""
-    staged, facts = (scan_table(spark, data_dir, table) for table in ("pos_sales", "fact_sales"))
+    staged, facts = scan_tables(spark, data_dir, "pos_sales", "fact_sales")
     return key_new_transactions(staged, facts)
+
+
+def repair_sales_facts(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Remove double loads and mend missing costs and wrong date keys; list the facts touched."""
+    facts = scan_table(spark, data_dir, "fact_sales")
+    dims = landed_dimensions(spark, data_dir, run_ts)
+    mended = repair_facts(new_warehouse(spark), facts, dims, run_ts)
+    return mended.selectExpr(
+        "sales_key",
+        "transaction_id",
+        "coalesce(reason, repairs) AS faults",
+        "date_key",
+        "cost",
+        "gross_profit",
+    ).where("faults <> ''")

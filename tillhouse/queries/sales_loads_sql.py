@@ -64,3 +64,22 @@ FROM (
     SELECT transaction_id, min(transaction_date) AS transaction_date
     FROM pos_sales ANTI JOIN fact_sales USING (transaction_id) GROUP BY ALL)
 """
+
+REPAIR_SALES_FACTS = f"""{SHARED},
+judged AS (
+    SELECT sales_key, transaction_id, CASE
+            WHEN row_number() OVER (
+                PARTITION BY transaction_id ORDER BY load_date DESC, sales_key DESC) > 1
+            THEN 'loaded_twice'
+            ELSE concat_ws(',',
+                CASE WHEN c.date_key <> f.date_key THEN 'date_key' END,
+                CASE WHEN f.cost IS NULL AND unit_cost IS NOT NULL THEN 'cost' END) END AS faults,
+        coalesce(c.date_key, f.date_key) AS date_key,
+        coalesce(f.cost, quantity * unit_cost)::DECIMAL(18,2) AS cost,
+        coalesce(f.gross_profit, revenue - f.cost, revenue - quantity * unit_cost)::DECIMAL(18,2)
+            AS gross_profit
+    FROM fact_sales f
+    LEFT JOIN dim_product USING (product_key)
+    LEFT JOIN calendar c ON day = transaction_date::DATE)
+SELECT * FROM judged WHERE faults <> ''
+"""

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -79,6 +81,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Narrow ``rows``, marked for broadcast if counting them shows that they are few.
+
+    Spark takes a summary of a huge table to be huge too, and would shuffle the other side of a
+    join before learning better. Beyond the limit, the join is left to shuffle.
+    """
+    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+
+
 def control_rows(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:
@@ -93,7 +104,7 @@ def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
 
     All tasks end before the first failure is raised, so none is still writing afterwards.
     """
-    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = [pool.submit(in_session(task)) for task in tasks]
+        # Each wrapper takes its own copy of the job group and other properties; none is shared.
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillhouse import tables
+from tillhouse.sources.files import Folder
+from tillhouse.sources.flat_files import read_delimited
+from tillhouse.sources.price_files import read_price_folder
 from tillhouse.specs import DAY, INT, LONG, MOMENT, TEXT
 
 
@@ -14,6 +17,7 @@ def _schema(**columns: T.DataType) -> T.StructType:
 
 
 _STOCK_NUMBER = T.DecimalType(20, 3)
+_ARRIVAL_COLUMNS = ("extract_date", "source_system")
 
 LANDED_SCHEMAS = {
     "pos_sales": tables.STAGED_SALES.schema_without("batch"),
@@ -64,3 +68,23 @@ LANDED_SCHEMAS = {
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables with :func:`scan_table`."""
+    return [scan_table(spark, data_dir, name) for name in names]
+
+
+def scan_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a source in whichever form it was delivered.
+
+    Besides Parquet, that can be ``<name>.csv``, a UTF-8 export with a header and without the
+    columns that record its arrival, or for the suppliers a folder of their price files.
+    """
+    folder = Folder(spark, data_dir)
+    if folder.has(f"{name}.csv"):
+        own = [field for field in LANDED_SCHEMAS[name] if field.name not in _ARRIVAL_COLUMNS]
+        return read_delimited(spark, f"{data_dir}/{name}.csv", T.StructType(own))
+    if name == "supplier_files" and folder.has(name):
+        return read_price_folder(spark, f"{data_dir}/{name}")
+    return scan_table(spark, data_dir, name)
