@@ -72,6 +72,13 @@ def test_a_replayed_batch_adds_no_version(spark, warehouse, crash_and_resume):
     assert check_scd2(history, CUSTOMER).count() == 0
 
 
+def test_a_replayed_batch_neither_loses_nor_doubles_a_first_copy(spark, warehouse, crash_and_resume):
+    for quantities in ([1, 1, 2], [2, 3]):
+        sales = table(spark, "pos_sales", *[{"quantity": n} for n in quantities])
+        crash_and_resume(sales, staging, partial(staging.stage_first_copies, warehouse))
+    assert values(warehouse.read(staging.STREAMED_SALES), "quantity") == [1, 2, 3]
+
+
 def test_deduplication_forgets_old_sales_and_ignores_a_future_clock(spark, warehouse, tmp_path):
     def deliver(extracted, **sold):
         rows = [
@@ -88,8 +95,8 @@ def test_deduplication_forgets_old_sales_and_ignores_a_future_clock(spark, wareh
     remembered = deliver("2024-01-08", a="2024-01-08", b="2024-01-01 00:00:01", old="2024-01-01")
     assert remembered == 2
     assert deliver("2024-02-01", c="2024-02-01") == 1
-    staged, set_aside = staging.streamed_sales(warehouse)
-    assert values(staged, "transaction_id") == ["a", "b", "c"]
+    assert values(warehouse.read(staging.STREAMED_SALES), "transaction_id") == ["a", "b", "c"]
+    set_aside = warehouse.quarantine("streamed_sales").read()
     assert values(set_aside, "transaction_id", "reason") == [("future", "future_date"), ("old", "too_late")]
 
 
@@ -99,8 +106,9 @@ def test_each_price_file_is_loaded_once(spark, warehouse, tmp_path):
     for name in ("pricing_a.csv", "notes.csv", "pricing_b.csv"):
         (folder / name).write_bytes(b"header\nV,P,1,2024-01-02\nshort line")
         drain(spark, staging.stage_arriving_prices(warehouse, watch_price_folder(spark, str(folder))))
-    for rows in staging.streamed_prices(warehouse):
-        assert values(rows, "file_name") == ["pricing_a.csv", "pricing_b.csv"]
+    spec = staging.STREAMED_PRICES
+    for stored in (warehouse.table(spec), warehouse.quarantine(spec.name)):
+        assert values(stored.read(), "file_name") == ["pricing_a.csv", "pricing_b.csv"]
 
 
 def test_unusable_counts_pages_and_orders_are_quarantined(spark, warehouse):

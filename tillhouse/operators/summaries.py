@@ -18,6 +18,7 @@ from tillhouse.functions.rules import first_that_applies
 from tillhouse.operators.lookups import current_members, enrich
 from tillhouse.operators.point_in_time import with_version_at
 from tillhouse.operators.statistics import DISTINCT_SKETCH_BITS
+from tillhouse.session import materialize
 from tillhouse.tables import CUSTOMER
 
 AMOUNTS = ("revenue", "discount_amount", "cost", "gross_profit", "net_revenue")
@@ -91,16 +92,12 @@ def category_trends(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
         .orderBy(F.expr("year(sale_month) * 12 + month(sale_month)"))
         .rangeBetween(-1, -1)
     )
-    months = facts.groupBy(sale_month()).agg(F.sum(net).alias("_month_total"))
-    categories = by_category(monthly_product_totals(facts), dim_product).withColumn(
-        "previous_net_revenue", F.max(net).over(month_before)
-    )
-    return enrich(categories, months, "sale_month").select(
-        "sale_month",
-        "category",
-        "facts",
-        "quantity",
-        net,
+    shown = ["sale_month", "category", "facts", "quantity", "net_revenue"]
+    categories = materialize(by_category(monthly_product_totals(facts), dim_product).select(*shown))
+    months = categories.groupBy("sale_month").agg(F.sum(net).alias("_month_total"))
+    compared = categories.withColumn("previous_net_revenue", F.max(net).over(month_before))
+    return enrich(compared, months, "sale_month").select(
+        *shown,
         ratio(net, "_month_total").alias("month_share"),
         previous,
         ratio(net - previous, previous).alias("growth"),

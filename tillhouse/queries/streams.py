@@ -25,7 +25,7 @@ def stream_supplier_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for files in in_any_order(scan_table(spark, data_dir, "supplier_files"), "file_name"):
         land_files(files, folder)
         drain(spark, staging.stage_arriving_prices(warehouse, watch_price_folder(spark, folder)))
-    prices = staging.streamed_prices(warehouse).accepted
+    prices = warehouse.read(staging.STREAMED_PRICES)
     return prices.groupBy("file_name", "supplier_id").agg(
         F.count("*").alias("prices"),
         F.count_distinct("product_id").alias("products"),
@@ -72,7 +72,7 @@ def stream_dedupe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each distinct, timely sale once, remembering only a week of them."""
     warehouse, sales = new_warehouse(spark), scan_table(spark, data_dir, "pos_sales")
     replay(in_time_order(sales, "extract_date"), partial(staging.stage_first_copies, warehouse))
-    return staging.streamed_sales(warehouse).accepted
+    return warehouse.read(staging.STREAMED_SALES).drop("batch")
 
 
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.RLock()
 
-
-@contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Have Spark list files with one task per core, unless the session has its own setting.
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Has Spark list files with one task per core.
 
     By default it starts a task per path, up to 10,000, and that takes longer than the listing.
     """
-    with _listing_lock:
-        if spark.conf.get(_LISTING_TASKS, None) is not None:
-            yield
-            return
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            yield
-        finally:
-            spark.conf.unset(_LISTING_TASKS)
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
 
 
 class Folder:

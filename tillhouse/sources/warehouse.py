@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.columns import conform
 from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.routing import Split
-from tillhouse.session import control_rows, run_together
-from tillhouse.sources.files import Folder, one_listing_task_per_core
+from tillhouse.session import control_rows, default_settings, run_together
+from tillhouse.sources.files import Folder, listing_settings
 from tillhouse.specs import TableSpec
 from tillhouse.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE
 
@@ -67,7 +67,7 @@ class Versions:
 
     def read(self, *numbers: int, schema: StructType | None = None) -> DataFrame:
         schema = schema or StructType.fromJson(self.manifest(numbers[-1])["schema"])
-        with one_listing_task_per_core(self._spark):
+        with default_settings(self._spark, listing_settings(self._spark)):
             rows = self._spark.read.schema(schema).parquet(*map(self.path, numbers))
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 

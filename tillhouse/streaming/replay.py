@@ -6,12 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import moment
-from tillhouse.session import work_folder
-from tillhouse.sources.files import one_listing_task_per_core
+from tillhouse.session import default_settings, work_folder
+from tillhouse.sources.files import listing_settings
 
 DELIVERIES = 3
 
@@ -21,14 +21,17 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType, **options
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Start a stream from its checkpoint, process all that has arrived, and stop."""
-    with one_listing_task_per_core(spark):
+def drain(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream from its checkpoint, process all that has arrived, and return it stopped."""
+    # No job here holds output back for a watermark, so a last batch without data is of no use.
+    settings = {**listing_settings(spark), "spark.sql.streaming.noDataMicroBatches.enabled": False}
+    with default_settings(spark, settings):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return query
 
 
 def in_any_order(rows: DataFrame, *by: str, parts: int = DELIVERIES) -> list[DataFrame]:

@@ -1,58 +1,49 @@
-"""Streams that append to staging through Spark's file sink, which commits each batch once.
-
-Good and bad rows go to two partitions of one sink, so they are committed together.
-"""
+"""Streams that append to staging. Each batch has its own partition, which a replay overwrites."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import epoch_micros
 from tillhouse.operators.columns import union_branches
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
 from tillhouse.plans.extracts import TILL_COLUMNS
-from tillhouse.sources.price_files import check_price_lines
+from tillhouse.session import materialize
+from tillhouse.sources.price_files import check_price_lines, split_price_lines
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.state import stream_folder
+from tillhouse.specs import TEXT, TableSpec, required
+from tillhouse.streaming.state import for_each_batch, stream_folder
 from tillhouse.tables import STAGED_PRICES, STAGED_SALES
 
 REPLAY_DAYS = 7
 
 
-def _append(warehouse: Warehouse, name: str, checked: DataFrame) -> DataStreamWriter:
-    folder = stream_folder(warehouse, name)
-    return (
-        checked.withColumn("outcome", F.expr("IF(reason IS NULL, 'staged', 'quarantined')"))
-        .writeStream.format("parquet")
-        .partitionBy("outcome")
-        .options(path=f"{folder}/rows", checkpointLocation=f"{folder}/checkpoint")
-    )
+def _by_batch(name: str, like: TableSpec) -> TableSpec:
+    """A staging table whose rows are stamped with their micro-batch instead of an extract."""
+    stamps = ("extract_date", "source_system", "batch")
+    fields = [field for field in like.fields if field.name not in stamps]
+    return TableSpec("staging", name, (*fields, required("batch", TEXT)), partition_by="batch")
+
 
+STREAMED_PRICES = _by_batch("streamed_prices", STAGED_PRICES)
+STREAMED_SALES = _by_batch("streamed_sales", STAGED_SALES)
 
-def _read(warehouse: Warehouse, name: str, outcome: str, schema: StructType) -> DataFrame:
-    reader = warehouse.spark.read.schema(StructType([*schema]).add("outcome", "string"))
-    rows = reader.parquet(f"{stream_folder(warehouse, name)}/rows")
-    return rows.where(F.col("outcome") == outcome).drop("outcome")
+
+def _stage(warehouse: Warehouse, spec: TableSpec, split: Split, batch_id: int) -> None:
+    table, batch = warehouse.table(spec), str(batch_id)
+    warehouse.load_split(split, spec.name, batch, lambda rows: table.replace_partition(rows, batch))
 
 
 def stage_arriving_prices(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
-    """Append the good lines of arriving price files to staging, and set the bad ones aside."""
-    lines = check_price_lines(files).withColumns(
-        {"extract_date": F.localtimestamp(), "line": F.expr("IF(reason IS NULL, NULL, line)")}
-    )
-    return _append(warehouse, "prices", lines)
+    """Append the good lines of arriving price files to staging, and quarantine the bad ones."""
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = materialize(check_price_lines(batch))
+        _stage(warehouse, STREAMED_PRICES, split_price_lines(lines), batch_id)
 
-def streamed_prices(warehouse: Warehouse) -> Split:
-    """What :func:`stage_arriving_prices` has committed."""
-    bad_lines = StructType.fromDDL("file_name string, line_number int, line string, reason string")
-    return Split(
-        _read(warehouse, "prices", "staged", STAGED_PRICES.schema),
-        _read(warehouse, "prices", "quarantined", bad_lines),
-    )
+    return for_each_batch(files, stream_folder(warehouse, STREAMED_PRICES.name), handle)
 
 
 def stage_first_copies(
@@ -60,7 +51,7 @@ def stage_first_copies(
 ) -> DataStreamWriter:
     """Stage each distinct sale once, from a stream in extract order, remembering only ``days``.
 
-    Rows that are too old to be told from a replay, or dated after their extract, are set aside
+    Rows that are too old to be told from a replay, or dated after their extract, go to quarantine
     first. So a clock set to the future cannot drag the watermark past rows that are in time.
     """
     untimely = {
@@ -68,20 +59,27 @@ def stage_first_copies(
         "too_late": F.expr(f"transaction_date <= extract_date - INTERVAL {days} DAYS"),
     }
     timely, set_aside = split_by_reason(with_reason(sales, untimely))
-    first_copies = (
-        timely.select(*TILL_COLUMNS)
-        .withColumn("event_time", F.timestamp_micros(epoch_micros("transaction_date")))
-        .withWatermark("event_time", f"{days} days")
-        .dropDuplicates()
-        .drop("event_time")
-    )
-    return _append(warehouse, "sales", union_branches(first_copies, set_aside))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _stage(warehouse, STREAMED_SALES, split_by_reason(materialize(batch)), batch_id)
+
+    rows = union_branches(_first_copies(timely.select(*TILL_COLUMNS), days), set_aside)
+    folder = stream_folder(warehouse, STREAMED_SALES.name)
+    return for_each_batch(rows, folder, handle).outputMode("update")
 
 
-def streamed_sales(warehouse: Warehouse) -> Split:
-    """What :func:`stage_first_copies` has committed."""
-    arrived = STAGED_SALES.schema_without("batch")
-    return Split(
-        _read(warehouse, "sales", "staged", arrived).select(*TILL_COLUMNS),
-        _read(warehouse, "sales", "quarantined", arrived.add("reason", "string")),
+def _first_copies(sales: DataFrame, days: int) -> DataFrame:
+    """Each distinct row, in the batch that first holds it. The watermark expires what is old.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges the copies
+    before the shuffle, and a row is new if the first batch that held it is also the last.
+    """
+    return (
+        sales.withColumn("_event_time", F.timestamp_micros(epoch_micros("transaction_date")))
+        .withColumn("_batch_time", F.current_timestamp())
+        .withWatermark("_event_time", f"{days} days")
+        .groupBy(*sales.columns, "_event_time")
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .where("_is_new")
+        .select(*sales.columns)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,7 +23,8 @@ def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that passes each micro-batch to ``handle``, which must tolerate a replay."""
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(handle)
 
 
 class StateTable:
@@ -50,7 +52,7 @@ class StateTable:
         return self._snapshots.is_published(batch_id) or self._changes.is_published(batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in a batch's rows, unless that batch is already in the table."""
+        """Take in a batch's rows, unless they are in already. Batch ids rise without gaps."""
         if self.has_batch(batch_id):
             return
         snapshot = self._snapshots.latest()
@@ -77,5 +79,4 @@ class StateTable:
         return self._combine(self.parts())
 
     def _changes_after(self, snapshot: int) -> list[int]:
-        later = (number for number in self._changes.begun() if number > snapshot)
-        return list(filter(self._changes.is_published, later))
+        return list(takewhile(self._changes.is_published, count(snapshot + 1)))
