@@ -42,7 +42,9 @@ def test_a_rerun_adds_no_version(spark, warehouse):
     changed = source(spark, {"loyalty_tier": "Summit"})
     for run_ts in (RUN, RUN, NEXT_RUN):
         dimensions.load_customer_versions(warehouse, warehouse.read(DIM_CUSTOMER), changed, run_ts)
-    stored = values(warehouse.read(DIM_CUSTOMER), "customer_key", "end_date", "record_modified_date")
+    stored = values(
+        warehouse.read(DIM_CUSTOMER), "customer_key", "end_date", "record_modified_date"
+    )
     assert stored == [(100, RUN, RUN), (101, None, RUN)]
 
 
@@ -85,7 +87,9 @@ def test_a_fixed_attribute_change_is_reported_and_not_applied(spark, warehouse):
         assert revision.touched.count() == touched
 
     current = warehouse.read(DIM_CUSTOMER).where("is_current")
-    assert values(current, "customer_key", "city", "zip_code") == [(100, None, None), (102, "Bay", None)]
+    assert values(current, "customer_key", "city", "zip_code") == [
+        (100, None, None), (102, "Bay", None)
+    ]
     refused = warehouse.quarantine("fixed_attribute_changes").read()
     assert values(refused, "customer_id", "changed_columns") == [("C1", "phone,city")]
 
@@ -95,7 +99,9 @@ def test_products_are_overwritten_in_place_nulls_included(spark, warehouse):
     warehouse.table(DIM_PRODUCT).replace(dim)
     records = [{"brand": "Old"}, {"unit_cost": None}, {"category": None}, {"product_id": "P2"}]
     updates = table(
-        spark, "master_updates", *[{"update_id": n, "product_row": r} for n, r in enumerate(records)]
+        spark,
+        "master_updates",
+        *[{"update_id": n, "product_row": r} for n, r in enumerate(records)],
     )
     for run_ts in (RUN, NEXT_RUN):
         stored = dimensions.load_products(warehouse, warehouse.read(DIM_PRODUCT), updates, run_ts)
@@ -116,7 +122,9 @@ def test_product_history_is_sound_and_a_rerun_leaves_it(spark, warehouse):
     ]
     for _ in range(2):
         stored = warehouse.read(DIM_PRODUCT)
-        dimensions.load_product_versions(warehouse, stored, table(spark, "master_updates", *updates), RUN)
+        dimensions.load_product_versions(
+            warehouse, stored, table(spark, "master_updates", *updates), RUN
+        )
         stored = warehouse.read(DIM_PRODUCT)
         periods = values(stored, "product_key", "unit_price", "day(end_date)")
         assert periods == [(10, 20, 2), (11, 21, 4), (12, 22, 4), (13, 20, None)]

@@ -28,7 +28,9 @@ def sample_dir(data_root):
 
 @pytest.fixture(scope="module", params=["sample", "untidy"])
 def any_dir(request, sample_dir, tmp_path_factory):
-    return sample_dir if request.param == "sample" else land_untidy(tmp_path_factory.mktemp("untidy"))
+    return sample_dir if request.param == "sample" else land_untidy(
+        tmp_path_factory.mktemp("untidy")
+    )
 
 
 def test_quantiles_are_values_at_nearly_the_right_rank(spark, any_dir):
@@ -68,7 +70,9 @@ def test_a_frequent_value_is_found_among_far_more_than_the_sketch_holds(spark):
 
 def test_buyer_estimates_are_close(spark, any_dir):
     exact = {row[:2]: row[2:] for row in run_sql(any_dir, EXACT_DISTINCT_CUSTOMERS)[1]}
-    estimates = {row[:2]: row[2:] for row in reports.approx_distinct_customers(spark, any_dir).collect()}
+    estimates = {
+        row[:2]: row[2:] for row in reports.approx_distinct_customers(spark, any_dir).collect()
+    }
     assert estimates.keys() == exact.keys()
     for group, (facts, buyers) in exact.items():
         assert estimates[group] == (facts, pytest.approx(buyers, rel=0.05, abs=3))
@@ -77,8 +81,9 @@ def test_buyer_estimates_are_close(spark, any_dir):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_the_last_week(spark, data_root, scale):
     data_dir = str(data_root / scale)
-    daily = f"{SHARED} SELECT store_id, transaction_date::DATE, sum(quantity) FROM sales GROUP BY ALL"
-    units = Counter({(store, day): sold for store, day, sold in run_sql(data_dir, daily)[1]})
+    daily = "SELECT store_id, transaction_date::DATE, sum(quantity) FROM sales GROUP BY ALL"
+    _, sold = run_sql(data_dir, f"{SHARED} {daily}")
+    units = Counter({(store, day): quantity for store, day, quantity in sold})
     forecast = learned.forecast_store_demand(spark, data_dir).collect()
     assert len(forecast) == 14 * len(run_sql(data_dir, "FROM dim_store WHERE is_active")[1])
 
@@ -152,12 +157,19 @@ def test_four_value_groups_explain_most_of_the_variance(spark, data_root, scale)
 
 @pytest.mark.parametrize(
     ("spend", "groups"),
-    [([], []), ([5, 5], [1, 1]), ([-3, 0, 9], [1, 1, 2]), ([1000, 1001, 1002, 10**9], [1, 2, 3, 4])],
+    [
+        ([], []),
+        ([5, 5], [1, 1]),
+        ([-3, 0, 9], [1, 1, 2]),
+        ([1000, 1001, 1002, 10**9], [1, 2, 3, 4]),
+    ],
 )
 def test_there_are_as_many_groups_as_distinct_customers_allow(spark, spend, groups):
     schema = "recency_days int, facts long, net_revenue long"
     profiles = spark.createDataFrame([(3, 1, amount) for amount in spend], schema)
-    assert values(assign_value_groups(profiles), "net_revenue", "group_id") == list(zip(spend, groups))
+    assert values(
+        assign_value_groups(profiles), "net_revenue", "group_id"
+    ) == list(zip(spend, groups))
 
 
 def test_matching_finds_planted_duplicates_and_spares_lookalikes(spark, tmp_path):

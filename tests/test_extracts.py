@@ -78,23 +78,31 @@ def test_a_lookback_catches_a_late_sale(spark, seeded):
 
 
 def test_a_failed_write_leaves_the_watermark(spark, seeded):
-    broken = table(spark, "pos_sales", {}).withColumn("quantity", F.raise_error("store_id").cast("int"))
+    broken = table(spark, "pos_sales", {}).withColumn(
+        "quantity", F.raise_error("store_id").cast("int")
+    )
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         extracts.extract_new_sales(seeded, broken, RUN)
     assert Watermarks(seeded).get("pos_sales") == START
 
 
 def test_a_stock_day_is_replaced_and_other_days_stay(spark, warehouse):
-    extracts.stage_stock(warehouse, table(spark, "stock_levels", {"snapshot_date": "2024-01-14"}), START)
+    extracts.stage_stock(
+        warehouse, table(spark, "stock_levels", {"snapshot_date": "2024-01-14"}), START
+    )
     today = table(spark, "stock_levels", {}, {}, {"quantity_on_order": None})
     for _ in range(2):
         assert extracts.stage_stock(warehouse, today, RUN).count() == 2
     assert values(warehouse.read(STAGED_STOCK), "day(snapshot_date)") == [14, 15, 15]
-    assert values(warehouse.quarantine("stock_levels").read(), "reason") == ["missing_quantity_on_order"]
+    assert values(warehouse.quarantine("stock_levels").read(), "reason") == [
+        "missing_quantity_on_order"
+    ]
 
 
 def test_customer_staging_keeps_nothing_from_before(spark, warehouse):
-    extracts.stage_customers(warehouse, table(spark, "crm_customers", {"customer_id": "gone"}), START)
+    extracts.stage_customers(
+        warehouse, table(spark, "crm_customers", {"customer_id": "gone"}), START
+    )
     records = table(spark, "crm_customers", {}, {"is_active": False}, {"last_name": None})
     assert values(extracts.stage_customers(warehouse, records, RUN), "full_name") == ["Ann Lee"]
     assert values(warehouse.quarantine("crm_customers").read(), "reason") == ["missing_last_name"]
@@ -162,7 +170,9 @@ def test_the_change_feed_keeps_deletes_and_remembers_its_version(spark, warehous
 
 def test_applying_changes_again_changes_nothing_even_if_the_version_was_lost(spark, warehouse):
     dim = table(spark, "dim_customer", {}, {"customer_key": 101, "customer_id": "gone"})
-    records = table(spark, "crm_customers", {"loyalty_tier": "Summit"}, {"customer_id": "unmentioned"})
+    records = table(
+        spark, "crm_customers", {"loyalty_tier": "Summit"}, {"customer_id": "unmentioned"}
+    )
     changes = table(
         spark,
         "crm_changes",

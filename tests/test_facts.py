@@ -100,7 +100,9 @@ def test_statistics_follow_every_kind_of_load(spark, stocked, dims):
 def test_a_failed_reload_leaves_the_old_facts(spark, stocked, dims):
     unreadable = dims.customer.withColumn("is_current", F.raise_error("email").cast("boolean"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        sales_facts.reload_sales(stocked, sales(spark, a={}), replace(dims, customer=unreadable), RUN)
+        sales_facts.reload_sales(
+            stocked, sales(spark, a={}), replace(dims, customer=unreadable), RUN
+        )
     assert values(stocked.read(FACT_SALES), "transaction_id") == ["T0"]
 
 
@@ -127,7 +129,9 @@ def test_the_flow_files_invalid_sales_and_can_fail_on_a_miss(spark, warehouse, d
 
 
 def test_compaction_makes_few_even_files_with_separate_ranges(spark, warehouse):
-    rows = [{"sales_key": n, "store_key": max(n * 7 % 30, 10), "product_key": n % 3} for n in range(400)]
+    rows = [
+        {"sales_key": n, "store_key": max(n * 7 % 30, 10), "product_key": n % 3} for n in range(400)
+    ]
     facts = warehouse.table(FACT_SALES).replace(table(spark, "fact_sales", *rows).repartition(20))
     before = facts.read()
     assert values(compact(facts, rows_per_file=100)) == values(before)
@@ -140,7 +144,9 @@ def test_compaction_makes_few_even_files_with_separate_ranges(spark, warehouse):
 
 @pytest.mark.parametrize(("on_hand", "days"), [(30, 15), (1, 0), (-1, -1)])
 def test_days_of_supply_use_the_last_four_weeks(spark, warehouse, dims, on_hand, days):
-    counts = [{"quantity_on_hand": on_hand, "snapshot_date": d} for d in ("2023-06-01", "2024-01-15")]
+    counts = [
+        {"quantity_on_hand": on_hand, "snapshot_date": d} for d in ("2023-06-01", "2024-01-15")
+    ]
     sold = sales(
         spark,
         before={"transaction_date": "2023-12-18 23:59", "quantity": 500},
@@ -165,7 +171,9 @@ def test_a_recount_replaces_its_day_even_by_nothing(spark, warehouse, dims):
     first_day = f"{warehouse.table(FACT_INVENTORY).path}/snapshot_date=2024-01-01"
     untouched = data_files(first_day)
 
-    touched = days_touched_since(table(spark, "stock_levels", *early, *recounts), datetime(2024, 1, 9))
+    touched = days_touched_since(
+        table(spark, "stock_levels", *early, *recounts), datetime(2024, 1, 9)
+    )
     for _ in range(2):
         load_inventory(warehouse, touched, dims, NEXT_RUN)
     facts = warehouse.read(FACT_INVENTORY)
@@ -196,12 +204,16 @@ def test_refreshed_summaries_equal_rebuilt_ones_and_add_up(spark, stocked):
 
 def test_running_totals_rewrite_only_touched_months_and_ignore_a_repeat(spark, warehouse):
     may = {"transaction_date": "2023-05-01"}
-    summaries.add_to_product_totals(warehouse, table(spark, "fact_sales", may, {}, {"product_key": 11}))
+    summaries.add_to_product_totals(
+        warehouse, table(spark, "fact_sales", may, {}, {"product_key": 11})
+    )
     folder = f"{warehouse.table(summaries.RUNNING_PRODUCT_TOTALS).path}/sale_month=2023-05-01"
     untouched = data_files(folder)
 
     for _ in range(2):
-        totals = summaries.add_to_product_totals(warehouse, table(spark, "fact_sales", {"load_date": RUN}))
+        totals = summaries.add_to_product_totals(
+            warehouse, table(spark, "fact_sales", {"load_date": RUN})
+        )
     counted = values(totals, "month(sale_month)", "product_key", "facts", "gross_profit")
     assert counted == [(5, 10, 1, None), (6, 10, 2, None), (6, 11, 1, None)]
     assert untouched and data_files(folder) == untouched

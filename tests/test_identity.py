@@ -29,12 +29,18 @@ def misspell(text, draw):
 @pytest.mark.parametrize("small_block", [1, 1000])
 def test_similar_texts_are_exactly_those_of_comparing_all(spark, small_block):
     draw = random.Random(3)
-    stems = ["".join(draw.choices("abcdefg ", k=size)) for size in (0, 1, 2, 3, 5, 6, 7, 11, 13, 30)]
+    stems = [
+        "".join(draw.choices("abcdefg ", k=size)) for size in (0, 1, 2, 3, 5, 6, 7, 11, 13, 30)
+    ]
     texts = sorted({misspell(stem, draw) for stem in stems for _ in range(30)})
     rows = [("here", text) for text in texts] * 2 + [("there", texts[5]), ("here", None)]
-    found = similar_texts(spark.createDataFrame(rows, "at string, t string"), "at", "t", small_block)
+    found = similar_texts(
+        spark.createDataFrame(rows, "at string, t string"), "at", "t", small_block
+    )
     assert values(found, "least(text_a, text_b)", "greatest(text_a, text_b)", "distance") == [
-        (a, b, distance) for a, b in combinations(texts, 2) if (distance := edit_distance(a, b)) <= 2
+        (a, b, distance)
+        for a, b in combinations(texts, 2)
+        if (distance := edit_distance(a, b)) <= 2
     ]
 
 
@@ -69,8 +75,12 @@ def test_components_match_a_flood_fill(spark, shape):
         joined = groups[a] | groups[b]
         groups.update(dict.fromkeys(joined, joined))
 
-    found = connected_components(spark.createDataFrame([*edges, (1, None)], "a int, b int"), "a", "b")
-    assert values(found) == sorted((n, min(group)) for n, group in groups.items() if n != min(group))
+    found = connected_components(
+        spark.createDataFrame([*edges, (1, None)], "a int, b int"), "a", "b"
+    )
+    assert values(found) == sorted(
+        (n, min(group)) for n, group in groups.items() if n != min(group)
+    )
 
 
 def test_stale_records_link_but_bad_contacts_do_not(spark):

@@ -42,7 +42,9 @@ LOADED_TABLES = (
 
 def contents(warehouse):
     loaded = {spec.name: values(warehouse.read(spec)) for spec in LOADED_TABLES}
-    return {**loaded, "inventory": values(warehouse.read(tables.FACT_INVENTORY).drop("inventory_key"))}
+    return {
+        **loaded, "inventory": values(warehouse.read(tables.FACT_INVENTORY).drop("inventory_key"))
+    }
 
 
 def batches(warehouse):
@@ -129,7 +131,9 @@ def test_two_nights_from_the_command_line(spark, data_dir, tmp_path, capsys):
         "stock_levels": [{"snapshot_date": "2023-12-01", "quantity_on_hand": 4, **arrived}],
         "master_updates": [{"update_id": 2, "store_row": {"store_id": "S3"}}],
     }
-    second = land(tmp_path, **{name: rows + news.get(name, []) for name, rows in FIRST_NIGHT.items()})
+    second = land(
+        tmp_path, **{name: rows + news.get(name, []) for name, rows in FIRST_NIGHT.items()}
+    )
     main(["nightly", second, root, "--run-time", str(NEXT_RUN)])
     main(["compact", root])
 
@@ -143,6 +147,17 @@ def test_two_nights_from_the_command_line(spark, data_dir, tmp_path, capsys):
     assert "advance_watermarks" in capsys.readouterr().out
 
 
+def test_upkeep_from_the_command_line(spark, data_dir, tmp_path, capsys):
+    root = str(tmp_path)
+    main(["bootstrap", root, "--inherit-from", data_dir, "--watermark", "2024-01-01"])
+    main(["rewind", root, "pos_sales", "--to", "2023-12-01"])
+    assert Watermarks(Warehouse(spark, root)).get("pos_sales") == datetime(2023, 12, 1)
+    main(["superseded", root])
+    assert capsys.readouterr().out.split() == [f"{root}/audit/watermarks/v000001"]
+    main(["statistics", root])
+    assert "2023-06-01 10:00:00" in capsys.readouterr().out
+
+
 def test_a_night_can_read_plain_exports(spark, data_dir, tmp_path):
     # The customer is made up.
     exports = {
@@ -168,4 +183,6 @@ def test_queries_from_the_command_line(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(find_queries())
     main(["query", "sales_by_year_region_category", data_dir, "--output", str(tmp_path / "out")])
-    assert values(spark.read.parquet(str(tmp_path / "out")), "region", "transactions") == [("Coast", 2)]
+    assert values(spark.read.parquet(str(tmp_path / "out")), "region", "transactions") == [
+        ("Coast", 2)
+    ]

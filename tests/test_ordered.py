@@ -149,4 +149,6 @@ def test_the_version_in_force_is_found_however_periods_overlap(spark, short_hist
 
     events, dim = table(spark, "pos_sales", *sales), table(spark, "dim_customer", *versions)
     found = with_version_at(events, "transaction_date", dim, CUSTOMER, [], short_history)
-    assert values(found, "quantity", "version.customer_key") == list(enumerate(map(in_force, sales)))
+    assert values(found, "quantity", "version.customer_key") == list(
+        enumerate(map(in_force, sales))
+    )

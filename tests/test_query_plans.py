@@ -41,7 +41,9 @@ def test_repeated_transactions_are_dropped_before_the_only_shuffle(spark, data_d
 
 
 def test_pages_and_price_lines_are_parsed_once(spark, data_dir):
-    assert final_plan(landed_orders(spark, data_dir).where("total_amount > 0")).count("from_json") == 1
+    assert final_plan(
+        landed_orders(spark, data_dir).where("total_amount > 0")
+    ).count("from_json") == 1
     assert final_plan(landed_prices(spark, data_dir)).count("from_csv") == 1
 
 

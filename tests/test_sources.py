@@ -30,7 +30,9 @@ def price_files(spark, *lines):
 
 
 def test_delimited_files_are_read_by_position_in_their_encoding(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('too,short\r\n"€5 ""Œ""",01234,1,2024-01-02\r\n'.encode("cp1252"))
+    (tmp_path / "a.csv").write_bytes(
+        'too,short\r\n"€5 ""Œ""",01234,1,2024-01-02\r\n'.encode("cp1252")
+    )
     schema = StructType.fromDDL("note string, zip string, active boolean, at timestamp_ntz")
     rows = read_delimited(spark, str(tmp_path), schema, "Windows-1252")
     assert values(rows) == [('€5 "Œ"', "01234", True, datetime(2024, 1, 2))]
@@ -54,8 +56,11 @@ def test_error_files_of_other_dates_are_left_alone(spark, tmp_path):
 
 
 def test_price_lines_are_trimmed_unquoted_and_brought_to_cents(spark):
-    files = price_files(spark, '"V ""Œ"", Ltd", P1 ,-1.005,2024-02-29 08:30:00', "", "V,P,7,2024-01-02")
-    assert texts(parse_prices(files), "supplier_id", "product_id", "unit_cost", "effective_date") == [
+    files = price_files(
+        spark, '"V ""Œ"", Ltd", P1 ,-1.005,2024-02-29 08:30:00', "", "V,P,7,2024-01-02"
+    )
+    prices = parse_prices(files)
+    assert texts(prices, "supplier_id", "product_id", "unit_cost", "effective_date") == [
         ("V", "P", "7.00", "2024-01-02"),
         ('V "Œ", Ltd', "P1", "-1.01", "2024-02-29"),
     ]
@@ -81,10 +86,13 @@ def test_a_bad_price_line_is_told_with_its_number_and_reason(spark):
 def test_files_land_byte_for_byte_and_are_found_by_name(spark, tmp_path):
     names = ["pricing_a b%20.csv", "Pricing_c.csv", "pricing_d.csv.tmp"]
     content = bytes(range(256))
-    files = table(spark, "supplier_files", *[{"file_name": n, "file_bytes": content} for n in names])
+    files = table(
+        spark, "supplier_files", *[{"file_name": n, "file_bytes": content} for n in names]
+    )
     folder = tmp_path / "drop box"
     land_files(files, str(folder))
-    assert {path.name: path.read_bytes() for path in folder.iterdir()} == dict.fromkeys(names, content)
+    landed = {path.name: path.read_bytes() for path in folder.iterdir()}
+    assert landed == dict.fromkeys(names, content)
     assert values(read_price_folder(spark, str(folder)), "file_name") == names[:1]
 
 
@@ -109,7 +117,8 @@ def test_a_page_must_be_exactly_one_json_array(spark):
 
 def test_an_unreadable_field_or_element_spoils_nothing_else(spark):
     payload = r"""[7, {"order_id": "aé\"", "order_date": "soon", "total_amount": "1.005"},
-        {"Order_Id": "b", "order_date": "2024-01-02T03:04:05", "total_amount": 1234567890123456.78}]"""
+        {"Order_Id": "b", "order_date": "2024-01-02T03:04:05",
+         "total_amount": 1234567890123456.78}]"""
     orders = parse_orders(table(spark, "order_pages", {"payload": payload})).accepted
     assert values(orders, "order_position", "order_id", "order_date", "total_amount") == [
         (2, 'aé"', None, Decimal("1.01")),
@@ -162,7 +171,9 @@ class TestDatabase:
 
     @pytest.mark.parametrize("slices", [1, 5, 1000])
     def test_slices_neither_overlap_nor_leave_gaps(self, spark, database, sales, slices):
-        read = read_in_slices(spark, database, "SALES", TILL_COLUMNS, "transaction_date", None, slices)
+        read = read_in_slices(
+            spark, database, "SALES", TILL_COLUMNS, "transaction_date", None, slices
+        )
         assert values(read.coalesce(8)) == values(sales)
 
     def test_wrong_clocks_do_not_unbalance_the_slices(self, spark, database):

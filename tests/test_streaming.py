@@ -72,7 +72,9 @@ def test_a_replayed_batch_adds_no_version(spark, warehouse, crash_and_resume):
     assert check_scd2(history, CUSTOMER).count() == 0
 
 
-def test_a_replayed_batch_neither_loses_nor_doubles_a_first_copy(spark, warehouse, crash_and_resume):
+def test_a_replayed_batch_neither_loses_nor_doubles_a_first_copy(
+    spark, warehouse, crash_and_resume
+):
     for quantities in ([1, 1, 2], [2, 3]):
         sales = table(spark, "pos_sales", *[{"quantity": n} for n in quantities])
         crash_and_resume(sales, staging, partial(staging.stage_first_copies, warehouse))
@@ -97,7 +99,9 @@ def test_deduplication_forgets_old_sales_and_ignores_a_future_clock(spark, wareh
     assert deliver("2024-02-01", c="2024-02-01") == 1
     assert values(warehouse.read(staging.STREAMED_SALES), "transaction_id") == ["a", "b", "c"]
     set_aside = warehouse.quarantine("streamed_sales").read()
-    assert values(set_aside, "transaction_id", "reason") == [("future", "future_date"), ("old", "too_late")]
+    assert values(set_aside, "transaction_id", "reason") == [
+        ("future", "future_date"), ("old", "too_late")
+    ]
 
 
 def test_each_price_file_is_loaded_once(spark, warehouse, tmp_path):
@@ -105,14 +109,18 @@ def test_each_price_file_is_loaded_once(spark, warehouse, tmp_path):
     folder.mkdir()
     for name in ("pricing_a.csv", "notes.csv", "pricing_b.csv"):
         (folder / name).write_bytes(b"header\nV,P,1,2024-01-02\nshort line")
-        drain(spark, staging.stage_arriving_prices(warehouse, watch_price_folder(spark, str(folder))))
+        drain(
+            spark, staging.stage_arriving_prices(warehouse, watch_price_folder(spark, str(folder)))
+        )
     spec = staging.STREAMED_PRICES
     for stored in (warehouse.table(spec), warehouse.quarantine(spec.name)):
         assert values(stored.read(), "file_name") == ["pricing_a.csv", "pricing_b.csv"]
 
 
 def test_unusable_counts_pages_and_orders_are_quarantined(spark, warehouse):
-    stock = table(spark, "stock_levels", {}, {"snapshot_date": "2024-01-16", "quantity_on_hand": None})
+    stock = table(
+        spark, "stock_levels", {}, {"snapshot_date": "2024-01-16", "quantity_on_hand": None}
+    )
     pages = table(spark, "order_pages", {"payload": '[{}, {"order_id": "W"}]'}, {"page_id": 2})
     replay([stock], partial(latest.track_stock, warehouse))
     replay([pages], partial(latest.track_orders, warehouse))

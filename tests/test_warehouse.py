@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import RUN, data_files, table, values
+from tests.support import RUN, table, values
 from tillhouse.errors import DataError
 from tillhouse.plans.bootstrap import bootstrap
 from tillhouse.session import SHARED_FOLDER_SETTING, run_together, shared_folder, work_folder

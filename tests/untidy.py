@@ -169,7 +169,9 @@ def land_untidy(folder, seed=0):
                 "update_id": n,
                 "received_at": draw(*TIMES),
                 "product_row": draw(_product(draw, None), _product(draw, None), None),
-                "store_row": draw({"store_id": draw.id("S", 6), "city": draw("Port", "X", None)}, None),
+                "store_row": draw(
+                    {"store_id": draw.id("S", 6), "city": draw("Port", "X", None)}, None
+                ),
             }
             for n in range(90)
         ],

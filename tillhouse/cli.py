@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse import queries
 from tillhouse.functions.dates import utc_now
-from tillhouse.plans.bookmarks import Watermarks
+from tillhouse.plans.bookmarks import WATERMARK_COLUMNS, Watermarks
 from tillhouse.plans.bootstrap import INHERITED_TABLES, bootstrap
-from tillhouse.plans.maintenance import compact
+from tillhouse.plans.maintenance import compact, read_statistics, refresh_statistics
 from tillhouse.plans.nightly import DEFAULT_LOOKBACK, SOURCE_NAMES, Sources, run_nightly
 from tillhouse.session import build_session
 from tillhouse.sources.landing import scan_table
@@ -57,6 +57,22 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     Watermarks(warehouse).read().show(truncate=False)
 
 
+def _statistics(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    refresh_statistics(warehouse, FACT_SALES)
+    read_statistics(warehouse, FACT_SALES).show(truncate=False)
+
+
+def _rewind(spark: SparkSession, args: argparse.Namespace) -> None:
+    Watermarks(Warehouse(spark, args.warehouse)).reset(args.source, args.to, utc_now())
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for table in Warehouse(spark, args.warehouse).tables():
+        for folder in table.superseded():
+            print(folder)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact(Warehouse(spark, args.warehouse).table(FACT_SALES))
 
@@ -94,8 +110,14 @@ def _parser() -> argparse.ArgumentParser:
     night.add_argument("--only", nargs="+", choices=SOURCE_NAMES, default=())
 
     command("status", _status, "show the latest batch and the watermarks", "warehouse")
+    command("statistics", _statistics, "show the statistics of the sales facts", "warehouse")
+    command("superseded", _superseded, "list the folders of replaced tables", "warehouse")
     command("compact", _compact, "rewrite the sales facts into ordered files", "warehouse")
 
+    rewind = command("rewind", _rewind, "have the next night read a source again", "warehouse")
+    rewind.add_argument("source", choices=WATERMARK_COLUMNS)
+    rewind.add_argument("--to", help="by default, to the beginning", **a_time)
+
     query = command("query", _query, "run one query on a landing folder")
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
     query.add_argument("data_dir")

@@ -84,7 +84,8 @@ def forecast_units(
     # Whole-number weights keep the sums exact, and so the same under any partitioning.
     ages = range((last_day - first_day).days + 1)
     weights = [max(int(1000 * 0.5 ** (age / share_half_life_days)), 1) for age in ages]
-    weight = F.expr(f"array({', '.join(map(str, weights))})")[F.datediff(F.lit(last_day), "sale_day")]
+    days_back = F.datediff(F.lit(last_day), "sale_day")
+    weight = F.expr(f"array({', '.join(map(str, weights))})")[days_back]
     whole = sum(units * weights[(last_day - day).days] for day, units in chain_units.items())
     shares = history.groupBy("store_id").agg(
         (F.sum(F.col("units") * weight) / F.lit(float(max(whole, 1)))).alias("share")
@@ -96,5 +97,6 @@ def forecast_units(
         stores.select("store_id")
         .join(shares, "store_id", "left")
         .selectExpr("*", f"inline(array({outlook})) AS (forecast_day, chain_units)")
-        .selectExpr("store_id", "forecast_day", "coalesce(share, 0D) * chain_units AS forecast_units")
+        .withColumn("forecast_units", F.expr("coalesce(share, 0D) * chain_units"))
+        .select("store_id", "forecast_day", "forecast_units")
     )

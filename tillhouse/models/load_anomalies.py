@@ -50,9 +50,8 @@ def nightly_series(events: DataFrame, sales: DataFrame) -> DataFrame:
         .withColumn("_until", F.date_sub(next_night, 1))
         .withColumn("_nights", F.sequence("night", F.coalesce("_until", last_night)))
         .selectExpr("name", "delivered", "posexplode(_nights) AS (_gap, night)")
-        .selectExpr(
-            "'source' AS kind", "name", "'rows' AS metric", "night", "IF(_gap = 0, delivered, 0D) AS value"
-        )
+        .selectExpr("name", "night", "IF(_gap = 0, delivered, 0D) AS value")
+        .withColumns({"kind": F.lit("source"), "metric": F.lit("rows")})
     )
     return steps.unionByName(sources).where("value IS NOT NULL")
 

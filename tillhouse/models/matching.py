@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,6 +62,13 @@ class MatchModel:
         )
         return odds / (1 + odds)
 
+    def probability_column(self) -> Column:
+        """:meth:`probability`, for rows that hold their level in a column per field."""
+        odds = F.lit(self.prior_odds)
+        for (field, level), rate in self.one_person.items():
+            odds *= F.when(F.col(field) == level, rate / self.strangers[field, level]).otherwise(1)
+        return odds / (1 + odds)
+
     def weights(self, spark: SparkSession) -> DataFrame:
         """The model as a table. ``weight`` is a level's evidence for a match, in bits."""
         schema = StructType.fromDDL(
@@ -105,7 +112,6 @@ def match_customers(customers: DataFrame, threshold: float = 0.9) -> Matching:
     A group's survivor is its lowest id. ``match_probability`` is that of a customer's strongest
     candidate, whether merged or not, and null without one.
     """
-    spark = customers.sparkSession
     people = materialize(
         customers.select(
             "customer_id",
@@ -117,18 +123,14 @@ def match_customers(customers: DataFrame, threshold: float = 0.9) -> Matching:
     )
     shared = materialize(_shared_contacts(people))
     compared, (strangers, all_pairs) = run_together(
-        spark,
+        customers.sparkSession,
         lambda: materialize(_compare(_candidates(shared), people, shared)),
         lambda: _stranger_rates(people, shared),
     )
     patterns = {row[:-1]: row[-1] for row in compared.groupBy(*LEVELS).count().collect()}
     model = fit_model(patterns, strangers, all_pairs)
 
-    schema = StructType().add("_levels", compared.select(*LEVELS).schema).add("probability", "double")
-    scores = [{"_levels": dict(zip(LEVELS, p)), "probability": model.probability(p)} for p in patterns]
-    scored = compared.join(
-        F.broadcast(control_rows(spark, scores, schema)), packed(LEVELS) == F.col("_levels")
-    )
+    scored = compared.withColumn("probability", model.probability_column())
     links = scored.where(F.col("probability") >= threshold)
     groups = label_groups(people.select("customer_id"), links, "a", "b")
     strongest = (
@@ -164,8 +166,9 @@ def _candidates(shared: DataFrame) -> DataFrame:
     if not common.isEmpty():
         firsts = common.groupBy("contact", "name").agg(F.min("customer_id").alias("a"))
         named = packed(["contact", "name"]).alias("_named")
+        holders = common.select(named, F.expr("customer_id AS b"))
         pairs += [
-            enrich(common.select(named, F.expr("customer_id AS b")), firsts.select(named, "a"), "_named"),
+            enrich(holders, firsts.select(named, "a"), "_named"),
             similar_texts(common, "contact", "name")
             .join(firsts.toDF("contact", "text_a", "a"), ["contact", "text_a"])
             .join(firsts.toDF("contact", "text_b", "b"), ["contact", "text_b"]),
@@ -191,8 +194,8 @@ def _compare(pairs: DataFrame, people: DataFrame, shared: DataFrame) -> DataFram
     )
     contact_levels = [
         f"""CASE WHEN x.{field} <> y.{field} THEN 'different'
-            WHEN x.{field} = y.{field} THEN IF(array_contains(x.common, '{field}'), 'common', 'same')
-            END AS {field}"""
+            WHEN x.{field} = y.{field} AND array_contains(x.common, '{field}') THEN 'common'
+            WHEN x.{field} = y.{field} THEN 'same' END AS {field}"""
         for field in CONTACTS
     ]
     both = enrich(enrich(pairs, records.toDF("a", "x"), "a"), records.toDF("b", "y"), "b")

@@ -19,9 +19,9 @@ def predict_segments(customers: DataFrame, training_flag: str) -> DataFrame:
     """
     training = customers.where(F.col(training_flag) & F.isnotnull("segment"))
     points = F.when(F.isnotnull("loyalty_points"), F.log1p(F.greatest("loyalty_points", F.lit(0))))
-    lowest, highest, typical = training.agg(F.min("segment"), F.max("segment"), F.avg(points)).first()
-    if lowest == highest:
-        return customers.withColumn("predicted_segment", F.lit(lowest).cast("string"))
+    first, last, typical = training.agg(F.min("segment"), F.max("segment"), F.avg(points)).first()
+    if first == last:
+        return customers.withColumn("predicted_segment", F.lit(first).cast("string"))
 
     # The tier follows from the points, so it tells most where they are missing.
     inputs = {
@@ -33,6 +33,8 @@ def predict_segments(customers: DataFrame, training_flag: str) -> DataFrame:
     model = LogisticRegression(maxIter=_MAX_ITERATIONS, regParam=1e-3).fit(
         labels.transform(hasher.transform(training.withColumns(inputs)))
     )
-    names = IndexToString(inputCol="prediction", outputCol="predicted_segment", labels=labels.labels)
+    names = IndexToString(
+        inputCol="prediction", outputCol="predicted_segment", labels=labels.labels
+    )
     predicted = names.transform(model.transform(hasher.transform(customers.withColumns(inputs))))
     return predicted.select(*customers.columns, "predicted_segment")

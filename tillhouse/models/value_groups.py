@@ -49,7 +49,7 @@ def purchase_profiles(facts: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def assign_value_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
-    """Add ``group_id``, from 1 for the group that spends least. ``profiles`` is read three times."""
+    """Add ``group_id``, from 1 for those who spend least. ``profiles`` is read three times."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FEATURES]
     extents = profiles.agg(*[F.array(F.min(x), F.max(x), F.stddev_pop(x)) for x in logs]).first()
     if extents[0][0] is None:

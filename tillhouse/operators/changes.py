@@ -27,14 +27,15 @@ def is_delete() -> Column:
 
 def versions_at(changes: DataFrame, *times: datetime) -> list[int | None]:
     """For each time, the highest version committed by then, if any."""
-    committed = [F.col("committed_at") <= moment(time) for time in times]
-    return list(changes.agg(*[F.max(F.when(c, F.col("change_version"))) for c in committed]).first())
+    version, committed = F.col("change_version"), F.col("committed_at")
+    highest = [F.max(F.when(committed <= moment(time), version)) for time in times]
+    return list(changes.agg(*highest).first())
 
 
 def net_changes(
     changes: DataFrame, after: int | None = None, through: int | None = None
 ) -> DataFrame:
-    """Each customer's last change above ``after`` and up to ``through``, and how many there were."""
+    """The last and the number of each customer's changes above ``after``, up to ``through``."""
     version = F.col("change_version")
     if after is not None:
         changes = changes.where(version > after)

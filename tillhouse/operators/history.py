@@ -62,9 +62,7 @@ def _close(rows: DataFrame, dimension: Dimension, when: Column, at: Column) -> D
     )
 
 
-def _open(
-    rows: DataFrame, dim: DataFrame, dimension: Dimension, run_ts: datetime
-) -> DataFrame:
+def _open(rows: DataFrame, dim: DataFrame, dimension: Dimension, run_ts: datetime) -> DataFrame:
     versions = conform(rows, dimension.table, run_ts)
     return assign_keys(versions, dim, dimension.surrogate_key, [dimension.business_key])
 
@@ -75,7 +73,8 @@ def _with_current(
     """Add ``_current``: the key and attributes of the member's current version, or null."""
     member, key = dimension.business_key, dimension.surrogate_key
     current = keep_first(dim.where("is_current"), [member], [F.desc(key)])
-    return enrich(rows, current.select(member, packed([key, *attributes]).alias("_current")), member)
+    version = packed([key, *attributes]).alias("_current")
+    return enrich(rows, current.select(member, version), member)
 
 
 def scd2_expire(
@@ -151,8 +150,8 @@ def scd2_replay(
         [member, *order],
     )
     first_starts = opened.groupBy(member).agg(F.min("start_date").alias("_superseded"))
-    rows = enrich(dim, first_starts, member)
-    return Revision(_close(rows, dimension, F.isnotnull("_superseded"), F.col("_superseded")), opened)
+    rows, superseded = enrich(dim, first_starts, member), F.col("_superseded")
+    return Revision(_close(rows, dimension, superseded.isNotNull(), superseded), opened)
 
 
 def scd_classify(
@@ -219,6 +218,7 @@ def last_end_date(dim: DataFrame, dimension: Dimension) -> DataFrame:
 def latest_expired(members: DataFrame, dim: DataFrame, dimension: Dimension) -> DataFrame:
     """The most recently expired versions of the given members, ties included."""
     member = dimension.business_key
-    ends = last_end_date(dim, dimension).join(members.select(member).distinct(), member, "left_semi")
+    wanted = members.select(member).distinct()
+    ends = last_end_date(dim, dimension).join(wanted, member, "left_semi")
     expired = enrich(dim.where("NOT is_current"), ends, member)
     return expired.where("end_date = last_end").drop("last_end")

@@ -60,15 +60,15 @@ def repair_history(dim: DataFrame, dimension: Dimension) -> Repair:
     groups = _versions_in_order(dim, dimension)
     compared = groups.annotate(dim, previous={"_before": packed(tracked)})
     survives = F.isnull("_before") | attributes_differ(tracked, "_before")
-    judged = materialize(
+    marked = materialize(
         groups.annotate(
             compared.withColumn("_survives", survives).drop("_before"),
             previous={"surviving_key": F.when(F.col("_survives"), F.col(key))},
         )
     )
-    mended = groups.annotate(judged.where("_survives"), following={"_next": F.col("start_date")})
+    mended = groups.annotate(marked.where("_survives"), following={"_next": F.col("start_date")})
     mended = mended.withColumns({"end_date": F.col("_next"), "is_current": F.isnull("_next")})
-    merged = judged.where("NOT _survives").select(key, "surviving_key")
+    merged = marked.where("NOT _survives").select(key, "surviving_key")
     return Repair(mended.select(*dim.columns), broadcast_if_small(merged))
 
 

@@ -30,10 +30,10 @@ def email_survivors(customers: DataFrame) -> DataFrame:
     Of those who share a well-formed email, the one modified last survives, then the lowest id.
     """
     keyed = customers.withColumn("email_key", text.email_key("email"))
-    precedence = F.struct(-epoch_micros("last_modified_date"), "customer_id")
+    survivor = F.min(F.struct(-epoch_micros("last_modified_date"), "customer_id"))["customer_id"]
     shared = (
         keyed.groupBy("email_key")
-        .agg(F.min(precedence)["customer_id"].alias("survivor_id"), F.count("*").alias("group_size"))
+        .agg(survivor.alias("survivor_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
     return enrich(keyed, shared, "email_key").withColumns(

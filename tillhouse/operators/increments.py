@@ -105,7 +105,7 @@ def last_extract_times(log: DataFrame, run_ts: datetime) -> DataFrame:
 
 
 def late_arrivals(staged: DataFrame, lookback: timedelta) -> DataFrame:
-    """Per extract, the sales that a strict time bookmark would lose, with and without a lookback."""
+    """Per extract, the sales that a time bookmark would lose, without and with a lookback."""
     times = ["extract_date", "transaction_date"]
     dates = staged.select("extract_date").distinct()
     before = {"previous_extract": F.col("extract_date")}

@@ -72,9 +72,8 @@ def with_days_of_supply(
     sold = daily_units(sales, *POSITION).withColumnsRenamed(
         {"sale_day": "snapshot_date", "units": "_sold"}
     )
-    recent = (
-        Window.partitionBy(*POSITION).orderBy(F.unix_date("snapshot_date")).rangeBetween(1 - days, 0)
-    )
+    by_day = Window.partitionBy(*POSITION).orderBy(F.unix_date("snapshot_date"))
+    recent = by_day.rangeBetween(1 - days, 0)
     cover = f"(CAST(quantity_on_hand AS BIGINT) * {days})"
     return (
         union_branches(counts, sold)

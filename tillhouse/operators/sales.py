@@ -100,8 +100,8 @@ def costed_sales(
     staged: DataFrame, dims: Dimensions, store: Sequence[str] = (), product: Sequence[str] = ()
 ) -> DataFrame:
     """The sales a full merge would load, with their measures and the named attributes."""
-    keyed = star_join(settled_sales(staged), dims, "transaction_date", store, [*product, "unit_cost"])
-    return sales_profit(keyed)
+    sales = settled_sales(staged)
+    return sales_profit(star_join(sales, dims, "transaction_date", store, [*product, "unit_cost"]))
 
 
 def _too_large(*measures: str) -> dict[str, Column]:

@@ -43,7 +43,7 @@ def similar_texts(
     longer = small.unionByName(_signed(large, _GROWTHS)).withColumnRenamed("text", "text_b")
     return (
         shorter.join(longer.hint("merge"), ["block", "_sign"])
-        .where("length(text_a) < length(text_b) OR length(text_a) = length(text_b) AND text_a < text_b")
+        .where("(length(text_a), text_a) < (length(text_b), text_b)")
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("distance > 0")
         .select(F.col("block").alias(block), "text_a", "text_b", "distance")
@@ -66,10 +66,9 @@ def _signed(texts: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
     middle_start, middle_end = cut("_first + 1"), cut("_second")
     middle = f"substring(text, {middle_start} + _shift + 1, {middle_end} - {middle_start})"
     tail = f"right(text, _length - {cut('_second + 1')})"
+    signature = f"xxhash64(_length, _first, _second, {head}, {middle}, {tail})"
     return (
         texts.selectExpr("*", f"inline(array({ways})) AS (_first, _second, _growth, _shift)")
         .withColumn("_length", F.expr("length(text) - _growth"))
-        .selectExpr(
-            "block", "text", f"xxhash64(_length, _first, _second, {head}, {middle}, {tail}) AS _sign"
-        )
+        .selectExpr("block", "text", f"{signature} AS _sign")
     )

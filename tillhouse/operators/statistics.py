@@ -155,4 +155,5 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
                 "total_rows",
             )
         )
-    return union_branches(*found).where(F.col("estimated_rows") >= F.col("total_rows") * share * 0.75)
+    midway = F.col("total_rows") * (share + share / 2) / 2
+    return union_branches(*found).where(F.col("estimated_rows") >= midway)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_of
-from tillhouse.functions.money import TOTAL, or_zero, ratio, totals
+from tillhouse.functions.money import or_zero, ratio, totals
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.operators.lookups import current_members, enrich
 from tillhouse.operators.point_in_time import with_version_at
@@ -38,8 +38,10 @@ def _measures(rows: DataFrame) -> list[Column]:
     return [facts.alias("facts"), F.sum("quantity").alias("quantity"), *totals(*AMOUNTS)]
 
 
-def sales_summary(rows: DataFrame, by: Sequence[Column | str], subtotals: bool = False) -> DataFrame:
-    """Count and sums per group. ``subtotals`` adds each coarser level, told by ``subtotal_level``."""
+def sales_summary(
+    rows: DataFrame, by: Sequence[Column | str], subtotals: bool = False
+) -> DataFrame:
+    """Count and sums per group and, with ``subtotals``, per coarser ``subtotal_level``."""
     if not subtotals:
         return rows.groupBy(*by).agg(*_measures(rows))
     level = F.bit_count(F.grouping_id()).alias("subtotal_level")
@@ -149,10 +151,12 @@ def top_products(
 ) -> DataFrame:
     """The known products with the highest net revenue in each region and month."""
     regional = facts.join(dim_store.select("store_key", "region"), "store_key")
-    versions = _per_member(regional, dim_product, "product_key", ["product_id"], ["region", sale_month()])
+    charts = ["region", sale_month()]
+    versions = _per_member(regional, dim_product, "product_key", ["product_id"], charts)
+    known = versions.where("product_id IS NOT NULL")
     chart = Window.partitionBy("region", "sale_month").orderBy(F.desc("net_revenue"), "product_id")
     return (
-        sales_summary(versions.where("product_id IS NOT NULL"), ["region", "sale_month", "product_id"])
+        sales_summary(known, ["region", "sale_month", "product_id"])
         .withColumn("sales_rank", F.row_number().over(chart))
         .where(F.col("sales_rank") <= places)
         .select("region", "sale_month", "sales_rank", "product_id", "quantity", "net_revenue")
@@ -167,7 +171,7 @@ def rolling_store_sales(facts: DataFrame) -> DataFrame:
     days = (
         sales_summary(facts, ["store_key", sale_day()])
         .withColumn("_days", F.sequence("sale_day", quiet_until))
-        .select("store_key", "facts", "net_revenue", F.posexplode("_days").alias("_gap", "sale_day"))
+        .selectExpr("store_key", "facts", "net_revenue", "posexplode(_days) AS (_gap, sale_day)")
         .select(
             "store_key",
             "sale_day",
@@ -175,10 +179,12 @@ def rolling_store_sales(facts: DataFrame) -> DataFrame:
             or_zero(F.expr("IF(_gap = 0, net_revenue, NULL)")).alias("net_revenue"),
         )
     )
-    frames = {"7d": series.rangeBetween(-6, 0), "28d": series.rangeBetween(-27, 0), "mtd": this_month}
-    return days.withColumns(
-        {f"net_revenue_{name}": F.sum("net_revenue").over(w).cast(TOTAL) for name, w in frames.items()}
-    )
+    frames = {
+        "net_revenue_7d": series.rangeBetween(-6, 0),
+        "net_revenue_28d": series.rangeBetween(-27, 0),
+        "net_revenue_mtd": this_month,
+    }
+    return days.withColumns({name: F.sum("net_revenue").over(w) for name, w in frames.items()})
 
 
 def sales_by_tier_held(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:

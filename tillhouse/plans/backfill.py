@@ -60,7 +60,7 @@ class Backfill:
         self._finished.replace(control_rows(rows.sparkSession, entries, self._finished.spec.schema))
 
     def run(self, stop_after: int | None = None, slices_per_pass: int = 16) -> list[date]:
-        """Load the pending slices, or only the first ``stop_after`` for now; return those loaded."""
+        """Load the pending slices, or only the first ``stop_after``; return those loaded."""
         todo = self.pending()[:stop_after]
         for start in range(0, len(todo), slices_per_pass):
             self.load(todo[start : start + slices_per_pass])

@@ -35,7 +35,9 @@ VALID_ORDERS = TableSpec("staging", "valid_orders")
 MARKED_SALES = TableSpec("staging", "marked_sales")
 
 
-def load_cleansed_customers(warehouse: Warehouse, records: DataFrame, run_ts: datetime) -> DataFrame:
+def load_cleansed_customers(
+    warehouse: Warehouse, records: DataFrame, run_ts: datetime
+) -> DataFrame:
     """Write one cleansed row per active customer, set the other rows aside and log the issues."""
     screened = materialize(screen_customers(records))
     kept, set_aside = split_by_reason(screened)
@@ -55,11 +57,12 @@ def merge_customers(warehouse: Warehouse, matched: DataFrame, *details: str) ->
     """Write the customers who are their own ``survivor_id`` and the map of all ids; return that."""
     matched = materialize(matched)
     survivors = matched.where("customer_id = survivor_id").drop("survivor_id")
+    mapping = matched.select("customer_id", *details, "survivor_id", "group_size")
     id_map = warehouse.table(CUSTOMER_ID_MAP)
     run_together(
         warehouse.spark,
         lambda: warehouse.table(SURVIVING_CUSTOMERS).replace(survivors),
-        lambda: id_map.replace(matched.select("customer_id", *details, "survivor_id", "group_size")),
+        lambda: id_map.replace(mapping),
     )
     return id_map.read()
 
@@ -68,10 +71,10 @@ def load_valid_orders(
     warehouse: Warehouse, orders: DataFrame, customers: DataFrame, run_ts: datetime
 ) -> DataFrame:
     """Write the valid orders and quarantine the rest; return all with their ``reason``."""
-    judged = materialize(validate_orders(orders, customers))
+    checked = materialize(validate_orders(orders, customers))
     table = warehouse.table(VALID_ORDERS)
-    warehouse.load_split(split_by_reason(judged), "orders", batch_label(run_ts), table.replace)
-    return judged
+    warehouse.load_split(split_by_reason(checked), "orders", batch_label(run_ts), table.replace)
+    return checked
 
 
 def load_marked_sales(warehouse: Warehouse, sales: DataFrame, dims: Dimensions) -> DataFrame:

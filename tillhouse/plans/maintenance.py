@@ -14,7 +14,11 @@ from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.routing import split_by_reason
 from tillhouse.operators.sales import mend_facts
 from tillhouse.operators.skew import in_ranges
-from tillhouse.operators.statistics import combine_statistics, partition_statistics, table_statistics
+from tillhouse.operators.statistics import (
+    combine_statistics,
+    partition_statistics,
+    table_statistics,
+)
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import StoredTable, Warehouse, batch_label
 from tillhouse.specs import TableSpec

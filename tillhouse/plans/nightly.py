@@ -157,7 +157,8 @@ class _Night:
         warehouse, staged = self.warehouse, self._staged("crm_customers")
         cleansed = cleansing.load_cleansed_customers(warehouse, staged, self.run_ts)
         dim = warehouse.read(DIM_CUSTOMER)
-        return dimensions.load_customer_versions(warehouse, dim, cleansed, self.run_ts).opened.count()
+        revision = dimensions.load_customer_versions(warehouse, dim, cleansed, self.run_ts)
+        return revision.opened.count()
 
     def fact_steps(self) -> dict[str, Step]:
         dims = self.warehouse.dimensions()
@@ -167,7 +168,8 @@ class _Night:
             inspections["pos_sales"] = quality.inspect_sales(self._staged("pos_sales"), members)
             steps["merge_sales"] = partial(self._merge_sales, dims)
         if "stock_levels" in self.extracted:
-            inspections["stock_levels"] = quality.inspect_stock(self._staged("stock_levels"), members)
+            stock = self._staged("stock_levels")
+            inspections["stock_levels"] = quality.inspect_stock(stock, members)
         if inspections:
             steps["log_issues"] = lambda: record_issues(self.warehouse, inspections, self.run_ts)
         return steps

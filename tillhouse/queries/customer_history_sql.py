@@ -108,11 +108,11 @@ SELECT * FROM found WHERE problem IS NOT NULL
 """
 
 REPAIR_CUSTOMER_HISTORY = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT *, struct_pack({CUSTOMER_TRACKED}) IS DISTINCT FROM
         lag(struct_pack({CUSTOMER_TRACKED})) OVER ({_VERSIONS}) AS survives
     FROM dim_customer),
-runs AS (SELECT *, sum(survives::INT) OVER ({_VERSIONS}) AS run FROM judged),
+runs AS (SELECT *, sum(survives::INT) OVER ({_VERSIONS}) AS run FROM marked),
 survivors AS (
     SELECT customer_id, run, max(customer_key) FILTER (survives) AS surviving_key,
         min(start_date) AS start_date, count(DISTINCT customer_key) - 1 AS merged_rows,

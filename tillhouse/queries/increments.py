@@ -130,5 +130,5 @@ def refresh_summary_incrementally(
 
 
 def late_sales_report(spark: SparkSession, data_dir: str, lookback_days: int = 3) -> DataFrame:
-    """Per extract, the sales that came too late for a time bookmark, and too late for a lookback."""
+    """Per extract, the sales that came too late for a time bookmark, and for a lookback."""
     return late_arrivals(scan_table(spark, data_dir, "pos_sales"), timedelta(days=lookback_days))

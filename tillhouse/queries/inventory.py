@@ -41,7 +41,8 @@ def load_inventory_facts(
     """
     stock = scan_table(spark, data_dir, "stock_levels")
     warehouse, dims = new_warehouse(spark), landed_dimensions(spark, data_dir, run_ts)
-    load_inventory(warehouse, stock.where(F.col("extract_date") < moment(watermark)), dims, watermark)
+    known_then = stock.where(F.col("extract_date") < moment(watermark))
+    load_inventory(warehouse, known_then, dims, watermark)
     load_inventory(warehouse, days_touched_since(stock, watermark), dims, run_ts)
     return (
         warehouse.read(FACT_INVENTORY)
@@ -61,7 +62,7 @@ def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_report(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """Today's positions at or below their reorder point, with whom to order from and at what cost."""
+    """Today's positions at or below their reorder point, with the supplier price in force."""
     stock, prices = scan_table(spark, data_dir, "stock_levels"), landed_prices(spark, data_dir)
     return inventory.positions_to_reorder(stock, prices, run_ts.date())
 

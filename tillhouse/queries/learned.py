@@ -39,7 +39,7 @@ def forecast_store_demand(
     last_day: date = HISTORY_END,
     horizon_days: int = 14,
 ) -> DataFrame:
-    """Each active store's forecast units for the days after ``last_day``, beside the actual ones."""
+    """Each active store's forecast and actual units on the days after ``last_day``."""
     daily = materialize(daily_units(landed_sales(spark, data_dir), "store_id"))
     stores = scan_table(spark, data_dir, "dim_store").where("is_active")
     forecast = forecast_units(daily, stores, first_day, last_day, horizon_days)

@@ -47,9 +47,8 @@ def diff_rebuilt_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the old system's facts differ from facts rebuilt from the extracts it had seen."""
     facts, staged = scan_tables(spark, data_dir, "fact_sales", "pos_sales")
     seen = staged.where(F.col("extract_date") <= facts.agg(F.max("load_date")).scalar())
-    old = facts.select(
-        "transaction_id", "transaction_date", "quantity", "revenue", "discount_amount", "net_revenue"
-    )
+    amounts = ["revenue", "discount_amount", "net_revenue"]
+    old = facts.select("transaction_id", "transaction_date", "quantity", *amounts)
     new = sales_revenue(settled_sales(seen)).withColumn("net_revenue", F.col("total_amount"))
     return reconcile.diff_tables(old, new.to(old.schema), "transaction_id")
 

@@ -12,15 +12,15 @@ FROM loadable WHERE transaction_date >= {RUN} - INTERVAL 1 DAY
 """
 
 MERGE_SALES_FACTS = f"""{SHARED}
-SELECT transaction_id, {_HIGHEST_KEY}
-        + row_number() OVER (ORDER BY date_key, store_key, product_key, transaction_id) AS sales_key,
+SELECT transaction_id, {_HIGHEST_KEY} + row_number() OVER (
+        ORDER BY date_key, store_key, product_key, transaction_id) AS sales_key,
     date_key, store_key, product_key, customer_key, quantity, unit_price, discount_percent,
     discount_amount, revenue, cost, gross_profit, net_revenue, transaction_date, {RUN} AS load_date
 FROM new_facts
 """
 
 SALES_LOAD_REJECTS = f"""{SHARED},
-judged AS (
+marked AS (
     SELECT {TILL_COLUMNS}, extract_date, CASE
         WHEN place > 1 THEN 'duplicate'
         WHEN transaction_id IN (SELECT transaction_id FROM fact_sales) THEN 'already_loaded'
@@ -30,7 +30,7 @@ judged AS (
         WHEN product_id NOT IN (SELECT product_id FROM products) THEN 'unknown_product'
         END AS reason
     FROM ranked_sales)
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM marked WHERE reason IS NOT NULL
 """
 
 RELOAD_SALES_FACTS = f"""{SHARED}
@@ -59,14 +59,15 @@ FROM fact_sales GROUP BY ALL
 """
 
 ASSIGN_SALES_KEYS = f"""
-SELECT *, {_HIGHEST_KEY} + row_number() OVER (ORDER BY transaction_date, transaction_id) AS sales_key
+SELECT *,
+    {_HIGHEST_KEY} + row_number() OVER (ORDER BY transaction_date, transaction_id) AS sales_key
 FROM (
     SELECT transaction_id, min(transaction_date) AS transaction_date
     FROM pos_sales ANTI JOIN fact_sales USING (transaction_id) GROUP BY ALL)
 """
 
 REPAIR_SALES_FACTS = f"""{SHARED},
-judged AS (
+marked AS (
     SELECT sales_key, transaction_id, CASE
             WHEN row_number() OVER (
                 PARTITION BY transaction_id ORDER BY load_date DESC, sales_key DESC) > 1
@@ -81,5 +82,5 @@ judged AS (
     FROM fact_sales f
     LEFT JOIN dim_product USING (product_key)
     LEFT JOIN calendar c ON day = transaction_date::DATE)
-SELECT * FROM judged WHERE faults <> ''
+SELECT * FROM marked WHERE faults <> ''
 """

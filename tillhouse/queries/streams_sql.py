@@ -33,7 +33,8 @@ updates AS (
         PARTITION BY customer_id, last_modified_date ORDER BY {LATEST_RECORD}) = 1),
 versions AS (
     SELECT * FROM updates
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY customer_id ORDER BY start_date))
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (
+        PARTITION BY customer_id ORDER BY start_date))
 SELECT customer_id, start_date, lead(start_date) OVER w AS end_date,
     lead(start_date) OVER w IS NULL AS is_current, unnest(tracked)
 FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY start_date)

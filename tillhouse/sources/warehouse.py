@@ -213,6 +213,15 @@ class Warehouse:
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
 
+    def tables(self) -> list[StoredTable]:
+        """Every table that has been written, declared or not."""
+        found = [
+            self.table(TableSpec(layer, name))
+            for layer in Folder(self.spark, self.root).names()
+            for name in Folder(self.spark, f"{self.root}/{layer}").names()
+        ]
+        return [table for table in found if table.exists()]
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
