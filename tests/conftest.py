@@ -3,8 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
-from tillhouse.operators.skew import MIN_HOT_ROWS_SETTING
+from tests.support import AS_IF_LARGE, settings
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,7 +37,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Small data takes the paths of large data: hot keys are split and partitions stay apart."""
-    large = {MIN_HOT_ROWS_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -83,6 +83,7 @@ def test_a_failed_write_leaves_the_watermark(spark, seeded):
     )
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         extracts.extract_new_sales(seeded, broken, RUN)
+    assert values(seeded.read(EXTRACT_LOG), "extract_status") == ["Failed"]
     assert Watermarks(seeded).get("pos_sales") == START
 
 

@@ -1,37 +1,59 @@
-"""Every query that SQL can state must return exactly what its SQL does."""
+"""Every query that SQL can state must return exactly what its SQL does.
+
+On tables this small a query mostly waits for Spark to plan and schedule, so each class starts all
+its selected comparisons in a few threads and the tests collect their outcomes.
+"""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 from tests.untidy import land_untidy
 from tillhouse.cli import find_queries
 
+QUERIES = find_queries()
+
+
+def statement_of(name):
+    module = f"{QUERIES[name].__module__}_sql"
+    found = importlib.util.find_spec(module)
+    return found and getattr(importlib.import_module(module), name.upper(), None)
+
+
+def compare_selected(request, spark, data_dir):
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement_of(name))
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
 
-def _with_sql():
-    for name, query in sorted(find_queries().items()):
-        module = f"{query.__module__}_sql"
-        if importlib.util.find_spec(module):
-            if statement := getattr(importlib.import_module(module), name.upper(), None):
-                yield pytest.param(query, statement, id=name)
+each_query = pytest.mark.parametrize("name", sorted(filter(statement_of, QUERIES)))
 
 
-QUERIES = list(_with_sql())
+@pytest.fixture(scope="class")
+def on_samples(request, spark, data_root):
+    yield from compare_selected(request, spark, str(data_root / "sf0.001"))
 
 
-@pytest.fixture(scope="module")
-def untidy_dir(tmp_path_factory):
-    return land_untidy(tmp_path_factory.mktemp("untidy"))
+@pytest.fixture(scope="class")
+def on_untidy(request, spark, tmp_path_factory):
+    with settings(spark, AS_IF_LARGE):
+        yield from compare_selected(request, spark, land_untidy(tmp_path_factory.mktemp("untidy")))
 
 
-@pytest.mark.parametrize(("query", "statement"), QUERIES)
-def test_on_sample_tables(spark, data_root, query, statement):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+class TestOnSampleTables:
+    @each_query
+    def test_matches_sql(self, on_samples, name):
+        on_samples[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("query", "statement"), QUERIES)
-def test_on_untidy_tables_with_hot_keys(spark, untidy_dir, query, statement):
-    assert_matches_sql(query(spark, untidy_dir), untidy_dir, statement)
+class TestOnUntidyTablesWithHotKeys:
+    @each_query
+    def test_matches_sql(self, on_untidy, name):
+        on_untidy[name].result()

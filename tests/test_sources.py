@@ -3,6 +3,9 @@
 import uuid
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from io import BytesIO
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +147,31 @@ class TestOrderService:
         assert values(landed, "page_id", "http_status") == [(1, 200), (2, None)]
         assert values(parse_orders(landed).accepted, "order_id") == ["é"]
 
+    @pytest.mark.parametrize(
+        ("outcomes", "answer"),
+        [
+            ([None, 429, 200], (200, "body")),
+            ([503, 503, 502], (502, "body")),
+            ([404], (404, "body")),
+            ([None, None, None], (None, None)),
+        ],
+    )
+    def test_only_passing_failures_are_retried(self, monkeypatch, service, outcomes, answer):
+        remaining = list(outcomes)
+
+        def urlopen(request, timeout):
+            assert request.unredirected_hdrs == {"X-api-key": "made-up-key"}
+            status = remaining.pop(0)
+            if status is None:
+                raise TimeoutError
+            if status != 200:
+                raise HTTPError(request.full_url, status, "refused", {}, BytesIO(b"body"))
+            return addinfourl(BytesIO(b"body"), {}, request.full_url, status)
+
+        monkeypatch.setattr("urllib.request.urlopen", urlopen)
+        assert service.client()(f"{service.base_url}/one") == answer
+        assert not remaining
+
     @pytest.mark.parametrize("path", ["-other/one", "/%2e%2e/one"])
     def test_the_key_goes_to_no_other_address(self, spark, service, path):
         with pytest.raises(Exception, match="not an address of the order service"):

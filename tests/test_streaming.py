@@ -4,13 +4,21 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import RUN, dimensions, table, values
 from tillhouse.operators.history_checks import check_scd2
 from tillhouse.sources.landing import LANDED_SCHEMAS
 from tillhouse.sources.price_files import watch_price_folder
 from tillhouse.streaming import latest, loads, staging, state
-from tillhouse.streaming.replay import drain, in_any_order, in_time_order, replay, watch_folder
+from tillhouse.streaming.replay import (
+    drain,
+    in_any_order,
+    in_time_order,
+    replay,
+    watch_folder,
+    write_deliveries,
+)
 from tillhouse.tables import CUSTOMER, FACT_SALES
 
 
@@ -122,8 +130,8 @@ def test_unusable_counts_pages_and_orders_are_quarantined(spark, warehouse):
         spark, "stock_levels", {}, {"snapshot_date": "2024-01-16", "quantity_on_hand": None}
     )
     pages = table(spark, "order_pages", {"payload": '[{}, {"order_id": "W"}]'}, {"page_id": 2})
-    replay([stock], partial(latest.track_stock, warehouse))
-    replay([pages], partial(latest.track_orders, warehouse))
+    replay(stock, F.lit(0), partial(latest.track_stock, warehouse))
+    replay(pages, F.lit(0), partial(latest.track_orders, warehouse))
     assert values(latest.current_stock(warehouse).read(), "quantity_on_hand") == [30]
     names = ("streamed_stock", "streamed_pages", "streamed_orders")
     assert [values(warehouse.quarantine(name).read(), "reason") for name in names] == [
@@ -136,7 +144,9 @@ def test_unusable_counts_pages_and_orders_are_quarantined(spark, warehouse):
 def test_deliveries_hold_every_row_once(spark):
     rows = [{"quantity": n, "extract_date": f"2024-01-0{n // 4 + 1}"} for n in range(24)]
     sales = table(spark, "pos_sales", *rows)
-    ordered = [values(part, "quantity") for part in in_time_order(sales, "extract_date")]
-    dealt = [values(part, "quantity") for part in in_any_order(sales, "quantity")]
+    ordered, dealt = (
+        [values(spark.read.parquet(path), "quantity") for path in write_deliveries(sales, delivery)]
+        for delivery in (in_time_order(sales, "extract_date"), in_any_order("quantity"))
+    )
     assert ordered == [list(range(start, start + 8)) for start in (0, 8, 16)]
     assert all(dealt) and sorted(sum(dealt, [])) == list(range(24))

@@ -1,8 +1,8 @@
 """Grouping customers by how recently, how often and how much they bought.
 
-This is k-means with a fixed number of passes over the customers. Spark reduces them to the
-centres and weights of the cells of a fine grid, whose size does not grow with the data. The cells
-are grouped from many starts, which costs nothing, and each customer takes the group of their cell.
+This is k-means with good starting centres, so that few passes over the customers are needed. The
+start is the best of many on a histogram of the customers, whose size does not grow with the data.
+Nothing depends on the order or the partitioning of the rows.
 """
 
 from __future__ import annotations
@@ -10,18 +10,23 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import totals
-from tillhouse.session import control_rows
 
 FEATURES = ("recency_days", "facts", "net_revenue")
 
-_CELLS_PER_FEATURE = 32
-_MAX_REFINEMENTS = 8
-_STARTS = 12
-_MAX_STEPS = 100
+# The features' logarithms, in standard deviations.
+_AXES = tuple(f"_{name}" for name in FEATURES)
+
+_CELLS_PER_FEATURE = 12
+_MAX_REFINEMENTS = 12
+_STARTS = 20
+_STARTING_STEPS = 50
+
+# Passes over all customers end when no centre moves this many standard deviations.
+_SETTLED = 0.02
+_MAX_PASSES = 10
 
 
 def purchase_profiles(facts: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -49,83 +54,82 @@ def purchase_profiles(facts: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def assign_value_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
-    """Add ``group_id``, from 1 for those who spend least. ``profiles`` is read three times."""
+    """Add ``group_id``, from 1 for those who spend least. ``profiles`` is read several times."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FEATURES]
     extents = profiles.agg(*[F.array(F.min(x), F.max(x), F.stddev_pop(x)) for x in logs]).first()
     if extents[0][0] is None:
         return profiles.withColumn("group_id", F.lit(1))
+    scaled, spans = {}, []
+    for axis, log, (low, high, spread) in zip(_AXES, logs, extents):
+        scaled[axis] = (log - low) / spread if high > low else F.lit(0.0)
+        spans.append((high - low) / spread if high > low else 1.0)
+    points = profiles.withColumns(scaled)
+
+    centres = _starting_centres(points, spans, groups)
+    for _ in range(_MAX_PASSES):
+        nearest = _nearest(centres)
+        found = _summarize(points, nearest)
+        moved = np.array([row.centre for row in found])
+        if moved.shape != centres.shape or np.abs(moved - centres).max() < _SETTLED:
+            break
+        centres = moved
 
-    cell, cells = _occupied_cells(profiles, logs, extents, groups)
-    spreads = np.array([spread if high > low else 1.0 for low, high, spread in extents])
-    points = np.array([row.centre for row in cells]) / spreads
-    weights = np.array([row.customers for row in cells], dtype=float)
-    labels = weighted_kmeans(points, weights, min(groups, len(cells)))
-
-    mean_spend = np.bincount(labels, [row.spend for row in cells]) / np.bincount(labels, weights)
-    ranks = (mean_spend.argsort().argsort() + 1).tolist()
-    assignment = control_rows(
-        profiles.sparkSession,
-        [{"_cell": row.cell, "group_id": ranks[label]} for row, label in zip(cells, labels)],
-        StructType.fromDDL("_cell array<bigint>, group_id int"),
+    by_spend = [row.label for row in sorted(found, key=lambda row: row.spend)]
+    group_id = F.array_position(F.lit(by_spend), nearest).cast("int")
+    return points.select(*profiles.columns, group_id.alias("group_id"))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre that is nearest to a customer."""
+    distances = ", ".join(
+        " + ".join(f"power({axis} - {value!r}D, 2)" for axis, value in zip(_AXES, centre))
+        for centre in centres.tolist()
     )
-    return profiles.join(F.broadcast(assignment), cell == F.col("_cell")).drop("_cell")
+    return F.expr(f"array_position(array({distances}), array_min(array({distances})))")
 
 
-def _occupied_cells(
-    profiles: DataFrame, logs: list[Column], extents: Row, groups: int
-) -> tuple[Column, list[Row]]:
-    """The grid's cells, refined as long as too few are occupied although one could be split.
+def _summarize(points: DataFrame, label: Column) -> list[Row]:
+    """Per label, in order: its customers, their centre and mean spend, and whether they differ."""
+    summary = points.groupBy(label.alias("label")).agg(
+        F.count("*").alias("customers"),
+        F.array(*map(F.avg, _AXES)).alias("centre"),
+        F.avg("net_revenue").alias("spend"),
+        F.greatest(*[F.max(axis) > F.min(axis) for axis in _AXES]).alias("mixed"),
+    )
+    return sorted(summary.collect())
 
-    A grid has at most 33 cubed cells, and each refinement starts from fewer than ``groups``.
-    """
+
+def _starting_centres(points: DataFrame, spans: list[float], groups: int) -> np.ndarray:
+    """Centres from a histogram of at most 13 cubed cells, refined only while too few are filled."""
     for refinement in range(1, _MAX_REFINEMENTS + 1):
-        steps = float(_CELLS_PER_FEATURE**refinement)
-        cell = F.array(
-            *[
-                F.floor((x - low) * (steps / (high - low or 1.0)))
-                for x, (low, high, _) in zip(logs, extents)
-            ]
-        )
-        cells = (
-            profiles.groupBy(cell.alias("cell"))
-            .agg(
-                F.count("*").alias("customers"),
-                F.sum("net_revenue").cast("double").alias("spend"),
-                F.array(*map(F.avg, logs)).alias("centre"),
-                F.greatest(*[F.max(x) > F.min(x) for x in logs]).alias("mixed"),
-            )
-            .collect()
-        )
+        steps = _CELLS_PER_FEATURE**refinement
+        cell = [F.floor(F.col(axis) * (steps / span)) for axis, span in zip(_AXES, spans)]
+        cells = _summarize(points, F.array(*cell))
         if len(cells) >= groups or not any(row.mixed for row in cells):
             break
-    return cell, sorted(cells, key=lambda row: row.cell)
-
-
-def weighted_kmeans(points: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
-    """Labels for distinct points, using every label: the best of several seeded k-means++ runs."""
+    middles = np.array([row.centre for row in cells])
+    weights = np.array([row.customers for row in cells], dtype=float)
     random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def centres_of(labels: np.ndarray) -> np.ndarray:
-        membership = np.eye(groups)[labels] * weights[:, None]
-        return membership.T @ points / membership.sum(axis=0)[:, None]
-
-    def one_run() -> np.ndarray:
-        seeds, odds = [], weights
-        for _ in range(groups):
-            seeds.append(random.choice(len(points), p=odds / odds.sum()))
-            odds = weights * distances(points[seeds]).min(axis=1)
-        labels = distances(points[seeds]).argmin(axis=1)
-        for _ in range(_MAX_STEPS):
-            moved = distances(centres_of(labels)).argmin(axis=1)
-            if (moved == labels).all() or len(np.unique(moved)) < groups:
-                break
-            labels = moved
-        return labels
-
-    def cost(labels: np.ndarray) -> float:
-        return float(weights @ ((points - centres_of(labels)[labels]) ** 2).sum(axis=1))
-
-    return min((one_run() for _ in range(_STARTS)), key=cost)
+    tries = [_kmeans(middles, weights, min(groups, len(cells)), random) for _ in range(_STARTS)]
+    return min(tries, key=lambda centres: weights @ _distances(middles, centres).min(axis=1))
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+
+def _kmeans(
+    points: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
+) -> np.ndarray:
+    """One run of k-means++ on distinct, weighted points."""
+    seeds, odds = [], weights
+    for _ in range(groups):
+        seeds.append(random.choice(len(points), p=odds / odds.sum()))
+        odds = weights * _distances(points, points[seeds]).min(axis=1)
+    centres = points[seeds]
+    for _ in range(_STARTING_STEPS):
+        members = np.eye(groups)[_distances(points, centres).argmin(axis=1)] * weights[:, None]
+        if not members.any(axis=0).all():
+            break
+        centres = members.T @ points / members.sum(axis=0)[:, None]
+    return centres

@@ -7,6 +7,7 @@ open. Loads tolerate a damaged history in which a member has several current ver
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -189,9 +190,12 @@ def scd_classify(
 def expire_by_key(
     dim: DataFrame, keys: DataFrame, dimension: Dimension, run_ts: datetime
 ) -> DataFrame:
-    """Close the current versions whose surrogate keys are in ``keys``."""
+    """Close the current versions whose surrogate keys are in ``keys``.
+
+    Only the end date and the current flag change; the modified date stays.
+    """
     rows = mark_known(dim, keys, dimension.surrogate_key, "_listed")
-    return _close(rows, dimension, F.col("_listed"), moment(run_ts))
+    return _close(rows, replace(dimension, modified_column=None), F.col("_listed"), moment(run_ts))
 
 
 def scd2_apply_classified(

@@ -67,7 +67,7 @@ def run_nightly(
 
     Args:
         calendar: the days to have in the date dimension; by default this year's and last year's.
-        lookback: how far before the watermarks to read again, for rows that arrive late.
+        lookback: how far before its watermark to read a source whose rows have no arrival time.
         after_phase: called with the name of each finished phase. If it raises, the night fails.
     """
     warehouse = Warehouse(spark, root)
@@ -214,7 +214,7 @@ class _Night:
             "supplier_files": "file_name",
             FACT_SALES.name: "transaction_id",
         }
-        # The lookback reads loaded sales again on purpose; they are no errors.
+        # Consecutive nights overlap on purpose, so a sale that is read again is no error.
         wanted = (F.col("batch") == batch_label(self.run_ts)) & F.expr("reason <> 'already_loaded'")
         rejects = {
             name: (table.read().where(wanted).drop("batch"), row_id)

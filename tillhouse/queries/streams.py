@@ -15,15 +15,16 @@ from tillhouse.session import work_folder
 from tillhouse.sources.landing import scan_table
 from tillhouse.sources.price_files import land_files, watch_price_folder
 from tillhouse.streaming import latest, loads, staging
-from tillhouse.streaming.replay import drain, in_any_order, in_time_order, replay
+from tillhouse.streaming.replay import drain, in_any_order, in_time_order, replay, write_deliveries
 from tillhouse.tables import CUSTOMER, FACT_SALES
 
 
 def stream_supplier_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each price file once as it arrives, and sum the prices per file and supplier."""
     warehouse, folder = new_warehouse(spark), work_folder(spark, "price-files")
-    for files in in_any_order(scan_table(spark, data_dir, "supplier_files"), "file_name"):
-        land_files(files, folder)
+    files = scan_table(spark, data_dir, "supplier_files")
+    for delivery in write_deliveries(files, in_any_order("file_name")):
+        land_files(spark.read.schema(files.schema).parquet(delivery), folder)
         drain(spark, staging.stage_arriving_prices(warehouse, watch_price_folder(spark, folder)))
     prices = warehouse.read(staging.STREAMED_PRICES)
     return prices.groupBy("file_name", "supplier_id").agg(
@@ -40,10 +41,9 @@ def stream_sales_facts(spark: SparkSession, data_dir: str, run_ts: datetime = RU
     warehouse = warehouse_copy(spark, data_dir, FACT_SALES)
     dims = landed_dimensions(spark, data_dir, run_ts)
     last_old_key = highest_key(scan_table(spark, data_dir, "fact_sales"), "sales_key")
-    replay(
-        in_time_order(scan_table(spark, data_dir, "pos_sales"), "extract_date"),
-        partial(loads.merge_arriving_sales, warehouse, dims=dims, clock=lambda: run_ts),
-    )
+    sales = scan_table(spark, data_dir, "pos_sales")
+    job = partial(loads.merge_arriving_sales, warehouse, dims=dims, clock=lambda: run_ts)
+    replay(sales, in_time_order(sales, "extract_date"), job)
     keys = ["date_key", "store_key", "product_key", "customer_key"]
     added = warehouse.read(FACT_SALES).where(F.col("sales_key") > last_old_key)
     return added.select(
@@ -54,8 +54,8 @@ def stream_sales_facts(spark: SparkSession, data_dir: str, run_ts: datetime = RU
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build customer history from arriving records, with a version for every change."""
     warehouse, records = new_warehouse(spark), scan_table(spark, data_dir, "crm_customers")
-    deliveries = in_time_order(records, "last_modified_date")
-    replay(deliveries, partial(loads.track_customer_history, warehouse))
+    delivery = in_time_order(records, "last_modified_date")
+    replay(records, delivery, partial(loads.track_customer_history, warehouse))
     versions = loads.customer_history(warehouse).read()
     return versions.select("customer_id", "start_date", "end_date", "is_current", *CUSTOMER.tracked)
 
@@ -63,36 +63,37 @@ def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last change, and whether it deleted them, from messages in any order."""
     warehouse, changes = new_warehouse(spark), scan_table(spark, data_dir, "crm_changes")
-    deliveries = in_any_order(changes, "change_version", "customer_id")
-    replay(deliveries, partial(latest.track_customers, warehouse))
+    delivery = in_any_order("change_version", "customer_id")
+    replay(changes, delivery, partial(latest.track_customers, warehouse))
     return latest.customer_status(warehouse).read()
 
 
 def stream_dedupe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each distinct, timely sale once, remembering only a week of them."""
     warehouse, sales = new_warehouse(spark), scan_table(spark, data_dir, "pos_sales")
-    replay(in_time_order(sales, "extract_date"), partial(staging.stage_first_copies, warehouse))
+    delivery = in_time_order(sales, "extract_date")
+    replay(sales, delivery, partial(staging.stage_first_copies, warehouse))
     return warehouse.read(staging.STREAMED_SALES).drop("batch")
 
 
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales per clock hour, from sales that arrive in any order."""
     warehouse, sales = new_warehouse(spark), scan_table(spark, data_dir, "pos_sales")
-    deliveries = in_any_order(sales, "transaction_id", "transaction_date")
-    replay(deliveries, partial(latest.track_hourly_sales, warehouse))
+    delivery = in_any_order("transaction_id", "transaction_date")
+    replay(sales, delivery, partial(latest.track_hourly_sales, warehouse))
     return latest.hourly_sales(warehouse).read()
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of each web order, from pages that arrive in any order."""
     warehouse, pages = new_warehouse(spark), scan_table(spark, data_dir, "order_pages")
-    replay(in_any_order(pages, "page_id"), partial(latest.track_orders, warehouse))
+    replay(pages, in_any_order("page_id"), partial(latest.track_orders, warehouse))
     return latest.order_status(warehouse).read().drop("order_position")
 
 
 def stream_current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stock of each store and product with a reorder flag, from counts in any order."""
     warehouse, stock = new_warehouse(spark), scan_table(spark, data_dir, "stock_levels")
-    deliveries = in_any_order(stock, "store_id", "extract_date")
-    replay(deliveries, partial(latest.track_stock, warehouse))
+    delivery = in_any_order("store_id", "extract_date")
+    replay(stock, delivery, partial(latest.track_stock, warehouse))
     return latest.current_stock(warehouse).read()

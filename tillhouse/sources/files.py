@@ -32,6 +32,13 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def move_to(self, location: str) -> None:
+        """Move the folder to a location that is still free."""
+        target = self._path_of(location)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"Could not move {self.uri} to {location}")
+
     def names(self) -> list[str]:
         """What the folder holds, sorted; nothing if it does not exist."""
         if not self._system.exists(self._path):

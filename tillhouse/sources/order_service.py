@@ -1,9 +1,20 @@
-"""Fetching order pages from the web shop's service."""
+"""Fetching order pages from the web shop's service.
+
+What runs on the executors is defined in nested functions, which Spark ships by value, so they need
+no copy of this package.
+"""
 
 from __future__ import annotations
 
+import time
+import urllib.request
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import unquote, urlsplit
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.landing import LANDED_SCHEMAS
@@ -12,6 +23,9 @@ from tillhouse.sources.landing import LANDED_SCHEMAS
 _RETRIED_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
 _PAGES_PER_BATCH = 64
 
+# The status and body of an answer, both null if none came.
+Answer = tuple[int | None, str | None]
+
 
 @dataclass(frozen=True)
 class OrderService:
@@ -25,51 +39,50 @@ class OrderService:
     timeout_seconds: float = 30.0
     backoff_seconds: float = 1.0
 
+    def client(self) -> Callable[[str], Answer]:
+        """A function that gets one page, retrying passing failures with growing pauses."""
+        base_url, timeout = self.base_url.rstrip("/") + "/", self.timeout_seconds
+        credentials = (self.key_header, self.access_key)
+        pauses = [0, *[self.backoff_seconds * 2**retry for retry in range(self.attempts - 1)]]
+
+        def ask(request: urllib.request.Request) -> Answer:
+            try:
+                response = urllib.request.urlopen(request, timeout=timeout)
+            except HTTPError as refusal:
+                response = refusal
+            with response:
+                return response.status or 200, response.read().decode(errors="replace")
+
+        def get(url: str) -> Answer:
+            if not url.startswith(base_url) or ".." in unquote(urlsplit(url).path).split("/"):
+                raise ValueError(f"{url} is not an address of the order service")
+            request = urllib.request.Request(url, headers={"Accept": "application/json"})
+            request.add_unredirected_header(*credentials)
+            status = payload = None
+            for pause in pauses:
+                time.sleep(pause)
+                try:
+                    status, payload = ask(request)
+                except (OSError, HTTPException):
+                    continue
+                if status not in _RETRIED_STATUSES:
+                    break
+            return status, payload
+
+        return get
+
 
 def fetch_pages(requests: DataFrame, service: OrderService) -> DataFrame:
     """Fetch each row's ``page_url``, over ``service.connections`` parallel tasks.
 
     Returns one raw answer per request: ``page_id``, ``page_url``, ``fetched_at`` (UTC),
-    ``http_status`` and ``payload``. Passing failures are retried with growing pauses. A page that
-    never answers has a null status and payload, so one bad page does not fail the extract.
-    Every action on the result fetches again: write it once and read the copy.
+    ``http_status`` and ``payload``. A page that never answers has a null status and payload, so
+    one bad page does not fail the extract. Every action on the result fetches again: write it
+    once and read the copy.
     """
-    base_url = service.base_url.rstrip("/") + "/"
-    key_header, access_key = service.key_header, service.access_key
-    attempts, timeout, backoff = service.attempts, service.timeout_seconds, service.backoff_seconds
-
-    # Both functions are nested so that executors need no copy of this package.
-    def get(url):
-        import time
-        from http.client import HTTPException
-        from urllib.error import HTTPError
-        from urllib.parse import unquote, urlsplit
-        from urllib.request import Request, urlopen
-
-        if not url.startswith(base_url) or ".." in unquote(urlsplit(url).path).split("/"):
-            raise ValueError(f"{url} is not an address of the order service")
-        request = Request(url, headers={"Accept": "application/json"})
-        request.add_unredirected_header(key_header, access_key)
-        status = payload = None
-        for attempt in range(attempts):
-            if attempt:
-                time.sleep(backoff * 2 ** (attempt - 1))
-            try:
-                try:
-                    answer = urlopen(request, timeout=timeout)
-                except HTTPError as refusal:
-                    answer = refusal
-                with answer:
-                    status, payload = answer.status or 200, answer.read().decode(errors="replace")
-            except (OSError, HTTPException):
-                continue
-            if status not in _RETRIED_STATUSES:
-                break
-        return status, payload
-
-    def fetch(batches):
-        import pandas as pd
+    get = service.client()
 
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), _PAGES_PER_BATCH):
                 pages = batch.iloc[start : start + _PAGES_PER_BATCH]

@@ -7,7 +7,11 @@ serves a folder, a stream of arriving files and an archive table.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +43,7 @@ def land_files(files: DataFrame, folder: str) -> None:
     target.create()
     uri = target.uri
 
-    def write(batches):
-        import uuid
-
-        import pyarrow as pa
-        from pyarrow.fs import FileSystem
-
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):

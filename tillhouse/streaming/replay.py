@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import moment
 from tillhouse.session import default_settings, work_folder
-from tillhouse.sources.files import listing_settings
+from tillhouse.sources.files import Folder, listing_settings
 
 DELIVERIES = 3
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
-    """The stream of rows in the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    """The stream of rows in the Parquet files that arrive in a folder or its subfolders."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    return reader.parquet(folder)
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream from its checkpoint, process all that has arrived, and return it stopped."""
+def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Start a stream from its checkpoint, process all that has arrived, and stop."""
     # No job here holds output back for a watermark, so a last batch without data is of no use.
     settings = {**listing_settings(spark), "spark.sql.streaming.noDataMicroBatches.enabled": False}
     with default_settings(spark, settings):
@@ -31,34 +32,40 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         query.awaitTermination()
     finally:
         query.stop()
-    return query
 
 
-def in_any_order(rows: DataFrame, *by: str, parts: int = DELIVERIES) -> list[DataFrame]:
-    """All rows, dealt into deliveries by a hash of the columns ``by``."""
-    share = F.pmod(F.xxhash64(*by), F.lit(parts))
-    return [rows.where(share == part) for part in range(parts)]
+def in_any_order(*by: str, deliveries: int = DELIVERIES) -> Column:
+    """A delivery number for each row, dealt out by a hash of the columns ``by``."""
+    return F.pmod(F.xxhash64(*by), F.lit(deliveries))
 
 
-def in_time_order(rows: DataFrame, column: str, parts: int = DELIVERIES) -> list[DataFrame]:
-    """All rows, in deliveries of similar size that follow in time. Equal times stay together."""
-    shares = [part / parts for part in range(1, parts + 1)]
+def in_time_order(rows: DataFrame, column: str, deliveries: int = DELIVERIES) -> Column:
+    """A delivery number that rises with time, in similar shares. Equal times stay together."""
+    shares = [(number + 1) / deliveries for number in range(deliveries)]
     cuts = (rows.agg(F.percentile_approx(column, shares, 100)).first()[0] or [])[:-1]
-    deliveries = []
-    for cut in cuts:
-        deliveries.append(rows.where(F.col(column) <= moment(cut)))
-        rows = rows.where(F.col(column) > moment(cut))
-    return [*deliveries, rows]
+    return sum(((F.col(column) > moment(cut)).cast("int") for cut in cuts), F.lit(0))
 
 
-def replay(deliveries: Sequence[DataFrame], job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Feed archived rows to a streaming job, to seed its tables or to rehearse a change to it.
+def write_deliveries(rows: DataFrame, delivery: Column) -> list[str]:
+    """Write all rows to new Parquet folders, one per delivery number; return those in order."""
+    spark = rows.sparkSession
+    parent = work_folder(spark, "deliveries")
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(parent)
+    names = [name for name in Folder(spark, parent).names() if name.startswith("delivery=")]
+    if not names:
+        names = ["delivery=0"]
+        rows.write.parquet(f"{parent}/{names[0]}")
+    return [f"{parent}/{name}" for name in sorted(names, key=lambda name: int(name.split("=")[1]))]
+
+
+def replay(rows: DataFrame, delivery: Column, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Feed archived rows to a streaming job, to rehearse it or to compare it with a batch job.
 
     The job is started for each delivery and stopped after it, so every batch but the first
     resumes from the checkpoint alone.
     """
-    spark, schema = deliveries[0].sparkSession, deliveries[0].schema
+    spark = rows.sparkSession
     inbox = work_folder(spark, "inbox")
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
-        drain(spark, job(watch_folder(spark, inbox, schema)))
+    for number, folder in enumerate(write_deliveries(rows, delivery)):
+        Folder(spark, folder).move_to(f"{inbox}/{number}")
+        drain(spark, job(watch_folder(spark, inbox, rows.schema)))
