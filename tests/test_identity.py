@@ -44,7 +44,8 @@ def test_similar_texts_are_exactly_those_of_comparing_all(spark, small_block):
     ]
 
 
-def test_near_duplicates_need_the_same_house_and_zip(spark):
+@pytest.mark.parametrize("shard_size", [1, 1000])
+def test_near_duplicates_need_the_same_house_and_zip(spark, shard_size):
     home = {"address": "12 Mill St", "zip_code": "01234"}
     people = table(
         spark,
@@ -56,7 +57,8 @@ def test_near_duplicates_need_the_same_house_and_zip(spark):
         {"customer_id": "e", **home, "address": "13 Mill St"},
         {"customer_id": "f", **home, "last_name": None},
     )
-    assert values(near_duplicates(people)) == [("a", "b", 0), ("a", "c", 2), ("b", "c", 2)]
+    pairs = values(near_duplicates(people, shard_size))
+    assert pairs == [("a", "b", 0), ("a", "c", 2), ("b", "c", 2)]
 
 
 @pytest.mark.parametrize("shape", ["chain", "shuffled chain", "star", "sparse", "empty"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment
 from tillhouse.functions.names import packed
 from tillhouse.functions.rules import all_that_apply, attributes_differ, first_that_applies
-from tillhouse.operators.columns import conform
+from tillhouse.operators.columns import conform, union_branches
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookups import enrich, mark_known, new_members
@@ -88,12 +88,22 @@ def scd2_expire(
 ) -> DataFrame:
     """Close each current version that differs from its source row or belongs to ``deleted``."""
     member, tracked = dimension.business_key, dimension.tracked
-    rows = enrich(dim, source.select(member, packed(tracked).alias("_new")), member)
-    outdated = F.isnotnull("_new") & attributes_differ(tracked, "_new", null_safe)
+    news = source.select(member, packed(tracked).alias("_new"), F.lit(False).alias("_deleted"))
     if deleted is not None:
-        rows = mark_known(rows, deleted, member, "_deleted")
-        outdated = outdated | F.col("_deleted")
-    return _close(rows, dimension, outdated, moment(run_ts))
+        news = union_branches(news, deleted.select(member, F.lit(True).alias("_deleted")))
+    changed = F.isnotnull("_new") & attributes_differ(tracked, "_new", null_safe)
+    outdated = changed | F.expr("_deleted IS TRUE")
+    return _close(enrich(dim, news, member), dimension, outdated, moment(run_ts))
+
+
+def changed_members(
+    dim: DataFrame, source: DataFrame, dimension: Dimension, null_safe: bool = True
+) -> DataFrame:
+    """The current versions that differ from their source row, which a load would close."""
+    member, tracked = dimension.business_key, dimension.tracked
+    news = source.select(member, packed(tracked).alias("_new"))
+    changed = F.isnotnull("_new") & attributes_differ(tracked, "_new", null_safe)
+    return enrich(dim.where("is_current"), news, member).where(changed).drop("_new")
 
 
 def scd2_apply(
@@ -112,7 +122,7 @@ def scd2_apply(
 
     Args:
         null_safe: if off, a change to or from null does not count as a change.
-        deleted: members to close without a successor. They must not be in ``source``.
+        deleted: members to close without a successor, each once and none of them in ``source``.
     """
     existing = scd2_expire(dim, source, dimension, run_ts, null_safe, deleted)
     lacking = new_members(source, existing.where("is_current"), dimension.business_key)

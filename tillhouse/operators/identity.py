@@ -9,8 +9,10 @@ from tillhouse.functions import text
 from tillhouse.functions.dates import epoch_micros
 from tillhouse.operators.components import label_groups
 from tillhouse.operators.lookups import enrich
-from tillhouse.operators.similar import SMALL_BLOCK, similar_texts
-from tillhouse.session import materialize
+from tillhouse.operators.similar import similar_texts
+from tillhouse.session import broadcast_if_small, materialize
+
+NAMESAKES_PER_SHARD = 1_000
 
 
 def plain_name() -> Column:
@@ -61,23 +63,36 @@ def identity_groups(records: DataFrame) -> DataFrame:
     return label_groups(records.select("customer_id").distinct(), links, "customer_id", "hub")
 
 
-def near_duplicates(customers: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
-    """Pairs of customers at one place whose names are at most two typing slips apart."""
+def near_duplicates(customers: DataFrame, shard_size: int = NAMESAKES_PER_SHARD) -> DataFrame:
+    """Pairs of customers at one place whose names are at most two typing slips apart.
+
+    Names are compared once, however many customers bear them, and only matching names are
+    expanded to ids. A crowd of namesakes is cut into shards, so that many tasks list its pairs.
+    """
+    bearer = ["place", "name"]
     people = materialize(
-        customers.select(
-            "customer_id", place_key().alias("place"), plain_name().alias("name")
-        ).dropna()
+        customers.select("customer_id", place_key(), plain_name()).toDF("id", *bearer).dropna()
+    )
+    namesakes = materialize(people.groupBy(*bearer).count().where("count > 1"))
+    matching_names = similar_texts(people, *bearer).unionByName(
+        namesakes.selectExpr("place", "name AS text_a", "name AS text_b", "0 AS distance")
     )
-    namesakes = (
-        people.groupBy("place", "name")
-        .count()
-        .where("count > 1")
-        .selectExpr("place", "name AS text_a", "name AS text_b", "0 AS distance")
+    crowds = broadcast_if_small(
+        namesakes.where(F.col("count") > shard_size).selectExpr(
+            "place", "name AS text_b", f"count DIV {shard_size} AS last_shard"
+        )
+    )
+
+    def sharded(rows: DataFrame, shard: str) -> DataFrame:
+        counted = rows.join(crowds, ["place", "text_b"], "left").fillna(0, "last_shard")
+        return counted.withColumn("shard", F.expr(shard)).drop("last_shard")
+
+    firsts = sharded(matching_names, "explode(sequence(0, last_shard))").join(
+        people.toDF("a", "place", "text_a"), ["place", "text_a"]
     )
-    names = similar_texts(people, "place", "name", small_block).unionByName(namesakes)
+    seconds = sharded(people.toDF("b", "place", "text_b"), "pmod(xxhash64(b), last_shard + 1)")
     return (
-        names.join(people.toDF("a", "place", "text_a"), ["place", "text_a"])
-        .join(people.toDF("b", "place", "text_b"), ["place", "text_b"])
+        firsts.join(seconds, ["place", "text_b", "shard"])
         .where("distance > 0 OR a < b")
         .selectExpr("least(a, b) AS customer_id_a", "greatest(a, b) AS customer_id_b", "distance")
     )

@@ -51,8 +51,9 @@ def enrich(rows: DataFrame, members: DataFrame, on: str, hot: bool = True) -> Da
 
     A null id matches nothing. The comparison is null-safe all the same, because that gives
     ``members`` a shuffle of its own even if it was just grouped by ``on``, and Spark only splits
-    a hot join partition when both sides come straight from a shuffle. Where no id is ``hot``,
-    a plain comparison lets both sides keep a partitioning they already have.
+    a hot join partition when both sides come straight from a shuffle. For the same reason, make
+    one lookup out of two in a row on the same id. Where no id is ``hot``, a plain comparison lets
+    both sides keep a partitioning they already have.
     """
     named = members.withColumnRenamed(on, "_member").where("_member IS NOT NULL")
     same = F.expr(f"{quoted(on)} {'<=>' if hot else '='} _member")

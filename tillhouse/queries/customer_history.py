@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import history_checks
 from tillhouse.operators.columns import union_branches
 from tillhouse.operators.customers import active_customers, loadable_customers
-from tillhouse.operators.history import latest_expired, scd2_expire
+from tillhouse.operators.history import changed_members, latest_expired
 from tillhouse.plans import dimensions, feeds
 from tillhouse.plans.maintenance import repair_customers
 from tillhouse.queries.common import RUN_TS, new_warehouse
@@ -37,13 +37,11 @@ def load_customer_history(
     return warehouse.read(DIM_CUSTOMER)
 
 
-def changes_hidden_by_nulls(
-    spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
-) -> DataFrame:
+def changes_hidden_by_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outdated current versions that a load blind to changes to or from null leaves open."""
     dim, source = _dimension_and_source(spark, data_dir)
-    after_blind_load = scd2_expire(dim, source, CUSTOMER, run_ts, null_safe=False)
-    missed = scd2_expire(after_blind_load, source, CUSTOMER, run_ts).where("just_closed")
+    noticed = changed_members(dim, source, CUSTOMER, null_safe=False)
+    missed = changed_members(dim, source, CUSTOMER).join(noticed, "customer_key", "left_anti")
     return missed.select("customer_key", "customer_id", "start_date")
 
 

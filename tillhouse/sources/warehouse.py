@@ -56,9 +56,11 @@ class Versions:
         return self._folder.has(self._manifest_file(number))
 
     def latest(self) -> int | None:
+        """The highest published number, if any."""
         return next(filter(self.is_published, reversed(self.begun())), None)
 
     def publish(self, number: int, schema: StructType, bookmark: int | None = None) -> None:
+        """Make a completely written folder visible to readers."""
         manifest = {"schema": schema.jsonValue(), "bookmark": bookmark}
         self._folder.add_text(self._manifest_file(number), json.dumps(manifest))
 
@@ -66,6 +68,7 @@ class Versions:
         return json.loads(self._folder.read_text(self._manifest_file(number)))
 
     def read(self, *numbers: int, schema: StructType | None = None) -> DataFrame:
+        """The rows in the given folders. Reading one that is not published takes its ``schema``."""
         schema = schema or StructType.fromJson(self.manifest(numbers[-1])["schema"])
         with default_settings(self._spark, listing_settings(self._spark)):
             rows = self._spark.read.schema(schema).parquet(*map(self.path, numbers))
