@@ -140,6 +140,7 @@ def test_two_nights_from_the_command_line(spark, data_dir, tmp_path, capsys):
     warehouse = Warehouse(spark, root)
     loaded = ["T0", "all new", "early", "known", "late", "next", "weeks late"]
     assert values(warehouse.read(tables.FACT_SALES), "transaction_id") == loaded
+    assert warehouse.read(tables.STAGED_SALES).count() == 5 + 3
     assert values(warehouse.read(summaries.DAY_BY_STORE), "sum(facts)") == [len(loaded)]
     assert values(warehouse.read(tables.FACT_INVENTORY), "quantity_on_hand") == [4, 30]
     assert values(warehouse.read(tables.DIM_CUSTOMER), "customer_key") == [-1, 100, 101, 102]

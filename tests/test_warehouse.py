@@ -55,6 +55,13 @@ def test_partitions_are_replaced_and_emptied_one_by_one(spark, warehouse):
     assert stock.read().columns == STAGED_STOCK.columns
 
 
+def test_the_highest_key_is_found_in_whichever_partition_it_lies(spark, warehouse):
+    days = {1: 20230601, 9: 20230601, 4: 20230602, 5: 20230602}
+    rows = table(spark, "fact_sales", *[{"sales_key": k, "date_key": d} for k, d in days.items()])
+    facts = warehouse.table(FACT_SALES).replace(rows)
+    assert values(facts.with_highest(facts.read(), "sales_key"), "sales_key") == [5, 9]
+
+
 def test_a_partition_value_cannot_lead_out_of_its_table(spark, warehouse):
     with pytest.raises(ValueError, match="names no partition"):
         warehouse.quarantine("sales").replace_partition(table(spark, "pos_sales"), "x/../..")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,13 @@ WATERMARK_COLUMNS = {
 CURSORS = TableSpec("audit", "cursors", (required("reader", TEXT), optional("position", LONG)))
 
 
+class Position(NamedTuple):
+    """How far a source has been read: by the time in its rows, and by when they arrived."""
+
+    dated: datetime | None
+    arrived: datetime | None
+
+
 class Watermarks:
     """The newest data time loaded from each source. ``None`` means that nothing was loaded yet."""
 
@@ -41,16 +48,19 @@ class Watermarks:
 
     def seed(self, start: datetime | None, run_ts: datetime) -> None:
         """Start each source that is not tracked yet at ``start``."""
+        position = Position(start, start)
         missing = [source for source in WATERMARK_COLUMNS if source not in self._marks]
-        self._store({source: (start, start) for source in missing}, run_ts)
+        self._store({source: (position, position) for source in missing}, run_ts)
 
     def get(self, source: str) -> datetime | None:
         return self._mark(source)["watermark_value"]
 
-    def start_of(self, source: str, run_ts: datetime) -> datetime | None:
+    def start_of(self, source: str, run_ts: datetime) -> Position:
         """Where the run at ``run_ts`` starts reading, even if an earlier try of it has advanced."""
         mark = self._mark(source)
-        return mark["old_value" if mark["last_update_date"] == run_ts else "watermark_value"]
+        if mark["last_update_date"] == run_ts:
+            return Position(mark["old_value"], mark["old_arrivals_through"])
+        return Position(mark["watermark_value"], mark["arrivals_through"])
 
     def advance(self, newest: Mapping[str, datetime | None], run_ts: datetime) -> None:
         """Move watermarks forward together: never backwards, and never beyond the run time."""
@@ -58,27 +68,26 @@ class Watermarks:
         for source, value in newest.items():
             candidates = (self.get(source), value and min(value, run_ts))
             furthest = max(filter(None, candidates), default=None)
-            moves[source] = (self.start_of(source, run_ts), furthest)
+            moves[source] = (self.start_of(source, run_ts), Position(furthest, run_ts))
         self._store(moves, run_ts)
 
     def reset(self, source: str, value: datetime | None, run_ts: datetime) -> None:
         """Set a watermark outright, in order to load a source again from that time."""
         self._mark(source)
-        self._store({source: (value, value)}, run_ts)
+        position = Position(value, value)
+        self._store({source: (position, position)}, run_ts)
 
     def _mark(self, source: str) -> dict[str, Any]:
         if source not in self._marks:
             raise UnknownSourceError(f"No watermark is kept for {source!r}")
         return self._marks[source]
 
-    def _store(
-        self, moves: Mapping[str, tuple[datetime | None, datetime | None]], run_ts: datetime
-    ) -> None:
+    def _store(self, moves: Mapping[str, tuple[Position, Position]], run_ts: datetime) -> None:
         if not moves:
             return
         marks = dict(self._marks)
         for source, (old, new) in moves.items():
-            values = (source, WATERMARK_COLUMNS[source], old, new, run_ts)
+            values = (source, WATERMARK_COLUMNS[source], *new, run_ts, *old)
             marks[source] = dict(zip(WATERMARKS.columns, values))
         self._table.replace(control_rows(self._table.spark, marks.values(), WATERMARKS.schema))
         del self._marks

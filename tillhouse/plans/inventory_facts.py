@@ -39,7 +39,8 @@ def load_inventory(
 
     def load(accepted: DataFrame) -> DataFrame:
         rows = conform(accepted, FACT_INVENTORY, run_ts)
-        facts = assign_keys(rows, table.read(), "inventory_key", FACT_INVENTORY.layout)
+        existing = table.with_highest(table.read(), "inventory_key")
+        facts = assign_keys(rows, existing, "inventory_key", FACT_INVENTORY.layout)
         if table.exists():
             by_day = screened.groupBy("snapshot_date").agg(F.expr("any(reason IS NULL) AS usable"))
             table.empty_partitions(day for day, usable in by_day.collect() if not usable)

@@ -214,7 +214,7 @@ class _Night:
             "supplier_files": "file_name",
             FACT_SALES.name: "transaction_id",
         }
-        # Consecutive nights overlap on purpose, so a sale that is read again is no error.
+        # A lookback or a restart reads loaded sales again on purpose; they are no errors.
         wanted = (F.col("batch") == batch_label(self.run_ts)) & F.expr("reason <> 'already_loaded'")
         rejects = {
             name: (table.read().where(wanted).drop("batch"), row_id)

@@ -36,9 +36,11 @@ def _write_facts(
     write: Callable[[StoredTable, DataFrame], StoredTable],
     batch: str | None = None,
 ) -> DataFrame:
+    table = warehouse.table(FACT_SALES)
+
     def load(accepted: DataFrame) -> DataFrame:
-        facts = to_facts(accepted, dims, existing, run_ts)
-        write(warehouse.table(FACT_SALES), facts)
+        facts = to_facts(accepted, dims, table.with_highest(existing, "sales_key"), run_ts)
+        write(table, facts)
         return facts
 
     return warehouse.load_split(split, FACT_SALES.name, batch or batch_label(run_ts), load)

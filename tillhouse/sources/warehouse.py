@@ -125,6 +125,20 @@ class StoredTable:
             raise FileNotFoundError(f"{self.spec.layer}.{self.spec.name} has not been written")
         return self._no_rows()
 
+    def with_highest(self, rows: DataFrame, key: str) -> DataFrame:
+        """A small part of this table's ``rows`` that is sure to hold their highest ``key``.
+
+        The last partition gives a floor that few rows reach, so that Parquet's statistics spare
+        a load from reading every key of a long history.
+        """
+        column, path = self.spec.partition_by, self.path
+        folders = Folder(self.spark, path).names() if path else []
+        values = [name.partition("=")[2] for name in folders if name.startswith(f"{column}=")]
+        if not values:
+            return rows
+        floor = rows.where(F.col(column) == max(values)).agg(F.max(key)).first()[0]
+        return rows if floor is None else rows.where(F.col(key) >= floor)
+
     def truncate(self) -> None:
         """Replace a declared table by an empty one."""
         self.replace(self._no_rows())

@@ -302,9 +302,11 @@ WATERMARKS = TableSpec(
     (
         required("source_table", TEXT, 255),
         required("watermark_column", TEXT, 100),
-        optional("old_value", MOMENT),
         optional("watermark_value", MOMENT),
+        optional("arrivals_through", MOMENT),
         required("last_update_date", MOMENT, default=RUN_TIME),
+        optional("old_value", MOMENT),
+        optional("old_arrivals_through", MOMENT),
     ),
 )
 
