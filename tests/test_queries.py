@@ -5,7 +5,9 @@ its selected comparisons in a few threads and the tests collect their outcomes.
 """
 
 import importlib.util
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -57,3 +59,8 @@ class TestOnUntidyTablesWithHotKeys:
     @each_query
     def test_matches_sql(self, on_untidy, name):
         on_untidy[name].result()
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == QUERIES.keys()

@@ -133,11 +133,10 @@ def test_unusable_counts_pages_and_orders_are_quarantined(spark, warehouse):
     replay(stock, F.lit(0), partial(latest.track_stock, warehouse))
     replay(pages, F.lit(0), partial(latest.track_orders, warehouse))
     assert values(latest.current_stock(warehouse).read(), "quantity_on_hand") == [30]
-    names = ("streamed_stock", "streamed_pages", "streamed_orders")
+    names = ("streamed_stock", "streamed_orders")
     assert [values(warehouse.quarantine(name).read(), "reason") for name in names] == [
         ["missing_quantity_on_hand"],
-        ["corrupt_page"],
-        ["missing_order_id"],
+        ["corrupt_page", "missing_order_id"],
     ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.names import packed
 from tillhouse.operators.columns import with_column_once
 from tillhouse.operators.routing import Split
 from tillhouse.specs import MOMENT
@@ -17,8 +18,8 @@ _ISO_MOMENT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _END_MARK = "tillhouse:end-of-page"
 
 
-def parse_orders(pages: DataFrame) -> Split:
-    """One typed row per order in a good page, and the corrupt pages as they came.
+def check_pages(pages: DataFrame) -> DataFrame:
+    """One typed row per order in a good page, and one with the ``corrupt_page`` for any other.
 
     A page is good if its whole payload is one JSON array. A field that is missing or unreadable
     becomes null and spoils neither its order nor its page.
@@ -26,25 +27,42 @@ def parse_orders(pages: DataFrame) -> Split:
     # Spark's JSON functions ignore whatever follows the first value. Reading on to a mark of our
     # own proves that the payload was one array and nothing else.
     marked = F.concat(F.lit("["), "payload", F.lit(f',["{_END_MARK}"]]'))
-    parsed = with_column_once(
-        pages, "_parts", F.from_json(marked, "array<array<variant>>", _STRICT_JSON)
-    )
+    parts = F.from_json(marked, "array<array<variant>>", _STRICT_JSON)
     is_good = F.expr(
         "(size(_parts) = 2 AND get(_parts, 0) IS NOT NULL"
         f" AND CAST(get(get(_parts, 1), 0) AS STRING) = '{_END_MARK}') IS TRUE"
     )
-    elements = parsed.where(is_good).selectExpr(
-        "page_id", "posexplode(get(_parts, 0)) AS (_index, _element)"
+    elements = (
+        with_column_once(pages, "_parts", parts)
+        .select(
+            "page_id",
+            F.when(~is_good, packed(pages.columns)).alias("corrupt_page"),
+            F.when(is_good, F.get("_parts", 0)).alias("_elements"),
+        )
+        .selectExpr("page_id", "corrupt_page", "posexplode_outer(_elements) AS (_index, _element)")
     )
     as_text = f"struct<{', '.join(f'{name}: string' for name in ORDER_SCHEMA.names)}>"
     objects = with_column_once(elements, "_order", F.col("_element").try_cast(as_text))
-    orders = objects.where("_order IS NOT NULL").select(
+    return objects.where("_order IS NOT NULL OR corrupt_page IS NOT NULL").select(
         "page_id",
         F.expr("_index + 1 AS order_position"),
         *[_typed(name).alias(name) for name in ORDER_SCHEMA.names],
+        "corrupt_page",
+    )
+
+
+def split_pages(checked: DataFrame) -> Split:
+    """The orders of checked pages, and the corrupt pages as they came."""
+    corrupt = checked.where("corrupt_page IS NOT NULL")
+    return Split(
+        checked.where("corrupt_page IS NULL").drop("corrupt_page"),
+        corrupt.selectExpr("corrupt_page.*", "'corrupt_page' AS reason"),
     )
-    corrupt = parsed.where(~is_good).drop("_parts").withColumn("reason", F.lit("corrupt_page"))
-    return Split(orders, corrupt)
+
+
+def parse_orders(pages: DataFrame) -> Split:
+    """Check and split pages, for a caller that wants only one of the two outputs."""
+    return split_pages(check_pages(pages))
 
 
 def _typed(name: str) -> Column:

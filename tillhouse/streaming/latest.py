@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import totals
 from tillhouse.operators.changes import fold_changes
+from tillhouse.operators.columns import union_branches
 from tillhouse.operators.constraints import check_columns
 from tillhouse.operators.inventory import newest_stock
 from tillhouse.operators.orders import fold_order_copies
-from tillhouse.operators.routing import split_by_reason, with_reason
+from tillhouse.operators.routing import Split, split_by_reason, with_reason
 from tillhouse.operators.sales import valid_sales
 from tillhouse.session import materialize
-from tillhouse.sources.order_pages import parse_orders
+from tillhouse.sources.order_pages import check_pages, split_pages
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.state import StateTable, for_each_batch
 from tillhouse.tables import STAGED_STOCK
@@ -62,16 +63,15 @@ def track_orders(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
     table = order_status(warehouse)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def upsert(orders: DataFrame) -> None:
-            checked = with_reason(materialize(orders), {"missing_order_id": F.isnull("order_id")})
-            warehouse.load_split(
-                split_by_reason(checked),
-                "streamed_orders",
-                str(batch_id),
-                lambda rows: table.upsert(rows.withColumn("copies", F.lit(1)), batch_id),
-            )
-
-        warehouse.load_split(parse_orders(batch), "streamed_pages", str(batch_id), upsert)
+        orders, corrupt = split_pages(materialize(check_pages(batch)))
+        rules = {"missing_order_id": F.isnull("order_id")}
+        identified, nameless = split_by_reason(with_reason(orders, rules))
+        warehouse.load_split(
+            Split(identified.withColumn("copies", F.lit(1)), union_branches(corrupt, nameless)),
+            "streamed_orders",
+            str(batch_id),
+            lambda accepted: table.upsert(accepted, batch_id),
+        )
 
     return for_each_batch(pages, table.folder, handle)
 
