@@ -9,14 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import land, run_sql, table, values
+from tests.support import assert_matches_sql, land, run_sql, table, values
 from tests.untidy import land_untidy
 from tillhouse.models.demand import fit_chain_demand, forecast_units
 from tillhouse.models.segments import predict_segments
 from tillhouse.models.value_groups import FEATURES, assign_value_groups
 from tillhouse.operators.statistics import frequent_values
-from tillhouse.queries import learned, reconciliation, reports
-from tillhouse.queries.common_sql import SHARED
+from tillhouse.queries import learned, learned_sql, reconciliation, reports
 from tillhouse.queries.reports_sql import EXACT_DISTINCT_CUSTOMERS
 from tillhouse.sources.landing import scan_table
 
@@ -81,8 +80,7 @@ def test_buyer_estimates_are_close(spark, any_dir):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_the_last_week(spark, data_root, scale):
     data_dir = str(data_root / scale)
-    daily = "SELECT store_id, transaction_date::DATE, sum(quantity) FROM sales GROUP BY ALL"
-    _, sold = run_sql(data_dir, f"{SHARED} {daily}")
+    _, sold = run_sql(data_dir, learned_sql.DAILY_STORE_UNITS)
     units = Counter({(store, day): quantity for store, day, quantity in sold})
     forecast = learned.forecast_store_demand(spark, data_dir).collect()
     assert len(forecast) == 14 * len(run_sql(data_dir, "FROM dim_store WHERE is_active")[1])
@@ -231,8 +229,6 @@ def test_planted_nights_are_flagged_but_growth_and_weekends_are_not(spark, tmp_p
     ("query", "key"),
     [
         (learned.forecast_store_demand, ("store_id", "forecast_day")),
-        (learned.predict_customer_segment, ("customer_id",)),
-        (learned.cluster_customers_by_spend, ("customer_id",)),
         (learned.learned_customer_matching, ("customer_id",)),
         (learned.detect_unusual_loads, ("kind", "name", "metric", "night")),
     ],
@@ -240,3 +236,10 @@ def test_planted_nights_are_flagged_but_growth_and_weekends_are_not(spark, tmp_p
 def test_models_give_one_row_per_key_on_untidy_tables(spark, tmp_path, query, key):
     keys = values(query(spark, land_untidy(tmp_path)), *key)
     assert keys and len(keys) == len(set(keys))
+
+
+def test_what_the_models_learn_from_is_exact(spark, any_dir):
+    segments = learned.predict_customer_segment(spark, any_dir).drop("predicted_segment")
+    assert_matches_sql(segments, any_dir, learned_sql.TRAINING_CUSTOMERS)
+    profiles = learned.cluster_customers_by_spend(spark, any_dir).drop("group_id")
+    assert_matches_sql(profiles, any_dir, learned_sql.PURCHASE_PROFILES)

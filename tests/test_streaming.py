@@ -1,5 +1,6 @@
 """What the streams do on replays, restarts and bad rows. Their end results are checked by SQL."""
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -53,6 +54,8 @@ def test_a_state_table_takes_each_batch_once_across_folds(spark, warehouse):
         totals.upsert(spark.range(batch_id + 1).selectExpr("id AS key", "1L AS n"), batch_id)
     assert values(totals.read()) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
     assert totals.parts().count() == 4 + 5
+    unused = [path.removeprefix(totals.folder) for path in state.superseded_state(warehouse)]
+    assert unused == ["/snapshots/v000000", "/changes/v000001", "/changes/v000002"]
 
 
 def test_a_replayed_batch_is_not_counted_twice(spark, warehouse, crash_and_resume):
@@ -112,11 +115,13 @@ def test_deduplication_forgets_old_sales_and_ignores_a_future_clock(spark, wareh
     ]
 
 
-def test_each_price_file_is_loaded_once(spark, warehouse, tmp_path):
+def test_each_price_file_is_loaded_once_however_old(spark, warehouse, tmp_path):
     folder = Path(tmp_path, "prices")
     folder.mkdir()
-    for name in ("pricing_a.csv", "notes.csv", "pricing_b.csv"):
+    for years_old, name in enumerate(("pricing_a.csv", "notes.csv", "pricing_b.csv")):
         (folder / name).write_bytes(b"header\nV,P,1,2024-01-02\nshort line")
+        modified = RUN.replace(year=RUN.year - years_old).timestamp()
+        os.utime(folder / name, (modified, modified))
         drain(
             spark, staging.stage_arriving_prices(warehouse, watch_price_folder(spark, str(folder)))
         )

@@ -21,6 +21,7 @@ from tillhouse.plans.nightly import DEFAULT_LOOKBACK, SOURCE_NAMES, Sources, run
 from tillhouse.session import build_session
 from tillhouse.sources.landing import scan_table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.state import superseded_state
 from tillhouse.tables import EXECUTION_LOG, FACT_SALES
 
 
@@ -68,9 +69,10 @@ def _rewind(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    for table in Warehouse(spark, args.warehouse).tables():
-        for folder in table.superseded():
-            print(folder)
+    warehouse = Warehouse(spark, args.warehouse)
+    replaced = [folder for table in warehouse.tables() for folder in table.superseded()]
+    for folder in replaced + superseded_state(warehouse):
+        print(folder)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -36,7 +36,6 @@ RECOMMENDED_SETTINGS = {
 }
 
 _folder_lock = threading.Lock()
-_settings_lock = threading.RLock()
 
 
 def build_session(
@@ -51,16 +50,18 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Apply, for a moment, those of ``settings`` on which the session has no opinion of its own."""
-    with _settings_lock:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    """Apply, for a while, those of ``settings`` on which the session has no opinion of its own.
+
+    Other threads of the session see them too, so they must affect speed only, never results.
+    """
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:

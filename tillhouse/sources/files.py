@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips a file that is dated a week before the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Has Spark list files with one task per core.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import with_column_once
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import ANY_FILE_AGE, Folder
 from tillhouse.sources.flat_files import DIALECT, LATIN_1, latin_1_to_windows_1252
 
 PRICE_FILE_PATTERN = "pricing_*.csv"
@@ -70,7 +70,7 @@ def watch_price_folder(
     spark: SparkSession, folder: str, pattern: str = PRICE_FILE_PATTERN, **options: str
 ) -> DataFrame:
     """The stream of files that arrive in a folder, each once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**ANY_FILE_AGE)
     return _as_files(reader.load(folder, pathGlobFilter=pattern, **options))
 
 

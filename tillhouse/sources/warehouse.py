@@ -52,6 +52,9 @@ class Versions:
         """All folder numbers, published or abandoned, ascending."""
         return sorted(int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name))
 
+    def paths_before(self, number: int) -> list[str]:
+        return [self.path(earlier) for earlier in self.begun() if earlier < number]
+
     def is_published(self, number: int) -> bool:
         return self._folder.has(self._manifest_file(number))
 
@@ -113,8 +116,7 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will open. Removing them is left to a retention policy."""
-        latest = self.version or 0
-        return [self._versions.path(number) for number in self._versions.begun() if number < latest]
+        return self._versions.paths_before(self.version or 0)
 
     def read(self) -> DataFrame:
         """The table as it is now. A declared table that was never written is empty."""

@@ -11,15 +11,15 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import moment
 from tillhouse.session import default_settings, work_folder
-from tillhouse.sources.files import Folder, listing_settings
+from tillhouse.sources.files import ANY_FILE_AGE, Folder, listing_settings
 
 DELIVERIES = 3
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """The stream of rows in the Parquet files that arrive in a folder or its subfolders."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
+    return reader.options(**options).parquet(folder)
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
@@ -28,10 +28,10 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     settings = {**listing_settings(spark), "spark.sql.streaming.noDataMicroBatches.enabled": False}
     with default_settings(spark, settings):
         query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def in_any_order(*by: str, deliveries: int = DELIVERIES) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.columns import union_branches
+from tillhouse.sources.files import Folder
 from tillhouse.sources.warehouse import Versions, Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -27,6 +28,21 @@ def for_each_batch(
     return writer.foreachBatch(handle)
 
 
+def _snapshots_and_changes(warehouse: Warehouse, name: str) -> list[Versions]:
+    folder = stream_folder(warehouse, name)
+    return [Versions(warehouse.spark, f"{folder}/{part}") for part in ("snapshots", "changes")]
+
+
+def superseded_state(warehouse: Warehouse) -> list[str]:
+    """The folders of all streams' tables that a later snapshot has made needless."""
+    needless = []
+    for name in Folder(warehouse.spark, stream_folder(warehouse, "")).names():
+        snapshots, changes = _snapshots_and_changes(warehouse, name)
+        latest = snapshots.latest() or 0
+        needless += snapshots.paths_before(latest) + changes.paths_before(latest)
+    return needless
+
+
 class StateTable:
     """A keyed table made of a snapshot and the changes of the batches since.
 
@@ -40,8 +56,7 @@ class StateTable:
 
     def __init__(self, warehouse: Warehouse, name: str, combine: Transform, fold_every: int = 16):
         self.folder = stream_folder(warehouse, name)
-        self._snapshots = Versions(warehouse.spark, f"{self.folder}/snapshots")
-        self._changes = Versions(warehouse.spark, f"{self.folder}/changes")
+        self._snapshots, self._changes = _snapshots_and_changes(warehouse, name)
         self._combine = combine
         self._fold_every = fold_every
 
