@@ -26,6 +26,7 @@ from tillhouse.operators.lookups import (
 from tillhouse.operators.pricing import effective_cost
 from tillhouse.operators.routing import snapshot_for_day, split_by_reason, with_reason
 from tillhouse.operators.sales import daily_units
+from tillhouse.specs import MONEY_LIMIT
 from tillhouse.tables import STAGED_STOCK
 
 POSITION = ["store_id", "product_id"]
@@ -91,7 +92,7 @@ def screen_stock(stock: DataFrame, dims: Dimensions, sales: DataFrame | None = N
         counts = with_days_of_supply(counts, sales)
     keyed = lookup_required_keys(counts, dims, "snapshot_date", product=["unit_cost"])
     valued = keyed.withColumn("inventory_value", F.expr("quantity_on_hand * unit_cost"))
-    too_large = {"amount_out_of_range": F.expr(f"abs(inventory_value) >= {10**16}")}
+    too_large = {"amount_out_of_range": F.abs("inventory_value") >= MONEY_LIMIT}
     screened = with_reason(valued, {**missing_key_rules(), **too_large})
     return screened.withColumn("source_row", F.expr("IF(reason IS NULL, NULL, source_row)"))
 

@@ -32,8 +32,8 @@ from tillhouse.operators.lookups import (
 )
 from tillhouse.operators.routing import trailing_window, with_reason
 from tillhouse.operators.skew import is_skewed
-from tillhouse.session import run_together
-from tillhouse.specs import MONEY
+from tillhouse.session import broadcast_if_small, run_together
+from tillhouse.specs import MONEY, MONEY_LIMIT
 from tillhouse.tables import FACT_SALES
 
 _TRANSACTION = ["transaction_id"]
@@ -106,7 +106,7 @@ def costed_sales(
 
 def _too_large(*measures: str) -> dict[str, Column]:
     largest = f"greatest({', '.join(f'abs({name})' for name in measures)})"
-    return {"amount_out_of_range": F.expr(f"{largest} >= {10**16}")}
+    return {"amount_out_of_range": F.expr(largest) >= MONEY_LIMIT}
 
 
 def _merge_checks(sales: DataFrame, dims: Dimensions) -> DataFrame:
@@ -157,7 +157,10 @@ def screen_arrivals(staged: DataFrame, facts: DataFrame, dims: Dimensions) -> Da
     _, *tie_breaks = newest_first(staged, _TRANSACTION, "extract_date")
     order = [F.isnotnull("reason"), "extract_date", *tie_breaks]
     rules = {"already_loaded": F.col("_loaded"), "duplicate": ~F.col("_first")}
-    rows = _rank_and_match(_merge_checks(staged, dims), order, staged, facts)
+    # A micro-batch is usually small enough to go to the facts, so that they need no shuffle.
+    ids = broadcast_if_small(staged.select("transaction_id"))
+    concerned = facts.join(ids, _TRANSACTION, "left_semi")
+    rows = _rank_and_match(_merge_checks(staged, dims), order, staged, concerned)
     return with_reason(rows, rules).drop("_first", "_loaded")
 
 

@@ -1 +1,4 @@
-"""Load jobs. Each combines operators with the reads and writes of a warehouse, and can be rerun."""
+"""Load jobs. Each combines operators with the reads and writes of a warehouse.
+
+A job can be rerun without harm, unless it says otherwise.
+"""

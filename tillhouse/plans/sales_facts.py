@@ -104,7 +104,10 @@ def reload_sales(
 def restate_sales_days(
     warehouse: Warehouse, staged: DataFrame, dims: Dimensions, run_ts: datetime
 ) -> DataFrame:
-    """Replace each day for which ``staged`` has facts. The files of other days are not touched."""
+    """Replace each day for which ``staged`` has facts. The files of other days are not touched.
+
+    ``staged`` must hold those days whole, and both days of a sale that has moved.
+    """
     split = _settle(screen_for_merge(staged, None, dims), staged)
     existing = warehouse.read(FACT_SALES)
     return _write_facts(warehouse, split, dims, existing, run_ts, StoredTable.replace_partitions)

@@ -16,6 +16,9 @@ MOMENT = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)
 PERCENT = T.DecimalType(5, 2)
 
+# The smallest amount that no longer fits a money column.
+MONEY_LIMIT = 10 ** (MONEY.precision - MONEY.scale)
+
 # As a field's default, stands for the time of the run that writes the row.
 RUN_TIME = object()
 
