@@ -32,7 +32,7 @@ from tillhouse.operators.lookups import (
 )
 from tillhouse.operators.routing import trailing_window, with_reason
 from tillhouse.operators.skew import is_skewed
-from tillhouse.session import broadcast_if_small, run_together
+from tillhouse.session import MAX_BROADCAST_ROWS, run_together
 from tillhouse.specs import MONEY, MONEY_LIMIT
 from tillhouse.tables import FACT_SALES
 
@@ -158,9 +158,9 @@ def screen_arrivals(staged: DataFrame, facts: DataFrame, dims: Dimensions) -> Da
     order = [F.isnotnull("reason"), "extract_date", *tie_breaks]
     rules = {"already_loaded": F.col("_loaded"), "duplicate": ~F.col("_first")}
     # A micro-batch is usually small enough to go to the facts, so that they need no shuffle.
-    ids = broadcast_if_small(staged.select("transaction_id"))
-    concerned = facts.join(ids, _TRANSACTION, "left_semi")
-    rows = _rank_and_match(_merge_checks(staged, dims), order, staged, concerned)
+    if staged.count() <= MAX_BROADCAST_ROWS:
+        facts = facts.join(F.broadcast(staged.select("transaction_id")), _TRANSACTION, "left_semi")
+    rows = _rank_and_match(_merge_checks(staged, dims), order, staged, facts)
     return with_reason(rows, rules).drop("_first", "_loaded")
 
 

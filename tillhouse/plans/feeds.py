@@ -70,8 +70,8 @@ def apply_changes(
     """
     cursor = applied_version(warehouse)
     net = materialize(net_changes(changes, after=cursor.get()))
-    wanted = customers.join(net.where(~is_delete()), "customer_id", "left_semi")
-    source = materialize(loadable_customers(wanted))
+    wanted = net.where(~is_delete()).select("customer_id")
+    source = materialize(loadable_customers(customers).join(wanted, "customer_id"))
     revision = scd2_apply(dim, source, CUSTOMER, run_ts, deleted=net.where(is_delete()))
     warehouse.table(DIM_CUSTOMER).replace(revision.dimension)
     last_version = net.agg(F.max("change_version")).first()[0]
