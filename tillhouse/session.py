@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Narrow tables are broadcast up to this many counted rows, and shuffled beyond it.
+MAX_BROADCAST_ROWS_SETTING = "spark.tillhouse.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 1_000_000
 
 RECOMMENDED_SETTINGS = {
@@ -99,13 +101,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def is_small(rows: DataFrame) -> bool:
+    """Count narrow ``rows``, and tell whether they are few enough to broadcast."""
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS))
+    return rows.count() <= int(limit)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Narrow ``rows``, marked for broadcast if counting them shows that they are few.
 
     Spark takes a summary of a huge table to be huge too, and would shuffle the other side of a
     join before learning better. Beyond the limit, the join is left to shuffle.
     """
-    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+    return rows.hint("broadcast") if is_small(rows) else rows
 
 
 def control_rows(

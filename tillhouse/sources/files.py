@@ -59,12 +59,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all."""
         target = self._path_of(self._path, name)
         draft = target.suffix(f".{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._system.rename(draft, target):
