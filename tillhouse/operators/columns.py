@@ -76,3 +76,12 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     of a generator alone.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that ``rows`` does not have, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name

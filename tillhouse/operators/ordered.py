@@ -11,16 +11,20 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.names import packed
 from tillhouse.operators.skew import in_ranges, is_skewed
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 
 Named = Mapping[str, Column]
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _POSITION_BITS = 33
 
+_MIN_ROWS_PER_RANGE = 20_000
+_SAMPLES_PER_RANGE = 100
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start``, ascending in ``order``.
@@ -34,12 +38,57 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     sizes = dict(placed.groupBy("_range").count().collect())
+    return placed.withColumn(name, F.col(name) + _range_shift(sizes, start)).drop("_range")
+
+
+def _range_shift(sizes: Mapping[int, int], start: int) -> Column:
+    """What turns the increasing ids in each ``_range``'s own partition into consecutive ones."""
     shifts = []
     for index in range(max(sizes, default=0) + 1):
         shifts.append(f"{start - (index << _POSITION_BITS)}L")
         start += sizes.get(index, 0)
-    shift = F.expr(f"array({', '.join(shifts)})[_range]")
-    return placed.withColumn(name, F.col(name) + shift).drop("_range")
+    return F.expr(f"array({', '.join(shifts)})[_range]")
+
+
+def count_up_to(ascending: Column, length: int, value: Column) -> Column:
+    """How many of an array's ``length`` ascending values are at most ``value``, by bisection."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance) if steps else F.lit(0)
+
+
+class MeasuredRanges:
+    """Ranges of stored rows, cut and counted from a read of their ``order`` columns alone.
+
+    Knowing the counts beforehand, :meth:`number` needs one shuffle and, unlike
+    :func:`number_rows`, no further copy of the rows.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[str]):
+        self._order = list(order)
+        keys, total = rows.select(*order), rows.count()
+        self._count = min(total // _MIN_ROWS_PER_RANGE + 1, shuffle_partitions(rows.sparkSession))
+        self._range, self._sizes = F.lit(0), {0: total}
+        if self._count > 1:
+            sample = keys.sample(min(self._count * _SAMPLES_PER_RANGE / total, 1.0), seed=0)
+            cut = f"n -> sampled[BIGINT(n) * size(sampled) DIV {self._count}]"
+            (cuts,) = (
+                sample.agg(F.sort_array(F.collect_list(packed(order))).alias("sampled"))
+                .selectExpr(f"to_json(transform(sequence(1, {self._count - 1}), {cut}))")
+                .first()
+            )
+            ascending = F.from_json(F.lit(cuts), ArrayType(keys.schema))
+            self._range = count_up_to(ascending, self._count - 1, packed(order))
+            self._sizes = dict(keys.groupBy(self._range).count().collect())
+
+    def number(self, rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+        """Sort the measured rows, which may have gained columns, and number them from ``start``."""
+        placed = rows.withColumn("_range", self._range).repartitionById(self._count, "_range")
+        number = F.monotonically_increasing_id() + _range_shift(self._sizes, start)
+        return placed.sortWithinPartitions(*self._order).withColumn(name, number).drop("_range")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -90,7 +139,7 @@ class OrderedGroups:
         ranged = in_ranges(rows, self._keys + self._order)
         ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
         piece = [*self._keys, "_range"]
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(rows.sparkSession)
         inside = ranged.repartitionById(tasks, "_range").withColumns(
             _neighbours(Window.partitionBy(*piece).orderBy(*self._order), *wanted)
         )

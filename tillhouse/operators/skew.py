@@ -1,32 +1,62 @@
-"""Telling whether some key holds too many rows to be handled by one task."""
+"""Telling whether some key holds too many rows for one task, and spreading those rows out."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import unused_name
+from tillhouse.session import is_small, materialize, shuffle_partitions
+
 # Groups up to this many rows are never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.tillhouse.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 2_000
 
 _MIN_BUCKETS = 64
 _HOT_FACTOR = 4
+_SALTS_PER_PARTITION = 4
 
 
 def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether shuffling ``rows`` by ``keys`` would give one task several times its share.
+    """Whether shuffling ``rows`` by ``keys`` would give one task several times its share."""
+    return probe_keys(rows, keys)[0]
+
+
+def probe_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> tuple[bool, list[Row]]:
+    """Whether the keys are skewed, and per hash bucket the ``rows`` and any further measures.
+
+    Reads only the key columns, and neither its shuffle nor its result is larger than the number
+    of buckets.
+    """
+    spark = rows.sparkSession
+    buckets = max(shuffle_partitions(spark), _MIN_BUCKETS)
+    by_bucket = rows.groupBy(F.pmod(F.hash(*keys), F.lit(buckets)))
+    measured = by_bucket.agg(F.count("*").alias("rows"), *measures).collect()
+    sizes = [bucket.rows for bucket in measured]
+    floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    return max(sizes, default=0) > max(floor, _HOT_FACTOR * sum(sizes) / buckets), measured
+
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a narrow ``table`` that has few rows per ``key``, splitting hot keys.
 
-    Reads only the key columns and counts rows per hash bucket, so its shuffle and its result
-    are no larger than the number of buckets.
+    A table that is counted to be small is broadcast. Otherwise the rows are salted by
+    ``spread_by``, and each table row is copied once per salt that its key really has: a rare key
+    is not copied at all, and a hot one reaches every partition. That reads ``rows`` twice, so they
+    should be stored or cheap.
     """
-    conf = rows.sparkSession.conf
-    buckets = max(int(conf.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
-    counted = rows.groupBy(F.pmod(F.hash(*keys), F.lit(buckets))).count()
-    sizes = [bucket["count"] for bucket in counted.collect()]
-    floor = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    return max(sizes, default=0) > max(floor, _HOT_FACTOR * sum(sizes) / buckets)
+    table = materialize(table)
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    salt = unused_name(rows, "salt")
+    salts = F.lit(shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted.select(key, salt).distinct().join(table, key)
+    return salted.join(copies, [key, salt], how).drop(salt)
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:

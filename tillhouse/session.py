@@ -29,7 +29,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -101,10 +100,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, as Parquet, so that reads can skip columns and partitions."""
+    spark = rows.sparkSession
+    folder = work_folder(spark, "rows")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """Up to how many narrow rows may be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Count narrow ``rows``, and tell whether they are few enough to broadcast."""
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS))
-    return rows.count() <= int(limit)
+    return rows.count() <= max_broadcast_rows(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
