@@ -2,11 +2,12 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import table, values
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.identity import email_survivors, identity_groups, near_duplicates
-from tillhouse.operators.similar import similar_texts
+from tillhouse.operators.similar import comparisons, similar_texts
 from tillhouse.plans.cleansing import SURVIVING_CUSTOMERS, merge_customers
 
 
@@ -44,6 +45,23 @@ def test_similar_texts_are_exactly_those_of_comparing_all(spark, small_block):
     ]
 
 
+def test_names_with_a_long_common_start_are_all_matched(spark):
+    numbers = random.Random(8).sample(range(20_000), 250)
+    texts = sorted(f"walk-in customer {number}" for number in numbers)
+    names = spark.createDataFrame([("here", text) for text in texts], "at string, t string")
+    found = similar_texts(names, "at", "t", small_block=5)
+    assert values(found, "least(text_a, text_b)", "greatest(text_a, text_b)") == [
+        (a, b) for a, b in combinations(texts, 2) if edit_distance(a[16:], b[16:]) <= 2
+    ]
+
+
+def test_thousands_of_such_names_are_compared_in_many_tasks_and_not_all_with_all(spark):
+    name = "concat('walk-in customer ', 100000 + pmod(xxhash64(id), 900000)) AS t"
+    compared = comparisons(spark.range(5_000).selectExpr("'here' AS at", name), "at", "t")
+    per_task = values(compared.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) < 5_000**2 / 10 and max(per_task) < sum(per_task) / 4
+
+
 @pytest.mark.parametrize("shard_size", [1, 1000])
 def test_near_duplicates_need_the_same_house_and_zip(spark, shard_size):
     home = {"address": "12 Mill St", "zip_code": "01234"}

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookups import enrich
-from tillhouse.session import materialize
+from tillhouse.operators.columns import union_branches
+from tillhouse.operators.skew import spread_join
+from tillhouse.session import materialize, shuffle_partitions
 
 MAX_EDITS = 2
 
-# Up to this many texts in a block are compared directly, which costs less than signing them.
-SMALL_BLOCK = 32
+# Up to this many texts in a group are compared directly, which costs less than signing them.
+SMALL_BLOCK = 200
 
 _CHUNKS = 6
 
@@ -28,22 +29,9 @@ def similar_texts(
     """Each pair of different texts in one block that are within two edits, once.
 
     Returns ``block``, ``text_a``, ``text_b`` and their Levenshtein ``distance``.
-
-    In a large block, only texts with a common signature are compared. Cut the shorter text of a
-    pair into six chunks: two edits spoil at most two, so the other four recur in the longer text,
-    at most one place away. A signature is the hash of such a four. No pair is missed.
     """
-    texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna().distinct()
-    sizes = texts.groupBy("block").agg(F.count("*").alias("_size")).where("_size > 1")
-    shared = materialize(enrich(texts, sizes, "block").where("_size IS NOT NULL"))
-    small = shared.where(F.col("_size") <= small_block).selectExpr("block", "text", "0L AS _sign")
-    large = shared.where(F.col("_size") > small_block)
-
-    shorter = small.unionByName(_signed(large, [(0, 0)])).withColumnRenamed("text", "text_a")
-    longer = small.unionByName(_signed(large, _GROWTHS)).withColumnRenamed("text", "text_b")
     return (
-        shorter.join(longer.hint("merge"), ["block", "_sign"])
-        .where("(length(text_a), text_a) < (length(text_b), text_b)")
+        comparisons(rows, block, text, small_block)
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("distance > 0")
         .select(F.col("block").alias(block), "text_a", "text_b", "distance")
@@ -51,24 +39,84 @@ def similar_texts(
     )
 
 
-def _signed(texts: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """The signatures of a text, supposing it grew from a shorter one in each of the given ways."""
+def comparisons(
+    rows: DataFrame, block: str, text: str, small_block: int = SMALL_BLOCK
+) -> DataFrame:
+    """Pairs of texts in one ``block``, among which are all that are within two edits.
+
+    Cut the shorter text of such a pair into six chunks: two edits spoil at most two, so the other
+    four recur in the longer text, at most one place away. A large block is split into groups by
+    the hash of such a four. Where texts are so alike that a group is still large, the two chunks
+    that remain are cut and hashed in the same way. What then remains is dealt out in tiles of
+    bounded size. No pair is missed.
+    """
+    texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna().distinct()
+    members = texts.selectExpr(
+        "*", "xxhash64(block) AS group", "text AS rest", "explode(array(false, true)) AS longer"
+    )
+    crowded = F.expr(f"least(shorters, longers) > {small_block} AND longest > {MAX_EDITS}")
+    levels = [_with_group_sizes(members)]
+    while not (crowd := levels[-1].where(crowded)).isEmpty():
+        as_shorter = _signed(crowd.where("NOT longer"), [(0, 0)])
+        levels.append(_with_group_sizes(as_shorter.union(_signed(crowd.where("longer"), _GROWTHS))))
+    settled = union_branches(*levels).where(~crowded)
+
+    def tiled(side: DataFrame, own: str, other: str, name: str) -> DataFrame:
+        placed = side.selectExpr(
+            "block",
+            "group",
+            f"text AS {name}",
+            f"pmod(xxhash64(text), ceil({own} / {small_block})) AS {own}",
+            f"explode(sequence(0, ceil({other} / {small_block}) - 1)) AS {other}",
+        )
+        # Spark would merge partitions that are small in bytes, however many pairs they make.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    tile = ["block", "group", "shorters", "longers"]
+    shorter = tiled(settled.where("NOT longer"), "shorters", "longers", "text_a")
+    longer = tiled(settled.where("longer"), "longers", "shorters", "text_b")
+    pairs = shorter.join(longer.hint("merge"), tile)
+    return pairs.where("(length(text_a), text_a) < (length(text_b), text_b)")
+
+
+def _with_group_sizes(members: DataFrame) -> DataFrame:
+    """The members of the groups that can form a pair, with how many stand on each side."""
+    members = materialize(members)
+    sizes = members.groupBy("group").agg(
+        F.expr("count_if(NOT longer) AS shorters"),
+        F.expr("count_if(longer) AS longers"),
+        F.expr("max(IF(longer, 0, length(rest))) AS longest"),
+        F.expr("min(text) < max(text) AS mixed"),
+    )
+    fruitful = sizes.where("mixed AND shorters > 0 AND longers > 0").drop("mixed")
+    return materialize(spread_join(members, fruitful, "group", "text"))
+
+
+def _signed(members: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """The subgroups of each member, supposing its ``rest`` grew in each of the given ways."""
     ways = ", ".join(
         f"({first}, {second}, {growth}, {shift})"
         for first, second in combinations(range(_CHUNKS), 2)
         for growth, shift in growths
     )
 
-    def cut(chunk: str) -> str:
-        return f"CAST(({chunk}) * _length DIV {_CHUNKS} AS INT)"
-
-    head = f"left(text, {cut('_first')})"
-    middle_start, middle_end = cut("_first + 1"), cut("_second")
-    middle = f"substring(text, {middle_start} + _shift + 1, {middle_end} - {middle_start})"
-    tail = f"right(text, _length - {cut('_second + 1')})"
-    signature = f"xxhash64(_length, _first, _second, {head}, {middle}, {tail})"
+    def cut(chunk: str, moved: str) -> str:
+        return f"(CAST(({chunk}) * _length DIV {_CHUNKS} AS INT) + {moved})"
+
+    cuts = [
+        "0",
+        cut("_first", "0"),
+        cut("_first + 1", "_shift"),
+        cut("_second", "_shift"),
+        cut("_second + 1", "_growth"),
+        "length(rest)",
+    ]
+    pieces = [f"substring(rest, {start} + 1, {end} - {start})" for start, end in pairwise(cuts)]
+    signature = f"xxhash64(group, _length, _first, _second, {', '.join(pieces[0::2])})"
+    rest = f"concat({', '.join(pieces[1::2])})"
     return (
-        texts.selectExpr("*", f"inline(array({ways})) AS (_first, _second, _growth, _shift)")
-        .withColumn("_length", F.expr("length(text) - _growth"))
-        .selectExpr("block", "text", f"{signature} AS _sign")
+        members.selectExpr("*", f"inline(array({ways})) AS (_first, _second, _growth, _shift)")
+        .withColumn("_length", F.expr("length(rest) - _growth"))
+        .selectExpr("block", "text", f"{signature} AS group", f"{rest} AS rest", "longer")
+        .distinct()
     )
