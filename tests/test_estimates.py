@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, land, run_sql, table, values
 from tests.untidy import land_untidy
 from tillhouse.models.demand import fit_chain_demand, forecast_units
+from tillhouse.models.matching import candidates, comparable, match_customers
 from tillhouse.models.segments import predict_segments
 from tillhouse.models.value_groups import FEATURES, assign_value_groups
 from tillhouse.operators.statistics import frequent_values
@@ -109,6 +110,13 @@ def test_a_steady_pattern_is_forecast_exactly_whatever_comes_later(spark):
         assert units == pytest.approx(3 * (day.weekday() + 1) if store == "B" else 0)
 
 
+def test_the_days_before_the_first_whole_week_count_too():
+    first, last = date(2024, 1, 1), date(2024, 1, 10)
+    units = {first + timedelta(days=n): 30 if n < 3 else 10 for n in range(10)}
+    chain = fit_chain_demand(units, first, last, half_life_days=3)
+    assert (chain.typical_level, chain.recent_level) == (20, 10)
+
+
 def test_a_chain_without_sales_has_no_demand():
     chain = fit_chain_demand({}, date(2024, 1, 1), date(2024, 1, 14), half_life_days=3)
     assert chain.units_on(date(2024, 1, 15)) == 0
@@ -202,6 +210,64 @@ def test_matching_finds_planted_duplicates_and_spares_lookalikes(spark, tmp_path
     assert dict(values(merged, "customer_id", "survivor_id")) == planted
 
 
+def one_person(ids):
+    # The person is made up.
+    contacts = {"email": "rob@example.com", "address": "7 Mill St", "zip_code": "01234"}
+    records = [{"first_name": name, **contacts} for name in ("Robert", "Bob", None)]
+    return [{"customer_id": f"R{n:03d}", **records[n % 3]} for n in range(ids)]
+
+
+def walk_ins(count):
+    """Made-up strangers for whom a till filled in one, two or all three of the shop's contacts."""
+    draw = random.Random(9)
+    return [
+        {
+            "customer_id": f"W{n:04d}",
+            "first_name": draw.choice(["Ann", "Bo", None]),
+            "last_name": "".join(draw.choices("abcdefghijklmnop", k=9)),
+            "email": "none@example.com",
+            "phone": "555-010-9999" if n % 3 else None,
+            "address": "1 Shop St" if n % 2 else f"{n + 10} Far Rd",
+            "zip_code": "01234",
+        }
+        for n in range(count)
+    ]
+
+
+@pytest.mark.parametrize(("ids", "strangers"), [(12, 0), (13, 60), (500, 60)])
+def test_one_person_is_one_group_of_any_size_and_placeholders_join_nobody(spark, ids, strangers):
+    customers = table(spark, "crm_customers", *one_person(ids), *walk_ins(strangers))
+    assert values(match_customers(customers).people, "survivor_id", "group_size") == (
+        [("R000", ids)] * ids + [(f"W{n:04d}", 1) for n in range(strangers)]
+    )
+
+
+def test_candidates_grow_in_line_with_the_holders_of_a_contact(spark):
+    customers = table(spark, "crm_customers", *one_person(900), *walk_ins(900))
+    assert candidates(comparable(customers)).count() < 2 * 1_800
+
+
+def test_failed_and_missed_nights_are_flagged_even_in_a_short_history(spark, tmp_path):
+    def run(step, night, status="Success", seconds=100, rows=5_000):
+        start = datetime(2023, 10, 1, 2) + timedelta(days=night)
+        end = {"logged_at": start + timedelta(seconds=seconds), "rows_processed": rows}
+        return {"package_name": step, "start_time": start, "status": status, **end}
+
+    events = [run("daily", night) for night in range(39) if night not in (10, 20)]
+    events += [run("daily", 10, "Failed", 9_000, 0), run("broken", 39, "Failed")]
+    events += [run("weekly", night) for night in range(0, 40, 7)]
+    events += [run("young", n, rows=0 if n == 38 else 5_000 + 400 * (n % 2)) for n in range(36, 40)]
+    scored = learned.detect_unusual_loads(spark, land(tmp_path, package_events=events))
+    unusual = values(scored.where("is_unusual"), "name", "datediff(night, '2023-10-01')", "outcome")
+    assert scored.where("is_unusual IS NULL").count() == 0 and set(unusual) == {
+        ("broken", 39, "failed"),
+        ("daily", 10, "failed"),
+        ("daily", 20, "missed"),
+        ("daily", 39, "missed"),
+        ("young", 38, "ran"),
+    }
+
+
 def test_planted_nights_are_flagged_but_growth_and_weekends_are_not(spark, tmp_path):
     draw, events, sales = random.Random(6), [], []
     for number in range(70):
@@ -213,7 +279,7 @@ def test_planted_nights_are_flagged_but_growth_and_weekends_are_not(spark, tmp_p
         }
         events.append({"event_id": number, "start_time": start, "status": "Success", **end})
         sales += [] if number == 40 else [{"extract_date": start}] * int(60 * busy)
-    events.append({"event_id": 99, "package_name": "new", "status": "Success", "logged_at": start})
+    events.append({**events[-1], "event_id": 99, "package_name": "new"})
 
     data_dir = land(tmp_path, package_events=events, pos_sales=sales)
     unusual = learned.detect_unusual_loads(spark, data_dir).where(F.col("is_unusual"))

@@ -39,26 +39,36 @@ class ChainDemand:
 def fit_chain_demand(
     units_by_day: dict[date, int], first_day: date, last_day: date, half_life_days: float
 ) -> ChainDemand:
-    """Fit the chain's pattern to the whole weeks that end on ``last_day``.
+    """Fit the chain's pattern to all days from ``first_day`` to ``last_day``.
 
-    Medians across weeks keep holidays and freak days from bending it.
+    Weeks are counted back from the last day, so the earliest may be short. Its level is judged by
+    what its weekdays bring in the whole weeks. Medians across weeks keep holidays and freak days
+    from bending the pattern.
     """
-    count = ((last_day - first_day).days + 1) // _WEEK * _WEEK
-    if count <= 0:
+    count = (last_day - first_day).days + 1
+    if count < _WEEK:
         raise ValueError("A forecast needs at least one week of history")
-    days = [last_day - timedelta(days=back) for back in reversed(range(count))]
-    weeks = np.array([units_by_day.get(day, 0) for day in days], dtype=float).reshape(-1, _WEEK)
-    levels = weeks.mean(axis=1)
-    trading = levels > 0
-    if not trading.any():
-        return ChainDemand(last_day, (1.0,) * _WEEK, 0.0, 0.0, half_life_days)
-
-    shapes = weeks[trading] / levels[trading, None]
-    shape = np.median(shapes, axis=0)
-    shape = shape / shape.mean() if shape.any() else shapes.mean(axis=0)
-    factors = tuple(np.roll(shape, days[0].weekday()).tolist())
-    typical = float(np.median(levels[trading]))
-    return ChainDemand(last_day, factors, typical, float(levels[-1]), half_life_days)
+    units = [units_by_day.get(first_day + timedelta(days=n), 0) for n in range(count)]
+    weeks = np.array([np.nan] * (-count % _WEEK) + units, dtype=float).reshape(-1, _WEEK)
+    seen = ~np.isnan(weeks)
+    whole = weeks[seen.all(axis=1)]
+    expected = seen @ _weekly_shape(whole, whole.mean(axis=1))
+    levels = np.nansum(weeks, axis=1) / np.where(expected > 0, expected, _WEEK)
+
+    factors = np.roll(_weekly_shape(weeks, levels), last_day.weekday() + 1)
+    typical = float(np.median(levels[levels > 0])) if levels.any() else 0.0
+    recent = float(levels[-1])
+    return ChainDemand(last_day, tuple(factors.tolist()), typical, recent, half_life_days)
+
+
+def _weekly_shape(weeks: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Each day's usual share of its week's level, averaging 1. It is flat if too little sold."""
+    shapes = weeks[levels > 0] / levels[levels > 0, None]
+    if np.isnan(shapes).all(axis=0).any():
+        return np.ones(_WEEK)
+    shape = np.nanmedian(shapes, axis=0)
+    shape = shape if shape.any() else np.nanmean(shapes, axis=0)
+    return shape / shape.mean()
 
 
 def forecast_units(

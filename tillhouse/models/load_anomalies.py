@@ -7,7 +7,7 @@ seasons. Medians keep the very nights that are sought from distorting it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
@@ -16,7 +16,6 @@ from tillhouse.operators.executions import SUCCESS, fold_runs
 SERIES = ["kind", "name", "metric"]
 
 _NEARBY_DAYS = 14
-_MIN_NIGHTS = 7
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
@@ -24,64 +23,96 @@ _MAD_TO_DEVIATION = 1.4826
 # However steady a series has been, changes of this share are ordinary.
 _MIN_DEVIATION = 0.05
 
+# The deviation that is added for a series of one night. With n nights, an n-th of it is.
+_DOUBT = 1.0
+
 
 def nightly_series(events: DataFrame, sales: DataFrame) -> DataFrame:
-    """The ``value`` of each series per ``night``.
+    """The ``value`` and ``outcome`` of each series per ``night``, from its first night on.
 
-    A step has the mean rows and the longest time of its successful runs. A source system has the
-    rows it delivered, zero on a night it missed.
+    A step has the mean rows of its successful runs and the longest time of any run. A source
+    system has the rows it delivered. The outcome is ``ran``; ``failed`` if a step's runs all
+    failed or never ended; or ``missed``, with a value of zero, if nothing happened at all.
     """
+    succeeded = F.col("last.status") == SUCCESS
+    ran, rows = F.count_if(succeeded) > 0, F.col("last.rows_processed")
     steps = (
         fold_runs(events)
-        .where(F.col("last.status") == SUCCESS)
         .groupBy(F.col("package_name").alias("name"), day_of("start_time").alias("night"))
         .agg(
-            F.avg("last.rows_processed").alias("rows"),
+            F.when(ran, "ran").otherwise("failed").alias("outcome"),
+            F.when(ran, F.avg(F.when(succeeded, rows))).otherwise(0.0).alias("rows"),
             F.max("seconds").cast("double").alias("seconds"),
         )
-        .unpivot(["name", "night"], ["rows", "seconds"], "metric", "value")
-        .withColumn("kind", F.lit("step"))
     )
-    last_night = sales.agg(F.max(day_of("extract_date"))).scalar()
+    sources = sales.groupBy(
+        F.col("source_system").alias("name"), day_of("extract_date").alias("night")
+    ).agg(F.lit("ran").alias("outcome"), F.count("*").cast("double").alias("rows"))
+    series = _every_night(steps, "step", "rows", "seconds").unionByName(
+        _every_night(sources, "source", "rows")
+    )
+    return series.where("value IS NOT NULL")
+
+
+def _every_night(nights: DataFrame, kind: str, *metrics: str) -> DataFrame:
+    """One row per name, metric and night, up to the last night on which any name has one."""
+    last_night = nights.agg(F.max("night")).scalar()
     next_night = F.lead("night").over(Window.partitionBy("name").orderBy("night"))
-    sources = (
-        sales.groupBy(F.col("source_system").alias("name"), day_of("extract_date").alias("night"))
-        .agg(F.count("*").alias("delivered"))
-        .withColumn("_until", F.date_sub(next_night, 1))
+    return (
+        nights.withColumn("_until", F.date_sub(next_night, 1))
         .withColumn("_nights", F.sequence("night", F.coalesce("_until", last_night)))
-        .selectExpr("name", "delivered", "posexplode(_nights) AS (_gap, night)")
-        .selectExpr("name", "night", "IF(_gap = 0, delivered, 0D) AS value")
-        .withColumns({"kind": F.lit("source"), "metric": F.lit("rows")})
+        .selectExpr("name", "outcome", *metrics, "posexplode(_nights) AS (_gap, night)")
+        .unpivot(["name", "night", "outcome", "_gap"], list(metrics), "metric", "value")
+        .selectExpr(
+            f"'{kind}' AS kind",
+            "name",
+            "metric",
+            "night",
+            "IF(_gap = 0, outcome, 'missed') AS outcome",
+            "IF(_gap = 0, value, 0D) AS value",
+        )
     )
-    return steps.unionByName(sources).where("value IS NOT NULL")
 
 
 def score_nights(series: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Add the ``expected`` value, a ``score`` in deviations from it, and ``is_unusual``.
 
     Values are compared on a logarithmic scale, so twice and half the normal are equally unusual.
-    A series of fewer than seven nights has no normal yet and gets no score.
+    The fewer nights a series has, the wider its tolerance. Failed nights are scored but never
+    learned from, and are always unusual. Missed nights are learned from, so that a weekly step
+    is not reported on the six nights on which it rests.
     """
     whole = Window.partitionBy(*SERIES)
     nearby = whole.orderBy(F.unix_date("night")).rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
     weekday = Window.partitionBy(*SERIES, F.weekday("night"))
-    log, level, normal = F.log1p("value"), F.col("_level"), F.col("_normal")
+    failed, level, normal = F.col("outcome") == "failed", F.col("_level"), F.col("_normal")
+    log = F.log1p(F.greatest("value", F.lit(0.0)))
+    lesson = F.when(~failed, log)
 
-    weekday_effect = F.when(F.count("*").over(weekday) >= 3, F.median(log - level).over(weekday))
     # Few rows vary by chance alone about as much as their square root.
     chance = F.when(F.col("metric") == "rows", F.exp(-normal / 2))
-    spread = F.median(F.abs(log - normal)).over(whole) * _MAD_TO_DEVIATION
-    score = (log - normal) / F.greatest(spread, chance, F.lit(_MIN_DEVIATION))
+    spread = F.median(F.abs(lesson - normal)).over(whole) * _MAD_TO_DEVIATION
+    doubt = F.try_divide(F.lit(_DOUBT), F.count(lesson).over(whole))
+    score = (log - normal) / (F.greatest(spread, chance, F.lit(_MIN_DEVIATION)) + doubt)
+    levels = [F.percentile(lesson, 0.5).over(window) for window in (nearby, whole)]
     return (
-        series.where("value >= 0")
-        .withColumn("_level", F.percentile(log, 0.5).over(nearby))
-        .withColumn("_normal", level + F.coalesce(weekday_effect, F.lit(0.0)))
+        series.withColumn("_level", F.coalesce(*levels))
+        .withColumn("_departures", F.collect_list(lesson - level).over(weekday))
+        .withColumn("_normal", level + _cautious_median(F.col("_departures")))
         .select(
             *SERIES,
             "night",
+            "outcome",
             "value",
-            F.greatest(F.expm1(normal), F.lit(0.0)).alias("expected"),
-            F.when(F.count("*").over(whole) >= _MIN_NIGHTS, score).alias("score"),
+            F.expm1(F.when(normal < 0, 0.0).otherwise(normal)).alias("expected"),
+            score.alias("score"),
         )
-        .withColumn("is_unusual", F.coalesce(F.abs("score") > threshold, F.lit(False)))
+        .withColumn("is_unusual", failed | (F.abs("score") > threshold))
     )
+
+
+def _cautious_median(values: Column) -> Column:
+    """The median nearest to zero of the values and one zero, so that a lone value shows nothing."""
+    ordered = F.array_sort(F.array_append(values, 0.0))
+    lower, upper = (ordered[F.shiftright(F.size(values) + up, 1)] for up in (0, 1))
+    return F.greatest(lower, F.least(upper, F.lit(0.0)))

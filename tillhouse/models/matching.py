@@ -1,9 +1,12 @@
 """Learning, without labelled examples, when two customer ids are one person.
 
 The model is that of Fellegi and Sunter, "A Theory for Record Linkage" (1969). A pair of customers
-agrees in name, place, email and phone to some *level*. How often two strangers reach each level is
-measured from the data. How often one person's two records do is learned by expectation
-maximisation, from the counts of the at most 256 combinations of levels.
+agrees in name, place, email and phone to some *level*. How often one person's two records reach
+each level is learned by expectation maximisation. How often strangers agree on a value is its
+frequency, so the more hold it, the less it shows; a placeholder shows next to nothing.
+
+Frequencies count *households*: distinct combinations of surname and contacts. However many ids a
+person has been given, they make none of that person's details look more common.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,65 +23,68 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions import text
 from tillhouse.functions.names import packed
-from tillhouse.operators.columns import union_branches
 from tillhouse.operators.components import label_groups
 from tillhouse.operators.identity import place_key, plain_name
-from tillhouse.operators.lookups import enrich
 from tillhouse.operators.similar import MAX_EDITS, similar_texts
+from tillhouse.operators.skew import spread_join
 from tillhouse.session import control_rows, materialize, run_together
 
 CONTACTS = ("place", "email", "phone")
 
 # A field's levels, weakest first. It has none if either customer lacks the field.
-# "common" is agreement on a value that many customers hold, such as a placeholder.
 LEVELS = {
     "name": ("different", "close", "same"),
-    **{contact: ("different", "common", "same") for contact in CONTACTS},
+    **{contact: ("different", "same") for contact in CONTACTS},
 }
 
-# A contact held by more customers than this is common.
-COMMON_ABOVE = 12
+# The customers are taken to come from a population with this many more households, so that a value
+# does not look common merely because the table is small.
+_UNSEEN_HOUSEHOLDS = 1_000
 
-_FIRST_GUESS = {"different": 0.1, "close": 0.2, "common": 0.001, "same": 0.7}
-_LEARNING_STEPS = 100
+_FIRST_GUESS = {"different": 0.1, "close": 0.2, "same": 0.7}
+_SETTLED = 1e-6
 
-Pattern = tuple[str | None, ...]
 Rates = Mapping[tuple[str, str], float]
 
 
+class Pattern(NamedTuple):
+    """A pair's levels, in the order of ``LEVELS``, and the ``rarity`` in bits of what it shares."""
+
+    levels: tuple[str | None, ...]
+    rarity: float
+
+
 @dataclass(frozen=True)
 class MatchModel:
-    """How often each field and level occurs within one person, and between strangers."""
+    """How often each field and level occurs within one person, and close names among strangers."""
 
     one_person: Rates
-    strangers: Rates
+    close_strangers: float
     prior_odds: float
 
+    def factors(self) -> Rates:
+        """What each level multiplies the odds by. The rarity of equal values comes on top."""
+        close = ("name", "close")
+        return {**self.one_person, close: self.one_person[close] / self.close_strangers}
+
     def probability(self, pattern: Pattern) -> float:
-        """That a pair with these levels, in the order of ``LEVELS``, is one person."""
-        odds = self.prior_odds * math.prod(
-            self.one_person[field, level] / self.strangers[field, level]
-            for field, level in zip(LEVELS, pattern)
-            if level
-        )
+        """That a pair with this pattern is one person."""
+        factors = self.factors()
+        reached = [factors[field, level] for field, level in zip(LEVELS, pattern.levels) if level]
+        odds = self.prior_odds * 2**pattern.rarity * math.prod(reached)
         return odds / (1 + odds)
 
     def probability_column(self) -> Column:
-        """:meth:`probability`, for rows that hold their level in a column per field."""
-        odds = F.lit(self.prior_odds)
-        for (field, level), rate in self.one_person.items():
-            odds *= F.when(F.col(field) == level, rate / self.strangers[field, level]).otherwise(1)
+        """:meth:`probability`, for rows with a ``rarity`` and their level in a column per field."""
+        odds = self.prior_odds * F.pow(F.lit(2.0), "rarity")
+        for (field, level), factor in self.factors().items():
+            odds *= F.when(F.col(field) == level, factor).otherwise(1)
         return odds / (1 + odds)
 
     def weights(self, spark: SparkSession) -> DataFrame:
-        """The model as a table. ``weight`` is a level's evidence for a match, in bits."""
-        schema = StructType.fromDDL(
-            "field string, level string, one_person double, strangers double, weight double"
-        )
-        rows = [
-            (*key, rate, self.strangers[key], math.log2(rate / self.strangers[key]))
-            for key, rate in self.one_person.items()
-        ]
+        """The model as a table. ``weight`` is a level's evidence in bits, besides its rarity."""
+        schema = StructType.fromDDL("field string, level string, one_person double, weight double")
+        rows = [(*key, self.one_person[key], math.log2(f)) for key, f in self.factors().items()]
         return control_rows(spark, [dict(zip(schema.names, row)) for row in rows], schema)
 
 
@@ -88,22 +95,26 @@ class Matching(NamedTuple):
     people: DataFrame
 
 
-def fit_model(patterns: Mapping[Pattern, int], strangers: Rates, all_pairs: float) -> MatchModel:
-    """Learn the rates within one person from how many candidate pairs show each pattern."""
-    rates = {(field, level): _FIRST_GUESS[level] for field, level in strangers}
+def fit_model(
+    patterns: Mapping[Pattern, int], close_strangers: float, all_pairs: int
+) -> MatchModel:
+    """Learn the rates within one person from the count of each pattern, until they settle."""
+    rates = {(field, level): _FIRST_GUESS[level] for field in LEVELS for level in LEVELS[field]}
     matches = sum(patterns.values()) / 2
-    for _ in range(_LEARNING_STEPS):
-        model = MatchModel(rates, strangers, matches / max(all_pairs - matches, 1.0))
+    while True:
+        model = MatchModel(rates, close_strangers, matches / all_pairs)
         expected = {p: count * model.probability(p) for p, count in patterns.items()}
-        matches, rates = math.fsum(expected.values()), {}
+        before, matches, rates = matches, math.fsum(expected.values()), {}
         for index, (field, levels) in enumerate(LEVELS.items()):
             seen = {
                 level: _FIRST_GUESS[level]
-                + math.fsum(count for p, count in expected.items() if p[index] == level)
+                + math.fsum(count for p, count in expected.items() if p.levels[index] == level)
                 for level in levels
             }
             rates.update({(field, level): seen[level] / sum(seen.values()) for level in levels})
-    return model
+        moves = [abs(rate - model.one_person[key]) for key, rate in rates.items()]
+        if max(*moves, abs(matches - before) / (1 + matches)) < _SETTLED:
+            return model
 
 
 def match_customers(customers: DataFrame, threshold: float = 0.9) -> Matching:
@@ -112,23 +123,21 @@ def match_customers(customers: DataFrame, threshold: float = 0.9) -> Matching:
     A group's survivor is its lowest id. ``match_probability`` is that of a customer's strongest
     candidate, whether merged or not, and null without one.
     """
-    people = materialize(
-        customers.select(
-            "customer_id",
-            text.blank_to_null(plain_name()).alias("name"),
-            place_key().alias("place"),
-            text.email_key("email").alias("email"),
-            text.phone_key("phone").alias("phone"),
-        )
-    )
-    shared = materialize(_shared_contacts(people))
-    compared, (strangers, all_pairs) = run_together(
+    people = materialize(comparable(customers))
+    households = people.select("household").distinct().count() + _UNSEEN_HOUSEHOLDS
+    pairs, rated, close_strangers = run_together(
         customers.sparkSession,
-        lambda: materialize(_compare(_candidates(shared), people, shared)),
-        lambda: _stranger_rates(people, shared),
+        lambda: materialize(candidates(people)),
+        lambda: materialize(_with_rarities(people, households)),
+        lambda: _close_name_rate(people),
+    )
+    compared = materialize(_compare(pairs, rated))
+    # Learning sees each pair of distinct records once, and rarities to a quarter of a bit.
+    counted = compared.groupBy(packed(LEVELS), F.expr("round(rarity * 4) / 4")).agg(
+        F.count_distinct("records")
     )
-    patterns = {row[:-1]: row[-1] for row in compared.groupBy(*LEVELS).count().collect()}
-    model = fit_model(patterns, strangers, all_pairs)
+    patterns = {Pattern(tuple(levels), rarity): n for levels, rarity, n in counted.collect()}
+    model = fit_model(patterns, close_strangers, math.comb(households, 2))
 
     scored = compared.withColumn("probability", model.probability_column())
     links = scored.where(F.col("probability") >= threshold)
@@ -142,39 +151,63 @@ def match_customers(customers: DataFrame, threshold: float = 0.9) -> Matching:
     return Matching(model, labelled.join(strongest, "customer_id", "left"))
 
 
-def _shared_contacts(people: DataFrame) -> DataFrame:
-    """One row per customer and ``contact`` that others hold too, with its number of ``holders``."""
-    held = (
-        people.unpivot(["customer_id", "name"], list(CONTACTS), "field", "value")
-        .where("value IS NOT NULL")
-        .select("customer_id", "name", packed(["field", "value"]).alias("contact"))
+def comparable(customers: DataFrame) -> DataFrame:
+    """Each customer's four fields in the form in which they are compared, and their household."""
+    fields = customers.select(
+        "customer_id",
+        text.blank_to_null(plain_name()).alias("name"),
+        place_key().alias("place"),
+        text.email_key("email").alias("email"),
+        text.phone_key("phone").alias("phone"),
+        F.lower(F.trim("last_name")).alias("surname"),
     )
-    counts = held.groupBy("contact").agg(F.count("*").alias("holders")).where("holders > 1")
-    return enrich(held, counts, "contact").where("holders IS NOT NULL")
+    return fields.withColumn("household", F.xxhash64("surname", *CONTACTS)).drop("surname")
 
 
-def _candidates(shared: DataFrame) -> DataFrame:
-    """The pairs of ids ``a`` and ``b`` that are worth comparing.
+def candidates(people: DataFrame) -> DataFrame:
+    """The pairs of ids ``a`` and ``b`` that are worth comparing: at most nine per customer.
 
-    The few holders of a rare contact are compared with each other. A common contact shows nothing
-    without the name as well: each holder is compared with the first of that name, and those first
-    holders with the ones of similar names.
+    Each id is compared with the lowest id that agrees with it in two fields, for each choice of
+    the two, and with the lowest that shares a contact and has a similar name.
     """
-    rare = shared.where(F.col("holders") <= COMMON_ABOVE).select("contact", "customer_id")
-    pairs = [rare.toDF("contact", "a").join(rare.toDF("contact", "b"), "contact").where("a < b")]
-    common = shared.where((F.col("holders") > COMMON_ABOVE) & F.isnotnull("name"))
-    if not common.isEmpty():
-        firsts = common.groupBy("contact", "name").agg(F.min("customer_id").alias("a"))
-        named = packed(["contact", "name"]).alias("_named")
-        holders = common.select(named, F.expr("customer_id AS b"))
-        pairs += [
-            enrich(holders, firsts.select(named, "a"), "_named"),
-            similar_texts(common, "contact", "name")
-            .join(firsts.toDF("contact", "text_a", "a"), ["contact", "text_a"])
-            .join(firsts.toDF("contact", "text_b", "b"), ["contact", "text_b"]),
-        ]
-    ordered = [found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b") for found in pairs]
-    return union_branches(*ordered).where("a < b").distinct()
+    keys = [F.array(F.lit("+".join(two)), *two) for two in combinations(LEVELS, 2)]
+    keyed = people.select(F.col("customer_id").alias("b"), F.explode(F.array(*keys)).alias("key"))
+    keyed = keyed.where("key[1] IS NOT NULL AND key[2] IS NOT NULL")
+    lowest = keyed.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("holders"))
+    agreeing = spread_join(keyed, lowest.where("holders > 1"), "key", "b")
+
+    held = _values(people, CONTACTS, "customer_id", "name").where("name IS NOT NULL")
+    firsts = materialize(held.groupBy("value", "name").agg(F.min("customer_id")))
+    similar = (
+        similar_texts(firsts, "value", "name")
+        .join(firsts.toDF("value", "text_a", "one"), ["value", "text_a"])
+        .join(firsts.toDF("value", "text_b", "another"), ["value", "text_b"])
+        .selectExpr("value", "stack(2, one, another, another, one) AS (id, partner)")
+        .groupBy("value", "id")
+        .agg(F.min("partner").alias("partner"))
+        .selectExpr("least(id, partner) AS a", "greatest(id, partner) AS b")
+    )
+    return agreeing.select("a", "b").where("a < b").union(similar).distinct()
+
+
+def _values(people: DataFrame, fields: tuple[str, ...], *kept: str) -> DataFrame:
+    """One row per customer and filled field, with both field and content as its ``value``."""
+    filled = people.unpivot(list(kept), list(fields), "field", "content").dropna(subset="content")
+    return filled.select(*kept, packed(["field", "content"]).alias("value"))
+
+
+def _with_rarities(people: DataFrame, households: int) -> DataFrame:
+    """Each id with its ``record``: its fields, and the rarity in bits of the value of each."""
+    held = _values(people, tuple(LEVELS), "customer_id", "household")
+    holders = held.groupBy("value").agg(F.count_distinct("household").alias("holders"))
+    shared = (
+        spread_join(held, holders.where("holders > 1"), "value", "customer_id")
+        .groupBy("customer_id")
+        .agg(*[F.expr(f"max(IF(value.field = '{f}', holders, 1)) AS {f}_holders") for f in LEVELS])
+    )
+    rarities = [f"log2({households} / coalesce({f}_holders, 1)) AS {f}_rarity" for f in LEVELS]
+    record = f"struct({', '.join([*LEVELS, *rarities])}) AS record"
+    return people.join(shared, "customer_id", "left").selectExpr("customer_id", record)
 
 
 _NAME_LEVEL = f"""CASE WHEN x.name = y.name THEN 'same'
@@ -182,51 +215,27 @@ _NAME_LEVEL = f"""CASE WHEN x.name = y.name THEN 'same'
     WHEN x.name <> y.name THEN 'different' END AS name"""
 
 
-def _compare(pairs: DataFrame, people: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each pair with its level in every field."""
-    common = (
-        shared.where(F.col("holders") > COMMON_ABOVE)
-        .groupBy("customer_id")
-        .agg(F.collect_set("contact.field").alias("common"))
-    )
-    records = people.join(common, "customer_id", "left").select(
-        "customer_id", packed([*LEVELS, "common"])
-    )
-    contact_levels = [
-        f"""CASE WHEN x.{field} <> y.{field} THEN 'different'
-            WHEN x.{field} = y.{field} AND array_contains(x.common, '{field}') THEN 'common'
-            WHEN x.{field} = y.{field} THEN 'same' END AS {field}"""
+def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each pair with its level in every field, their ``rarity``, and a hash of both ``records``."""
+    with_first = spread_join(pairs, records.toDF("a", "x"), "a", "b")
+    levels = [
+        f"CASE x.{field} = y.{field} WHEN true THEN 'same' WHEN false THEN 'different' END {field}"
         for field in CONTACTS
     ]
-    both = enrich(enrich(pairs, records.toDF("a", "x"), "a"), records.toDF("b", "y"), "b")
-    return both.selectExpr("a", "b", _NAME_LEVEL, *contact_levels)
-
+    rarity = " + ".join(f"IF(x.{field} = y.{field}, x.{field}_rarity, 0)" for field in LEVELS)
+    return with_first.join(records.toDF("b", "y"), "b").selectExpr(
+        "a", "b", _NAME_LEVEL, *levels, f"{rarity} AS rarity", "xxhash64(x, y) AS records"
+    )
 
-def _stranger_rates(people: DataFrame, shared: DataFrame) -> tuple[Rates, float]:
-    """How often two customers picked at random reach each level, and the number of all pairs.
 
-    For contacts this follows from the number of holders. Similar names cannot be counted that
-    way, so customers are paired off by a hash of their id and compared.
-    """
-    filled = people.agg(*[F.count(name).alias(name) for name in people.columns]).first()
-    level = F.when(F.col("holders") > COMMON_ABOVE, "common").otherwise("same")
-    agreeing = shared.groupBy("contact.field", level).agg(F.sum((F.col("holders") - 1) / 2))
-    person = packed(["customer_id", "name"])
-    paired_off = (
-        people.where("name IS NOT NULL")
-        .groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(max(filled["name"] // 2, 1))))
-        .agg(F.min(person).alias("x"), F.max(person).alias("y"))
-        .where("x.customer_id < y.customer_id")
-        .selectExpr("'name' AS field", _NAME_LEVEL)
+def _close_name_rate(people: DataFrame) -> float:
+    """How often two different names are close, from names that a hash has paired off."""
+    names = people.select("name").dropna().distinct()
+    close, compared = (
+        names.groupBy(F.pmod(F.xxhash64("name"), F.lit(max(names.count() // 2, 1))))
+        .agg(F.min(packed(["name"])).alias("x"), F.max(packed(["name"])).alias("y"))
+        .selectExpr(_NAME_LEVEL)
+        .selectExpr("count_if(name = 'close')", "count_if(name <> 'same')")
+        .first()
     )
-    observed = agreeing.union(paired_off.groupBy("field", "name").count())
-    seen = {(field, level): pairs for field, level, pairs in observed.collect()}
-    for field in CONTACTS:
-        agree = seen.get((field, "common"), 0) + seen.get((field, "same"), 0)
-        seen[field, "different"] = math.comb(filled[field], 2) - agree
-
-    rates = {}
-    for field, levels in LEVELS.items():
-        smoothed = {level: seen.get((field, level), 0) + 0.5 for level in levels}
-        rates.update({(field, level): smoothed[level] / sum(smoothed.values()) for level in levels})
-    return rates, float(math.comb(filled["customer_id"], 2))
+    return (close + 1) / (compared + _UNSEEN_HOUSEHOLDS)

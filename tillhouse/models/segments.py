@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
+from pyspark.ml.feature import FeatureHasher, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Tiers are free text. Hashing them bounds the model's size, whatever their number.
 _FEATURE_SLOTS = 1024
-_MAX_ITERATIONS = 15
 
+# The fit ends when its loss changes by less than this share. Spark also wants an iteration limit.
+_TOLERANCE = 1e-4
+_NO_LIMIT = 2**31 - 1
 
-def predict_segments(customers: DataFrame, training_flag: str) -> DataFrame:
+
+def predict_segments(customers: DataFrame, training_flag: str, segments: int = 100) -> DataFrame:
     """Add ``predicted_segment``, by multinomial logistic regression on the flagged customers.
 
-    No other customer's segment has any influence. Without flagged customers it is null.
+    No other customer's segment has any influence. Without flagged customers it is null. Segments
+    are free text too, so the model is fitted to that many of the commonest ``segments`` only.
     """
     training = customers.where(F.col(training_flag) & F.isnotnull("segment"))
     points = F.when(F.isnotnull("loyalty_points"), F.log1p(F.greatest("loyalty_points", F.lit(0))))
-    first, last, typical = training.agg(F.min("segment"), F.max("segment"), F.avg(points)).first()
-    if first == last:
-        return customers.withColumn("predicted_segment", F.lit(first).cast("string"))
+    commonest = training.groupBy("segment").count().orderBy(F.desc("count"), "segment")
+    known = [row.segment for row in commonest.take(segments)]
+    if len(known) < 2:
+        only = F.lit(known[0] if known else None).cast("string")
+        return customers.withColumn("predicted_segment", only)
+    typical = training.agg(F.avg(points)).first()[0]
 
     # The tier follows from the points, so it tells most where they are missing.
     inputs = {
@@ -29,12 +36,10 @@ def predict_segments(customers: DataFrame, training_flag: str) -> DataFrame:
         "_tier": F.concat_ws("/", "loyalty_tier", F.isnull("loyalty_points").cast("string")),
     }
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    labels = StringIndexer(inputCol="segment", outputCol="label").fit(training)
-    model = LogisticRegression(maxIter=_MAX_ITERATIONS, regParam=1e-3).fit(
+    labels = StringIndexerModel.from_labels(known, "segment", "label", handleInvalid="skip")
+    model = LogisticRegression(maxIter=_NO_LIMIT, tol=_TOLERANCE, regParam=1e-3).fit(
         labels.transform(hasher.transform(training.withColumns(inputs)))
     )
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_segment", labels=labels.labels
-    )
-    predicted = names.transform(model.transform(hasher.transform(customers.withColumns(inputs))))
-    return predicted.select(*customers.columns, "predicted_segment")
+    predicted = model.transform(hasher.transform(customers.withColumns(inputs)))
+    name = F.lit(known)[F.col("prediction").cast("int")]
+    return predicted.select(*customers.columns, name.alias("predicted_segment"))

@@ -22,11 +22,9 @@ _AXES = tuple(f"_{name}" for name in FEATURES)
 _CELLS_PER_FEATURE = 12
 _MAX_REFINEMENTS = 12
 _STARTS = 20
-_STARTING_STEPS = 50
 
 # Passes over all customers end when no centre moves this many standard deviations.
 _SETTLED = 0.02
-_MAX_PASSES = 10
 
 
 def purchase_profiles(facts: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -66,11 +64,12 @@ def assign_value_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
     points = profiles.withColumns(scaled)
 
     centres = _starting_centres(points, spans, groups)
-    for _ in range(_MAX_PASSES):
+    while True:
         nearest = _nearest(centres)
         found = _summarize(points, nearest)
-        moved = np.array([row.centre for row in found])
-        if moved.shape != centres.shape or np.abs(moved - centres).max() < _SETTLED:
+        moved = centres.copy()
+        moved[[row.label - 1 for row in found]] = [row.centre for row in found]
+        if np.abs(moved - centres).max() < _SETTLED:
             break
         centres = moved
 
@@ -121,15 +120,16 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _kmeans(
     points: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
 ) -> np.ndarray:
-    """One run of k-means++ on distinct, weighted points."""
+    """One run of k-means++ on distinct, weighted points, until its centres stand still."""
     seeds, odds = [], weights
     for _ in range(groups):
         seeds.append(random.choice(len(points), p=odds / odds.sum()))
         odds = weights * _distances(points, points[seeds]).min(axis=1)
     centres = points[seeds]
-    for _ in range(_STARTING_STEPS):
+    while True:
         members = np.eye(groups)[_distances(points, centres).argmin(axis=1)] * weights[:, None]
         if not members.any(axis=0).all():
-            break
-        centres = members.T @ points / members.sum(axis=0)[:, None]
-    return centres
+            return centres
+        before, centres = centres, members.T @ points / members.sum(axis=0)[:, None]
+        if np.allclose(before, centres):
+            return centres
