@@ -26,10 +26,16 @@ _PAGES_PER_BATCH = 64
 # The status and body of an answer, both null if none came.
 Answer = tuple[int | None, str | None]
 
+# Sends a request and waits so many seconds for its answer. It raises OSError if none comes.
+Transport = Callable[[urllib.request.Request, float], Answer]
+
 
 @dataclass(frozen=True)
 class OrderService:
-    """How to reach the service. The key is sent only to addresses under ``base_url``."""
+    """How to reach the service. The key is sent only to addresses under ``base_url``.
+
+    Requests go through ``urllib`` unless a ``transport`` is given, such as one for a proxy.
+    """
 
     base_url: str
     access_key: str = field(repr=False)
@@ -38,6 +44,7 @@ class OrderService:
     attempts: int = 3
     timeout_seconds: float = 30.0
     backoff_seconds: float = 1.0
+    transport: Transport | None = None
 
     def client(self) -> Callable[[str], Answer]:
         """A function that gets one page, retrying passing failures with growing pauses."""
@@ -45,14 +52,16 @@ class OrderService:
         credentials = (self.key_header, self.access_key)
         pauses = [0, *[self.backoff_seconds * 2**retry for retry in range(self.attempts - 1)]]
 
-        def ask(request: urllib.request.Request) -> Answer:
+        def over_http(request: urllib.request.Request, seconds: float) -> Answer:
             try:
-                response = urllib.request.urlopen(request, timeout=timeout)
+                response = urllib.request.urlopen(request, timeout=seconds)
             except HTTPError as refusal:
                 response = refusal
             with response:
                 return response.status or 200, response.read().decode(errors="replace")
 
+        ask = self.transport or over_http
+
         def get(url: str) -> Answer:
             if not url.startswith(base_url) or ".." in unquote(urlsplit(url).path).split("/"):
                 raise ValueError(f"{url} is not an address of the order service")
@@ -62,7 +71,7 @@ class OrderService:
             for pause in pauses:
                 time.sleep(pause)
                 try:
-                    status, payload = ask(request)
+                    status, payload = ask(request, timeout)
                 except (OSError, HTTPException):
                     continue
                 if status not in _RETRIED_STATUSES:
