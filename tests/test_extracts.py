@@ -5,12 +5,13 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NEXT_RUN, RUN, data_files, table, values
-from tillhouse.errors import UnknownSourceError
+from tests.support import NEXT_RUN, RUN, data_files, land, table, values
+from tillhouse.errors import DataError, UnknownSourceError
 from tillhouse.operators.increments import BEGINNING_OF_TIME, high_water, last_extract_times
 from tillhouse.plans import extracts, feeds
 from tillhouse.plans.backfill import Backfill
 from tillhouse.plans.bookmarks import Watermarks
+from tillhouse.queries.increments import staged_high_water_marks
 from tillhouse.tables import DIM_CUSTOMER, EXTRACT_LOG, STAGED_SALES, STAGED_STOCK
 
 START = datetime(2024, 1, 1)
@@ -52,6 +53,18 @@ def test_an_empty_table_has_the_earliest_high_water(spark):
     assert values(marks, "high_water") == [BEGINNING_OF_TIME]
 
 
+def test_a_watermark_restored_from_the_data_still_takes_the_next_sales(spark, seeded, tmp_path):
+    known = [{"transaction_date": time} for time in ("2024-01-14", "2031-03-09")]
+    found = staged_high_water_marks(spark, land(tmp_path, pos_sales=known))
+    mark = found.where("source_table = 'pos_sales'").first()
+    with pytest.raises(DataError, match="2031-03-09"):
+        Watermarks(seeded).reset("pos_sales", mark.high_water, RUN)
+    Watermarks(seeded).reset("pos_sales", mark.safe_watermark, RUN)
+    source = sales_at(spark, old="2024-01-14", next="2024-01-15 09:00")
+    staged = extracts.extract_new_sales(seeded, source, NEXT_RUN)
+    assert values(staged, "transaction_id") == ["next"]
+
+
 def test_a_retried_sales_extract_stages_the_same_rows_and_the_next_adds_to_them(spark, seeded):
     source = sales_at(spark, old=START, new="2024-01-10").union(
         table(spark, "pos_sales", {"store_id": "S" * 21})

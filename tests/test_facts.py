@@ -11,6 +11,7 @@ from tests.support import NEXT_RUN, RUN, data_files, dimensions, table, texts, v
 from tillhouse.errors import DataError
 from tillhouse.operators.statistics import table_statistics
 from tillhouse.plans import sales_facts, summaries
+from tillhouse.plans.cleansing import audit_foreign_keys
 from tillhouse.plans.inventory_facts import days_touched_since, load_inventory
 from tillhouse.plans.maintenance import compact, read_statistics, refresh_statistics
 from tillhouse.sources.flat_files import read_rejects
@@ -202,6 +203,30 @@ def test_refreshed_summaries_equal_rebuilt_ones_and_add_up(spark, stocked):
         assert values(stocked.read(spec), "sum(facts)", "sum(net_revenue)") == [(2, 40)]
 
 
+def test_summaries_follow_a_new_region_or_category_and_a_month_that_is_emptied(spark, stocked):
+    july = {"sales_key": 8, "date_key": 20230709, "transaction_date": "2023-07-09"}
+    facts = stocked.table(FACT_SALES).append(table(spark, "fact_sales", july))
+    summaries.refresh_summaries(stocked)
+    stocked.table(DIM_STORE).replace(table(spark, "dim_store", {"region": "Hills"}))
+    stocked.table(DIM_PRODUCT).replace(table(spark, "dim_product", {"category": "Toys"}))
+    facts.empty_partitions([20230709])
+    assert summaries.refresh_summaries(stocked) == -1
+    assert values(stocked.read(summaries.DAY_BY_STORE), "region", "facts") == [("Hills", 1)]
+    assert values(stocked.read(summaries.MONTH_BY_CATEGORY), "category", "facts") == [("Toys", 1)]
+
+
+def test_the_key_audit_finds_planted_orphans_among_inventory_facts(spark, warehouse, dims):
+    sound = load_inventory(warehouse, table(spark, "stock_levels", {}), dims, RUN)
+    planted = sound.withColumns({"date_key": F.lit(19000101), "store_key": F.lit(-1)})
+    facts = sound.union(planted)
+    report = audit_foreign_keys(warehouse, "fact_inventory", facts, dims, "inventory_value", RUN)
+    assert values(report) == [
+        ("date_key", 2, 1, 1, 360), ("product_key", 2, 0, 0, 0), ("store_key", 2, 1, 1, 360)
+    ]
+    orphans = warehouse.quarantine("fact_inventory_orphans").read()
+    assert values(orphans, "broken_keys") == ["date_key,store_key"]
+
+
 def test_running_totals_rewrite_only_touched_months_and_ignore_a_repeat(spark, warehouse):
     may = {"transaction_date": "2023-05-01"}
     summaries.add_to_product_totals(

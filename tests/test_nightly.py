@@ -176,7 +176,9 @@ def test_a_night_can_read_plain_exports(spark, data_dir, tmp_path):
     warehouse = run_nightly(spark, Sources.landed(spark, str(tmp_path), only), root, RUN)
     assert values(warehouse.read(tables.FACT_SALES), "customer_key", "revenue") == [(-1, 40)]
     assert values(warehouse.read(tables.FACT_INVENTORY), "days_of_supply") == [7 * 28 // 2]
-    assert values(warehouse.read(tables.DIM_CUSTOMER), "zip_code") == ["01234"]
+    assert values(warehouse.read(tables.DIM_CUSTOMER), "customer_key", "zip_code") == [
+        (-1, None), (1, "01234")
+    ]
     assert values(warehouse.read(tables.STAGED_PRICES), "supplier_id") == ["V1"]
 
 

@@ -4,14 +4,18 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
+from tests.support import final_plan, settings, table, values
 from tillhouse.operators.lookups import lookup_customer_key
 from tillhouse.operators.routing import after_watermark
+from tillhouse.plans.summaries import refresh_summaries
 from tillhouse.queries import customer_history, inventory, pricing, reconciliation, reports
 from tillhouse.queries.common import landed_orders, landed_prices, landed_sales
 from tillhouse.queries.sales_loads import assign_sales_keys
+from tillhouse.session import MAX_BROADCAST_ROWS_SETTING
 from tillhouse.sources.landing import scan_table
+from tillhouse.tables import FACT_SALES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -21,6 +25,20 @@ def data_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of the results that are checkpointed, which no later plan shows."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return plans
+
+
 def test_the_watermark_reaches_the_parquet_scan(spark, data_dir):
     sales = scan_table(spark, data_dir, "pos_sales")
     newer = after_watermark(sales, "transaction_date", datetime(2024, 1, 1)).select("quantity")
@@ -47,13 +65,14 @@ def test_pages_and_price_lines_are_parsed_once(spark, data_dir):
     assert final_plan(landed_prices(spark, data_dir)).count("from_csv") == 1
 
 
-def test_a_shuffled_lookup_splits_the_guests_and_a_house_account(spark):
+def test_a_shuffled_lookup_splits_a_house_account_among_guests(spark):
     buyer = "CASE pmod(id, 3) WHEN 0 THEN NULL WHEN 1 THEN '7' ELSE string(id) END AS customer_id"
     sales = spark.range(60_000, numPartitions=8).selectExpr(buyer, "md5(string(id)) AS payload")
     dim = spark.range(1000).selectExpr(
         "id AS customer_key", "string(id) AS customer_id", "true AS is_current"
     )
     small_tasks = {
+        "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
@@ -62,6 +81,28 @@ def test_a_shuffled_lookup_splits_the_guests_and_a_house_account(spark):
         assert "skew=true" in final_plan(lookup_customer_key(sales, dim))
 
 
+def test_guests_are_spread_without_sparks_help(spark):
+    buyer = "IF(id < 9, '7', NULL) AS customer_id"
+    sales = spark.range(40_000, numPartitions=1).selectExpr("id", buyer)
+    dim = spark.range(9).selectExpr("id customer_key", "string(id) customer_id", "true is_current")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        keyed = lookup_customer_key(sales, dim)
+        assert max(values(keyed.groupBy(F.spark_partition_id()).count(), "count")) < 6_000
+        assert values(keyed.groupBy("customer_key").count()) == [(-1, 39_991), (7, 9)]
+
+
+def test_summaries_read_only_the_partitions_of_a_changed_month(spark, warehouse, stored_plans):
+    july = {"date_key": 20230709, "transaction_date": "2023-07-09"}
+    misfiled = {"date_key": 19000101, "transaction_date": "2023-07-01"}
+    facts = warehouse.table(FACT_SALES).replace(table(spark, "fact_sales", {}, misfiled))
+    refresh_summaries(warehouse)
+    facts.append(table(spark, "fact_sales", july))
+    stored_plans.clear()
+    refresh_summaries(warehouse)
+    (days,) = re.findall(r"PartitionFilters: \[date_key#\d+ IN \((.*?)\)\]", "".join(stored_plans))
+    assert sorted(days.split(",")) == ["19000101", "20230709"]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -77,8 +118,8 @@ def test_a_shuffled_lookup_splits_the_guests_and_a_house_account(spark):
         assign_sales_keys,
     ],
 )
-def test_nothing_is_forced_into_one_place_or_through_python(spark, data_dir, query):
-    with settings(spark, NO_BROADCAST):
-        plan = final_plan(query(spark, data_dir))
+def test_nothing_is_forced_into_one_place_or_through_python(spark, data_dir, query, stored_plans):
+    with settings(spark, {**NO_BROADCAST, MAX_BROADCAST_ROWS_SETTING: "0"}):
+        plan = "\n".join([final_plan(query(spark, data_dir)), *stored_plans])
     assert not re.search("Broadcast|CartesianProduct|Python|InPandas|InArrow", plan)
     assert not re.search(r"Window [^\n]*\n(?:[^\n]*\n){1,2}[^\n]*Exchange SinglePartition", plan)

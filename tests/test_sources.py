@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import RUN, table, texts, values
+from tests.support import RUN, settings, table, texts, values
 from tillhouse.plans.extracts import TILL_COLUMNS, land_order_pages, stage_database_sales
 from tillhouse.sources.database import Database, read_in_slices, write_table
 from tillhouse.sources.flat_files import read_delimited, read_rejects, write_rejects
@@ -112,6 +112,7 @@ def test_an_empty_price_folder_gives_no_rows(spark, tmp_path):
 
 def test_a_page_must_be_exactly_one_json_array(spark):
     corrupt = [None, "", "null", "{}", "[{}", "[{}] x", "[{}]]", "[{}],[{}]", "[{'a':1}]", "[NaN]"]
+    corrupt += ["[{1:2}]", '[{"a":01}]', '[{"a":1.}]', '[{"a":"b}]']
     pages = table(spark, "order_pages", *[{"payload": p} for p in (*corrupt, " [ ]\n")])
     orders, rejected = parse_orders(pages)
     assert orders.count() == 0
@@ -129,6 +130,25 @@ def test_an_unreadable_field_or_element_spoils_nothing_else(spark):
     ]
 
 
+def test_repeated_keys_and_nested_values_spoil_nothing_whatever_the_session(spark):
+    payload = r"""[{"order_id": "A", "x": 1, "x": 2}, "{\"order_id\": \"not an order\"}",
+        {"order_id": {"a": 1}, "customer_id": [1], "order_status": "{\"a\":1}"},
+        {"order_id": "B", "order_id": 7.50, "customer_id": "a\\", "order_status": "t: 5\u00e9"}]"""
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        orders = parse_orders(table(spark, "order_pages", {"payload": payload})).accepted
+        assert values(orders, "order_position", "order_id", "customer_id", "order_status") == [
+            (1, "A", None, None),
+            (3, None, None, '{"a":1}'),
+            (4, "7.50", "a\\", "t: 5é"),
+        ]
+
+
+def test_a_text_of_very_many_escapes_is_read(spark):
+    payload = '[{"order_id": "' + r'a\"' * 100_000 + '"}]'
+    orders = parse_orders(table(spark, "order_pages", {"payload": payload})).accepted
+    assert values(orders, "length(order_id)") == [200_000]
+
+
 class TestOrderService:
     @pytest.fixture
     def service(self, tmp_path):

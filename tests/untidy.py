@@ -70,13 +70,13 @@ def _product(draw, *gaps):
 def _page(draw):
     def order():
         fields = {
-            "order_id": draw(*[draw.id("W", 40)] * 9, None),
+            "order_id": draw(*[draw.id("W", 40)] * 8, {"a": 1}, None),
             "customer_id": draw.link("C", 40),
             "order_date": draw(*["2023-03-12T02:30:00", "2024-01-05T10:00:00"] * 3, "2024-01-05"),
             "ship_date": draw("2024-01-05T10:00:00", "2024-01-04T09:00:01", "2023-02-30T00:00:00"),
             "order_status": draw("shipped", " SHIPPED ", 'on "hold" ☃', None),
             "total_amount": draw(10.005, "7.10", 0, -1.005, "n/a", 12, {"net": 1}),
-            "shipping_address": draw("1 Mill St", "1 Mill St", "x" * 501, None),
+            "shipping_address": draw("1 Mill St", [1], "x" * 501, None),
             "ORDER_ID": "ignored",
         }
         return draw(*[fields] * 12, {}, 3, None, [fields], json.dumps(fields))

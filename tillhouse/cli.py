@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import queries
 from tillhouse.functions.dates import utc_now
-from tillhouse.plans.bookmarks import WATERMARK_COLUMNS, Watermarks
+from tillhouse.plans.bookmarks import Watermarks
 from tillhouse.plans.bootstrap import INHERITED_TABLES, bootstrap
 from tillhouse.plans.maintenance import compact, read_statistics, refresh_statistics
 from tillhouse.plans.nightly import DEFAULT_LOOKBACK, SOURCE_NAMES, Sources, run_nightly
@@ -117,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "rewrite the sales facts into ordered files", "warehouse")
 
     rewind = command("rewind", _rewind, "have the next night read a source again", "warehouse")
-    rewind.add_argument("source", choices=WATERMARK_COLUMNS)
+    rewind.add_argument("source", choices=SOURCE_NAMES)
     rewind.add_argument("--to", help="by default, to the beginning", **a_time)
 
     query = command("query", _query, "run one query on a landing folder")

@@ -27,6 +27,11 @@ def blank_to_null(text: ColumnOrName) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+def standard_name(name: ColumnOrName) -> Column:
+    """A name with single spaces between its words."""
+    return F.trim(F.regexp_replace(name, " +", " "))
+
+
 def standard_email(email: ColumnOrName) -> Column:
     """An email trimmed and lower-cased, well formed or not; null if blank."""
     return F.lower(blank_to_null(email))

@@ -14,6 +14,7 @@ from tillhouse.functions.rules import Rules, all_that_apply
 from tillhouse.operators.lookups import mark_known, new_members
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
 from tillhouse.specs import Field, TableSpec
+from tillhouse.tables import CUSTOMER, UNKNOWN_KEY
 
 
 def _present(rows: DataFrame, spec: TableSpec) -> list[Field]:
@@ -113,11 +114,19 @@ def orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
 
 
 def orphan_facts(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The facts with a key its dimension lacks, naming those key columns in ``broken_keys``."""
-    marked = facts
+    """The facts with a key its dimension lacks, naming those key columns in ``broken_keys``.
+
+    The customer key of guests needs no row. Their facts are scattered by their other keys instead
+    of all being sent to look for it in one task.
+    """
+    marked, rules = facts, {}
     for key, parent in parents.items():
-        marked = mark_known(marked, parent, key, f"_has_{key}")
-    broken = all_that_apply({key: ~F.col(f"_has_{key}") for key in parents})
+        is_guest = F.lit(key == CUSTOMER.surrogate_key) & F.col(key).eqNullSafe(UNKNOWN_KEY)
+        sought = F.when(is_guest, F.hash(*parents)).otherwise(F.col(key))
+        members = parent.select(F.col(key).alias("_sought"))
+        marked = mark_known(marked.withColumn("_sought", sought), members, "_sought", f"_has_{key}")
+        rules[key] = ~(F.col(f"_has_{key}") | is_guest)
+    broken = all_that_apply(rules)
     return marked.select(*facts.columns, broken.alias("broken_keys")).where("broken_keys <> ''")
 
 

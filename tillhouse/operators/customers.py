@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,30 @@ from pyspark.sql import functions as F
 from tillhouse.functions import text
 from tillhouse.functions.rules import Rules
 from tillhouse.operators.columns import add_full_name
+from tillhouse.operators.constraints import missing_value_rules, width_rules
 from tillhouse.operators.dedupe import keep_latest, mark_first, newest_first
 from tillhouse.operators.routing import with_reason
+from tillhouse.tables import CUSTOMER, STAGED_CUSTOMERS
 
 _CUSTOMER = ["customer_id"]
 _NAMED = "first_name IS NOT NULL AND last_name IS NOT NULL"
 _TRIMMED_ONLY = ("zip_code", "country", "loyalty_tier", "segment")
 
+# The customer dimension for cleansed sources. Older versions may be uncleansed, and a mere change
+# of spelling must not open a new one.
+CLEANSED_CUSTOMER = replace(
+    CUSTOMER,
+    compared_as={
+        "full_name": text.standard_name,
+        "email": text.standard_email,
+        "phone": text.standard_phone,
+        "address": text.standard_address,
+        "city": text.standard_place,
+        "state": text.standard_place,
+        **dict.fromkeys(_TRIMMED_ONLY, text.blank_to_null),
+    },
+)
+
 
 def active_customers(records: DataFrame) -> DataFrame:
     """The records of customers who have not been deactivated."""
@@ -51,6 +69,23 @@ def screen_customers(records: DataFrame) -> DataFrame:
     return with_reason(mark_first(active, _CUSTOMER, order, "_latest"), rules).drop("_latest")
 
 
+def screen_newest(records: DataFrame) -> DataFrame:
+    """All records, with a ``reason`` on all but each customer's newest, and on that if it is unfit.
+
+    Unlike :func:`screen_customers`, this never falls back on a stale copy of a customer.
+    """
+    order = newest_first(records, _CUSTOMER, "last_modified_date")
+    ranked = add_full_name(mark_first(records, _CUSTOMER, order, "_latest"))
+    rules = {
+        "missing_name": ~F.expr(_NAMED),
+        "duplicate": ~F.col("_latest"),
+        "inactive": ~F.col("is_active"),
+        **missing_value_rules(ranked, STAGED_CUSTOMERS),
+        **width_rules(ranked, STAGED_CUSTOMERS),
+    }
+    return with_reason(ranked, rules).drop("_latest", "full_name")
+
+
 def standardize_addresses(customers: DataFrame) -> DataFrame:
     """Bring address, city and state to their standard forms."""
     return customers.withColumns(

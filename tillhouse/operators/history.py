@@ -22,6 +22,7 @@ from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookups import enrich, mark_known, new_members
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.session import materialize
 from tillhouse.specs import Dimension
 
 
@@ -78,6 +79,28 @@ def _with_current(
     return enrich(rows, current.select(member, version), member)
 
 
+def _compare(
+    dim: DataFrame,
+    source: DataFrame,
+    dimension: Dimension,
+    null_safe: bool,
+    deleted: DataFrame | None = None,
+) -> DataFrame:
+    """The current versions, flagged ``_outdated`` if they differ from the source or are deleted."""
+    member = dimension.business_key
+    news = source.select(member, packed(dimension.tracked).alias("_new"), F.expr("false _deleted"))
+    if deleted is not None:
+        news = union_branches(news, deleted.select(member, F.lit(True).alias("_deleted")))
+    changed = F.lit(False)
+    for name in dimension.tracked:
+        form = dimension.compared_as.get(name, F.col)
+        old, new = form(name), form(f"_new.{name}")
+        changed |= ~old.eqNullSafe(new) if null_safe else old != new
+    outdated = (F.col("_deleted") | F.isnotnull("_new") & changed).eqNullSafe(True)
+    compared = enrich(dim.where("is_current"), news, member)
+    return compared.withColumn("_outdated", outdated).drop("_new", "_deleted")
+
+
 def scd2_expire(
     dim: DataFrame,
     source: DataFrame,
@@ -86,24 +109,21 @@ def scd2_expire(
     null_safe: bool = True,
     deleted: DataFrame | None = None,
 ) -> DataFrame:
-    """Close each current version that differs from its source row or belongs to ``deleted``."""
-    member, tracked = dimension.business_key, dimension.tracked
-    news = source.select(member, packed(tracked).alias("_new"), F.lit(False).alias("_deleted"))
-    if deleted is not None:
-        news = union_branches(news, deleted.select(member, F.lit(True).alias("_deleted")))
-    changed = F.isnotnull("_new") & attributes_differ(tracked, "_new", null_safe)
-    outdated = changed | F.expr("_deleted IS TRUE")
-    return _close(enrich(dim, news, member), dimension, outdated, moment(run_ts))
+    """Close each current version that differs from its source row or belongs to ``deleted``.
+
+    Only the current versions meet the source, once. The expired ones are passed on unshuffled.
+    """
+    compared = materialize(_compare(dim, source, dimension, null_safe, deleted))
+    expired = dim.where("is_current IS NOT TRUE").select(*dimension.table.columns)
+    closed = _close(compared, dimension, F.col("_outdated"), moment(run_ts))
+    return closed.unionByName(expired.withColumn("just_closed", F.lit(False)))
 
 
 def changed_members(
     dim: DataFrame, source: DataFrame, dimension: Dimension, null_safe: bool = True
 ) -> DataFrame:
     """The current versions that differ from their source row, which a load would close."""
-    member, tracked = dimension.business_key, dimension.tracked
-    news = source.select(member, packed(tracked).alias("_new"))
-    changed = F.isnotnull("_new") & attributes_differ(tracked, "_new", null_safe)
-    return enrich(dim.where("is_current"), news, member).where(changed).drop("_new")
+    return _compare(dim, source, dimension, null_safe).where("_outdated").drop("_outdated")
 
 
 def scd2_apply(
@@ -126,7 +146,7 @@ def scd2_apply(
     """
     existing = scd2_expire(dim, source, dimension, run_ts, null_safe, deleted)
     lacking = new_members(source, existing.where("is_current"), dimension.business_key)
-    return Revision(existing, _open(lacking, dim, dimension, run_ts))
+    return Revision(existing, _open(materialize(lacking), dim, dimension, run_ts))
 
 
 def scd2_replay(

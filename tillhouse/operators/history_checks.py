@@ -28,21 +28,37 @@ def _versions_in_order(dim: DataFrame, dimension: Dimension) -> OrderedGroups:
     return OrderedGroups(dim, [dimension.business_key], ["start_date", dimension.surrogate_key])
 
 
+_FLAG_MISMATCH = "is_current = (end_date IS NOT NULL)"
+_OVERLAP = "_reach.endless OR start_date < _reach.end_date"
+
+
+def _with_neighbours(dim: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add the ``_next`` version's key, and the ``_reach`` of the periods of all earlier ones."""
+    return _versions_in_order(dim, dimension).annotate(
+        dim,
+        following={"_next": F.col(dimension.surrogate_key)},
+        greatest_before={"_reach": F.expr("struct(end_date IS NULL AS endless, end_date)")},
+    )
+
+
+def broken_versions(dim: DataFrame, dimension: Dimension) -> DataFrame:
+    """The versions whose flag contradicts their end, or that start before an earlier one ends."""
+    versions = _with_neighbours(dim, dimension)
+    return versions.where(f"{_FLAG_MISMATCH} OR {_OVERLAP}").select(*dim.columns)
+
+
 def check_scd2(dim: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per version and ``problem`` with its period or flag. A sound history gives none."""
     member, key = dimension.business_key, dimension.surrogate_key
-    versions = _versions_in_order(dim, dimension).annotate(
-        dim.select(key, member, "start_date", "end_date", "is_current"),
-        following={"_next": F.col(key)},
-        greatest_before={"_reach": F.expr("struct(end_date IS NULL AS endless, end_date)")},
-    )
+    periods = dim.select(key, member, "start_date", "end_date", "is_current")
+    versions = _with_neighbours(periods, dimension)
     miscounted = (
         dim.groupBy(member).agg(F.count_if("is_current").alias("_current")).where("_current <> 1")
     )
     problems = {
         "empty_period": F.expr("end_date <= start_date"),
-        "flag_mismatch": F.expr("is_current = (end_date IS NOT NULL)"),
-        "overlap": F.expr("_reach.endless OR start_date < _reach.end_date"),
+        "flag_mismatch": F.expr(_FLAG_MISMATCH),
+        "overlap": F.expr(_OVERLAP),
         "gap": F.expr("start_date > _reach.end_date"),
         "several_current": F.expr("is_current AND _current > 1"),
         "no_current": F.expr("_next IS NULL AND _current = 0"),

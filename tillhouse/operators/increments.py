@@ -19,10 +19,17 @@ from tillhouse.session import broadcast_if_small, materialize
 BEGINNING_OF_TIME = datetime(1900, 1, 1)
 
 
-def high_water(rows: DataFrame, column: str) -> DataFrame:
-    """One row: the greatest value of a day or time column, as ``high_water``."""
-    greatest = F.coalesce(as_moment(F.max(column)), moment(BEGINNING_OF_TIME))
-    return rows.agg(greatest.alias("high_water"))
+def high_water(rows: DataFrame, column: str, run_ts: datetime = datetime.max) -> DataFrame:
+    """One row: the greatest value of a day or time column, as ``high_water``.
+
+    ``safe_watermark`` is the greatest that is not after the run. A wrong clock can lift the first
+    far into the future, so only the second is fit to restore a watermark by.
+    """
+    value, floor = as_moment(column), moment(BEGINNING_OF_TIME)
+    return rows.agg(
+        F.coalesce(F.max(value), floor).alias("high_water"),
+        F.coalesce(F.max(F.when(value <= moment(run_ts), value)), floor).alias("safe_watermark"),
+    )
 
 
 def watermark_progress(

@@ -6,12 +6,14 @@ Windows here run over one row per day of a single store and product, so the cale
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import total
+from tillhouse.functions.names import packed
 from tillhouse.operators.columns import union_branches
 from tillhouse.operators.constraints import conversion_rules, convert_types, missing_value_rules
 from tillhouse.operators.dedupe import keep_first, keep_latest
@@ -40,20 +42,32 @@ def needs_reorder() -> Column:
     return F.expr("(quantity_on_hand <= reorder_point) IS TRUE")
 
 
+def snapshot_days(stock: DataFrame) -> set[date]:
+    """The days that have counts. The calendar bounds their number."""
+    return {day for (day,) in stock.select("snapshot_date").dropna().distinct().collect()}
+
+
+def supply_days(stock: DataFrame) -> list[date]:
+    """The days whose sales enter the days of supply of some count."""
+    spans = [timedelta(days=back) for back in range(SUPPLY_WINDOW_DAYS)]
+    days = snapshot_days(stock)
+    return sorted({day - min(span, day - date.min) for day in days for span in spans})
+
+
 def whole_days(stock: DataFrame, touched: DataFrame) -> DataFrame:
     """All counts of each day that has a count in ``touched``. The filter reaches the scan."""
-    days = [row.snapshot_date for row in touched.select("snapshot_date").distinct().collect()]
-    return stock.where(F.col("snapshot_date").isin(days))
+    return stock.where(F.col("snapshot_date").isin(sorted(snapshot_days(touched))))
 
 
 def _checked_counts(stock: DataFrame) -> DataFrame:
     """The last count of each position and day, in integers, with a ``reason`` if unusable.
 
-    ``source_row`` keeps the numbers as they came.
+    Where converting changes a number, ``source_row`` keeps the row as it came.
     """
     latest = keep_latest(stock, [*POSITION, "snapshot_date"], "extract_date")
     rules = {**missing_value_rules(stock, STAGED_STOCK), **conversion_rules(stock, STAGED_STOCK)}
-    checked = with_reason(latest.withColumn("source_row", F.struct("*")), rules)
+    intact = F.expr(" AND ".join(f"{name} <=> try_cast({name} AS INT)" for name in _NUMBERS))
+    checked = with_reason(latest.withColumn("source_row", F.when(~intact, F.struct("*"))), rules)
     return convert_types(checked, STAGED_STOCK)
 
 
@@ -86,15 +100,21 @@ def with_days_of_supply(
 
 
 def screen_stock(stock: DataFrame, dims: Dimensions, sales: DataFrame | None = None) -> DataFrame:
-    """The last count of each position and day with keys and measures, or with a ``reason``."""
+    """The last count of each position and day with keys and measures.
+
+    One that cannot be loaded has a ``reason`` instead, and as ``source_row`` the row as it came.
+    """
     counts = _checked_counts(stock)
     if sales is not None:
-        counts = with_days_of_supply(counts, sales)
+        relevant = sales.where(day_of("transaction_date").isin(supply_days(stock)))
+        counts = with_days_of_supply(counts, relevant)
     keyed = lookup_required_keys(counts, dims, "snapshot_date", product=["unit_cost"])
     valued = keyed.withColumn("inventory_value", F.expr("quantity_on_hand * unit_cost"))
     too_large = {"amount_out_of_range": F.abs("inventory_value") >= MONEY_LIMIT}
     screened = with_reason(valued, {**missing_key_rules(), **too_large})
-    return screened.withColumn("source_row", F.expr("IF(reason IS NULL, NULL, source_row)"))
+    unchanged = packed(stock.columns).cast(stock.schema.simpleString())
+    source_row = F.when(F.isnotnull("reason"), F.coalesce("source_row", unchanged))
+    return screened.withColumn("source_row", source_row)
 
 
 def inventory_summary(

@@ -7,7 +7,7 @@ otherwise shuffles, splitting the partitions of hot ids.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.names import quoted
+from tillhouse.functions.names import packed, quoted
 from tillhouse.functions.rules import Rules
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
 from tillhouse.specs import Dimension
@@ -31,6 +31,11 @@ class Dimensions:
     product: DataFrame
     customer: DataFrame
 
+    def by_key(self, facts: DataFrame) -> dict[str, DataFrame]:
+        """The dimension behind each key column that ``facts`` has."""
+        parents = {f"{field.name}_key": getattr(self, field.name) for field in fields(self)}
+        return {key: parent for key, parent in parents.items() if key in facts.columns}
+
 
 def current_members(dim: DataFrame, dimension: Dimension, *take: str) -> DataFrame:
     """One row per id that has a current version: both keys and the attributes in ``take``.
@@ -118,9 +123,15 @@ def lookup_product_key(rows: DataFrame, dim_product: DataFrame, *take: str) -> D
 
 
 def lookup_customer_key(rows: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Add the current ``customer_key``; guests and strangers get the unknown member's."""
-    found = enrich(rows, current_members(dim_customer, CUSTOMER), "customer_id")
-    return found.withColumn("customer_key", F.coalesce("customer_key", F.lit(UNKNOWN_KEY)))
+    """Add the current ``customer_key``; guests and strangers get the unknown member's.
+
+    Guests have no id. They travel under a hash of their row, so that they do not meet in one task.
+    """
+    buyer = F.coalesce("customer_id", F.xxhash64(packed(rows.columns)).cast("string"))
+    members = current_members(dim_customer, CUSTOMER).withColumnRenamed("customer_id", "_buyer")
+    key = F.coalesce(F.when(F.isnotnull("customer_id"), F.col("customer_key")), F.lit(UNKNOWN_KEY))
+    found = enrich(rows.withColumn("_buyer", buyer), members, "_buyer")
+    return found.withColumn("customer_key", key).drop("_buyer")
 
 
 def lookup_required_keys(

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import percent_of, to_cents
 from tillhouse.functions.names import ColumnOrName
-from tillhouse.functions.rules import all_that_apply
-from tillhouse.operators.columns import conform
+from tillhouse.functions.rules import all_that_apply, first_that_applies
+from tillhouse.operators.columns import conform, union_branches
 from tillhouse.operators.dedupe import keep_latest, mark_first, newest_first
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookups import (
@@ -31,15 +31,15 @@ from tillhouse.operators.lookups import (
     star_join,
 )
 from tillhouse.operators.routing import trailing_window, with_reason
-from tillhouse.operators.skew import is_skewed
-from tillhouse.session import MAX_BROADCAST_ROWS, run_together
+from tillhouse.operators.skew import probe_keys
+from tillhouse.session import max_broadcast_rows
 from tillhouse.specs import MONEY, MONEY_LIMIT
 from tillhouse.tables import FACT_SALES
 
 _TRANSACTION = ["transaction_id"]
 
 # New facts are numbered in the order in which they are stored.
-_FACT_ORDER = ("date_key", "store_key", "product_key", "transaction_id")
+FACT_ORDER = ("date_key", "store_key", "product_key", "transaction_id")
 
 
 def is_positive() -> Column:
@@ -119,49 +119,69 @@ def _merge_checks(sales: DataFrame, dims: Dimensions) -> DataFrame:
     return with_reason(sales_profit(keyed), rules)
 
 
-def _rank_and_match(
-    rows: DataFrame, order: Sequence[ColumnOrName], staged: DataFrame, facts: DataFrame | None
-) -> DataFrame:
-    """Flag each transaction's ``_first`` row, and whether the transaction is ``_loaded``."""
-    hot, (lowest, highest) = run_together(
-        staged.sparkSession,
-        lambda: is_skewed(staged, _TRANSACTION),
-        staged.agg(F.min("transaction_id"), F.max("transaction_id")).first,
-    )
-    ranked = mark_first(rows, _TRANSACTION, order, "_first", hot)
-    if facts is None:
-        return ranked.withColumn("_loaded", F.lit(False))
-    # Tills number their sales upwards, so Parquet statistics rule out most of a long history.
-    nearby = facts.where(F.col("transaction_id").between(lowest, highest))
-    return mark_known(ranked, nearby, "transaction_id", "_loaded", hot)
+class _Batch:
+    """What one pass over the ids of staged sales tells of how to match them with the facts."""
+
+    def __init__(self, staged: DataFrame):
+        self._ids = staged.select("transaction_id")
+        ends = F.array(F.min("transaction_id"), F.max("transaction_id")).alias("ends")
+        self.hot, buckets = probe_keys(staged, _TRANSACTION, ends)
+        self._ends = [end for bucket in buckets for end in bucket.ends if end is not None]
+        self._size = sum(bucket.rows for bucket in buckets)
+
+    def rank_and_match(
+        self, rows: DataFrame, order: Sequence[ColumnOrName], facts: DataFrame | None
+    ) -> DataFrame:
+        """Flag each transaction's ``_first`` row, and whether the transaction is ``_loaded``."""
+        ranked = mark_first(rows, _TRANSACTION, order, "_first", self.hot)
+        if facts is None:
+            return ranked.withColumn("_loaded", F.lit(False))
+        return mark_known(ranked, self.nearby(facts), "transaction_id", "_loaded", self.hot)
+
+    def nearby(self, facts: DataFrame) -> DataFrame:
+        """A part of the facts that has all those of the batch's transactions."""
+        lowest, highest = min(self._ends, default=None), max(self._ends, default=None)
+        # Tills number their sales upwards, so Parquet statistics rule out most of a long history.
+        in_range = facts.where(F.col("transaction_id").between(lowest, highest))
+        if self._size > max_broadcast_rows(facts.sparkSession):
+            return in_range
+        return in_range.join(F.broadcast(self._ids), _TRANSACTION, "left_semi")
+
+
+def facts_near(facts: DataFrame, staged: DataFrame) -> DataFrame:
+    """A cheaply found part of the facts that has all those of the staged transactions."""
+    return _Batch(staged).nearby(facts)
 
 
 def screen_for_merge(staged: DataFrame, facts: DataFrame | None, dims: Dimensions) -> DataFrame:
-    """Every staged row with keys and measures, and a ``reason`` if the merge must leave it out.
+    """Every staged row with keys and measures, or with a ``reason`` why the merge leaves it out.
 
     Of a transaction's rows only the latest extract is considered. Without ``facts``, nothing
     counts as already loaded.
     """
-    order = newest_first(staged, _TRANSACTION, "extract_date")
+    batch, order = _Batch(staged), newest_first(staged, _TRANSACTION, "extract_date")
     rules = {"duplicate": ~F.col("_first"), "already_loaded": F.col("_loaded")}
-    rows = with_reason(_rank_and_match(staged, order, staged, facts), rules)
-    return _merge_checks(rows.drop("_first", "_loaded"), dims)
+    rows = with_reason(batch.rank_and_match(staged, order, facts), rules).drop("_first", "_loaded")
+    if not batch.hot:
+        return _merge_checks(rows, dims)
+    # The copies of a hot transaction share their day, store and product, and need none of them.
+    open_rows, settled = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
+    return union_branches(_merge_checks(open_rows, dims), settled)
 
 
 def screen_arrivals(staged: DataFrame, facts: DataFrame, dims: Dimensions) -> DataFrame:
     """Like :func:`screen_for_merge`, but the earliest *loadable* row of a transaction wins.
 
     Facts are never updated, so this is the one choice that comes out the same wherever a stream
-    is cut into batches.
+    is cut into batches. If no row is loadable, the latest one gives the transaction's reason.
     """
-    _, *tie_breaks = newest_first(staged, _TRANSACTION, "extract_date")
-    order = [F.isnotnull("reason"), "extract_date", *tie_breaks]
+    latest, *tie_breaks = newest_first(staged, _TRANSACTION, "extract_date")
+    earliest_loadable = F.expr("IF(reason IS NULL, extract_date, NULL)")
+    order = [F.isnotnull("reason"), earliest_loadable, latest, *tie_breaks]
     rules = {"already_loaded": F.col("_loaded"), "duplicate": ~F.col("_first")}
-    # A micro-batch is usually small enough to go to the facts, so that they need no shuffle.
-    if staged.count() <= MAX_BROADCAST_ROWS:
-        facts = facts.join(F.broadcast(staged.select("transaction_id")), _TRANSACTION, "left_semi")
-    rows = _rank_and_match(_merge_checks(staged, dims), order, staged, facts)
-    return with_reason(rows, rules).drop("_first", "_loaded")
+    rows = _Batch(staged).rank_and_match(_merge_checks(staged, dims), order, facts)
+    reason = F.coalesce(first_that_applies(rules), "reason")
+    return rows.withColumn("reason", reason).drop("_first", "_loaded")
 
 
 def screen_for_flow(staged: DataFrame, dims: Dimensions, run_ts: datetime) -> DataFrame:
@@ -175,13 +195,9 @@ def screen_for_flow(staged: DataFrame, dims: Dimensions, run_ts: datetime) -> Da
     return with_reason(sales_revenue(lookup_required_keys(recent, dims, "transaction_date")), rules)
 
 
-def to_facts(
-    accepted: DataFrame, dims: Dimensions, existing: DataFrame, run_ts: datetime
-) -> DataFrame:
-    """Complete fact rows for screened sales, keyed above ``existing`` and in storage order."""
-    keyed = lookup_customer_key(accepted, dims.customer)
-    facts = conform(keyed, FACT_SALES, run_ts)
-    return assign_keys(facts, existing, "sales_key", _FACT_ORDER)
+def to_facts(accepted: DataFrame, dims: Dimensions, run_ts: datetime) -> DataFrame:
+    """Fact rows for screened sales, complete but for their ``sales_key``."""
+    return conform(lookup_customer_key(accepted, dims.customer), FACT_SALES, run_ts)
 
 
 def key_new_transactions(staged: DataFrame, facts: DataFrame) -> DataFrame:

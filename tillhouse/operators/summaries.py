@@ -211,11 +211,14 @@ def daily_buyer_sketches(
     facts: DataFrame, dim_store: DataFrame, dim_customer: DataFrame
 ) -> DataFrame:
     """Per region and day, the facts of known customers and a small sketch of who they were."""
-    known = facts.join(dim_store.select("store_key", "region"), "store_key").join(
-        dim_customer.select("customer_key", "customer_id"), "customer_key"
+    visits = (
+        facts.join(dim_store.select("store_key", "region"), "store_key")
+        .groupBy("region", sale_day(), "customer_key")
+        .agg(F.count("*").alias("facts"))
     )
-    return known.groupBy("region", sale_day()).agg(
-        F.count("*").alias("facts"),
+    known = visits.join(dim_customer.select("customer_key", "customer_id"), "customer_key")
+    return known.groupBy("region", "sale_day").agg(
+        F.sum("facts").alias("facts"),
         F.hll_sketch_agg(F.xxhash64("customer_id"), DISTINCT_SKETCH_BITS).alias("buyers"),
     )
 

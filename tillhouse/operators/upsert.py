@@ -30,7 +30,8 @@ def latest_records(records: DataFrame, dimension: Dimension) -> DataFrame:
     return latest.drop("update_id", "received_at")
 
 
-def _is_live(dim: DataFrame) -> Column:
+def is_live(dim: DataFrame) -> Column:
+    """Whether a row is its member's current one, as all are in a dimension without versions."""
     return F.col("is_current") if "is_current" in dim.columns else F.lit(True)
 
 
@@ -43,7 +44,7 @@ def scd1_overwrite(dim: DataFrame, source: DataFrame, dimension: Dimension) -> D
     """
     member = dimension.business_key
     attributes = [name for name in source.columns if name != member and name in dim.columns]
-    updated = _is_live(dim) & F.isnotnull("_new") & attributes_differ(attributes, "_new")
+    updated = is_live(dim) & F.isnotnull("_new") & attributes_differ(attributes, "_new")
     overwritten = {
         name: F.expr(f"IF(_updated, _new.{quoted(name)}, {quoted(name)})") for name in attributes
     }
@@ -60,7 +61,7 @@ def scd1_apply(
 ) -> DataFrame:
     """Like :func:`scd1_overwrite`, and members without a live row are ``inserted`` as well."""
     member = dimension.business_key
-    unseen = conform(new_members(source, dim.where(_is_live(dim)), member), dimension.table, run_ts)
+    unseen = conform(new_members(source, dim.where(is_live(dim)), member), dimension.table, run_ts)
     inserted = assign_keys(unseen, dim, dimension.surrogate_key, [member])
     return scd1_overwrite(dim, source, dimension).unionByName(
         inserted.withColumn("change_kind", F.lit("inserted"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import UnknownSourceError
+from tillhouse.errors import DataError, UnknownSourceError
 from tillhouse.session import control_rows
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import LONG, TEXT, TableSpec, optional, required
@@ -23,18 +23,34 @@ WATERMARK_COLUMNS = {
     "crm_customers": "last_modified_date",
 }
 
+# The sources whose rows tell when they arrived, and those whose rows are numbered as they do.
+ARRIVAL_COLUMNS = {
+    "pos_sales": "extract_date",
+    "stock_levels": "extract_date",
+    "crm_changes": "committed_at",
+    "order_pages": "fetched_at",
+    "supplier_files": "modified_at",
+    "master_updates": "received_at",
+}
+SERIAL_COLUMNS = {
+    "crm_changes": "change_version",
+    "order_pages": "page_id",
+    "master_updates": "update_id",
+}
+
 CURSORS = TableSpec("audit", "cursors", (required("reader", TEXT), optional("position", LONG)))
 
 
 class Position(NamedTuple):
-    """How far a source has been read: by the time in its rows, and by when they arrived."""
+    """How far a source has been read: by the time in its rows, their arrival and their number."""
 
     dated: datetime | None
     arrived: datetime | None
+    serial: int | None = None
 
 
 class Watermarks:
-    """The newest data time loaded from each source. ``None`` means that nothing was loaded yet."""
+    """How far each source has been loaded. ``None`` means that nothing was loaded yet."""
 
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.table(WATERMARKS)
@@ -46,34 +62,47 @@ class Watermarks:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def seed(self, start: datetime | None, run_ts: datetime) -> None:
-        """Start each source that is not tracked yet at ``start``."""
+    def seed(
+        self, start: datetime | None, run_ts: datetime, sources: Iterable[str] = WATERMARK_COLUMNS
+    ) -> None:
+        """Start each of the sources that is not tracked yet at ``start``."""
         position = Position(start, start)
-        missing = [source for source in WATERMARK_COLUMNS if source not in self._marks]
+        missing = [source for source in sources if source not in self._marks]
         self._store({source: (position, position) for source in missing}, run_ts)
 
     def get(self, source: str) -> datetime | None:
-        return self._mark(source)["watermark_value"]
+        return self.position(source).dated
+
+    def position(self, source: str) -> Position:
+        columns = ("watermark_value", "arrivals_through", "highest_serial")
+        return Position(*map(self._mark(source).get, columns))
 
     def start_of(self, source: str, run_ts: datetime) -> Position:
         """Where the run at ``run_ts`` starts reading, even if an earlier try of it has advanced."""
         mark = self._mark(source)
-        if mark["last_update_date"] == run_ts:
-            return Position(mark["old_value"], mark["old_arrivals_through"])
-        return Position(mark["watermark_value"], mark["arrivals_through"])
+        if mark["last_update_date"] != run_ts:
+            return self.position(source)
+        return Position(*map(mark.get, ("old_value", "old_arrivals_through", "old_highest_serial")))
 
     def advance(self, newest: Mapping[str, datetime | None], run_ts: datetime) -> None:
-        """Move watermarks forward together: never backwards, and never beyond the run time."""
+        """Note that sources were read up to the run, and their newest data time not beyond it."""
+        reached = {name: Position(t and min(t, run_ts), run_ts) for name, t in newest.items()}
+        self.advance_to(reached, run_ts)
+
+    def advance_to(self, reached: Mapping[str, Position], run_ts: datetime) -> None:
+        """Move watermarks forward together. No part of a position ever moves backwards."""
         moves = {}
-        for source, value in newest.items():
-            candidates = (self.get(source), value and min(value, run_ts))
-            furthest = max(filter(None, candidates), default=None)
-            moves[source] = (self.start_of(source, run_ts), Position(furthest, run_ts))
+        for source, position in reached.items():
+            both = zip(self.position(source), position)
+            furthest = [max({*parts} - {None}, default=None) for parts in both]
+            moves[source] = (self.start_of(source, run_ts), Position(*furthest))
         self._store(moves, run_ts)
 
     def reset(self, source: str, value: datetime | None, run_ts: datetime) -> None:
         """Set a watermark outright, in order to load a source again from that time."""
         self._mark(source)
+        if value and value > run_ts:
+            raise DataError(f"A watermark at {value} would skip all rows until then")
         position = Position(value, value)
         self._store({source: (position, position)}, run_ts)
 
@@ -87,7 +116,7 @@ class Watermarks:
             return
         marks = dict(self._marks)
         for source, (old, new) in moves.items():
-            values = (source, WATERMARK_COLUMNS[source], *new, run_ts, *old)
+            values = (source, (ARRIVAL_COLUMNS | WATERMARK_COLUMNS)[source], *new, run_ts, *old)
             marks[source] = dict(zip(WATERMARKS.columns, values))
         self._table.replace(control_rows(self._table.spark, marks.values(), WATERMARKS.schema))
         del self._marks

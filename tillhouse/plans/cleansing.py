@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import ColumnOrName
+from tillhouse.operators.columns import union_branches
 from tillhouse.operators.constraints import orphan_facts, orphan_summary
 from tillhouse.operators.customers import cleanse, cleansing_issues, screen_customers
 from tillhouse.operators.lookups import Dimensions
-from tillhouse.operators.orders import validate_orders
+from tillhouse.operators.orders import latest_orders, validate_orders
 from tillhouse.operators.quality import (
     Inspection,
     inspect_sales,
@@ -26,20 +28,22 @@ from tillhouse.session import materialize, run_together
 from tillhouse.sources.flat_files import read_rejects, write_rejects
 from tillhouse.sources.warehouse import Warehouse, batch_label
 from tillhouse.specs import TableSpec
-from tillhouse.tables import UNKNOWN_KEY
 
 CLEANSED_CUSTOMERS = TableSpec("staging", "cleansed_customers")
 SURVIVING_CUSTOMERS = TableSpec("staging", "surviving_customers")
 CUSTOMER_ID_MAP = TableSpec("staging", "customer_id_map")
-VALID_ORDERS = TableSpec("staging", "valid_orders")
+VALID_ORDERS = TableSpec("staging", "valid_orders", partition_by="batch")
 MARKED_SALES = TableSpec("staging", "marked_sales")
 
 
 def load_cleansed_customers(
-    warehouse: Warehouse, records: DataFrame, run_ts: datetime
+    warehouse: Warehouse,
+    records: DataFrame,
+    run_ts: datetime,
+    screen: Callable[[DataFrame], DataFrame] = screen_customers,
 ) -> DataFrame:
     """Write one cleansed row per active customer, set the other rows aside and log the issues."""
-    screened = materialize(screen_customers(records))
+    screened = materialize(screen(records))
     kept, set_aside = split_by_reason(screened)
     inspection = Inspection(cleanse(screened), cleansing_issues())
     table = warehouse.table(CLEANSED_CUSTOMERS)
@@ -70,13 +74,19 @@ def merge_customers(warehouse: Warehouse, matched: DataFrame, *details: str) ->
 def load_valid_orders(
     warehouse: Warehouse, orders: DataFrame, customers: DataFrame, run_ts: datetime
 ) -> DataFrame:
-    """Write the valid orders and quarantine the rest; return all with their ``reason``."""
-    checked = materialize(validate_orders(orders, customers))
-    table = warehouse.table(VALID_ORDERS)
-    warehouse.load_split(split_by_reason(checked), "orders", batch_label(run_ts), table.replace)
+    """Write a run's valid orders and quarantine the rest; return all with their ``reason``."""
+    checked, batch = materialize(validate_orders(orders, customers)), batch_label(run_ts)
+    load = partial(warehouse.table(VALID_ORDERS).replace_partition, value=batch)
+    warehouse.load_split(split_by_reason(checked), "orders", batch, load)
     return checked
 
 
+def current_orders(warehouse: Warehouse) -> DataFrame:
+    """The last copy of each order over all runs, if that copy is valid."""
+    copies = union_branches(warehouse.read(VALID_ORDERS), warehouse.quarantine("orders").read())
+    return split_by_reason(latest_orders(copies)).accepted.drop("batch")
+
+
 def load_marked_sales(warehouse: Warehouse, sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Write every staged sale with the list of the rules it breaks."""
     marked = mark_invalid(inspect_sales(sales, known_members(dims)))
@@ -102,14 +112,7 @@ def audit_foreign_keys(
     run_ts: datetime,
 ) -> DataFrame:
     """Copy the facts that point at no dimension row to quarantine, and report on each key."""
-    unknown_member = warehouse.spark.range(UNKNOWN_KEY, UNKNOWN_KEY + 1, numPartitions=1)
-    parents = {
-        "date_key": dims.date,
-        "store_key": dims.store,
-        "product_key": dims.product,
-        "customer_key": dims.customer.select("customer_key").union(unknown_member),
-    }
-    parents = {key: parent for key, parent in parents.items() if key in facts.columns}
+    parents = dims.by_key(facts)
     quarantine = warehouse.quarantine(f"{name}_orphans")
     orphaned, checked = run_together(
         warehouse.spark,

@@ -20,11 +20,19 @@ from tillhouse.operators.history import (
     scd2_replay,
     scd_classify,
 )
+from tillhouse.operators.lookups import new_members
 from tillhouse.operators.pricing import effective_cost
 from tillhouse.operators.routing import Split, conditional_split
-from tillhouse.operators.upsert import latest_records, master_records, scd1_apply, scd1_overwrite
-from tillhouse.session import materialize
-from tillhouse.sources.warehouse import Warehouse, batch_label
+from tillhouse.operators.upsert import (
+    is_live,
+    latest_records,
+    master_records,
+    scd1_apply,
+    scd1_overwrite,
+)
+from tillhouse.session import materialize, run_together
+from tillhouse.sources.warehouse import StoredTable, Warehouse, batch_label
+from tillhouse.specs import Dimension
 from tillhouse.tables import (
     CUSTOMER,
     DIM_CUSTOMER,
@@ -51,16 +59,38 @@ def load_calendar(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     return known if missing.isEmpty() else table.replace(known.unionByName(missing)).read()
 
 
+def _apply_updates(
+    table: StoredTable, dim: DataFrame, records: DataFrame, dimension: Dimension, run_ts: datetime
+) -> tuple[DataFrame, int | None]:
+    """The dimension after the records above the table's bookmark, and the bookmark after them.
+
+    An older record overwrites nothing, since other loads may have changed its member since. If it
+    came out of order and its member is unknown, it still adds that.
+    """
+    applied = table.bookmark
+    if applied is not None:
+        is_unread = F.col("update_id") > applied
+        live = dim.where(is_live(dim))
+        overtaken = new_members(records.where(~is_unread), live, dimension.business_key)
+        records = records.where(is_unread).union(overtaken)
+    updated, (bookmark,) = run_together(
+        table.spark,
+        lambda: scd1_apply(dim, latest_records(records, dimension), dimension, run_ts),
+        records.agg(F.greatest(F.max("update_id"), F.lit(applied))).first,
+    )
+    return updated, bookmark
+
+
 def load_stores(
     warehouse: Warehouse, dim: DataFrame, updates: DataFrame, run_ts: datetime
 ) -> DataFrame:
-    """Upsert the complete store records; return the dimension with each row's ``change_kind``."""
+    """Upsert the unread, complete store records; return all stores with their ``change_kind``."""
+    table = warehouse.table(DIM_STORE)
 
     def upsert(records: DataFrame) -> DataFrame:
-        stores = materialize(scd1_apply(dim, latest_records(records, STORE), STORE, run_ts))
-        warehouse.table(DIM_STORE).replace(
-            stores, check=lambda written: require_unique(written, "store_id", "store_key")
-        )
+        stores, bookmark = _apply_updates(table, dim, records, STORE, run_ts)
+        stores = materialize(stores)
+        table.replace(stores, lambda rows: require_unique(rows, "store_id", "store_key"), bookmark)
         return stores
 
     records = master_records(updates, "store_row", STORE)
@@ -70,11 +100,12 @@ def load_stores(
 def load_products(
     warehouse: Warehouse, dim: DataFrame, updates: DataFrame, run_ts: datetime
 ) -> DataFrame:
-    """Overwrite products in place from their last complete record, and add the new ones."""
+    """Overwrite products in place from their last unread, complete record, and add the new ones."""
+    table = warehouse.table(DIM_PRODUCT)
 
     def upsert(records: DataFrame) -> DataFrame:
-        products = scd1_apply(dim, latest_records(records, PRODUCT), PRODUCT, run_ts)
-        return warehouse.table(DIM_PRODUCT).replace(products).read()
+        products, bookmark = _apply_updates(table, dim, records, PRODUCT, run_ts)
+        return table.replace(products, bookmark=bookmark).read()
 
     records = master_records(updates, "product_row", PRODUCT)
     return warehouse.load_split(records, "product_records", batch_label(run_ts), upsert)

@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment
+from tillhouse.functions.dates import date_key_of, moment
 from tillhouse.operators.columns import conform
-from tillhouse.operators.inventory import screen_stock, whole_days
+from tillhouse.operators.inventory import screen_stock, supply_days, whole_days
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.routing import Split, split_by_reason
+from tillhouse.operators.sales import daily_units
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse, batch_label
 from tillhouse.tables import FACT_INVENTORY
@@ -23,6 +24,17 @@ def days_touched_since(stock: DataFrame, since: datetime) -> DataFrame:
     return whole_days(stock, stock.where(F.col("extract_date") >= moment(since)))
 
 
+def units_sold(facts: DataFrame, dims: Dimensions, stock: DataFrame) -> DataFrame:
+    """The sales that bear on the counts' days of supply, read from the facts and summed by day."""
+    recent = facts.where(F.col("date_key").isin([date_key_of(day) for day in supply_days(stock)]))
+    return (
+        daily_units(recent, "store_key", "product_key")
+        .join(dims.store.select("store_key", "store_id"), "store_key")
+        .join(dims.product.select("product_key", "product_id"), "product_key")
+        .selectExpr("store_id", "product_id", "sale_day AS transaction_date", "units AS quantity")
+    )
+
+
 def load_inventory(
     warehouse: Warehouse,
     stock: DataFrame,

@@ -20,7 +20,13 @@ from tillhouse.operators.statistics import (
     table_statistics,
 )
 from tillhouse.session import materialize
-from tillhouse.sources.warehouse import StoredTable, Warehouse, batch_label
+from tillhouse.sources.warehouse import (
+    StoredTable,
+    Warehouse,
+    batch_label,
+    partition_prints,
+    print_of,
+)
 from tillhouse.specs import TableSpec
 from tillhouse.tables import CUSTOMER, DIM_CUSTOMER, FACT_SALES
 
@@ -53,27 +59,20 @@ def _statistics_table(warehouse: Warehouse, spec: TableSpec) -> StoredTable:
 
 
 def refresh_statistics(warehouse: Warehouse, spec: TableSpec) -> None:
-    """Bring a fact table's statistics up to date, reading only the partitions that changed.
-
-    Every load hands out keys above all earlier ones, so those are the partitions with a key that
-    the statistics have not seen. After a replacement of the whole table, all are read.
-    """
-    table, statistics = warehouse.table(spec), _statistics_table(warehouse, spec)
-    key, partition, version = spec.columns[0], spec.partition_by, table.version
-    facts = table.read()
-    known = statistics.read().where(F.col("version") == version) if statistics.exists() else None
-    seen = None if known is None else known.agg(F.max(f"{key}.most")).first()[0]
+    """Bring a fact table's statistics up to date, reading only the partitions that changed."""
+    facts, statistics = warehouse.read(spec), _statistics_table(warehouse, spec)
+    partition, prints = spec.partition_by, partition_prints(facts)
+    current = print_of("partition_value", prints)
 
     def measure(rows: DataFrame) -> DataFrame:
-        return partition_statistics(rows, partition).withColumn("version", F.lit(version))
+        return partition_statistics(rows, partition).withColumn("files", current)
 
-    if seen is None:
+    if not statistics.exists() or "files" not in statistics.read().columns:
         statistics.replace(measure(facts))
         return
-    newer = facts.where(F.col(key) > seen).select(partition).distinct()
-    if stale := [row[0] for row in newer.collect()]:
-        kept = known.where(~F.col("partition_value").isin(stale))
-        statistics.replace(kept.unionByName(measure(facts.where(F.col(partition).isin(stale)))))
+    kept = statistics.read().where(F.col("files") == current)
+    unchanged = [value for (value,) in kept.select("partition_value").collect()]
+    statistics.replace(kept.unionByName(measure(facts.where(~F.col(partition).isin(unchanged)))))
 
 
 def read_statistics(warehouse: Warehouse, spec: TableSpec) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The nightly refresh: extract, cleanse, load dimensions, load facts, summarize.
+"""The nightly refresh: extract what is new, load dimensions and facts, summarize and validate.
 
 Every step can be repeated, and the watermarks move last. To restart a night that stopped, run it
 again with the same run time; nothing but the warehouse itself is needed.
@@ -14,29 +14,58 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key_of
+from tillhouse.errors import DataError
 from tillhouse.operators import quality
 from tillhouse.operators.calendar import Calendar
-from tillhouse.operators.inventory import SUPPLY_WINDOW_DAYS, whole_days
-from tillhouse.operators.lookups import Dimensions
-from tillhouse.plans import cleansing, dimensions, extracts
+from tillhouse.operators.changes import is_delete, net_changes
+from tillhouse.operators.columns import apply_defaults
+from tillhouse.operators.constraints import orphan_facts
+from tillhouse.operators.customers import CLEANSED_CUSTOMER, screen_newest
+from tillhouse.operators.history import scd2_apply
+from tillhouse.operators.inventory import whole_days
+from tillhouse.operators.lookups import Dimensions, mark_known, new_members
+from tillhouse.plans import arrivals, cleansing, dimensions, extracts
 from tillhouse.plans.audit import BatchLog, Step, record_issues
-from tillhouse.plans.bookmarks import WATERMARK_COLUMNS, Watermarks
-from tillhouse.plans.inventory_facts import load_inventory
+from tillhouse.plans.bookmarks import Position, Watermarks
+from tillhouse.plans.bootstrap import add_unknown_customer
+from tillhouse.plans.inventory_facts import load_inventory, units_sold
 from tillhouse.plans.maintenance import refresh_statistics
-from tillhouse.plans.sales_facts import append_new_sales, with_waiting_sales
+from tillhouse.plans.sales_facts import append_new_sales, hold_waiting_sales, with_waiting_sales
 from tillhouse.plans.summaries import refresh_summaries
+from tillhouse.plans.validation import require_balance, validate_run
+from tillhouse.session import materialize, run_together
+from tillhouse.sources.files import Folder
 from tillhouse.sources.landing import scan_source
 from tillhouse.sources.warehouse import Warehouse, batch_label
-from tillhouse.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES
+from tillhouse.tables import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_STORE,
+    FACT_SALES,
+    STAGED_SALES,
+    STAGED_STOCK,
+)
 
 BATCH_NAME = "nightly_refresh"
 DEFAULT_LOOKBACK = timedelta(days=3)
 
+# Parquet stores text of any length, so no sale is turned away for a long id.
+_STAGERS = {
+    "pos_sales": partial(extracts.stage_sales, check_widths=False),
+    "stock_levels": extracts.stage_stock,
+    "crm_customers": extracts.stage_customers,
+    "order_pages": extracts.stage_orders,
+    "supplier_files": extracts.stage_prices,
+}
+
 
 @dataclass(frozen=True)
 class Sources:
-    """What the night reads. The steps of a source that is left out are skipped."""
+    """What the night reads. The steps of a source that is left out are skipped.
+
+    With ``crm_changes``, customers are loaded as that feed names them, and deleted ones are
+    closed. Without it, they are loaded by their time of modification.
+    """
 
     pos_sales: DataFrame | None = None
     stock_levels: DataFrame | None = None
@@ -44,14 +73,25 @@ class Sources:
     order_pages: DataFrame | None = None
     supplier_files: DataFrame | None = None
     master_updates: DataFrame | None = None
+    crm_changes: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if self.crm_changes is not None and self.crm_customers is None:
+            raise ValueError("crm_changes cannot be applied without crm_customers")
 
     @classmethod
     def landed(cls, spark: SparkSession, data_dir: str, only: Sequence[str] = ()) -> Sources:
-        """The sources in a landing folder: all of them, or ``only`` those named."""
-        return cls(**{name: scan_source(spark, data_dir, name) for name in only or SOURCE_NAMES})
+        """The sources in a landing folder: ``only`` those named, or all. The feed is optional."""
+        has_feed = Folder(spark, data_dir).has("crm_changes.parquet")
+        names = only or (SOURCE_NAMES if has_feed else WITHOUT_FEED)
+        return cls(**{name: scan_source(spark, data_dir, name) for name in names})
+
+    def given(self) -> dict[str, DataFrame]:
+        return {name: rows for name in SOURCE_NAMES if (rows := getattr(self, name)) is not None}
 
 
 SOURCE_NAMES = tuple(field.name for field in fields(Sources))
+WITHOUT_FEED = tuple(name for name in SOURCE_NAMES if name != "crm_changes")
 
 
 def run_nightly(
@@ -69,17 +109,19 @@ def run_nightly(
         calendar: the days to have in the date dimension; by default this year's and last year's.
         lookback: how far before its watermark to read a source whose rows have no arrival time.
         after_phase: called with the name of each finished phase. If it raises, the night fails.
+
+    Raises:
+        DataError: if what the night stored fails its checks. No watermark has moved then.
     """
     warehouse = Warehouse(spark, root)
-    night = _Night(warehouse, sources, run_ts, calendar or Calendar.for_run(run_ts), lookback)
-    phases = {
-        "extract": night.extract_steps,
-        "dimensions": night.dimension_steps,
-        "facts": night.fact_steps,
-        "reports": night.report_steps,
-    }
     with BatchLog(warehouse, BATCH_NAME) as log:
-        night.marks.seed(None, run_ts)
+        night = _Night(warehouse, sources, run_ts, calendar or Calendar.for_run(run_ts), lookback)
+        phases = {
+            "extract": night.extract_steps,
+            "dimensions": night.dimension_steps,
+            "facts": night.fact_steps,
+            "reports": night.report_steps,
+        }
         for phase, steps in phases.items():
             log.run(steps())
             if after_phase:
@@ -89,7 +131,13 @@ def run_nightly(
 
 
 class _Night:
-    """The steps of one run, and the extracts that later steps take from earlier ones."""
+    """The steps of one run, and what later steps take from earlier ones.
+
+    Attributes:
+        new: each source's rows that no earlier night has processed.
+        delivered: the rows that tonight works on, as they came.
+        offered: the sales that tonight tries to load, waiting ones included.
+    """
 
     def __init__(
         self,
@@ -103,40 +151,61 @@ class _Night:
         self.sources = sources
         self.run_ts = run_ts
         self.calendar = calendar
-        self.lookback = lookback
         self.marks = Watermarks(warehouse)
+        self.marks.seed(None, run_ts, SOURCE_NAMES)
+        given = sources.given()
+        self.new = {source: self._unread(source, given[source], lookback) for source in given}
+        self.delivered = dict(self.new)
+        self.deleted_customers: DataFrame | None = None
+        self.offered: DataFrame | None = None
         self.extracted: dict[str, extracts.Extract] = {}
+        self.reached: dict[str, Position] = {}
+        if sources.crm_changes is not None:
+            self._follow_feed()
+
+    def _unread(self, source: str, rows: DataFrame, lookback: timedelta) -> DataFrame:
+        start = self.marks.start_of(source, self.run_ts)
+        if source == "supplier_files":
+            return arrivals.unread_files(self.warehouse, rows, start, self.run_ts)
+        return arrivals.unread_rows(source, rows, start, lookback)
+
+    def _follow_feed(self) -> None:
+        """Take the customers that the feed names; on a first load, all that it has not deleted."""
+        records = self.sources.crm_customers
+        changes = materialize(net_changes(self.new["crm_changes"]))
+        self.deleted_customers = changes.where(is_delete())
+        if self.marks.start_of("crm_customers", self.run_ts).dated is None:
+            records = new_members(records, self.deleted_customers, "customer_id")
+        else:
+            named = mark_known(records, changes.where(~is_delete()), "customer_id", "_named")
+            records = named.where("_named").drop("_named")
+            del self.new["crm_customers"]
+        self.delivered["crm_customers"] = records
 
     def extract_steps(self) -> dict[str, Step]:
-        # Parquet stores text of any length, so no sale is turned away for a long id.
-        stagers = {
-            "pos_sales": partial(extracts.stage_sales, check_widths=False),
-            "stock_levels": extracts.stage_stock,
-            "crm_customers": extracts.stage_customers,
-            "order_pages": extracts.stage_orders,
-            "supplier_files": extracts.stage_prices,
-        }
-        return {
-            f"extract_{source}": partial(self._extract, source, stage)
-            for source, stage in stagers.items()
-            if getattr(self.sources, source) is not None
-        }
+        return {f"extract_{source}": partial(self._extract, source) for source in self.delivered}
 
-    def _extract(self, source: str, stage: Callable[..., DataFrame]) -> int:
-        rows = getattr(self.sources, source)
+    def _extract(self, source: str) -> int:
+        if source == "stock_levels":
+            self.delivered[source] = whole_days(self.sources.stock_levels, self.new[source])
+        rows = self.delivered[source]
+        read, self.reached[source] = arrivals.measure_arrivals(source, rows, self.run_ts)
+        if source not in _STAGERS:
+            return read
+        staged = _STAGERS[source](self.warehouse, rows, self.run_ts)
+        count = staged.count()
         if source in ("pos_sales", "stock_levels"):
-            unread = extracts.unread_rows(self.marks, source, rows, self.run_ts, self.lookback)
-            rows = whole_days(rows, unread) if source == "stock_levels" else unread
-        staged = stage(self.warehouse, rows, self.run_ts)
-        self.extracted[source] = extracts.measure_extract(source, staged, self.run_ts)
-        return self.extracted[source].row_count
+            require_balance(source, read, count, self._rejected(source).count())
+        self.extracted[source] = extracts.Extract(source, staged, count, self.reached[source].dated)
+        return count
 
     def dimension_steps(self) -> dict[str, Step]:
-        warehouse, run_ts, updates = self.warehouse, self.run_ts, self.sources.master_updates
+        warehouse, run_ts, updates = self.warehouse, self.run_ts, self.new.get("master_updates")
         done = [self.extracted[source] for source in sorted(self.extracted)]
         steps = {
             "log_extracts": lambda: extracts.record_extracts(warehouse, done, run_ts),
             "load_calendar": lambda: dimensions.load_calendar(warehouse, self.calendar).count(),
+            "load_customers": self._load_customers,
         }
         if updates is not None:
             steps["load_stores"] = lambda: dimensions.load_stores(
@@ -145,42 +214,63 @@ class _Night:
             steps["load_products"] = lambda: dimensions.load_products(
                 warehouse, warehouse.read(DIM_PRODUCT), updates, run_ts
             ).count()
-        if "crm_customers" in self.extracted:
-            steps["load_customers"] = self._load_customers
-            if "order_pages" in self.extracted:
-                steps["validate_orders"] = lambda: cleansing.load_valid_orders(
-                    warehouse, self._staged("order_pages"), self.sources.crm_customers, run_ts
-                ).count()
+        if {"crm_customers", "order_pages"} <= self.extracted.keys():
+            steps["validate_orders"] = lambda: cleansing.load_valid_orders(
+                warehouse, self.extracted["order_pages"].rows, self.sources.crm_customers, run_ts
+            ).count()
         return steps
 
     def _load_customers(self) -> int:
-        warehouse, staged = self.warehouse, self._staged("crm_customers")
-        cleansed = cleansing.load_cleansed_customers(warehouse, staged, self.run_ts)
-        dim = warehouse.read(DIM_CUSTOMER)
-        revision = dimensions.load_customer_versions(warehouse, dim, cleansed, self.run_ts)
+        warehouse, run_ts = self.warehouse, self.run_ts
+        records = self.delivered.get("crm_customers")
+        if records is None:
+            add_unknown_customer(warehouse)
+            return 0
+        cleansed, _ = run_together(
+            warehouse.spark,
+            lambda: cleansing.load_cleansed_customers(warehouse, records, run_ts, screen_newest),
+            lambda: add_unknown_customer(warehouse),
+        )
+        dim, deleted = warehouse.read(DIM_CUSTOMER), self.deleted_customers
+        revision = scd2_apply(dim, cleansed, CLEANSED_CUSTOMER, run_ts, deleted=deleted)
+        warehouse.table(DIM_CUSTOMER).replace(revision.dimension)
         return revision.opened.count()
 
     def fact_steps(self) -> dict[str, Step]:
-        dims = self.warehouse.dimensions()
+        """Rules and loads see the rows that staging refused too.
+
+        Otherwise the rules would find nothing, and a row that a refused one replaces would win.
+        """
+        warehouse, run_ts, dims = self.warehouse, self.run_ts, self.warehouse.dimensions()
         members = quality.known_members(dims)
         steps, inspections = {}, {}
         if "pos_sales" in self.extracted:
-            inspections["pos_sales"] = quality.inspect_sales(self._staged("pos_sales"), members)
-            steps["merge_sales"] = partial(self._merge_sales, dims)
+            staged = self.extracted["pos_sales"].rows
+            sales = staged.union(self._rejected("pos_sales").select(*staged.columns))
+            inspections["pos_sales"] = quality.inspect_sales(sales, members)
+            steps["merge_sales"] = partial(self._merge_sales, sales, dims)
         if "stock_levels" in self.extracted:
-            stock = self._staged("stock_levels")
-            inspections["stock_levels"] = quality.inspect_stock(stock, members)
+            inspections["stock_levels"] = quality.inspect_stock(self._counts(), members)
         if inspections:
-            steps["log_issues"] = lambda: record_issues(self.warehouse, inspections, self.run_ts)
+            steps["log_issues"] = lambda: record_issues(warehouse, inspections, run_ts)
+        if self.new:
+            steps["record_items"] = lambda: arrivals.record_processed(warehouse, self.new, run_ts)
         return steps
 
-    def _merge_sales(self, dims: Dimensions) -> int:
-        sales = with_waiting_sales(self.warehouse, self._staged("pos_sales"), self.run_ts)
-        return append_new_sales(self.warehouse, sales, dims, self.run_ts).count()
+    def _merge_sales(self, sales: DataFrame, dims: Dimensions) -> int:
+        self.offered = with_waiting_sales(self.warehouse, sales)
+        added = append_new_sales(self.warehouse, self.offered, dims, self.run_ts)
+        counts = [rows.count for rows in (self.offered, added, self._rejected(FACT_SALES.name))]
+        read, loaded, rejected = run_together(self.warehouse.spark, *counts)
+        require_balance(FACT_SALES.name, read, loaded, rejected)
+        return loaded
 
     def report_steps(self) -> dict[str, Step]:
         """What depends on the finished sales facts, as days of supply do."""
-        steps = {"refresh_summaries": lambda: refresh_summaries(self.warehouse)}
+        steps = {
+            "refresh_summaries": lambda: refresh_summaries(self.warehouse),
+            "validate_load": self._validate,
+        }
         if "pos_sales" in self.extracted:
             steps["refresh_statistics"] = lambda: refresh_statistics(self.warehouse, FACT_SALES)
         if "stock_levels" in self.extracted:
@@ -189,19 +279,23 @@ class _Night:
             steps["write_error_files"] = self._write_error_files
         return steps
 
+    def _validate(self) -> None:
+        if self.offered is None:
+            offered = self.warehouse.table(STAGED_SALES).no_rows()
+            rejected = offered.withColumn("reason", F.lit(""))
+        else:
+            offered, rejected = self.offered, self._rejected(FACT_SALES.name)
+        validate_run(self.warehouse, offered, rejected, self.run_ts)
+
     def _load_inventory(self) -> int:
-        stock, dims = self._staged("stock_levels"), self.warehouse.dimensions()
-        first_day = stock.agg(F.min("snapshot_date")).first()[0]
-        if first_day is None:
-            return 0
-        window_start = date_key_of(first_day - timedelta(days=SUPPLY_WINDOW_DAYS))
-        sales = (
-            self.warehouse.read(FACT_SALES)
-            .where(F.col("date_key") > window_start)
-            .join(dims.store.select("store_key", "store_id"), "store_key")
-            .join(dims.product.select("product_key", "product_id"), "product_key")
-        )
-        return load_inventory(self.warehouse, stock, dims, self.run_ts, sales).count()
+        stock, dims = self._counts(), self.warehouse.dimensions()
+        sales = units_sold(self.warehouse.read(FACT_SALES), dims, stock)
+        facts = load_inventory(self.warehouse, stock, dims, self.run_ts, sales)
+        orphans = orphan_facts(facts, dims.by_key(facts))
+        loaded, broken = run_together(self.warehouse.spark, facts.count, orphans.count)
+        if broken:
+            raise DataError(f"{broken} inventory facts point at no dimension row")
+        return loaded
 
     def _write_error_files(self) -> None:
         """Copy what tonight's extracts and sales load rejected to flat files for review."""
@@ -224,8 +318,12 @@ class _Night:
         cleansing.write_error_files(self.warehouse, rejects, self.run_ts.date())
 
     def advance_watermarks(self) -> None:
-        tracked = self.extracted.keys() & WATERMARK_COLUMNS.keys()
-        self.marks.advance({name: self.extracted[name].newest for name in tracked}, self.run_ts)
+        if self.offered is not None:
+            hold_waiting_sales(self.warehouse, self._rejected(FACT_SALES.name))
+        self.marks.advance_to(self.reached, self.run_ts)
+
+    def _counts(self) -> DataFrame:
+        return apply_defaults(self.delivered["stock_levels"], STAGED_STOCK, self.run_ts)
 
-    def _staged(self, source: str) -> DataFrame:
-        return self.extracted[source].rows
+    def _rejected(self, name: str) -> DataFrame:
+        return self.warehouse.quarantine(name).read_partition(batch_label(self.run_ts))

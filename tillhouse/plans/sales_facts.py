@@ -9,22 +9,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
+from tillhouse.operators.columns import union_branches
 from tillhouse.operators.constraints import missing_value_rules
+from tillhouse.operators.keys import highest_key
 from tillhouse.operators.lookups import Dimensions, missing_key_rules, new_members
+from tillhouse.operators.ordered import MeasuredRanges
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
-from tillhouse.operators.sales import screen_for_flow, screen_for_merge, to_facts
+from tillhouse.operators.sales import FACT_ORDER, screen_for_flow, screen_for_merge, to_facts
 from tillhouse.plans.maintenance import refresh_statistics
-from tillhouse.session import materialize, run_together
+from tillhouse.session import materialize, run_together, store
 from tillhouse.sources.flat_files import write_rejects
 from tillhouse.sources.warehouse import StoredTable, Warehouse, batch_label
-from tillhouse.tables import FACT_SALES
+from tillhouse.specs import TableSpec
+from tillhouse.tables import FACT_SALES, STAGED_SALES
+
+# Valid sales whose store or product is not known yet.
+WAITING_SALES = TableSpec(
+    "staging", "waiting_sales", tuple(f for f in STAGED_SALES.fields if f.name != "batch")
+)
 
 
 def _settle(screened: DataFrame, staged: DataFrame) -> Split:
-    """Compute screened rows once for both outputs. Rejects keep only their staged columns."""
+    """Store screened rows once, in a part for each output. Rejects keep their staged columns."""
     checked = with_reason(screened, missing_value_rules(screened, FACT_SALES))
-    accepted, rejected = split_by_reason(materialize(checked))
-    return Split(accepted, rejected.select(*staged.columns, "reason"))
+    stored = store(checked.withColumn("rejected", F.isnotnull("reason").cast("int")), "rejected")
+    return Split(
+        stored.where("rejected = 0").drop("reason", "rejected"),
+        stored.where("rejected = 1").select(*staged.columns, "reason"),
+    )
 
 
 def _write_facts(
@@ -39,9 +51,15 @@ def _write_facts(
     table = warehouse.table(FACT_SALES)
 
     def load(accepted: DataFrame) -> DataFrame:
-        facts = to_facts(accepted, dims, table.with_highest(existing, "sales_key"), run_ts)
-        write(table, facts)
-        return facts
+        highest, ranges, days = run_together(
+            warehouse.spark,
+            lambda: highest_key(table.with_highest(existing, "sales_key"), "sales_key"),
+            lambda: MeasuredRanges(accepted, FACT_ORDER),
+            accepted.select("date_key").distinct().collect,
+        )
+        write(table, ranges.number(to_facts(accepted, dims, run_ts), "sales_key", highest + 1))
+        on_those_days = F.col("date_key").isin([day for (day,) in days])
+        return table.read().where(on_those_days & (F.col("sales_key") > highest))
 
     return warehouse.load_split(split, FACT_SALES.name, batch or batch_label(run_ts), load)
 
@@ -64,21 +82,26 @@ def append_new_sales(
     return _write_facts(warehouse, split, dims, existing, run_ts, StoredTable.append, batch)
 
 
-def with_waiting_sales(warehouse: Warehouse, staged: DataFrame, run_ts: datetime) -> DataFrame:
-    """``staged``, plus the sales that an earlier run held back for an unknown store or product.
+def with_waiting_sales(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """``staged``, plus the waiting sales of the transactions that it says nothing new about."""
+    table = warehouse.table(WAITING_SALES)
+    if not table.exists():
+        return staged
+    return staged.unionByName(materialize(new_members(table.read(), staged, "transaction_id")))
+
 
-    Each run quarantines again those that must go on waiting, so its last such batch has them all.
+def hold_waiting_sales(
+    warehouse: Warehouse, rejected: DataFrame, tried: DataFrame | None = None
+) -> None:
+    """Make the sales that a load rejected for their store or product, even none, the waiting ones.
+
+    A load that did not try all waiting sales again says which it ``tried``. The others wait on.
     """
-    quarantine = warehouse.quarantine(FACT_SALES.name)
-    if not quarantine.exists():
-        return staged
-    batch = F.col("batch")
-    held = quarantine.read().where("reason IN ('unknown_store', 'unknown_product')")
-    last_batch = held.where(batch < batch_label(run_ts)).agg(F.max(batch)).first()[0]
-    if last_batch is None:
-        return staged
-    waiting = held.where(batch == last_batch).select(*staged.columns)
-    return staged.union(materialize(new_members(waiting, staged, "transaction_id")))
+    table = warehouse.table(WAITING_SALES)
+    held = rejected.where("reason IN ('unknown_store', 'unknown_product')")
+    if tried is not None and table.exists():
+        held = union_branches(held, new_members(table.read(), tried, "transaction_id"))
+    table.replace(held.hint("rebalance"))
 
 
 def merge_sales(

@@ -2,76 +2,130 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import as_moment, month_of
+from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import totals
 from tillhouse.operators import summaries
 from tillhouse.operators.lookups import Dimensions, enrich
-from tillhouse.plans.bookmarks import Cursor
-from tillhouse.session import materialize, run_together
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.specs import TableSpec
-from tillhouse.tables import FACT_SALES
-
-DAY_BY_STORE = TableSpec("summaries", "sales_by_day_and_store")
-MONTH_BY_PRODUCT = TableSpec("summaries", "sales_by_month_and_product")
-MONTH_BY_CATEGORY = TableSpec("summaries", "sales_by_month_and_category")
-MONTH_BY_SEGMENT = TableSpec("summaries", "sales_by_month_and_segment")
-RUNNING_PRODUCT_TOTALS = TableSpec("summaries", "running_product_totals", partition_by="sale_month")
+from tillhouse.session import control_rows, materialize, run_together
+from tillhouse.sources.warehouse import Warehouse, partition_prints
+from tillhouse.specs import DAY, INT, LONG, TEXT, TableSpec, required
+from tillhouse.tables import DIM_PRODUCT, DIM_STORE, FACT_SALES
+
+_monthly = partial(TableSpec, "summaries", partition_by="sale_month")
+
+DAY_BY_STORE = _monthly("sales_by_day_and_store")
+MONTH_BY_PRODUCT = _monthly("sales_by_month_and_product")
+MONTH_BY_CATEGORY = _monthly("sales_by_month_and_category")
+MONTH_BY_SEGMENT = _monthly("sales_by_month_and_segment")
+RUNNING_PRODUCT_TOTALS = _monthly("running_product_totals")
 BUYER_SKETCHES = TableSpec("summaries", "buyers_by_day_and_region")
 
+SALES_SUMMARIES = (DAY_BY_STORE, MONTH_BY_PRODUCT, MONTH_BY_CATEGORY, MONTH_BY_SEGMENT)
+
+# Which months each partition of the facts held when it was last summed, and a digest of its files.
+# An inherited fact may be filed under any date key, so the key alone does not tell its month.
+SUMMED_PARTITIONS = TableSpec(
+    "summaries",
+    "summed_partitions",
+    (
+        required("date_key", INT),
+        required("sale_month", DAY),
+        required("facts", LONG),
+        required("files", TEXT),
+    ),
+)
+
 
 def write_summaries(
-    warehouse: Warehouse, facts: DataFrame, dims: Dimensions, since: date | None = None
+    warehouse: Warehouse, facts: DataFrame, dims: Dimensions, keep_other_months: bool = False
 ) -> None:
     """Replace the summaries by store, product, category and segment. Each adds up to ``facts``.
 
-    With ``since``, the first of a month, earlier facts are not read and their stored sums are
-    kept. Regions and categories are overwritten in their dimensions, so they are looked up anew
-    for all months.
+    With ``keep_other_months``, only the months that ``facts`` has are replaced. It must hold them
+    whole.
     """
-    if since:
-        facts = facts.where(F.col("transaction_date") >= as_moment(F.lit(since)))
 
-    def with_kept(spec: TableSpec, period: str, fresh: DataFrame) -> DataFrame:
-        if not since:
-            return fresh
-        return warehouse.read(spec).where(F.col(period) < since).select(*fresh.columns).union(fresh)
+    def write(spec: TableSpec, rows: DataFrame) -> None:
+        table = warehouse.table(spec)
+        (table.replace_partitions if keep_other_months else table.replace)(rows)
 
     def by_store() -> None:
-        days = with_kept(DAY_BY_STORE, "sale_day", summaries.daily_store_totals(facts))
-        warehouse.table(DAY_BY_STORE).replace(summaries.name_stores(days, dims.store))
+        days = summaries.name_stores(summaries.daily_store_totals(facts), dims.store)
+        write(DAY_BY_STORE, days.withColumn("sale_month", month_of("sale_day")))
 
     def by_product() -> None:
-        months = with_kept(MONTH_BY_PRODUCT, "sale_month", summaries.monthly_product_totals(facts))
-        stored = warehouse.table(MONTH_BY_PRODUCT).replace(months).read()
-        warehouse.table(MONTH_BY_CATEGORY).replace(summaries.by_category(stored, dims.product))
+        products = materialize(summaries.monthly_product_totals(facts))
+        run_together(
+            warehouse.spark,
+            lambda: write(MONTH_BY_PRODUCT, products),
+            lambda: write(MONTH_BY_CATEGORY, summaries.by_category(products, dims.product)),
+        )
 
     def by_segment() -> None:
-        fresh = summaries.monthly_segment_totals(facts, dims.customer)
-        warehouse.table(MONTH_BY_SEGMENT).replace(with_kept(MONTH_BY_SEGMENT, "sale_month", fresh))
+        write(MONTH_BY_SEGMENT, summaries.monthly_segment_totals(facts, dims.customer))
 
     run_together(warehouse.spark, by_store, by_product, by_segment)
 
 
 def refresh_summaries(warehouse: Warehouse) -> int:
-    """Recompute the summaries from the earliest month with new facts; return how many are new."""
-    table = warehouse.table(FACT_SALES)
-    cursor = Cursor(warehouse, f"summaries_of_facts_v{table.version}")
-    facts, seen = table.read(), cursor.get()
-    new = facts if seen is None else facts.where(F.col("sales_key") > seen)
-    count, highest, first_month = new.agg(
-        F.count("*"), F.max("sales_key"), month_of(F.min("transaction_date"))
-    ).first()
-    since = None if seen is None else first_month or date.max
-    write_summaries(warehouse, facts, warehouse.dimensions(), since)
-    if count:
-        cursor.set(highest)
-    return count
+    """Recompute the months whose facts have changed; return how many more facts there are.
+
+    Only the partitions that hold those months are read. Another month keeps its files, unless a
+    store has since moved to another region or a product to another category.
+    """
+    facts, dims = warehouse.read(FACT_SALES), warehouse.dimensions()
+    prints, record = partition_prints(facts), warehouse.table(SUMMED_PARTITIONS)
+    before = [row.asDict() for row in record.read().collect()]
+    kept = [entry for entry in before if entry["files"] == prints.get(str(entry["date_key"]))]
+    outdated = [entry for entry in before if entry["files"] != prints.get(str(entry["date_key"]))]
+    changed = facts.where(~F.col("date_key").isin([entry["date_key"] for entry in kept]))
+    counted = changed.groupBy("date_key", summaries.sale_month()).agg(F.count("*").alias("facts"))
+    fresh = [{**row.asDict(), "files": prints[str(row.date_key)]} for row in counted.collect()]
+
+    months = {entry["sale_month"] for entry in outdated + fresh}
+    resting = {entry["sale_month"] for entry in kept} - months
+    labels = sum(warehouse.table(spec).version or 0 for spec in (DIM_STORE, DIM_PRODUCT))
+    if months or not resting:
+        days = {entry["date_key"] for entry in kept + fresh if entry["sale_month"] in months}
+        wanted = F.col("date_key").isin(*days) & month_of("transaction_date").isin(*months)
+        write_summaries(warehouse, facts.where(wanted), dims, keep_other_months=bool(resting))
+    if resting:
+        vanished = months - {entry["sale_month"] for entry in kept + fresh}
+        for spec in SALES_SUMMARIES:
+            warehouse.table(spec).empty_partitions(vanished)
+        if labels != record.bookmark:
+            _relabel(warehouse, dims, resting)
+    entries = control_rows(warehouse.spark, kept + fresh, SUMMED_PARTITIONS.schema)
+    record.replace(entries, bookmark=labels)
+    return sum(entry["facts"] for entry in fresh) - sum(entry["facts"] for entry in outdated)
+
+
+def _relabel(warehouse: Warehouse, dims: Dimensions, months: Collection[date]) -> None:
+    """Look up regions and categories anew, from stored sums, and rewrite the months that differ."""
+
+    def stored(spec: TableSpec) -> DataFrame:
+        return warehouse.read(spec).where(F.col("sale_month").isin(*months))
+
+    def update(spec: TableSpec, rows: DataFrame) -> None:
+        differing = rows.exceptAll(stored(spec)).select("sale_month").distinct().collect()
+        if stale := [month for (month,) in differing]:
+            rewritten = materialize(rows.where(F.col("sale_month").isin(stale)))
+            warehouse.table(spec).replace_partitions(rewritten)
+
+    days = summaries.name_stores(stored(DAY_BY_STORE).drop("store_id", "region"), dims.store)
+    categories = summaries.by_category(stored(MONTH_BY_PRODUCT), dims.product)
+    run_together(
+        warehouse.spark,
+        lambda: update(DAY_BY_STORE, days),
+        lambda: update(MONTH_BY_CATEGORY, categories),
+    )
 
 
 def add_to_product_totals(warehouse: Warehouse, facts: DataFrame) -> DataFrame:

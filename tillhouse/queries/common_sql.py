@@ -42,6 +42,11 @@ _CSV_FIELD = '("(?:[^"]|"")*"|[^,"][^,]*|)'
 _ISO_MOMENT = r"'\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d'"
 
 
+def _order_text(field: str) -> str:
+    is_scalar = f"json_type(item->'{field}') NOT IN ('OBJECT', 'ARRAY')"
+    return f"CASE WHEN {is_scalar} THEN item->>'{field}' END AS {field}"
+
+
 def whole_numbers(counts: str) -> str:
     """The stock counts that convert to integers, converted."""
     return f"""
@@ -105,7 +110,7 @@ product_records AS (
     WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL
       AND unit_price IS NOT NULL AND is_active IS NOT NULL),
 store_records AS (
-    SELECT * FROM (SELECT update_id, unnest(store_row) FROM master_updates)
+    SELECT * FROM (SELECT update_id, received_at, unnest(store_row) FROM master_updates)
     WHERE store_id || store_name || city || state || country || region IS NOT NULL
       AND is_active IS NOT NULL),
 good_pages AS MATERIALIZED (
@@ -115,15 +120,15 @@ page_items AS (
     SELECT page_id, generate_subscripts(items, 1)::INT AS order_position, unnest(items) AS item
     FROM (SELECT page_id, json_extract(payload, '$[*]') AS items FROM good_pages)),
 web_orders AS (
-    SELECT page_id, order_position, item->>'order_id' AS order_id,
-        item->>'customer_id' AS customer_id,
+    SELECT page_id, order_position, {_order_text("order_id")},
+        {_order_text("customer_id")},
         CASE WHEN regexp_full_match(item->>'order_date', {_ISO_MOMENT})
             THEN try_cast(item->>'order_date' AS TIMESTAMP) END AS order_date,
         CASE WHEN regexp_full_match(item->>'ship_date', {_ISO_MOMENT})
             THEN try_cast(item->>'ship_date' AS TIMESTAMP) END AS ship_date,
-        item->>'order_status' AS order_status,
+        {_order_text("order_status")},
         try_cast(item->>'total_amount' AS DECIMAL(18,2)) AS total_amount,
-        item->>'shipping_address' AS shipping_address, item->>'payment_method' AS payment_method
+        {_order_text("shipping_address")}, {_order_text("payment_method")}
     FROM page_items WHERE json_type(item) = 'OBJECT'),
 last_copies AS (
     SELECT *, count(*) OVER (PARTITION BY order_id) AS copies

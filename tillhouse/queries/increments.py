@@ -59,14 +59,15 @@ def advance_watermarks(
     )
 
 
-def staged_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest data time that each source holds, to check or restore its watermark by."""
-    return union_branches(
-        *[
-            high_water(rows, WATERMARK_COLUMNS[name]).select(F.lit(name).alias("source_table"), "*")
-            for name, rows in _tracked_sources(spark, data_dir).items()
-        ]
-    )
+def staged_high_water_marks(
+    spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """Each source's newest data time, and the newest not after the run, to restore a watermark."""
+    marks = [
+        high_water(rows, WATERMARK_COLUMNS[name], run_ts).selectExpr(f"'{name}' source_table", "*")
+        for name, rows in _tracked_sources(spark, data_dir).items()
+    ]
+    return union_branches(*marks)
 
 
 def modified_customers_feed(

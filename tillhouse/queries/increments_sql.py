@@ -22,7 +22,9 @@ ADVANCE_WATERMARKS = " UNION ALL ".join(
 STAGED_HIGH_WATER_MARKS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS source_table,
-        coalesce(max({column})::TIMESTAMP, TIMESTAMP '1900-01-01') AS high_water
+        coalesce(max({column})::TIMESTAMP, TIMESTAMP '1900-01-01') AS high_water,
+        coalesce(max({column}::TIMESTAMP) FILTER ({column} <= {RUN}), TIMESTAMP '1900-01-01')
+            AS safe_watermark
     FROM {table} WHERE {condition}"""
     for table, column, condition in _TRACKED
 )

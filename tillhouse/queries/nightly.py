@@ -1,21 +1,37 @@
-"""Whole-warehouse runs: setting up, a full night, and a night that has to be restarted."""
+"""Whole-warehouse runs: setting up, a first night, the nights after it, and checks of them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import moment
 from tillhouse.functions.money import totals
+from tillhouse.operators.calendar import Calendar
 from tillhouse.operators.columns import union_branches
+from tillhouse.operators.keys import highest_key
+from tillhouse.operators.load_checks import Loads
 from tillhouse.operators.summaries import name_stores, sale_day, sales_summary
+from tillhouse.plans.arrivals import PROCESSED_ITEMS
+from tillhouse.plans.bookmarks import ARRIVAL_COLUMNS, WATERMARK_COLUMNS, Watermarks
 from tillhouse.plans.bootstrap import INHERITED_TABLES, bootstrap
-from tillhouse.plans.nightly import Sources, run_nightly
-from tillhouse.queries.common import RUN_TS, WATERMARK, new_warehouse, warehouse_copy
-from tillhouse.sources.landing import scan_table
-from tillhouse.tables import CORE_TABLES, DIM_STORE, FACT_SALES
+from tillhouse.plans.nightly import SOURCE_NAMES, WITHOUT_FEED, Sources, run_nightly
+from tillhouse.plans.validation import audit_loads
+from tillhouse.queries.common import (
+    RUN_TS,
+    WATERMARK,
+    landed_dimensions,
+    new_warehouse,
+    warehouse_copy,
+)
+from tillhouse.sources.landing import scan_table, scan_tables
+from tillhouse.tables import CORE_TABLES, DIM_PRODUCT, DIM_STORE, FACT_SALES
+
+EARLIER_RUNS = (datetime(2023, 12, 21, 2), datetime(2023, 12, 22, 2))
 
 
 class RehearsedFailure(Exception):
@@ -44,7 +60,7 @@ def nightly_warehouse_refresh(
 ) -> DataFrame:
     """Run a whole night on a copy of the warehouse, and sum its facts per day and store."""
     root = warehouse_copy(spark, data_dir, *INHERITED_TABLES).root
-    warehouse = run_nightly(spark, Sources.landed(spark, data_dir), root, run_ts)
+    warehouse = run_nightly(spark, Sources.landed(spark, data_dir, WITHOUT_FEED), root, run_ts)
     facts = name_stores(warehouse.read(FACT_SALES), warehouse.read(DIM_STORE))
     days = sales_summary(facts, [sale_day(), "store_id"])
     return days.select("sale_day", "store_id", "facts", "quantity", "net_revenue")
@@ -73,3 +89,53 @@ def nightly_restart_after_failure(
         F.count_distinct("sales_key").alias("sales_keys"),
         *totals("net_revenue"),
     )
+
+
+def nightly_second_night(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_runs: Sequence[datetime] = EARLIER_RUNS,
+    run_ts: datetime = RUN_TS,
+) -> DataFrame:
+    """Run several nights in a row, each on what had arrived by then; list the facts they added.
+
+    Each night goes on from what the warehouse has stored, so ``load_date`` shows when a late sale,
+    or one that waited for its store or product, got in. The last run catches up on everything.
+    """
+    warehouse = warehouse_copy(spark, data_dir, *INHERITED_TABLES)
+    inherited_keys = highest_key(scan_table(spark, data_dir, "fact_sales"), "sales_key")
+    sources, calendar = Sources.landed(spark, data_dir), Calendar.for_run(run_ts)
+    arrival = WATERMARK_COLUMNS | ARRIVAL_COLUMNS
+    for time in earlier_runs:
+        seen = {
+            name: rows.where(F.col(arrival[name]) <= moment(time))
+            for name, rows in sources.given().items()
+        }
+        run_nightly(spark, Sources(**seen), warehouse.root, time, calendar)
+    run_nightly(spark, sources, warehouse.root, run_ts, calendar)
+
+    added = warehouse.read(FACT_SALES).where(F.col("sales_key") > inherited_keys)
+    products = warehouse.read(DIM_PRODUCT).select("product_key", "product_id")
+    named = name_stores(added, warehouse.read(DIM_STORE)).join(products, "product_key")
+    sale = ["store_id", "product_id", "transaction_date", "quantity", "net_revenue"]
+    return named.select("transaction_id", "load_date", *sale)
+
+
+def nightly_changes_only(
+    spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS, watermark: datetime = WATERMARK
+) -> DataFrame:
+    """Run a night on just what arrived after the watermark; list the items it processed."""
+    warehouse = warehouse_copy(spark, data_dir, *INHERITED_TABLES)
+    Watermarks(warehouse).seed(watermark, watermark, SOURCE_NAMES)
+    run_nightly(spark, Sources.landed(spark, data_dir, SOURCE_NAMES), warehouse.root, run_ts)
+    return warehouse.read(PROCESSED_ITEMS).drop("batch")
+
+
+def validate_nightly_loads(
+    spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """Pass or fail each past night, by its lost and doubled sales, orphans and broken versions."""
+    staged, facts = scan_tables(spark, data_dir, "pos_sales", "fact_sales")
+    dims = landed_dimensions(spark, data_dir, run_ts)
+    loads = Loads(staged, facts, all_facts=facts, versions=dims.customer)
+    return audit_loads(new_warehouse(spark), loads, dims, run_ts)

@@ -36,7 +36,7 @@ def load_sales_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summaries by store, product, category and segment; return the first."""
     warehouse, facts = new_warehouse(spark), scan_table(spark, data_dir, "fact_sales")
     write_summaries(warehouse, facts, landed_dimensions(spark, data_dir))
-    return warehouse.read(DAY_BY_STORE)
+    return warehouse.read(DAY_BY_STORE).drop("sale_month")
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,28 +11,37 @@ from tillhouse.operators.routing import Split
 from tillhouse.specs import MOMENT
 from tillhouse.tables import STAGED_ORDERS
 
-ORDER_SCHEMA = STAGED_ORDERS.schema_without("page_id", "order_position", "extract_date")
+ORDER_SCHEMA = STAGED_ORDERS.schema_without("page_id", "order_position", "extract_date", "batch")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_MOMENT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _END_MARK = "tillhouse:end-of-page"
 
+# Read as text, a JSON string looks like an object or array with the same spelling, and a long
+# number loses digits. So every string, and every number that is a field's value, is first made a
+# string that starts with this tag. That makes no valid page invalid, and no invalid one valid.
+_TAG = "="
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"(:\s*+)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+
 
 def check_pages(pages: DataFrame) -> DataFrame:
     """One typed row per order in a good page, and one with the ``corrupt_page`` for any other.
 
-    A page is good if its whole payload is one JSON array. A field that is missing or unreadable
-    becomes null and spoils neither its order nor its page.
+    A page is good if its whole payload is one JSON array. A field that is missing or unreadable,
+    such as one that holds an object, becomes null and spoils neither its order nor its page. Of a
+    field that is given twice, the last value counts.
     """
+    tagged = F.regexp_replace("payload", f"{_STRING}|{_NUMBER}", f'$2"{_TAG}$1$3"')
     # Spark's JSON functions ignore whatever follows the first value. Reading on to a mark of our
     # own proves that the payload was one array and nothing else.
-    marked = F.concat(F.lit("["), "payload", F.lit(f',["{_END_MARK}"]]'))
-    parts = F.from_json(marked, "array<array<variant>>", _STRICT_JSON)
+    marked = F.concat(F.lit("["), tagged, F.lit(f',["{_END_MARK}"]]'))
+    parts = F.from_json(marked, "array<array<string>>", _STRICT_JSON)
     is_good = F.expr(
         "(size(_parts) = 2 AND get(_parts, 0) IS NOT NULL"
-        f" AND CAST(get(get(_parts, 1), 0) AS STRING) = '{_END_MARK}') IS TRUE"
+        f" AND get(get(_parts, 1), 0) = '{_END_MARK}') IS TRUE"
     )
-    elements = (
+    objects = (
         with_column_once(pages, "_parts", parts)
         .select(
             "page_id",
@@ -40,10 +49,10 @@ def check_pages(pages: DataFrame) -> DataFrame:
             F.when(is_good, F.get("_parts", 0)).alias("_elements"),
         )
         .selectExpr("page_id", "corrupt_page", "posexplode_outer(_elements) AS (_index, _element)")
+        .where("startswith(_element, '{') OR corrupt_page IS NOT NULL")
     )
-    as_text = f"struct<{', '.join(f'{name}: string' for name in ORDER_SCHEMA.names)}>"
-    objects = with_column_once(elements, "_order", F.col("_element").try_cast(as_text))
-    return objects.where("_order IS NOT NULL OR corrupt_page IS NOT NULL").select(
+    fields = F.json_tuple("_element", *[_TAG + name for name in ORDER_SCHEMA.names])
+    return objects.select("*", fields.alias(*ORDER_SCHEMA.names)).select(
         "page_id",
         F.expr("_index + 1 AS order_position"),
         *[_typed(name).alias(name) for name in ORDER_SCHEMA.names],
@@ -66,7 +75,9 @@ def parse_orders(pages: DataFrame) -> Split:
 
 
 def _typed(name: str) -> Column:
-    text, data_type = F.col(f"_order.{name}"), ORDER_SCHEMA[name].dataType
+    value, data_type = F.col(name), ORDER_SCHEMA[name].dataType
+    untagged = F.substr(value, F.lit(len(_TAG) + 1))
+    text = F.when(value.startswith(_TAG), untagged).when(value.isin("true", "false"), value)
     if data_type == MOMENT:
         text = F.when(text.rlike(_ISO_MOMENT), text)
     return text.try_cast(data_type.simpleString())

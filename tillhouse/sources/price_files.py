@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import with_column_once
@@ -82,16 +82,21 @@ def _as_files(listed: DataFrame) -> DataFrame:
     )
 
 
+def is_price_file(pattern: str = PRICE_FILE_PATTERN) -> Column:
+    """Whether a ``file_name`` matches the pattern, in which ``*`` stands for any text."""
+    wildcards = ".*".join(map(re.escape, pattern.split("*")))
+    return F.col("file_name").rlike(rf"(?s)\A{wildcards}\z")
+
+
 def check_price_lines(files: DataFrame, pattern: str = PRICE_FILE_PATTERN) -> DataFrame:
     """One row per non-empty line after a header: its typed fields, and a ``reason`` if it is bad.
 
     Lines are spread over the cluster before they are parsed, so one huge file does not keep a
     single task busy.
     """
-    name_pattern = r"(?s)\A" + ".*".join(map(re.escape, pattern.split("*"))) + r"\z"
     lines = F.split(F.decode("file_bytes", LATIN_1), r"\r?\n|\r\z")
     spread = (
-        files.where(F.col("file_name").rlike(name_pattern))
+        files.where(is_price_file(pattern))
         .select("file_name", "modified_at", F.posexplode(lines).alias("_index", "line"))
         .where("_index > 0 AND line <> ''")
         .repartition("file_name", "_index")

@@ -8,13 +8,15 @@ read the table it is replacing. One job writes to a table at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
 from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +39,24 @@ def batch_label(run_ts: datetime) -> str:
     return run_ts.strftime("%Y%m%dT%H%M%S")
 
 
+def partition_prints(rows: DataFrame) -> dict[str, str]:
+    """For each partition of a table as it was read, by value, a digest of its files' addresses.
+
+    No write reuses a file's name. So comparing digests tells which partitions have changed, from
+    the listing that Spark has made anyway and without opening any file.
+    """
+    digests = defaultdict(hashlib.sha1)
+    for address in sorted(rows.inputFiles()):
+        digests[address.split("/")[-2].partition("=")[2]].update(address.encode())
+    return {value: digest.hexdigest() for value, digest in digests.items()}
+
+
+def print_of(partition: str, prints: Mapping[str, str]) -> Column:
+    """The digest of each row's partition, or null if ``prints`` has none."""
+    by_value = F.from_json(F.lit(json.dumps(prints)), "map<string, string>")
+    return by_value[F.col(partition).cast("string")]
+
+
 class Versions:
     """Numbered Parquet folders, each invisible until it is published."""
 
@@ -70,9 +90,12 @@ class Versions:
     def manifest(self, number: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(self._manifest_file(number)))
 
+    def schema(self, number: int) -> StructType:
+        return StructType.fromJson(self.manifest(number)["schema"])
+
     def read(self, *numbers: int, schema: StructType | None = None) -> DataFrame:
         """The rows in the given folders. Reading one that is not published takes its ``schema``."""
-        schema = schema or StructType.fromJson(self.manifest(numbers[-1])["schema"])
+        schema = schema or self.schema(numbers[-1])
         with default_settings(self._spark, listing_settings(self._spark)):
             rows = self._spark.read.schema(schema).parquet(*map(self.path, numbers))
         return rows if rows.columns == schema.names else rows.select(*schema.names)
@@ -125,7 +148,17 @@ class StoredTable:
             return self._versions.read(version)
         if not self.spec.fields:
             raise FileNotFoundError(f"{self.spec.layer}.{self.spec.name} has not been written")
-        return self._no_rows()
+        return self.no_rows()
+
+    def read_partition(self, value: PartitionValue) -> DataFrame:
+        """One partition that has been written, without listing any other."""
+        folder, schema = self._partition_folder(value), self._versions.schema(self.version)
+        return self._read_folder(self.path, folder, schema)
+
+    def no_rows(self) -> DataFrame:
+        """The columns of a table that is declared or has been written."""
+        schema = self.spec.schema if self.spec.fields else self._versions.schema(self.version)
+        return control_rows(self.spark, [], schema)
 
     def with_highest(self, rows: DataFrame, key: str) -> DataFrame:
         """A small part of this table's ``rows`` that is sure to hold their highest ``key``.
@@ -143,7 +176,7 @@ class StoredTable:
 
     def truncate(self) -> None:
         """Replace a declared table by an empty one."""
-        self.replace(self._no_rows())
+        self.replace(self.no_rows())
 
     def replace(
         self,
@@ -185,23 +218,23 @@ class StoredTable:
         rows = self._shaped(rows.withColumn(column, F.lit(value)))
         table = self._open(rows.schema)
         self._sorted(rows).drop(column).write.mode("overwrite").parquet(f"{table}/{folder}")
-        reader = self.spark.read.schema(rows.schema).option("basePath", table)
-        return reader.parquet(f"{table}/{folder}").select(*rows.columns)
+        return self._read_folder(table, folder, rows.schema)
 
     def empty_partitions(self, values: Iterable[PartitionValue]) -> None:
-        """Leave no row in the given partitions of a declared table."""
+        """Leave no row in the given partitions."""
         path = self.path
         for value in values:
             if path and Folder(self.spark, path).has(self._partition_folder(value)):
-                self.replace_partition(self._no_rows(), value)
+                self.replace_partition(self.no_rows(), value)
 
     def _partition_folder(self, value: PartitionValue) -> str:
         if not self.spec.partition_by or not re.fullmatch(r"[\w-]+", str(value)):
             raise ValueError(f"{value!r} names no partition of {self.spec.name}")
         return f"{self.spec.partition_by}={value}"
 
-    def _no_rows(self) -> DataFrame:
-        return control_rows(self.spark, [], self.spec.schema)
+    def _read_folder(self, table: str, folder: str, schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", table)
+        return reader.parquet(f"{table}/{folder}").select(*schema.names)
 
     def _next_version(self) -> int:
         return max(self._versions.begun(), default=0) + 1

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.sql import Column
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -75,10 +78,14 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table, its two keys and the attributes whose changes open a new version."""
+    """A dimension table, its two keys and the attributes whose changes open a new version.
+
+    An attribute in ``compared_as`` has changed only if that function of its name differs.
+    """
 
     table: TableSpec
     surrogate_key: str
     business_key: str
     tracked: tuple[str, ...] = ()
     modified_column: str | None = None
+    compared_as: Mapping[str, Callable[[str], Column]] = dataclasses.field(default_factory=dict)

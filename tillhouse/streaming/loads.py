@@ -14,11 +14,11 @@ from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.history import scd2_replay
 from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.sales import screen_arrivals
-from tillhouse.plans.sales_facts import append_new_sales
-from tillhouse.session import control_rows, materialize
+from tillhouse.plans.sales_facts import append_new_sales, hold_waiting_sales
+from tillhouse.session import broadcast_if_small, control_rows, materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.state import StateTable, for_each_batch, stream_folder
-from tillhouse.tables import CUSTOMER, DIM_CUSTOMER
+from tillhouse.tables import CUSTOMER, DIM_CUSTOMER, FACT_SALES
 
 Clock = Callable[[], datetime]
 
@@ -29,12 +29,15 @@ def merge_arriving_sales(
     """Append each batch's new transactions to the fact table, from a stream in extract order.
 
     A replayed batch finds its transactions loaded and adds nothing. Unless ``dims`` are given,
-    each batch uses the warehouse's dimensions as they then are.
+    each batch uses the warehouse's dimensions as they then are. Sales for an unknown store or
+    product join the waiting ones, which each night tries again.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = dims or warehouse.dimensions()
-        append_new_sales(warehouse, batch, current, clock(), screen_arrivals, f"stream-{batch_id}")
+        current, label = dims or warehouse.dimensions(), f"stream-{batch_id}"
+        append_new_sales(warehouse, batch, current, clock(), screen_arrivals, label)
+        rejected = warehouse.quarantine(FACT_SALES.name).read_partition(label)
+        hold_waiting_sales(warehouse, rejected, tried=batch)
 
     return for_each_batch(sales, stream_folder(warehouse, "sales_facts"), handle)
 
@@ -67,7 +70,8 @@ def track_customer_history(
             stored = table.parts()
         else:
             stored = control_rows(warehouse.spark, [], DIM_CUSTOMER.schema)
-        concerned = _latest_form(stored.join(updates, "customer_id", "left_semi"))
+        ids = broadcast_if_small(updates.select("customer_id").distinct())
+        concerned = materialize(_latest_form(stored.join(ids, "customer_id", "left_semi")))
         revision = scd2_replay(
             concerned, updates, CUSTOMER, clock(), ["last_modified_date"], keys_above=stored
         )

@@ -98,7 +98,9 @@ STAGED_ORDERS = TableSpec(
         optional("shipping_address", TEXT, 500),
         optional("payment_method", TEXT, 50),
         required("extract_date", MOMENT, default=RUN_TIME),
+        optional("batch", TEXT),
     ),
+    partition_by="batch",
 )
 
 STAGED_PRICES = TableSpec(
@@ -111,7 +113,9 @@ STAGED_PRICES = TableSpec(
         required("unit_cost", MONEY),
         required("effective_date", DAY),
         required("extract_date", MOMENT, default=RUN_TIME),
+        optional("batch", TEXT),
     ),
+    partition_by="batch",
 )
 
 DIM_DATE = TableSpec(
@@ -304,9 +308,11 @@ WATERMARKS = TableSpec(
         required("watermark_column", TEXT, 100),
         optional("watermark_value", MOMENT),
         optional("arrivals_through", MOMENT),
+        optional("highest_serial", LONG),
         required("last_update_date", MOMENT, default=RUN_TIME),
         optional("old_value", MOMENT),
         optional("old_arrivals_through", MOMENT),
+        optional("old_highest_serial", LONG),
     ),
 )
 
