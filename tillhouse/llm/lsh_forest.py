@@ -12,14 +12,13 @@ import hashlib
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.words import Words, scramble, sorted_distinct, spaced_alphabet, window_hashes
+from tillhouse.llm.words import scramble, shingle_sets
 from tillhouse.llm.workers import Columns, map_batches, text_blocks
 from tillhouse.session import materialize
 
@@ -64,19 +63,7 @@ class Forest:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
     def shingle_sets(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """The distinct shingles of each text, as sorted 64-bit hashes.
-
-        Words are split at ASCII white space, with A to Z in lower case. A text with too few words
-        has one shingle of them all, and a text without words has none.
-        """
-        words, width = Words(texts, spaced_alphabet()), self.shingle_words
-        shingles = window_hashes(words.hashes, width)
-        return [
-            sorted_distinct(shingles[first : last - width + 1])
-            if last - first >= width
-            else window_hashes(words.hashes[first:last], max(last - first, 1))
-            for first, last in pairwise(words.bounds.tolist())
-        ]
+        return shingle_sets(texts, self.shingle_words)
 
 
 def sketch(texts: DataFrame, forest: Forest) -> DataFrame:

@@ -27,19 +27,33 @@ class SparseRows:
     def column_squares(self) -> np.ndarray:
         return np.bincount(self.columns, self.values**2, self.shape[1])
 
+    def less_first_row(self) -> SparseRows:
+        """Each later row minus the first."""
+        used, places = np.unique(self.columns, return_inverse=True)
+        dense = np.zeros((self.shape[0], len(used)))
+        dense[self.rows, places] = self.values
+        changes = dense[1:] - dense[0]
+        rows, places = changes.nonzero()
+        return SparseRows(rows, used[places], changes[rows, places], (len(changes), self.shape[1]))
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
 def fit(
-    examples: SparseRows, labels: np.ndarray, differences: SparseRows, costs: np.ndarray
+    examples: SparseRows,
+    labels: np.ndarray,
+    differences: SparseRows,
+    costs: np.ndarray,
+    square_costs: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """The weights, none negative, and the bias that minimise the sum of three terms.
 
     They are the log loss of the examples, the squares of ``differences`` times the weights, and
-    ``costs`` times the weights. Half an empty example of each class keeps the bias finite. The
-    problem is convex; accelerated projected gradient steps run until they no longer move.
+    the costs of the weights and of their squares. Half an empty example of each class keeps the
+    bias finite. The problem is convex; accelerated projected gradient steps run until they no
+    longer move.
     """
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -47,13 +61,13 @@ def fit(
         logits, gaps = examples.times(weights) + bias, differences.times(weights)
         loss = np.sum(np.logaddexp(0, logits) - labels * logits) + np.logaddexp(0, bias) - bias / 2
         errors = sigmoid(logits) - labels
-        slopes = examples.transposed_times(errors) + 2 * differences.transposed_times(gaps) + costs
+        slopes = examples.transposed_times(errors) + 2 * differences.transposed_times(gaps)
+        slopes = slopes + costs + 2 * square_costs * weights
         gradient = np.append(slopes, errors.sum() + sigmoid(bias) - 0.5)
-        return loss + np.sum(gaps**2) + np.sum(costs * weights), gradient
+        return loss + np.sum(gaps**2) + np.sum((costs + square_costs * weights) * weights), gradient
 
-    curvature = 1 + np.append(
-        examples.column_squares() / 4 + 2 * differences.column_squares(), len(labels) / 4
-    )
+    bends = examples.column_squares() / 4 + 2 * (differences.column_squares() + square_costs)
+    curvature = 1 + np.append(bends, len(labels) / 4)
     floor = np.append(np.zeros(len(costs)), -np.inf)
     point = ahead = np.zeros(len(floor))
     step, run = 1.0, 0

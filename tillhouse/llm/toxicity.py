@@ -5,8 +5,9 @@ each labelled sentence that names a group is paired with copies that name other
 fit pays for every difference between their scores (Garg et al., "Counterfactual Fairness in Text
 Classification through Robustness", 2019).
 
-The model is logistic in the presence of words, word stems and word pairs. Its weights are sparse
-and never negative, so no amount of harmless text hides an abusive passage.
+The model is logistic in how densely a text has certain words, word stems and word pairs. Its
+weights are never negative, and a text scores as high as its worst passage, so no amount of
+harmless text hides an abusive part.
 """
 
 from __future__ import annotations
@@ -23,14 +24,27 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import ids_and_texts, text_of
 from tillhouse.llm.identity_terms import IDENTITY_CLASSES, counterfactuals, mention_pattern
 from tillhouse.llm.paired_regression import SparseRows, fit, sigmoid
-from tillhouse.llm.words import HashList, Words, prose_alphabet, sorted_distinct, window_hashes
+from tillhouse.llm.words import (
+    HashList,
+    Words,
+    prose_alphabet,
+    shingle_sets,
+    sorted_distinct,
+    window_hashes,
+)
 from tillhouse.llm.workers import Columns, list_array, map_batches, text_blocks, text_function
+from tillhouse.operators.dedupe import keep_first
 from tillhouse.session import materialize
 
 DEFAULT_THRESHOLD = 0.5
 
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = (5, 7)
+_PASSAGE_WORDS = 200
+_COPY_SHINGLE_WORDS = 5
+# Densities are per this many words. Each text counts as that much longer, which tames short ones.
+_DENSITY_WORDS = 100
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
+_ROW_SCHEMA = "features array<int>, amounts array<double>"
 _MAX_CANDIDATE_FEATURES = 200_000
 # The G statistic at which a feature's tie to toxicity is significant at one in a thousand.
 _MIN_EVIDENCE = 10.83
@@ -44,27 +58,29 @@ class Training:
         max_examples: the labelled documents used, chosen by a hash of their ids. It also bounds
             the sentences that get counterfactuals.
         max_features: the features used, those most tied to toxicity first. The final fit, on one
-            machine, sees only which of these each example has.
+            machine, sees only the densities of these in each example.
         pairing: the price of a squared change of logit when a sentence names another group.
-        sparsity: the price of a unit of weight; less for a feature that is rare in clean texts.
+        sparsity, ridge: the prices of a weight and of its square. A weight is measured against the
+            logarithm of how much more often toxic texts have its feature than clean ones.
         identity_classes: lists of terms that can replace each other, each ending in a neutral one.
     """
 
     max_examples: int = 30_000
     max_features: int = 10_000
     pairing: float = 5.0
-    sparsity: float = 2.0
+    sparsity: float = 0.25
+    ridge: float = 0.25
     identity_classes: Sequence[Sequence[str]] = IDENTITY_CLASSES
 
 
-def _features(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and the hash of every occurrence of a feature, one kind of feature at a time."""
-    words = Words(texts, prose_alphabet())
-    yield words.owners, words.hashes
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word and the hash of every occurrence of a feature, one kind of feature at a time."""
+    yield np.arange(len(words.hashes)), words.hashes
     for length in _STEM_LENGTHS:
-        yield words.owners, words.stem_hashes(length) + np.uint64(length)
-    within = words.owners[1:] == words.owners[:-1]
-    yield words.owners[1:][within], window_hashes(words.hashes, 2)[within]
+        longer = np.flatnonzero(words.ends - words.starts > length)
+        yield longer, words.stem_hashes(longer, length) + np.uint64(length)
+    followed = np.flatnonzero(words.owners[1:] == words.owners[:-1])
+    yield followed, window_hashes(words.hashes, 2)[followed]
 
 
 @dataclass(frozen=True)
@@ -77,17 +93,24 @@ class FeatureList:
     def _lookup(self) -> HashList:
         return HashList(self.hashes.view(np.uint64))
 
-    def present(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a text and of a feature that it has, for all such pairs, in order."""
-        cells = []
-        for owners, hashes in _features(texts):
-            found, numbers = self._lookup.find(hashes)
-            cells.append(owners[found] << 32 | numbers)
-        return np.divmod(sorted_distinct(np.concatenate(cells)), 1 << 32)
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The word at which each occurrence of a chosen feature starts, and that feature."""
+        hits = [(at, *self._lookup.find(hashes)) for at, hashes in _features(words)]
+        places = np.concatenate([at[found] for at, found, _ in hits])
+        return places, np.concatenate([numbers for _, _, numbers in hits])
 
-    def per_text(self, texts: Sequence[str]) -> pa.ListArray:
-        owners, numbers = self.present(texts)
-        return list_array(numbers.astype(np.int32), np.bincount(owners, minlength=len(texts)))
+    def densities(self, hits: tuple[np.ndarray, np.ndarray], bounds: np.ndarray) -> SparseRows:
+        """The root of each feature's density in each stretch of words between two ``bounds``."""
+        places, numbers = hits
+        stretches = np.searchsorted(bounds, places, side="right") - 1
+        cells, counts = np.unique(stretches << 32 | numbers, return_counts=True)
+        rows, columns = np.divmod(cells, 1 << 32)
+        values = np.sqrt(counts * _DENSITY_WORDS / (np.diff(bounds)[rows] + _DENSITY_WORDS))
+        return SparseRows(rows, columns, values, (len(bounds) - 1, len(self.hashes)))
+
+    def of_texts(self, texts: Sequence[str]) -> SparseRows:
+        words = Words(texts, prose_alphabet())
+        return self.densities(self.find(words), words.bounds)
 
 
 @dataclass(frozen=True)
@@ -99,8 +122,18 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        owners, numbers = self.features.present(texts)
-        return sigmoid(self.bias + np.bincount(owners, self.weights[numbers], len(texts)))
+        """The score of each text as a whole, or that of its worst passage if that is higher."""
+        words = Words(texts, prose_alphabet())
+        hits, lengths = self.features.find(words), np.diff(words.bounds)
+        logits = self.features.densities(hits, words.bounds).times(self.weights)
+
+        passages = np.maximum(lengths // _PASSAGE_WORDS, 1)
+        owners = np.repeat(np.arange(len(texts)), passages)
+        numbers = np.arange(len(owners)) - (passages.cumsum() - passages)[owners]
+        cuts = words.bounds[owners] + numbers * lengths[owners] // passages[owners]
+        by_passage = self.features.densities(hits, np.append(cuts, words.bounds[-1]))
+        np.maximum.at(logits, owners, by_passage.times(self.weights))
+        return sigmoid(self.bias + logits)
 
     def score_column(self, spark: SparkSession, text_column: str = "text") -> Column:
         """The chance that the whole text is toxic. A null text scores as an empty one does."""
@@ -146,13 +179,21 @@ def train_toxicity(
         return ToxicityModel(FeatureList(np.empty(0, np.int64)), np.empty(0), -np.inf)
 
     hashes, lift = _choose_features(examples, toxic, clean, training.max_features)
-    numbered = text_function(docs.sparkSession, FeatureList(hashes).per_text, "array<int>")
-    table = examples.select("id", "toxic", numbered("text").alias("has")).toArrow().sort_by("id")
+    features = FeatureList(hashes)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in text_blocks(batches):
+            densities = _as_lists(features.of_texts(block["text"].to_pylist()))
+            yield {"id": block["id"], "toxic": block["toxic"], **densities}
+
+    schema = f"id {examples.schema['id'].dataType.simpleString()}, toxic boolean, {_ROW_SCHEMA}"
+    table = map_batches(examples, describe, schema).toArrow().sort_by("id")
     weights, bias = fit(
-        _sparse(table["has"], np.ones(table.num_rows), len(hashes)),
+        _from_lists(table, len(hashes)),
         table["toxic"].to_numpy().astype(float),
-        _pair_differences(examples, hashes, training),
+        _pair_differences(examples, features, training),
         training.sparsity / lift,
+        training.ridge / lift**2,
     )
     return ToxicityModel(FeatureList(hashes[weights > 0]), weights[weights > 0], bias)
 
@@ -165,7 +206,11 @@ def _sample(
     text_column: str,
     label_column: str,
 ) -> DataFrame:
-    """The ``id``, ``text`` and ``toxic`` of the examples. They are chosen from the ids alone."""
+    """The ``id``, ``text`` and ``toxic`` of the examples, chosen from the ids alone.
+
+    Of those with the same label and the same lowest shingle hash, only one stays. They are mostly
+    copies, and every word of a much copied text would look like a sign of its label.
+    """
     texts = ids_and_texts(docs, id_column, text_column)
     toxic = F.col(label_column).cast("int") == 1
     chosen = (
@@ -177,7 +222,14 @@ def _sample(
         .orderBy(F.xxhash64("id"), "id")
         .limit(training.max_examples)
     )
-    return texts.join(F.broadcast(chosen), "id").distinct()
+    lowest_shingle = text_function(docs.sparkSession, _lowest_shingles, "long")
+    sampled = texts.join(F.broadcast(chosen), "id").withColumn("shingle", lowest_shingle("text"))
+    return keep_first(sampled, ["shingle", "toxic"], ["id", "text"]).drop("shingle")
+
+
+def _lowest_shingles(texts: Sequence[str]) -> pa.Array:
+    sets = shingle_sets(texts, _COPY_SHINGLE_WORDS)
+    return pa.array([each.view(np.int64)[0] if len(each) else 0 for each in sets], pa.int64())
 
 
 def _choose_features(
@@ -203,8 +255,9 @@ def _common_features(examples: DataFrame) -> np.ndarray:
 
     def distinct_per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_blocks(batches):
-            for owners, hashes in _features(block["text"].to_pylist()):
-                per_text = np.split(hashes, np.flatnonzero(np.diff(owners)) + 1)
+            words = Words(block["text"].to_pylist(), prose_alphabet())
+            for places, hashes in _features(words):
+                per_text = np.split(hashes, np.searchsorted(places, words.bounds))
                 yield {"feature": np.concatenate([*map(sorted_distinct, per_text)]).view(np.int64)}
 
     counted = map_batches(examples, distinct_per_text, "feature long").groupBy("feature").count()
@@ -219,8 +272,8 @@ def _count_holders(examples: DataFrame, features: FeatureList) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         holders = np.zeros(2 * size, np.int64)
         for block in text_blocks(batches):
-            owners, numbers = features.present(block["text"].to_pylist())
-            np.add.at(holders, numbers + size * ~block["toxic"].to_numpy(False)[owners], 1)
+            held = features.of_texts(block["text"].to_pylist())
+            np.add.at(holders, held.columns + size * ~block["toxic"].to_numpy(False)[held.rows], 1)
         yield {"cell": np.flatnonzero(holders), "holders": holders[holders > 0]}
 
     partial = map_batches(examples, count, "cell long, holders long")
@@ -230,12 +283,12 @@ def _count_holders(examples: DataFrame, features: FeatureList) -> np.ndarray:
     return holders.reshape(2, size)
 
 
-def _pair_differences(examples: DataFrame, hashes: np.ndarray, training: Training) -> SparseRows:
+def _pair_differences(examples: DataFrame, features: FeatureList, training: Training) -> SparseRows:
     """One row per way in which swapping a group changes a sentence's features.
 
     Rows are scaled so that each sentence weighs ``pairing``, however many swaps it has.
     """
-    classes, features = training.identity_classes, FeatureList(hashes)
+    classes = training.identity_classes
     sentences = (
         examples.select(F.explode(F.split("text", _SENTENCE_END)).alias("text"))
         .where(F.col("text").rlike(mention_pattern(classes)))
@@ -246,32 +299,28 @@ def _pair_differences(examples: DataFrame, hashes: np.ndarray, training: Trainin
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for sentence in batch["text"].to_pylist():
-                texts = [sentence, *counterfactuals(sentence, classes)]
-                original, *swapped = map(set, features.per_text(texts).to_pylist())
-                yield {
-                    "lost": [sorted(original - each) for each in swapped],
-                    "gained": [sorted(each - original) for each in swapped],
-                    "weight": [training.pairing / len(swapped) for _ in swapped],
-                }
+                swapped = list(counterfactuals(sentence, classes))
+                changes = features.of_texts([sentence, *swapped]).less_first_row()
+                weights = [training.pairing / len(swapped) for _ in swapped]
+                yield {**_as_lists(changes), "weight": weights}
 
     tasks = examples.sparkSession.sparkContext.defaultParallelism
-    schema = "lost array<int>, gained array<int>, weight double"
-    changes = map_batches(sentences.repartition(tasks), swap, schema).where("lost != gained")
-    table = changes.groupBy("lost", "gained").agg(F.sqrt(F.sum("weight")).alias("scale")).toArrow()
-    scale = table["scale"].to_numpy()
-    lost = _sparse(table["lost"], scale, len(hashes))
-    gained = _sparse(table["gained"], -scale, len(hashes))
-    return SparseRows(
-        np.append(lost.rows, gained.rows),
-        np.append(lost.columns, gained.columns),
-        np.append(lost.values, gained.values),
-        lost.shape,
-    )
+    changes = map_batches(sentences.repartition(tasks), swap, f"{_ROW_SCHEMA}, weight double")
+    merged = changes.groupBy("features", "amounts").agg(F.sqrt(F.sum("weight")).alias("scale"))
+    scaled = merged.selectExpr("features", "transform(amounts, each -> each * scale) AS amounts")
+    return _from_lists(scaled.toArrow(), len(features.hashes))
+
+
+def _as_lists(matrix: SparseRows) -> Columns:
+    """A matrix whose entries are in order of row, as each row's ``features`` and ``amounts``."""
+    lengths = np.bincount(matrix.rows, minlength=matrix.shape[0])
+    return {
+        "features": list_array(matrix.columns.astype(np.int32), lengths),
+        "amounts": list_array(matrix.values, lengths),
+    }
 
 
-def _sparse(columns: pa.ChunkedArray, values: np.ndarray, width: int) -> SparseRows:
-    """The matrix whose n-th row has the n-th value in each of the n-th list of columns."""
-    lists = columns.combine_chunks()
-    rows = lists.value_parent_indices().to_numpy()
-    numbers = lists.flatten().to_numpy().astype(np.int64)
-    return SparseRows(rows, numbers, values[rows], (len(lists), width))
+def _from_lists(table: pa.Table, width: int) -> SparseRows:
+    features, amounts = (table[name].combine_chunks() for name in ("features", "amounts"))
+    entries = (features.value_parent_indices(), features.flatten(), amounts.flatten())
+    return SparseRows(*(part.to_numpy() for part in entries), (table.num_rows, width))

@@ -6,6 +6,7 @@ import sys
 import unicodedata
 from collections.abc import Sequence
 from functools import cache, cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -82,20 +83,20 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return self._hash_up_to(self.ends)
+        return self._hash_between(self.starts, self.ends)
 
     @cached_property
     def owners(self) -> np.ndarray:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def stem_hashes(self, length: int) -> np.ndarray:
-        """A 64-bit hash of each word's first ``length`` characters."""
-        return self._hash_up_to(np.minimum(self.ends, self.starts + length))
+    def stem_hashes(self, chosen: np.ndarray, length: int) -> np.ndarray:
+        """A 64-bit hash of the first ``length`` characters of words that have so many."""
+        return self._hash_between(self.starts[chosen], self.starts[chosen] + length)
 
-    def _hash_up_to(self, ends: np.ndarray) -> np.ndarray:
-        spans = self._sums[ends - 1] - self._sums[self.starts - 1]
-        return scramble(spans * self._inverse_powers[self.starts])
+    def _hash_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        spans = self._sums[ends - 1] - self._sums[starts - 1]
+        return scramble(spans * self._inverse_powers[starts])
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -114,6 +115,22 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def shingle_sets(texts: Sequence[str], width: int) -> list[np.ndarray]:
+    """The distinct runs of ``width`` words in each text, as sorted 64-bit hashes.
+
+    Words are split at ASCII white space, with A to Z in lower case. A text with too few words has
+    one shingle of them all, and a text without words has none.
+    """
+    words = Words(texts, spaced_alphabet())
+    shingles = window_hashes(words.hashes, width)
+    return [
+        sorted_distinct(shingles[first : last - width + 1])
+        if last - first >= width
+        else window_hashes(words.hashes[first:last], max(last - first, 1))
+        for first, last in pairwise(words.bounds.tolist())
+    ]
+
+
 class HashList:
     """A list of distinct 64-bit hashes, for looking up many values of which few are in it."""
 
