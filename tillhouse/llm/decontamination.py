@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ids_and_texts
-from tillhouse.llm.joins import spread_join, without_ids
+from tillhouse.llm.joins import without_ids
 from tillhouse.llm.templates import NAME, WINDOW_SCHEMA, read_views
 from tillhouse.llm.workers import Columns, map_batches, text_blocks
+from tillhouse.operators.skew import spread_join
 from tillhouse.session import materialize
 
 # The filter of benchmark windows has 16 words of 64 bits per window, and 32 MB at most.
@@ -34,13 +35,13 @@ class LeakRule:
 
     Attributes:
         window: the tokens in a window. Shorter items say too little to be recognised.
-        min_tokens: one alignment that covers this many of the item's tokens is a leak.
+        min_tokens: an unbroken run of this many of the item's tokens is a leak.
         min_coverage: so is this share of the item, covered by all alignments together.
     """
 
     window: int = 6
     min_tokens: int = 13
-    min_coverage: float = 0.75
+    min_coverage: float = 0.7
 
 
 def find_leaks(
@@ -67,17 +68,20 @@ def find_leaks(
 
     wanted = items.select("template", F.struct("id", "position", "tokens", "fillers").alias("item"))
     alignments = _consistent_alignments(spread_join(seen, wanted, "template", "id"), rule.window)
+    reach = rule.min_tokens - 1
+    run_starts = F.filter("covered", lambda token, n: F.get("covered", n + reach) == token + reach)
     matches = (
-        alignments.withColumns({"length": F.size("covered"), "token": F.explode("covered")})
+        alignments.withColumn("has_run", F.size(run_starts) > 0)
+        .withColumn("token", F.explode("covered"))
         .groupBy("id", "item_id", "view")
         .agg(
             (F.size(F.collect_set("token")) / F.max("tokens")).alias("coverage"),
-            F.max("length").alias("longest"),
+            F.max("has_run").alias("has_run"),
             F.max("changed_slots").alias("changed_slots"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
-        .where((F.col("longest") >= rule.min_tokens) | (F.col("coverage") >= rule.min_coverage))
+        .where(F.col("has_run") | (F.col("coverage") >= rule.min_coverage))
     )
     merit = F.struct("coverage", -F.col("changed_slots"), -F.col("view"))
     best = F.max_by(F.struct("coverage", "changed_slots", "start", "end"), merit)
@@ -182,7 +186,7 @@ def _consistent_alignments(shared: DataFrame, width: int) -> DataFrame:
     alignments = shared.groupBy("id", "item_id", "view", "offset", "tokens").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.array_distinct(F.flatten(F.collect_set("covered"))).alias("covered"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
     )
     names = F.filter("slots", lambda slot: slot["kind"] == NAME)

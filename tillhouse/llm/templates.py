@@ -1,8 +1,7 @@
 """Texts as templates: numbers, units and names become typed slots, and the rest stays literal.
 
 Case and punctuation are ignored. Names can only be told by their capital letter, which a copy may
-have lost or gained, so each text is read in two views: one takes capitalised words for names, and
-the other for ordinary words.
+have lost or gained, so each text is read in two views: as a template, and word for word.
 """
 
 from __future__ import annotations
@@ -85,8 +84,8 @@ class View:
     def templates(self, width: int) -> np.ndarray:
         """A hash of the window of ``width`` tokens that begins at each token.
 
-        A window that is half slots or more, such as a row of a table, would fit too much as a
-        template. It is hashed as it stands.
+        A window that is mostly slots, such as a row of a table, would fit too much as a template.
+        It is hashed as it stands.
         """
         is_slot = self.kinds != LITERAL
         slots = np.flatnonzero(is_slot)
@@ -95,7 +94,7 @@ class View:
         hashes = window_hashes(canonical, width)
 
         slots_before = np.concatenate([[0], is_slot.cumsum()])
-        vague = np.flatnonzero(2 * (slots_before[width:] - slots_before[:-width]) >= width)
+        vague = np.flatnonzero(2 * (slots_before[width:] - slots_before[:-width]) > width)
         spelt_out = self.fillers[vague[:, None] + np.arange(width)].ravel()
         hashes[vague] = window_hashes(spelt_out, width)[::width]
         return hashes + np.uint64(self.number)
@@ -124,7 +123,7 @@ class View:
 
 
 def read_views(texts: Sequence[str]) -> Iterator[View]:
-    """The texts without name slots, and with them."""
+    """The texts word for word, and as templates."""
     words = Words(texts, prose_alphabet())
     initials = words.points[words.starts].view("U1")
     seconds = words.points[words.starts + 1].view("U1")
@@ -134,11 +133,11 @@ def read_views(texts: Sequence[str]) -> Iterator[View]:
     found, entries = listed.find(words.hashes)
     kinds[found] = listed_kinds[entries]
     capitalised[found] = False
-    yield _join_slots(0, words, kinds)
-    yield _join_slots(1, words, kinds + capitalised * np.int8(NAME))
+    yield View(0, words, np.arange(len(kinds) + 1), np.full_like(kinds, LITERAL), words.hashes)
+    yield _template_view(words, kinds + capitalised * np.int8(NAME))
 
 
-def _join_slots(number: int, words: Words, kinds: np.ndarray) -> View:
+def _template_view(words: Words, kinds: np.ndarray) -> View:
     """Make one token of a slot that has several words, as in "1,250.50" or "Mary Ann"."""
     alike = np.flatnonzero((kinds[1:] == kinds[:-1]) & (kinds[1:] != LITERAL)) + 1
     gaps = words.points[words.starts[alike] - 1].view("U1")
@@ -153,4 +152,4 @@ def _join_slots(number: int, words: Words, kinds: np.ndarray) -> View:
     tokens = np.searchsorted(firsts, joined) - 1
     places = (joined - firsts[tokens]).astype(np.uint64)
     np.add.at(fillers, tokens, scramble(words.hashes[joined] + places))
-    return View(number, words, firsts, kinds[firsts[:-1]], fillers)
+    return View(1, words, firsts, kinds[firsts[:-1]], fillers)
