@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import text_of
-from tillhouse.llm.joins import spread_join, with_ids, without_ids
+from tillhouse.llm.joins import with_ids, without_ids
 from tillhouse.llm.prefix_sums import with_prefix_sums
+from tillhouse.operators.skew import spread_join
 from tillhouse.session import materialize
 
 SYSTEM = "system"

@@ -1,4 +1,4 @@
-"""Reading the caller's columns, and keeping working columns out of their way."""
+"""Reading the caller's ids and texts."""
 
 from __future__ import annotations
 
@@ -14,12 +14,3 @@ def text_of(column: str) -> Column:
 def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only the ``id`` and ``text`` of each row, so that no other column's name can interfere."""
     return docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-
-
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that ``rows`` does not have, in any letter case."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name = f"_{name}"
-    return name

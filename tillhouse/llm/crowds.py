@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.groups import group_links, spanning_links, with_group
-from tillhouse.llm.joins import spread_join, with_ids
+from tillhouse.llm.joins import with_ids
 from tillhouse.llm.lsh_forest import Forest
 from tillhouse.llm.words import sorted_distinct
 from tillhouse.llm.workers import list_array, text_function
+from tillhouse.operators.skew import spread_join
 from tillhouse.session import materialize
 
 # One side of a tile holds about this many documents or shingles, whichever is reached first.

@@ -1,35 +1,12 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Choosing documents by a list of ids, without moving their texts if the list is small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import unused_name
-from tillhouse.session import broadcast_if_small, is_small, materialize
-
-_SALTS_PER_PARTITION = 4
-
-
-def spread_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a narrow ``table`` that has few rows per ``key``, splitting hot keys.
-
-    A table that is counted to be small is broadcast. Otherwise the rows are salted by
-    ``spread_by``, and each table row is copied once per salt that its key really has: a rare key
-    is not copied at all, and a hot one reaches every partition. That reads ``rows`` twice, so they
-    should be stored or cheap.
-    """
-    table = materialize(table)
-    if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
-    salt = unused_name(rows, "salt")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.lit(partitions * _SALTS_PER_PARTITION)
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))
-    copies = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(copies, [key, salt], how).drop(salt)
+from tillhouse.operators.columns import unused_name
+from tillhouse.session import broadcast_if_small, materialize
 
 
 def with_ids(docs: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:

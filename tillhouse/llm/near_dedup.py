@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import ids_and_texts
 from tillhouse.llm.crowds import links_in_crowds
 from tillhouse.llm.groups import group_links, with_group
-from tillhouse.llm.joins import spread_join, with_ids, without_ids
+from tillhouse.llm.joins import with_ids, without_ids
 from tillhouse.llm.lsh_forest import Forest, search, sketch
 from tillhouse.llm.workers import Columns, map_batches, text_blocks
+from tillhouse.operators.skew import spread_join
 from tillhouse.session import materialize
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.prefix_sums import with_prefix_sums
+from tillhouse.operators.ordered import count_up_to
 from tillhouse.session import materialize
 
 # What a stored record takes besides its text: an id and a length.
@@ -61,20 +62,7 @@ def write_shards(
     sizes = docs.select(F.col(id_column).alias("id"), record_size(text_column).alias("size"))
     openings = assign_shards(sizes, shards, "id").groupBy("shard").agg(F.min("id").alias("id"))
     cuts = sorted(openings.dropna().collect())
-    passed = _count_up_to([cut["id"] for cut in cuts], F.col(id_column))
+    passed = count_up_to(F.lit([cut["id"] for cut in cuts]), len(cuts), F.col(id_column))
     shard = F.lit([0, *(cut["shard"] for cut in cuts)])[passed]
     placed = docs.withColumn("shard", shard).repartitionById(shards, "shard")
     placed.sortWithinPartitions("shard", id_column).write.partitionBy("shard").parquet(folder)
-
-
-def _count_up_to(ascending: list, value: Column) -> Column:
-    """How many of the listed values are at most ``value``, by binary search; 0 for null."""
-    if not ascending:
-        return F.lit(0)
-    listed = F.lit(ascending)
-    steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(listed, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
