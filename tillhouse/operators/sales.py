@@ -32,7 +32,7 @@ from tillhouse.operators.lookups import (
 )
 from tillhouse.operators.routing import trailing_window, with_reason
 from tillhouse.operators.skew import probe_keys
-from tillhouse.session import max_broadcast_rows
+from tillhouse.session import fits_broadcast
 from tillhouse.specs import MONEY, MONEY_LIMIT
 from tillhouse.tables import FACT_SALES
 
@@ -125,9 +125,11 @@ class _Batch:
     def __init__(self, staged: DataFrame):
         self._ids = staged.select("transaction_id")
         ends = F.array(F.min("transaction_id"), F.max("transaction_id")).alias("ends")
-        self.hot, buckets = probe_keys(staged, _TRANSACTION, ends)
+        size = F.sum(F.octet_length("transaction_id")).alias("size")
+        self.hot, buckets = probe_keys(staged, _TRANSACTION, ends, size)
         self._ends = [end for bucket in buckets for end in bucket.ends if end is not None]
-        self._size = sum(bucket.rows for bucket in buckets)
+        totals = [sum(bucket[name] or 0 for bucket in buckets) for name in ("rows", "size")]
+        self._is_small = fits_broadcast(staged.sparkSession, *totals)
 
     def rank_and_match(
         self, rows: DataFrame, order: Sequence[ColumnOrName], facts: DataFrame | None
@@ -143,7 +145,7 @@ class _Batch:
         lowest, highest = min(self._ends, default=None), max(self._ends, default=None)
         # Tills number their sales upwards, so Parquet statistics rule out most of a long history.
         in_range = facts.where(F.col("transaction_id").between(lowest, highest))
-        if self._size > max_broadcast_rows(facts.sparkSession):
+        if not self._is_small:
             return in_range
         return in_range.join(F.broadcast(self._ids), _TRANSACTION, "left_semi")
 

@@ -42,16 +42,22 @@ def probe_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> tuple
 def spread_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``table`` that has few rows per ``key``, splitting hot keys.
-
-    A table that is counted to be small is broadcast. Otherwise the rows are salted by
-    ``spread_by``, and each table row is copied once per salt that its key really has: a rare key
-    is not copied at all, and a hot one reaches every partition. That reads ``rows`` twice, so they
-    should be stored or cheap.
-    """
+    """Join by broadcast if ``table`` is measured to be small, else by :func:`salted_join`."""
     table = materialize(table)
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has few rows per ``key``, splitting hot keys.
+
+    The rows are salted by ``spread_by``, and each table row is copied once per salt that its key
+    really has: a rare key is not copied at all, and a hot one reaches every partition. That reads
+    ``rows`` twice, so they should be stored or cheap.
+    """
     salt = unused_name(rows, "salt")
     salts = F.lit(shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION)
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))

@@ -14,15 +14,17 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Narrow tables are broadcast up to this many counted rows, and shuffled beyond it.
+# Tables are broadcast up to this many measured rows and bytes, and shuffled beyond either.
 MAX_BROADCAST_ROWS_SETTING = "spark.tillhouse.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -113,18 +115,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def max_broadcast_rows(spark: SparkSession) -> int:
-    """Up to how many narrow rows may be broadcast."""
-    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+def fits_broadcast(spark: SparkSession, rows: int, size: int) -> bool:
+    """Whether so many rows, of so many bytes in all, may be broadcast."""
+    limit = int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    return rows <= limit and size <= MAX_BROADCAST_BYTES
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Count narrow ``rows``, and tell whether they are few enough to broadcast."""
-    return rows.count() <= max_broadcast_rows(rows.sparkSession)
+    """Measure ``rows``, and tell whether they may be broadcast."""
+    row_size = sum(_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
+    count, size = rows.agg(F.count("*"), F.sum(row_size)).first()
+    return fits_broadcast(rows.sparkSession, count, size or 0)
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    word = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, word, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, word)
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return F.coalesce(F.octet_length(value) + word, word)
+    return word
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Narrow ``rows``, marked for broadcast if counting them shows that they are few.
+    """``rows``, marked for broadcast if measuring them shows that they are small.
 
     Spark takes a summary of a huge table to be huge too, and would shuffle the other side of a
     join before learning better. Beyond the limit, the join is left to shuffle.
@@ -133,7 +150,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def control_rows(
-    spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType
+    spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: T.StructType
 ) -> DataFrame:
     """A DataFrame of a handful of bookkeeping rows. Fields that a row leaves out are null."""
     table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
