@@ -60,6 +60,9 @@ def judge_pages(
     the share that they block. A page without a rule is blocked if, after propagation, its host's
     distrust reaches ``min_distrust`` and exceeds its trust.
 
+    The rules become one expression, which suits up to some thousands. Longer lists of hosts can
+    seed :func:`tillhouse.llm.link_graph.propagate` directly, as a table.
+
     The edges are the pages' hyperlinks to other hosts. With ``link_subdomains``, a host and its
     parent domain also count as linking to each other, so a fresh subdomain is not a clean slate.
 
