@@ -1,12 +1,14 @@
 """From raw documents to token ids: filter, clean, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
-Its result is written as Parquet in the shared folder and read back, so a lost executor never
-costs more than part of one stage.
+Its result is written as Parquet and read back, so a lost executor never costs more than part of
+one stage.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.queries import BYTE_RANKS
 from tillhouse.llm.tables import read_table, tokenizer_file, training_labels
 from tillhouse.llm.toxicity import drop_toxic, train_toxicity
-from tillhouse.session import work_folder
+from tillhouse.session import build_session, work_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -91,11 +93,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, and return what the last one wrote."""
-    folder = work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return what the last one wrote.
+
+    Each stage writes a new folder of its own name in ``output``, by default in the shared folder.
+    """
+    folder = output or work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output)
