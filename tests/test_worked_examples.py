@@ -342,9 +342,11 @@ def test_validate_nightly_loads(run):
         (101, "2022-02-01", None, False),
         (102, "2022-03-01", None, True),
     )
+    versions.append({"customer_key": 103, "customer_id": "C2", "record_created_date": "2023-01-01"})
     tables = {"pos_sales": sales, "fact_sales": loaded, "dim_customer": versions}
     assert run("validate_nightly_loads", dim_store=[{}], dim_product=[{}], **tables) == [
         "2022-01-01 0 0 0 0 0 2 False",
+        "2023-01-01 0 0 0 0 0 0 True",
         "2024-01-01 1 1 0 0 0 0 True",
         "2024-01-02 3 0 1 0 0 0 False",
         "2024-01-03 0 2 0 1 1 0 False",

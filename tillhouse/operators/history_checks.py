@@ -41,10 +41,10 @@ def _with_neighbours(dim: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def broken_versions(dim: DataFrame, dimension: Dimension) -> DataFrame:
-    """The versions whose flag contradicts their end, or that start before an earlier one ends."""
-    versions = _with_neighbours(dim, dimension)
-    return versions.where(f"{_FLAG_MISMATCH} OR {_OVERLAP}").select(*dim.columns)
+def mark_broken(dim: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add ``is_broken``: the flag contradicts the end, or an earlier version has not ended yet."""
+    broken = f"({_FLAG_MISMATCH} OR {_OVERLAP}) IS TRUE AS is_broken"
+    return _with_neighbours(dim, dimension).select(*dim.columns, F.expr(broken))
 
 
 def check_scd2(dim: DataFrame, dimension: Dimension) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.operators.columns import union_branches
 from tillhouse.operators.constraints import orphan_facts
-from tillhouse.operators.history_checks import broken_versions
+from tillhouse.operators.history_checks import mark_broken
 from tillhouse.operators.lookups import Dimensions, enrich, star_join
 from tillhouse.operators.sales import valid_sales
 from tillhouse.tables import CUSTOMER
@@ -45,14 +45,13 @@ def night_verdicts(loads: Loads, dims: Dimensions) -> DataFrame:
     staged = loads.staged.withColumn("night", day_of("extract_date"))
     facts = loads.facts.withColumn("night", day_of("load_date"))
     versions = loads.versions.withColumn("night", day_of("record_created_date"))
-    counted = {
-        "staged_rows": staged,
-        "orphan_facts": orphan_facts(facts, dims.by_key(facts)),
-        "broken_versions": broken_versions(versions, CUSTOMER),
-    }
-    parts = [rows.select("night", F.lit(1).alias(name)) for name, rows in counted.items()]
     loadable = star_join(valid_sales(staged), dims, "transaction_date")
-    parts.append(_transaction_faults(loadable, facts, loads.all_facts))
+    parts = [
+        staged.selectExpr("night", "1 AS staged_rows"),
+        _transaction_faults(loadable, facts, loads.all_facts),
+        orphan_facts(facts, dims.by_key(facts)).selectExpr("night", "1 AS orphan_facts"),
+        mark_broken(versions, CUSTOMER).selectExpr("night", "INT(is_broken) AS broken_versions"),
+    ]
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*SIZES, *FAULTS)]
     nights = union_branches(*parts).groupBy("night").agg(*sums)
     return nights.withColumn("passed", F.greatest(*FAULTS) == 0)

@@ -39,7 +39,7 @@ PROCESSED_ITEMS = TableSpec(
 _ITEM_IDS = {
     "pos_sales": {"sale": "transaction_id"},
     "stock_levels": {"stock_day": "snapshot_date"},
-    "crm_customers": {"customer": "customer_id"},
+    "crm_customers": {"customer_record": "customer_id"},
     "order_pages": {"page": "page_url"},
     "supplier_files": {"price_file": "file_name"},
     "master_updates": {"product": "product_row.product_id", "store": "store_row.store_id"},

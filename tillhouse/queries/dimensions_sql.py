@@ -28,7 +28,7 @@ FROM named
 
 LOAD_STORE_DIMENSION = f"""{SHARED},
 winners AS (
-    SELECT * EXCLUDE (update_id) FROM store_records
+    SELECT * EXCLUDE (update_id, received_at) FROM store_records
     QUALIFY update_id = max(update_id) OVER (PARTITION BY store_id))
 SELECT store_id, store_key, {_STORE_ATTRIBUTES}, 'unchanged' AS change_kind
 FROM dim_store ANTI JOIN winners USING (store_id)
