@@ -19,8 +19,8 @@ _LINKS_PER_TASK = 1_000_000
 def group_links(links: DataFrame) -> DataFrame:
     """From links between ``id`` and ``other``, the link of each ``id`` to the lowest in its group.
 
-    Each task first contracts a bounded share of the links, which saves most of the rounds that
-    the distributed search would need.
+    Each task first contracts a bounded share of the links, which saves most of the iterations
+    that the distributed search would need.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

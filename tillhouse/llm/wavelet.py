@@ -1,7 +1,7 @@
 """The file format of a token shard: a compressed wavelet matrix.
 
-See Claude, Navarro and Ordóñez, "The Wavelet Matrix" (2015). The first bit plane holds the highest
-bit of every token. The tokens are then reordered, stably, with the zeros before the ones, and the
+See "The Wavelet Matrix" (Information Systems, 2015). The first bit plane holds the highest bit of
+every token. The tokens are then reordered, stably, with the zeros before the ones, and the
 next plane holds their next bit. Counting ones (rank) follows a token down the planes, and finding
 the n-th one or zero (select) follows it back up. The planes are all that is stored of the tokens.
 
