@@ -66,8 +66,11 @@ def test_no_link_is_lost_in_crowds_around_the_threshold(spark, draw, monkeypatch
     texts = [draw.edited(original, draw.choice([2, 2, 3])) for _ in range(200)] + [original]
     texts += [f"{tight} {draw.text(1)}" for _ in range(60)] + [tight] * 60
     texts += [f"{notice} {draw.text(12)}" for _ in range(80)]
+    assert 90 < len({row[2] for row in by_comparing_all(dict(enumerate(texts)), 5)}) < 160
+    # The original of these is lost, so they are linked only where their edits happen to meet.
+    lost = draw.text(120)
+    texts += [draw.edited(lost, 2) for _ in range(150)]
     expected = by_comparing_all(dict(enumerate(texts)), 5)
-    assert 90 < len({row[2] for row in expected}) < 160
     assert values(find_near_duplicates(documents(spark, texts))) == expected
 
 
@@ -78,6 +81,16 @@ def test_candidates_grow_with_a_crowd_and_not_with_its_square(spark, draw):
     assert 1_999 <= candidates.count() < 3 * 2_000
 
 
+def test_variants_of_one_original_are_settled_without_comparing_them_all(spark, draw, monkeypatch):
+    tiled, cut = [], crowds._tiles
+    monkeypatch.setattr(crowds, "_tiles", lambda rows: tiled.append(cut(rows).count()) or cut(rows))
+    original = draw.text(100)
+    texts = [draw.edited(original, 2 + n % 2) for n in range(600)]
+    texts.insert(300, original)
+    found = find_near_duplicates(documents(spark, texts))
+    assert values(found) == by_comparing_all(dict(enumerate(texts)), 5) and not any(tiled)
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     docs = table(spark, "documents", [(None, "a b"), (7, "a b"), (7, "a b"), (9, "A b")])
     assert values(find_near_duplicates(docs)) == [

@@ -1,12 +1,14 @@
 """Finding, exactly, the links inside crowded regions that the forest's candidates left out.
 
 A document can be like thousands of others and similar enough to only one, which need not be its
-neighbour. Three exact reductions keep the search for such links small:
+neighbour. Four exact reductions keep the search for such links small:
 
 1. A crowd that is one group already needs nothing.
 2. A document can only be linked outside its group if most of its shingles occur outside it. That
    rules out the documents that merely share a notice or a quoted passage.
-3. Two documents of a family's largest group need no comparison.
+3. Those shingles must be enough for a link with the smallest document of its family of crowds.
+   That rules out the variants that were edited too much.
+4. Two documents of a family's largest group need no comparison.
 
 What remains are variants of one text that lie around the threshold. They are compared in tiles of
 bounded size, by matrix products, and a tile returns only enough links to connect its groups.
@@ -53,7 +55,7 @@ def links_in_crowds(
     def compare(tile: pa.Table) -> pa.Table:
         return pa.table(_compare(tile, forest))
 
-    tiles = _tiles(with_group(undecided, families, "family"))
+    tiles = _tiles(_within_reach(with_group(undecided, families, "family"), forest.percent))
     return tiles.groupBy("family", "low", "high").applyInArrow(compare, "id long, other long")
 
 
@@ -83,6 +85,14 @@ def _mostly_shared(suspects: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def _within_reach(documents: DataFrame, percent: int) -> DataFrame:
+    """The documents that would be linked to their family's smallest if it had all they share."""
+    smallest = documents.groupBy("family").agg(F.min("size").alias("smallest"))
+    return spread_join(documents, smallest, "family", "id").where(
+        f"100L * size(shared) >= {percent}L * (BIGINT(size) + smallest - size(shared))"
+    )
+
+
 def _tiles(documents: DataFrame) -> DataFrame:
     """Deal each family into blocks, and copy a block to every tile (``low``, ``high``) it is in.
 

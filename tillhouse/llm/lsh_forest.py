@@ -15,16 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.words import scramble, shingle_sets
 from tillhouse.llm.workers import Columns, map_batches, text_blocks
+from tillhouse.operators.skew import spread_join
 from tillhouse.session import materialize
 
 _TREE_BYTES = 2
 _SHINGLES_AT_ONCE = 1024
-_PARTNERS_IN_A_CROWD = 2
 
 
 @dataclass(frozen=True)
@@ -99,8 +99,8 @@ def search(signatures: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]
     """The candidate pairs (``id``, ``other``), and the members of crowds (``region``, ``id``).
 
     Any two documents that share ``min_depth`` bytes in some tree are a candidate pair, or are in
-    one crowd, or both. Within crowds only each document's closest neighbours are proposed: they
-    tie most of a crowd together cheaply, and the caller settles the rest exactly.
+    one crowd, or both. Within crowds, a document is paired only with its closest neighbour and
+    with the centre. That ties most of a crowd together, and the caller settles the rest exactly.
     """
     labels = F.array(
         *[
@@ -126,11 +126,27 @@ def search(signatures: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]
         .groupBy("id", "other")
         .agg(F.sum("prefix").alias("closeness"), F.max("crowded").alias("crowded"))
     )
-    # A document has fewer than 2 * leaf_size neighbours in each tree, so this window is bounded.
-    closest = Window.partitionBy("id", "crowded").orderBy(F.desc("closeness"), "other")
-    ranked = pairs.withColumn("place", F.row_number().over(closest))
-    candidates = ranked.where(f"NOT crowded OR place <= {_PARTNERS_IN_A_CROWD}")
-    return candidates.select("id", "other"), found.select("region", "id").dropna()
+    neighbours = pairs.where("NOT crowded").select("id", "other")
+    closest = pairs.where("crowded").groupBy("id").agg(_best("other", "closeness"))
+    crowds = found.select("region", "id").dropna()
+    return neighbours.union(closest).union(_to_centres(crowds)).distinct(), crowds
+
+
+def _best(column: str, merit: str) -> Column:
+    return F.max(F.struct(merit, column))[column].alias("other")
+
+
+def _to_centres(crowds: DataFrame) -> DataFrame:
+    """Pair each member with the most central member of its crowds: the one in most crowds.
+
+    Variants of a text are closer to the original than to each other, and only the original is in
+    their region of every tree.
+    """
+    # A document is in one region per tree, which bounds this window.
+    members = materialize(crowds.withColumn("crowds", F.count("*").over(Window.partitionBy("id"))))
+    centres = members.groupBy("region").agg(_best("id", "crowds"), F.max("crowds").alias("reach"))
+    paired = spread_join(members, centres, "region", "id")
+    return paired.groupBy("id").agg(_best("other", "reach")).where("id != other")
 
 
 def _walk(leaves: pa.RecordBatch, forest: Forest) -> Iterator[Columns]:

@@ -15,7 +15,7 @@ from tillhouse.llm.groups import group_links, with_group
 from tillhouse.llm.joins import with_ids, without_ids
 from tillhouse.llm.lsh_forest import Forest, search, sketch
 from tillhouse.llm.workers import Columns, map_batches, text_blocks
-from tillhouse.operators.skew import spread_join
+from tillhouse.operators.skew import salted_join, spread_join
 from tillhouse.session import materialize
 
 
@@ -80,7 +80,7 @@ def _link(signatures: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """The candidate pairs that are similar enough. An id is in a bounded number of them."""
+    """The candidate pairs that are similar enough. Only an ``other`` can be in very many."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_blocks(batches):
@@ -93,5 +93,5 @@ def _confirm(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataFra
             linked = block.filter(forest.links(*np.transpose(sizes)))
             yield {"id": linked["id"], "other": linked["other"]}
 
-    pairs = candidates.join(texts, "id").join(texts.toDF("other", "other_text"), "other")
-    return map_batches(pairs, compare, "id long, other long")
+    with_other = salted_join(candidates, texts.toDF("other", "other_text"), "other", "id")
+    return map_batches(with_other.join(texts, "id"), compare, "id long, other long")
