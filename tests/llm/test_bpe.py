@@ -1,6 +1,7 @@
 import hashlib
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.support import documents, sample_rows, table
 from tests.support import values
 from tillhouse.llm.bpe import Vocabulary, decode_documents, encode_documents
+from tillhouse.llm.byte_split import SPLIT_PATTERN, split_texts
 from tillhouse.llm.queries import BYTE_RANKS, bpe_round_trip
 from tillhouse.llm.tables import tokenizer_file
 
@@ -31,6 +33,17 @@ def library_encoder(vocabulary):
     ).encode_ordinary
 
 
+PIECES = st.sampled_from([*"''  \n\xa0\x1cstrevmldé1½.😀", "'re", "'ll"])
+
+
+@settings(deadline=None, max_examples=2_000)
+@given(st.lists(st.lists(PIECES).map("".join) | st.text(), max_size=4))
+def test_texts_are_split_as_the_pattern_splits_them(texts):
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert split_texts(texts).to_pylist() == expected
+    assert split_texts(texts, f"(?:{SPLIT_PATTERN})").to_pylist() == expected
+
+
 @settings(deadline=None, max_examples=150)
 @given(
     merges=st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),

@@ -18,13 +18,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.byte_split import SPLIT_PATTERN, split_texts
 from tillhouse.llm.columns import text_of
 from tillhouse.llm.workers import (
     BLOCK_BYTES,
+    Columns,
     block_slices,
     join_lists,
     list_array,
@@ -36,9 +37,6 @@ from tillhouse.llm.workers import (
 from tillhouse.operators.columns import unused_name
 from tillhouse.session import materialize
 
-# Cuts a text into the words within which merges apply.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 DEFAULT_LEXICON_BYTES = 8 << 20
 
 _ENCODING_BLOCK_BYTES = 4 << 20
@@ -207,8 +205,15 @@ def _build_lexicon(texts: DataFrame, vocabulary: Vocabulary, budget: int) -> pa.
 
     Words are admitted by whole classes of frequency, so no global sort is needed to choose them.
     """
-    words = F.regexp_extract_all("text", F.lit(vocabulary.pattern), 0)
-    counted = texts.select(F.explode(words).alias("text")).groupBy("text").count()
+    pattern = vocabulary.pattern
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in text_blocks(batches, _ENCODING_BLOCK_BYTES):
+            tally = split_texts(block["text"].to_pylist(), pattern).flatten().value_counts()
+            yield {"text": tally.field("values"), "count": tally.field("counts")}
+
+    per_block = map_batches(texts, count, "text string, count long")
+    counted = per_block.groupBy("text").agg(F.sum("count").alias("count"))
     repeated = materialize(
         counted.where("count > 1").selectExpr("text", "floor(4 * log2(count)) AS frequency")
     )
@@ -219,7 +224,7 @@ def _build_lexicon(texts: DataFrame, vocabulary: Vocabulary, budget: int) -> pa.
             admitted.append(frequency)
             budget -= size
 
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_blocks(batches):
             yield {"text": block["text"], "ids": vocabulary.encode_words(block["text"].to_pylist())}
 
@@ -232,9 +237,8 @@ def _build_lexicon(texts: DataFrame, vocabulary: Vocabulary, budget: int) -> pa.
 def _encode_block(
     texts: list[str], vocabulary: Vocabulary, lexicon: pa.RecordBatch
 ) -> pa.ListArray:
-    split = regex.compile(vocabulary.pattern).findall
-    per_text = [pa.array(split(text), pa.string()) for text in texts]
-    words = pa.concat_arrays(per_text).dictionary_encode()
+    per_text = split_texts(texts, vocabulary.pattern)
+    words = per_text.flatten().dictionary_encode()
 
     # The block's words are the smaller side, so the lexicon is looked up in them.
     places = pc.index_in(lexicon["text"], words.dictionary)
@@ -243,4 +247,4 @@ def _encode_block(
     replayed = vocabulary.encode_words(words.dictionary.take(rare).to_pylist())
     known = lexicon["ids"].filter(places.is_valid()).cast(replayed.type)
     ids = pa.concat_arrays([known, replayed]).take(np.argsort(np.concatenate([listed, rare])))
-    return join_lists(ids.take(words.indices), [len(each) for each in per_text])
+    return join_lists(ids.take(words.indices), per_text.value_lengths().to_numpy())
