@@ -15,13 +15,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillhouse.operators.calendar import Calendar, build_date_dim
 from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.skew import MIN_HOT_ROWS_SETTING
+from tillhouse.session import MAX_BROADCAST_ROWS_SETTING
 from tillhouse.sources.landing import LANDED_SCHEMAS
 
 RUN = datetime(2024, 1, 15, 2)
 NEXT_RUN = datetime(2024, 1, 16, 2)
 
-# Makes small data take the paths of large data: hot keys are split and partitions stay apart.
-AS_IF_LARGE = {MIN_HOT_ROWS_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Makes small data take the paths of large data: hot keys are split, nothing measures as small,
+# and partitions stay apart.
+AS_IF_LARGE = {
+    MIN_HOT_ROWS_SETTING: "1",
+    MAX_BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _PERSON = {"email": "ann@example.com", "phone": "555-010-0001", "loyalty_tier": "Plus"}
 

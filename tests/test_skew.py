@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings, values
-from tillhouse.operators.ordered import MeasuredRanges
+from tillhouse.operators.ordered import MeasuredRanges, count_up_to
 from tillhouse.operators.skew import spread_join
 from tillhouse.session import MAX_BROADCAST_ROWS_SETTING, store
 
@@ -25,9 +25,17 @@ def test_a_hot_key_is_joined_in_every_partition(spark):
         assert largest_task(joined) < 6_000
 
 
-def test_measured_ranges_number_a_hot_day_in_order_and_in_even_tasks(spark):
-    rows = store(spark.range(70_000).selectExpr("INT(least(id, 9)) AS day", "md5(string(id)) name"))
+@pytest.mark.parametrize("day", ["least(id, 9)", "pmod(id, 50)"], ids=["a hot day", "even days"])
+def test_measured_ranges_number_rows_in_order_and_in_even_tasks(spark, day):
+    rows = store(spark.range(70_000).selectExpr(f"INT({day}) AS day", "md5(string(id)) AS name"))
     numbered = MeasuredRanges(rows, ["day", "name"]).number(rows.repartition(3), "key", start=5)
     found = values(numbered, "day", "name", "key")
     assert [key for _, _, key in found] == list(range(5, 70_005))
     assert largest_task(numbered) < 25_000
+
+
+@pytest.mark.parametrize("length", [0, 1, 31, 32, 100])
+def test_bisection_counts_the_values_up_to_a_bound(spark, length):
+    counted = count_up_to(F.lit(list(range(1, 2 * length, 2))), length, F.col("id"))
+    found = values(spark.range(2 * length + 3).select("id", counted.alias("n")))
+    assert found == [(n, min((n + 1) // 2, length)) for n in range(2 * length + 3)]

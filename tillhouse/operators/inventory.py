@@ -6,7 +6,7 @@ Windows here run over one row per day of a single store and product, so the cale
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,13 +47,6 @@ def snapshot_days(stock: DataFrame) -> set[date]:
     return {day for (day,) in stock.select("snapshot_date").dropna().distinct().collect()}
 
 
-def supply_days(stock: DataFrame) -> list[date]:
-    """The days whose sales enter the days of supply of some count."""
-    spans = [timedelta(days=back) for back in range(SUPPLY_WINDOW_DAYS)]
-    days = snapshot_days(stock)
-    return sorted({day - min(span, day - date.min) for day in days for span in spans})
-
-
 def whole_days(stock: DataFrame, touched: DataFrame) -> DataFrame:
     """All counts of each day that has a count in ``touched``. The filter reaches the scan."""
     return stock.where(F.col("snapshot_date").isin(sorted(snapshot_days(touched))))
@@ -99,6 +92,13 @@ def with_days_of_supply(
     )
 
 
+def _in_supply_windows(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """The sales of the days that some snapshot looks back on. The calendar bounds those days."""
+    window = f"sequence(date_sub(snapshot_date, {SUPPLY_WINDOW_DAYS - 1}), snapshot_date)"
+    days = stock.select("snapshot_date").distinct().selectExpr(f"explode({window}) AS _day")
+    return sales.join(F.broadcast(days), day_of("transaction_date") == F.col("_day"), "left_semi")
+
+
 def screen_stock(stock: DataFrame, dims: Dimensions, sales: DataFrame | None = None) -> DataFrame:
     """The last count of each position and day with keys and measures.
 
@@ -106,8 +106,7 @@ def screen_stock(stock: DataFrame, dims: Dimensions, sales: DataFrame | None = N
     """
     counts = _checked_counts(stock)
     if sales is not None:
-        relevant = sales.where(day_of("transaction_date").isin(supply_days(stock)))
-        counts = with_days_of_supply(counts, relevant)
+        counts = with_days_of_supply(counts, _in_supply_windows(sales, stock))
     keyed = lookup_required_keys(counts, dims, "snapshot_date", product=["unit_cost"])
     valued = keyed.withColumn("inventory_value", F.expr("quantity_on_hand * unit_cost"))
     too_large = {"amount_out_of_range": F.abs("inventory_value") >= MONEY_LIMIT}

@@ -7,7 +7,9 @@ cuts.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ Named = Mapping[str, Column]
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _POSITION_BITS = 33
 
-_MIN_ROWS_PER_RANGE = 20_000
+_MIN_ROWS_PER_RANGE = 10_000
 _SAMPLES_PER_RANGE = 100
+_MAX_BRANCHES = 32
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -51,44 +54,84 @@ def _range_shift(sizes: Mapping[int, int], start: int) -> Column:
 
 
 def count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many of an array's ``length`` ascending values are at most ``value``, by bisection."""
+    """How many of a constant array's ``length`` ascending values are at most ``value``.
+
+    The bisection of a short array is spelt out as branches, which Spark compiles. That of a long
+    one would be too much code, and runs as a loop.
+    """
+
+    def branches(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        above = F.when(ascending[middle] <= value, branches(middle + 1, high))
+        return above.otherwise(branches(low, middle))
 
     def advance(count: Column, step: Column) -> Column:
         return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
 
+    if length < _MAX_BRANCHES:
+        return branches(0, length)
     steps = [1 << bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance) if steps else F.lit(0)
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 class MeasuredRanges:
     """Ranges of stored rows, cut and counted from a read of their ``order`` columns alone.
 
     Knowing the counts beforehand, :meth:`number` needs one shuffle and, unlike
-    :func:`number_rows`, no further copy of the rows.
+    :func:`number_rows`, no further copy of the rows. The order starts with a day. Ranges end
+    with a day where that balances them, and otherwise where a sample says.
+
+    Attributes:
+        days: the days that have rows, ascending.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str]):
         self._order = list(order)
-        keys, total = rows.select(*order), rows.count()
+        counted = rows.groupBy(order[0]).count().collect()
+        per_day = dict(sorted(counted, key=lambda row: (row[0] is not None, row[0])))
+        self.days, total = list(per_day), sum(per_day.values())
         self._count = min(total // _MIN_ROWS_PER_RANGE + 1, shuffle_partitions(rows.sparkSession))
-        self._range, self._sizes = F.lit(0), {0: total}
-        if self._count > 1:
-            sample = keys.sample(min(self._count * _SAMPLES_PER_RANGE / total, 1.0), seed=0)
-            cut = f"n -> sampled[BIGINT(n) * size(sampled) DIV {self._count}]"
-            (cuts,) = (
-                sample.agg(F.sort_array(F.collect_list(packed(order))).alias("sampled"))
-                .selectExpr(f"to_json(transform(sequence(1, {self._count - 1}), {cut}))")
-                .first()
-            )
-            ascending = F.from_json(F.lit(cuts), ArrayType(keys.schema))
-            self._range = count_up_to(ascending, self._count - 1, packed(order))
-            self._sizes = dict(keys.groupBy(self._range).count().collect())
+        if max(per_day.values(), default=0) * self._count <= total:
+            self._cut_between_days(per_day, total)
+        else:
+            self._cut_by_sample(rows.select(*order), total)
+
+    def _cut_between_days(self, per_day: Mapping[Any, int], total: int) -> None:
+        sizes, first_days = Counter(), {}
+        for day, count in per_day.items():
+            index = sizes.total() * self._count // total
+            first_days.setdefault(index, day)
+            sizes[index] += count
+        cuts = list(first_days.values())[1:]
+        self._range = count_up_to(F.lit(cuts), len(cuts), F.col(self._order[0]))
+        self._sizes = dict(enumerate(sizes.values()))
+
+    def _cut_by_sample(self, keys: DataFrame, total: int) -> None:
+        sample = keys.sample(min(self._count * _SAMPLES_PER_RANGE / total, 1.0), seed=0)
+        cut = f"n -> sampled[BIGINT(n) * size(sampled) DIV {self._count}]"
+        (cuts,) = (
+            sample.agg(F.sort_array(F.collect_list(packed(self._order))).alias("sampled"))
+            .selectExpr(f"to_json(transform(sequence(1, {self._count - 1}), {cut}))")
+            .first()
+        )
+        ascending = F.from_json(F.lit(cuts), ArrayType(keys.schema))
+        self._range = count_up_to(ascending, self._count - 1, packed(self._order))
+        self._sizes = dict(keys.groupBy(self._range).count().collect())
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the measured rows, which may have gained columns, into a partition per range."""
+        return self._placed(rows).drop("_range")
 
     def number(self, rows: DataFrame, name: str, start: int = 1) -> DataFrame:
-        """Sort the measured rows, which may have gained columns, and number them from ``start``."""
-        placed = rows.withColumn("_range", self._range).repartitionById(self._count, "_range")
+        """Arrange and sort the measured rows, and number them from ``start``."""
+        ordered = self._placed(rows).sortWithinPartitions(*self._order)
         number = F.monotonically_increasing_id() + _range_shift(self._sizes, start)
-        return placed.sortWithinPartitions(*self._order).withColumn(name, number).drop("_range")
+        return ordered.withColumn(name, number).drop("_range")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_range", self._range).repartitionById(self._count, "_range")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.money import or_zero, ratio, totals
 from tillhouse.functions.rules import first_that_applies
+from tillhouse.operators.columns import union_branches
 from tillhouse.operators.lookups import current_members, enrich
 from tillhouse.operators.point_in_time import with_version_at
 from tillhouse.operators.statistics import DISTINCT_SKETCH_BITS
@@ -55,11 +56,17 @@ def _per_member(
 
 
 def daily_store_totals(facts: DataFrame) -> DataFrame:
-    """Facts, distinct transactions and sums per day and store key."""
-    count, *sums = _measures(facts)
-    return facts.groupBy(sale_day(), "store_key").agg(
-        count, F.count_distinct("transaction_id").alias("transactions"), *sums
-    )
+    """Facts, distinct transactions and sums per day and store key.
+
+    Counted in the same aggregation as the sums, each transaction would carry them all through
+    its shuffle.
+    """
+    by = [sale_day(), "store_key"]
+    distinct = facts.groupBy(*by).agg(F.count_distinct("transaction_id").alias("transactions"))
+    both = union_branches(sales_summary(facts, by), distinct)
+    count, *sums = _measures(both)
+    transactions = F.sum("transactions").alias("transactions")
+    return both.groupBy("sale_day", "store_key").agg(count, transactions, *sums)
 
 
 def name_stores(rows: DataFrame, dim_store: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.calendar import Calendar
 from tillhouse.operators.columns import conform
 from tillhouse.operators.increments import BEGINNING_OF_TIME
-from tillhouse.operators.skew import in_ranges
+from tillhouse.operators.ordered import MeasuredRanges
 from tillhouse.plans.bookmarks import Watermarks
 from tillhouse.plans.dimensions import load_calendar
 from tillhouse.session import run_together
@@ -46,7 +46,8 @@ def import_tables(warehouse: Warehouse, inherited: Mapping[TableSpec, DataFrame]
 
 def _import(table: StoredTable, rows: DataFrame) -> None:
     if not table.exists() or table.read().isEmpty():
-        table.replace(in_ranges(rows, table.spec.layout) if table.spec.layout else rows)
+        layout = table.spec.layout
+        table.replace(MeasuredRanges(rows, layout).arrange(rows) if layout else rows)
 
 
 def add_unknown_customer(warehouse: Warehouse) -> None:

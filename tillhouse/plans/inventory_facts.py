@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key_of, moment
 from tillhouse.operators.columns import conform
-from tillhouse.operators.inventory import screen_stock, supply_days, whole_days
-from tillhouse.operators.keys import assign_keys
+from tillhouse.operators.inventory import (
+    SUPPLY_WINDOW_DAYS,
+    screen_stock,
+    snapshot_days,
+    whole_days,
+)
 from tillhouse.operators.lookups import Dimensions
+from tillhouse.operators.ordered import MeasuredRanges
 from tillhouse.operators.routing import Split, split_by_reason
 from tillhouse.operators.sales import daily_units
-from tillhouse.session import materialize
-from tillhouse.sources.warehouse import Warehouse, batch_label
+from tillhouse.plans.facts import next_key, write_facts
+from tillhouse.session import materialize, run_together
+from tillhouse.sources.warehouse import StoredTable, Warehouse, batch_label
 from tillhouse.tables import FACT_INVENTORY
 
 
@@ -24,9 +31,11 @@ def days_touched_since(stock: DataFrame, since: datetime) -> DataFrame:
     return whole_days(stock, stock.where(F.col("extract_date") >= moment(since)))
 
 
-def units_sold(facts: DataFrame, dims: Dimensions, stock: DataFrame) -> DataFrame:
-    """The sales that bear on the counts' days of supply, read from the facts and summed by day."""
-    recent = facts.where(F.col("date_key").isin([date_key_of(day) for day in supply_days(stock)]))
+def units_sold(facts: DataFrame, dims: Dimensions, stock_days: Collection[date]) -> DataFrame:
+    """The sales that bear on those days' days of supply, read from the facts and summed by day."""
+    spans = [timedelta(days=back) for back in range(SUPPLY_WINDOW_DAYS)]
+    days = {day - min(span, day - date.min) for day in stock_days for span in spans}
+    recent = facts.where(F.col("date_key").isin(sorted(map(date_key_of, days))))
     return (
         daily_units(recent, "store_key", "product_key")
         .join(dims.store.select("store_key", "store_id"), "store_key")
@@ -47,16 +56,16 @@ def load_inventory(
     ``stock`` must hold all counts of its days. Days of supply are computed if ``sales`` are given.
     """
     table = warehouse.table(FACT_INVENTORY)
-    screened = materialize(screen_stock(stock, dims, sales))
+    screened, first_key = run_together(
+        table.spark, lambda: materialize(screen_stock(stock, dims, sales)), lambda: next_key(table)
+    )
 
     def load(accepted: DataFrame) -> DataFrame:
-        rows = conform(accepted, FACT_INVENTORY, run_ts)
-        existing = table.with_highest(table.read(), "inventory_key")
-        facts = assign_keys(rows, existing, "inventory_key", FACT_INVENTORY.layout)
-        if table.exists():
-            by_day = screened.groupBy("snapshot_date").agg(F.expr("any(reason IS NULL) AS usable"))
-            table.empty_partitions(day for day, usable in by_day.collect() if not usable)
-        table.replace_partitions(facts)
+        is_reload, rows = table.exists(), conform(accepted, FACT_INVENTORY, run_ts)
+        ranges = MeasuredRanges(accepted, FACT_INVENTORY.layout)
+        facts = write_facts(table, rows, ranges, first_key, StoredTable.replace_partitions)
+        if is_reload:
+            table.empty_partitions(snapshot_days(stock) - snapshot_days(facts))
         return facts
 
     accepted, rejected = split_by_reason(screened)

@@ -70,9 +70,12 @@ def refresh_statistics(warehouse: Warehouse, spec: TableSpec) -> None:
     if not statistics.exists() or "files" not in statistics.read().columns:
         statistics.replace(measure(facts))
         return
-    kept = statistics.read().where(F.col("files") == current)
-    unchanged = [value for (value,) in kept.select("partition_value").collect()]
-    statistics.replace(kept.unionByName(measure(facts.where(~F.col(partition).isin(unchanged)))))
+    stored = statistics.read()
+    measured = dict(stored.selectExpr("string(partition_value)", "files").collect())
+    if measured != prints:
+        changed = ~print_of(partition, measured).eqNullSafe(print_of(partition, prints))
+        kept = stored.where(F.col("files") == current)
+        statistics.replace(kept.unionByName(measure(facts.where(changed))))
 
 
 def read_statistics(warehouse: Warehouse, spec: TableSpec) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from tillhouse.operators.columns import apply_defaults
 from tillhouse.operators.constraints import orphan_facts
 from tillhouse.operators.customers import CLEANSED_CUSTOMER, screen_newest
 from tillhouse.operators.history import scd2_apply
-from tillhouse.operators.inventory import whole_days
+from tillhouse.operators.inventory import snapshot_days
 from tillhouse.operators.lookups import Dimensions, mark_known, new_members
 from tillhouse.plans import arrivals, cleansing, dimensions, extracts
 from tillhouse.plans.audit import BatchLog, Step, record_issues
@@ -156,6 +156,7 @@ class _Night:
         given = sources.given()
         self.new = {source: self._unread(source, given[source], lookback) for source in given}
         self.delivered = dict(self.new)
+        self.stock_days: list[date] = []
         self.deleted_customers: DataFrame | None = None
         self.offered: DataFrame | None = None
         self.extracted: dict[str, extracts.Extract] = {}
@@ -183,11 +184,19 @@ class _Night:
         self.delivered["crm_customers"] = records
 
     def extract_steps(self) -> dict[str, Step]:
-        return {f"extract_{source}": partial(self._extract, source) for source in self.delivered}
+        steps = {f"extract_{source}": partial(self._extract, source) for source in self.delivered}
+        steps["add_unknown_customer"] = lambda: add_unknown_customer(self.warehouse)
+        if "crm_customers" in self.delivered:
+            steps["cleanse_customers"] = lambda: cleansing.load_cleansed_customers(
+                self.warehouse, self.delivered["crm_customers"], self.run_ts, screen_newest
+            ).count()
+        return steps
 
     def _extract(self, source: str) -> int:
         if source == "stock_levels":
-            self.delivered[source] = whole_days(self.sources.stock_levels, self.new[source])
+            self.stock_days = sorted(snapshot_days(self.new[source]))
+            whole_days = F.col("snapshot_date").isin(self.stock_days)
+            self.delivered[source] = self.sources.stock_levels.where(whole_days)
         rows = self.delivered[source]
         read, self.reached[source] = arrivals.measure_arrivals(source, rows, self.run_ts)
         if source not in _STAGERS:
@@ -205,8 +214,11 @@ class _Night:
         steps = {
             "log_extracts": lambda: extracts.record_extracts(warehouse, done, run_ts),
             "load_calendar": lambda: dimensions.load_calendar(warehouse, self.calendar).count(),
-            "load_customers": self._load_customers,
         }
+        if self.new:
+            steps["record_items"] = lambda: arrivals.record_processed(warehouse, self.new, run_ts)
+        if "crm_customers" in self.delivered:
+            steps["load_customers"] = self._load_customers
         if updates is not None:
             steps["load_stores"] = lambda: dimensions.load_stores(
                 warehouse, warehouse.read(DIM_STORE), updates, run_ts
@@ -221,19 +233,10 @@ class _Night:
         return steps
 
     def _load_customers(self) -> int:
-        warehouse, run_ts = self.warehouse, self.run_ts
-        records = self.delivered.get("crm_customers")
-        if records is None:
-            add_unknown_customer(warehouse)
-            return 0
-        cleansed, _ = run_together(
-            warehouse.spark,
-            lambda: cleansing.load_cleansed_customers(warehouse, records, run_ts, screen_newest),
-            lambda: add_unknown_customer(warehouse),
-        )
-        dim, deleted = warehouse.read(DIM_CUSTOMER), self.deleted_customers
-        revision = scd2_apply(dim, cleansed, CLEANSED_CUSTOMER, run_ts, deleted=deleted)
-        warehouse.table(DIM_CUSTOMER).replace(revision.dimension)
+        dim, cleansed = map(self.warehouse.read, (DIM_CUSTOMER, cleansing.CLEANSED_CUSTOMERS))
+        deleted = self.deleted_customers
+        revision = scd2_apply(dim, cleansed, CLEANSED_CUSTOMER, self.run_ts, deleted=deleted)
+        self.warehouse.table(DIM_CUSTOMER).replace(revision.dimension)
         return revision.opened.count()
 
     def fact_steps(self) -> dict[str, Step]:
@@ -253,8 +256,6 @@ class _Night:
             inspections["stock_levels"] = quality.inspect_stock(self._counts(), members)
         if inspections:
             steps["log_issues"] = lambda: record_issues(warehouse, inspections, run_ts)
-        if self.new:
-            steps["record_items"] = lambda: arrivals.record_processed(warehouse, self.new, run_ts)
         return steps
 
     def _merge_sales(self, sales: DataFrame, dims: Dimensions) -> int:
@@ -289,7 +290,7 @@ class _Night:
 
     def _load_inventory(self) -> int:
         stock, dims = self._counts(), self.warehouse.dimensions()
-        sales = units_sold(self.warehouse.read(FACT_SALES), dims, stock)
+        sales = units_sold(self.warehouse.read(FACT_SALES), dims, self.stock_days)
         facts = load_inventory(self.warehouse, stock, dims, self.run_ts, sales)
         orphans = orphan_facts(facts, dims.by_key(facts))
         loaded, broken = run_together(self.warehouse.spark, facts.count, orphans.count)

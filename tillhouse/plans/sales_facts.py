@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.errors import DataError
 from tillhouse.operators.columns import union_branches
 from tillhouse.operators.constraints import missing_value_rules
-from tillhouse.operators.keys import highest_key
 from tillhouse.operators.lookups import Dimensions, missing_key_rules, new_members
 from tillhouse.operators.ordered import MeasuredRanges
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
 from tillhouse.operators.sales import FACT_ORDER, screen_for_flow, screen_for_merge, to_facts
+from tillhouse.plans.facts import Write, next_key, write_facts
 from tillhouse.plans.maintenance import refresh_statistics
-from tillhouse.session import materialize, run_together, store
+from tillhouse.session import is_small, materialize, run_together, store
 from tillhouse.sources.flat_files import write_rejects
 from tillhouse.sources.warehouse import StoredTable, Warehouse, batch_label
 from tillhouse.specs import TableSpec
@@ -30,38 +30,42 @@ WAITING_SALES = TableSpec(
 
 
 def _settle(screened: DataFrame, staged: DataFrame) -> Split:
-    """Store screened rows once, in a part for each output. Rejects keep their staged columns."""
+    """Store screened rows once, in a part for each output. Rejects keep their staged columns.
+
+    A small batch, such as a stream's, is only checkpointed: that is quicker and leaves no folder.
+    """
     checked = with_reason(screened, missing_value_rules(screened, FACT_SALES))
-    stored = store(checked.withColumn("rejected", F.isnotnull("reason").cast("int")), "rejected")
+    rejected, for_facts = F.isnotnull("reason"), {*FACT_SALES.columns, "customer_id"}
+    spare = {name: F.when(rejected, F.col(name)) for name in set(checked.columns) - for_facts}
+    routed = checked.withColumns({**spare, "rejected": rejected.cast("int")})
+    small_batch = is_small(staged.select("extract_date"))
+    stored = materialize(routed) if small_batch else store(routed, "rejected")
     return Split(
         stored.where("rejected = 0").drop("reason", "rejected"),
         stored.where("rejected = 1").select(*staged.columns, "reason"),
     )
 
 
-def _write_facts(
-    warehouse: Warehouse,
-    split: Split,
-    dims: Dimensions,
-    existing: DataFrame,
-    run_ts: datetime,
-    write: Callable[[StoredTable, DataFrame], StoredTable],
-    batch: str | None = None,
-) -> DataFrame:
-    table = warehouse.table(FACT_SALES)
-
-    def load(accepted: DataFrame) -> DataFrame:
-        highest, ranges, days = run_together(
-            warehouse.spark,
-            lambda: highest_key(table.with_highest(existing, "sales_key"), "sales_key"),
-            lambda: MeasuredRanges(accepted, FACT_ORDER),
-            accepted.select("date_key").distinct().collect,
+class _Load:
+    """Screened sales, stored and ready to be written as facts."""
+
+    def __init__(self, warehouse: Warehouse, screened: DataFrame, staged: DataFrame):
+        self._warehouse, self._table = warehouse, warehouse.table(FACT_SALES)
+        self.split, self._first_key = run_together(
+            warehouse.spark, lambda: _settle(screened, staged), lambda: next_key(self._table)
         )
-        write(table, ranges.number(to_facts(accepted, dims, run_ts), "sales_key", highest + 1))
-        on_those_days = F.col("date_key").isin([day for (day,) in days])
-        return table.read().where(on_those_days & (F.col("sales_key") > highest))
 
-    return warehouse.load_split(split, FACT_SALES.name, batch or batch_label(run_ts), load)
+    def write(
+        self, dims: Dimensions, run_ts: datetime, write: Write, batch: str | None = None
+    ) -> DataFrame:
+        """Write the facts and quarantine the rejects; return the facts."""
+
+        def load(accepted: DataFrame) -> DataFrame:
+            ranges, facts = MeasuredRanges(accepted, FACT_ORDER), to_facts(accepted, dims, run_ts)
+            return write_facts(self._table, facts, ranges, self._first_key, write)
+
+        batch = batch or batch_label(run_ts)
+        return self._warehouse.load_split(self.split, FACT_SALES.name, batch, load)
 
 
 def append_new_sales(
@@ -77,9 +81,8 @@ def append_new_sales(
     The table itself is the record of what is loaded, so a rerun adds only what a stopped attempt
     left undone. Rows that are left out go to quarantine with their reason.
     """
-    existing = warehouse.read(FACT_SALES)
-    split = _settle(screen(staged, existing, dims), staged)
-    return _write_facts(warehouse, split, dims, existing, run_ts, StoredTable.append, batch)
+    load = _Load(warehouse, screen(staged, warehouse.read(FACT_SALES), dims), staged)
+    return load.write(dims, run_ts, StoredTable.append, batch)
 
 
 def with_waiting_sales(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -107,8 +110,17 @@ def hold_waiting_sales(
 def merge_sales(
     warehouse: Warehouse, staged: DataFrame, dims: Dimensions, run_ts: datetime
 ) -> DataFrame:
-    """The incremental load: append the new sales, refresh statistics and return the new facts."""
-    facts = append_new_sales(warehouse, staged, dims, run_ts)
+    """The incremental load: append the new sales, refresh statistics and return the new facts.
+
+    Statistics that an import or a stream left behind are caught up while the sales are screened.
+    """
+    existing = warehouse.read(FACT_SALES)
+    load, _ = run_together(
+        warehouse.spark,
+        lambda: _Load(warehouse, screen_for_merge(staged, existing, dims), staged),
+        lambda: refresh_statistics(warehouse, FACT_SALES),
+    )
+    facts = load.write(dims, run_ts, StoredTable.append)
     refresh_statistics(warehouse, FACT_SALES)
     return facts
 
@@ -117,9 +129,8 @@ def reload_sales(
     warehouse: Warehouse, staged: DataFrame, dims: Dimensions, run_ts: datetime
 ) -> DataFrame:
     """Replace all facts by those of ``staged``. Until that succeeds, readers see the old ones."""
-    split = _settle(screen_for_merge(staged, None, dims), staged)
-    existing = warehouse.read(FACT_SALES)
-    facts = _write_facts(warehouse, split, dims, existing, run_ts, StoredTable.replace)
+    load = _Load(warehouse, screen_for_merge(staged, None, dims), staged)
+    facts = load.write(dims, run_ts, StoredTable.replace)
     refresh_statistics(warehouse, FACT_SALES)
     return facts
 
@@ -131,9 +142,8 @@ def restate_sales_days(
 
     ``staged`` must hold those days whole, and both days of a sale that has moved.
     """
-    split = _settle(screen_for_merge(staged, None, dims), staged)
-    existing = warehouse.read(FACT_SALES)
-    return _write_facts(warehouse, split, dims, existing, run_ts, StoredTable.replace_partitions)
+    load = _Load(warehouse, screen_for_merge(staged, None, dims), staged)
+    return load.write(dims, run_ts, StoredTable.replace_partitions)
 
 
 def load_recent_sales(
@@ -149,16 +159,15 @@ def load_recent_sales(
     Invalid sales go to a flat file for the run date. Rows that miss a lookup go to quarantine
     with them or, with ``fail_on_miss``, stop the load before anything is written.
     """
-    split = _settle(screen_for_flow(staged, dims, run_ts), staged)
+    load = _Load(warehouse, screen_for_flow(staged, dims, run_ts), staged)
     is_miss = F.col("reason").isin(*missing_key_rules())
-    if fail_on_miss and (miss := split.rejected.where(is_miss).first()):
+    if fail_on_miss and (miss := load.split.rejected.where(is_miss).first()):
         raise DataError(f"Transaction {miss.transaction_id}: {miss.reason}")
     folder = warehouse.error_folder("invalid_sales")
-    existing = warehouse.read(FACT_SALES)
     facts, _ = run_together(
         warehouse.spark,
-        lambda: _write_facts(warehouse, split, dims, existing, run_ts, StoredTable.append),
-        lambda: write_rejects(split.rejected.where(~is_miss), folder, run_ts.date()),
+        lambda: load.write(dims, run_ts, StoredTable.append),
+        lambda: write_rejects(load.split.rejected.where(~is_miss), folder, run_ts.date()),
     )
     return facts
 

@@ -28,6 +28,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -38,6 +39,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_POOL_PROPERTY = "spark.scheduler.pool"
+
 _folder_lock = threading.Lock()
 
 
@@ -161,9 +164,20 @@ def control_rows(
 def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 
-    All tasks end before the first failure is raised, so none is still writing afterwards.
+    All tasks end before the first failure is raised, so none is still writing afterwards. Under
+    Spark's fair scheduler they share the cores, and a small job does not queue behind a large one.
     """
+    context = spark.sparkContext
+
+    def in_own_pool(number: int) -> Any:
+        parent = context.getLocalProperty(_POOL_PROPERTY) or "tillhouse"
+        context.setLocalProperty(_POOL_PROPERTY, f"{parent}.{number}")
+        return tasks[number]()
+
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
         # Each wrapper takes its own copy of the job group and other properties; none is shared.
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [
+            pool.submit(inheritable_thread_target(spark)(in_own_pool), number)
+            for number in range(len(tasks))
+        ]
     return [future.result() for future in futures]

@@ -9,14 +9,21 @@ from pyspark.sql import SparkSession
 # By default a file stream silently skips a file that is dated a week before the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_QUICK_TO_LIST = ("file:", "hdfs:")
+_PATHS_LISTED_DIRECTLY = 1_000
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """Has Spark list files with one task per core.
 
-    By default it starts a task per path, up to 10,000, and that takes longer than the listing.
+def listing_settings(spark: SparkSession, location: str | None = None) -> dict[str, int]:
+    """Has Spark list files with one task per core, or with none where listing is quick.
+
+    By default it starts a task per path, from 32 paths on and up to 10,000, and that takes longer
+    than the listing.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {f"{discovery}.parallelism": spark.sparkContext.defaultParallelism}
+    if location and Folder(spark, location).uri.startswith(_QUICK_TO_LIST):
+        settings[f"{discovery}.threshold"] = _PATHS_LISTED_DIRECTLY
+    return settings
 
 
 class Folder:

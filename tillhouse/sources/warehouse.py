@@ -96,7 +96,7 @@ class Versions:
     def read(self, *numbers: int, schema: StructType | None = None) -> DataFrame:
         """The rows in the given folders. Reading one that is not published takes its ``schema``."""
         schema = schema or self.schema(numbers[-1])
-        with default_settings(self._spark, listing_settings(self._spark)):
+        with default_settings(self._spark, listing_settings(self._spark, self._location)):
             rows = self._spark.read.schema(schema).parquet(*map(self.path, numbers))
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
