@@ -2,13 +2,8 @@ import pytest
 
 from tests.llm.support import Babble
 from tests.support import AS_IF_LARGE, settings
-from tillhouse.session import MAX_BROADCAST_ROWS_SETTING
 
-WITHOUT_BROADCASTS = {
-    **AS_IF_LARGE,
-    MAX_BROADCAST_ROWS_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+WITHOUT_BROADCASTS = {**AS_IF_LARGE, "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
