@@ -25,12 +25,13 @@ from tillhouse.llm.byte_split import SPLIT_PATTERN, split_texts
 from tillhouse.llm.columns import text_of
 from tillhouse.llm.workers import (
     BLOCK_BYTES,
+    LARGE_BLOCK_BYTES,
     Columns,
     block_slices,
     join_lists,
     list_array,
     map_batches,
-    ship_library,
+    prepare_workers,
     text_blocks,
     text_function,
 )
@@ -39,7 +40,6 @@ from tillhouse.session import materialize
 
 DEFAULT_LEXICON_BYTES = 8 << 20
 
-_ENCODING_BLOCK_BYTES = 4 << 20
 _NONE = -1
 
 
@@ -176,7 +176,7 @@ def encode_documents(
         return pa.StructArray.from_arrays(fields, list(types))
 
     result_type = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    encoder = text_function(spark, encode, result_type, _ENCODING_BLOCK_BYTES)
+    encoder = text_function(spark, encode, result_type, LARGE_BLOCK_BYTES)
     result = unused_name(docs, "encoded")
     encoded = docs.withColumn(result, encoder(text_of(text_column)))
     return encoded.withColumns({name: F.col(result)[name] for name in types}).drop(result)
@@ -189,7 +189,7 @@ def decode_documents(
 
     The result is binary because a slice of a document's ids can end inside a character.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -208,7 +208,7 @@ def _build_lexicon(texts: DataFrame, vocabulary: Vocabulary, budget: int) -> pa.
     pattern = vocabulary.pattern
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in text_blocks(batches, _ENCODING_BLOCK_BYTES):
+        for block in text_blocks(batches, LARGE_BLOCK_BYTES):
             tally = split_texts(block["text"].to_pylist(), pattern).flatten().value_counts()
             yield {"text": tally.field("values"), "count": tally.field("counts")}
 

@@ -31,15 +31,22 @@ def split_texts(texts: Sequence[str], pattern: str = SPLIT_PATTERN) -> pa.ListAr
     origins = np.cumsum([0, *map(len, texts)])
     starts = np.flatnonzero(_word_starts(joined, origins))
     encoded = joined.encode()
-    first_bytes = np.flatnonzero(np.frombuffer(encoded + b" ", np.uint8) & 0xC0 != 0x80)
-    offsets = pa.py_buffer(first_bytes[starts].astype(np.int32))
+    offsets = pa.py_buffer(_byte_offsets(encoded, starts).astype(np.int32))
     words = pa.StringArray.from_buffers(len(starts) - 1, offsets, pa.py_buffer(encoded))
     return list_array(words, np.diff(np.searchsorted(starts, origins)))
 
 
+def _byte_offsets(encoded: bytes, characters: np.ndarray) -> np.ndarray:
+    """Where characters begin in UTF-8: their number, plus the continuation bytes before them."""
+    continuations = np.flatnonzero(np.frombuffer(encoded, np.uint8) & 0xC0 == 0x80)
+    characters_begun = continuations - np.arange(len(continuations))
+    return characters + np.searchsorted(characters_begun, characters, side="right")
+
+
 @cache
 def _character_classes() -> np.ndarray:
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    everything = points.tobytes().decode("utf-32-le", "surrogatepass")
     classes = np.full(len(everything), _OTHER, np.uint8)
     for kind, members in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
         for run in regex.finditer(members, everything):

@@ -28,6 +28,7 @@ from tillhouse.llm.columns import ids_and_texts
 from tillhouse.llm.prefix_sums import with_prefix_sums
 from tillhouse.llm.wavelet import WaveletMatrix
 from tillhouse.llm.workers import (
+    LARGE_BLOCK_BYTES,
     Columns,
     block_slices,
     join_lists,
@@ -40,7 +41,6 @@ from tillhouse.sources.files import Folder
 
 DEFAULT_SHARD_TOKENS = 1 << 23
 
-_TOKENIZING_BLOCK_BYTES = 4 << 20
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 512
 _TOKENS_PER_BATCH = 1 << 20
@@ -129,7 +129,7 @@ def write_token_store(
     location, shared = shard_folder.uri, spark.sparkContext.broadcast(encoder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
-        for block in text_blocks(batches, _TOKENIZING_BLOCK_BYTES):
+        for block in text_blocks(batches, LARGE_BLOCK_BYTES):
             ids = shared.value.encode(block["text"])
             ends = ids.value_lengths().to_numpy().cumsum()
             tokens = np.insert(ids.flatten().to_numpy(), ends, end_id)

@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on a bounded amount of text at a time.
 
-Spark hands Python its rows by count, whatever their length. The helpers here cut those batches
-into blocks by size, so that a worker's memory depends on the longest single text at most.
+The helpers here cut Spark's batches into blocks by size, so that a worker's memory depends on the
+longest single text at most.
 """
 
 from __future__ import annotations
@@ -28,13 +28,28 @@ from tillhouse.sources.files import Folder
 # Small enough for a block's working arrays to stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
 
+# What Spark sends at once, and a block size that leaves such a batch whole.
+BATCH_BYTES = 4 << 20
+LARGE_BLOCK_BYTES = 5 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library and, unless the session has its own limit, keep Arrow batches small.
+
+    Both the JVM, outside its heap, and Python hold several batches at once and keep that memory.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application."""
     context, package = spark.sparkContext, Path(tillhouse.__file__).parent
     with _shipping:
@@ -78,12 +93,13 @@ def text_function(
     block_bytes: int = BLOCK_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that gives ``compute`` blocks of non-null texts, for one value each."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for block in block_slices(pc.binary_length(texts).to_numpy(), block_bytes):
                 yield compute(texts[block].to_pylist())
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_block, result_type)
 
@@ -92,7 +108,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's Arrow batches into rows, which ``compute`` yields column by column."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def as_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,6 +116,7 @@ def map_batches(
             batch = pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
             if batch.num_rows:
                 yield batch
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(as_arrow, schema)
 
