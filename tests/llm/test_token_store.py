@@ -11,10 +11,11 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import documents, sample_rows, table
 from tests.support import values
-from tillhouse.llm import token_store
+from tillhouse.llm import encoders
+from tillhouse.llm.encoders import TextEncoder, WordEncoder
 from tillhouse.llm.queries import WORD_TOKENIZER, stored_token_ids
 from tillhouse.llm.tables import tokenizer_file
-from tillhouse.llm.token_store import TextEncoder, TokenStore, write_token_store
+from tillhouse.llm.token_store import TokenStore, write_token_store
 from tillhouse.llm.wavelet import BLOCK_BITS, WaveletMatrix, serialize
 
 
@@ -55,10 +56,10 @@ def test_a_file_is_compressed_and_damage_is_noticed():
 
 
 def test_encoding_by_word_gives_the_librarys_ids_also_after_forgetting(monkeypatch):
-    monkeypatch.setattr(token_store, "_REMEMBERED_BYTES", 600)
-    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER), by_word=True)
+    monkeypatch.setattr(encoders, "_REMEMBERED_BYTES", 600)
+    encoder = WordEncoder(tokenizer_file(WORD_TOKENIZER))
     encode = library_encoder(WORD_TOKENIZER)
-    awkward = [*" \t\n\x0b\x1c\x85\xa0\u0301ΣİeA1.", "'s", "<|endoftext|>", "word"]
+    awkward = [*" \t\n\x0b\x1c\x85\xa0\u0301ΣİeA1.,é×<$'", "'s", "<|endoftext|>", "word"]
     pieces = st.sampled_from(awkward) | st.characters(codec="utf-8")
 
     @settings(deadline=None, max_examples=200)
@@ -67,6 +68,10 @@ def test_encoding_by_word_gives_the_librarys_ids_also_after_forgetting(monkeypat
         assert encoder.encode(pa.array(texts)).to_pylist() == list(map(encode, texts))
 
     compare()
+    alphabets = [f"a{chr(point)}e\n{chr(point)}." for point in range(0x600)]
+    assert encoder.encode(pa.array(alphabets)[1:]).to_pylist() == list(map(encode, alphabets[1:]))
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(tokenizer_file("byte_bpe_50k.json"))
 
 
 @pytest.mark.usefixtures("without_broadcasts")

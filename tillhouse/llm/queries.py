@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.llm.bpe import Vocabulary, encode_documents
 from tillhouse.llm.chat import rotate_perspectives
 from tillhouse.llm.decontamination import flag_leaks
+from tillhouse.llm.encoders import WordEncoder
 from tillhouse.llm.exact_dedup import find_exact_duplicates
 from tillhouse.llm.line_dedup import remove_boilerplate
 from tillhouse.llm.lsh_forest import Forest
 from tillhouse.llm.near_dedup import find_near_duplicates
 from tillhouse.llm.sharding import assign_shards, record_size
 from tillhouse.llm.tables import is_held_out, read_table, tokenizer_file, training_labels
-from tillhouse.llm.token_store import TextEncoder, write_token_store
+from tillhouse.llm.token_store import write_token_store
 from tillhouse.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity, train_toxicity
 from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule, judge_pages
 from tillhouse.session import work_folder
@@ -47,7 +48,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     store = write_token_store(
         read_table(spark, data_dir, "documents"),
         work_folder(spark, "tokens"),
-        TextEncoder(tokenizer_file(WORD_TOKENIZER), by_word=True),
+        WordEncoder(tokenizer_file(WORD_TOKENIZER)),
         END_OF_DOCUMENT,
     )
     return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")

@@ -12,94 +12,29 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillhouse.llm import wavelet
 from tillhouse.llm.columns import ids_and_texts
+from tillhouse.llm.encoders import TextEncoder
 from tillhouse.llm.prefix_sums import with_prefix_sums
 from tillhouse.llm.wavelet import WaveletMatrix
-from tillhouse.llm.workers import (
-    LARGE_BLOCK_BYTES,
-    Columns,
-    block_slices,
-    join_lists,
-    list_array,
-    map_batches,
-    text_blocks,
-)
+from tillhouse.llm.workers import LARGE_BLOCK_BYTES, Columns, block_slices, map_batches, text_blocks
 from tillhouse.session import materialize
 from tillhouse.sources.files import Folder
 
 DEFAULT_SHARD_TOKENS = 1 << 23
 
-_REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 512
 _TOKENS_PER_BATCH = 1 << 20
 _SHARDS_PER_TASK = 4
 
 
-class TextEncoder:
-    """Encodes texts with a file of the ``tokenizers`` library, adding no special tokens.
-
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. It is then
-    asked about each word only once, which gives the same ids many times faster.
-    """
-
-    def __init__(self, tokenizer_file: str, by_word: bool = False):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_word = by_word
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        if not self._by_word:
-            encode = self._tokenizer.encode
-            ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            return pa.array(ids, self._ids.type)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return join_lists(ids, split.value_lengths().to_numpy())
-
-    def _ids_of(self, words: pa.StringArray) -> pa.ListArray:
-        """The ids of distinct words. The most recently seen words are remembered."""
-        places = pc.index_in(self._words, words)
-        known = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(words)), known)
-        parts = [self._ids.filter(places.is_valid()), *self._ask(words.take(new).to_pylist())]
-        ids = pa.concat_arrays(parts).take(np.argsort(np.concatenate([known, new])))
-
-        self._words = pa.concat_arrays([words, self._words.filter(places.is_null())])
-        self._ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())])
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            recent = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:recent], self._ids[:recent]
-        return ids
-
-    def _ask(self, words: list[str]) -> Iterator[pa.ListArray]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            asked = words[start : start + _WORDS_PER_CALL]
-            answer = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(answer.word_ids, np.int64), minlength=len(asked))
-            yield list_array(np.array(answer.ids, np.int32), lengths)
-
-
 def write_token_store(
     docs: DataFrame,
     folder: str,

@@ -36,7 +36,7 @@ def serialize(tokens: np.ndarray, attachment: bytes = b"") -> bytes:
     """The file for a sequence of token ids, none of them negative."""
     highest = int(tokens.max(initial=1))
     tokens = tokens.astype(np.min_scalar_type(highest), copy=False)
-    compressor = zstandard.ZstdCompressor(level=3, write_checksum=True)
+    compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
     frames, ones_before = [], []
     for bit in reversed(range(highest.bit_length())):
         zeros, ones = [tokens[:0]], [tokens[:0]]
