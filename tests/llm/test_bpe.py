@@ -1,7 +1,8 @@
 import hashlib
+import sys
+from itertools import combinations
 
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,17 +34,36 @@ def library_encoder(vocabulary):
     ).encode_ordinary
 
 
-PIECES = st.sampled_from([*"''  \n\xa0\x1cstrevmldé1½.😀", "'re", "'ll"])
+def library_words(texts):
+    """Where every stretch of the texts is a token, the library's tokens are its words."""
+    stretches = {text[a:b] for text in texts for a, b in combinations(range(len(text) + 1), 2)}
+    tokens = list({*(bytes([value]) for value in range(256)), *map(str.encode, stretches)})
+    encode = library_encoder(Vocabulary({token: rank for rank, token in enumerate(tokens)}))
+    return [[tokens[rank].decode() for rank in encode(text)] for text in texts]
+
+
+PIECES = st.sampled_from([*"''  \n\xa0\x1cstrevmldé1½.😀\u088f\U00011de0", "'re", "'ll"])
 
 
 @settings(deadline=None, max_examples=2_000)
 @given(st.lists(st.lists(PIECES).map("".join) | st.text(), max_size=4))
 def test_texts_are_split_as_the_pattern_splits_them(texts):
-    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    expected = library_words(texts)
     assert split_texts(texts).to_pylist() == expected
     assert split_texts(texts, f"(?:{SPLIT_PATTERN})").to_pylist() == expected
 
 
+@pytest.mark.parametrize("before", ["a", "1", "!"])
+def test_every_character_joins_the_word_before_it_when_it_does_in_the_library(before):
+    singles = [bytes([value]) for value in range(256)]
+    tokens = singles + [before.encode() + single for single in singles]
+    vocabulary = Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    texts, encode = [before + chr(point) for point in points], library_encoder(vocabulary)
+    words = split_texts(texts).value_lengths().to_pylist()
+    assert not [text for text, n in zip(texts, words) if (n == 1) != (encode(text)[0] >= 256)]
+
+
 @settings(deadline=None, max_examples=150)
 @given(
     merges=st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),

@@ -1,4 +1,8 @@
-"""Cutting texts into the words within which the merges of byte-level BPE apply."""
+"""Cutting texts into the words within which the merges of byte-level BPE apply.
+
+Each version of Unicode adds letters and digits, and so moves some cuts. The version that counts
+here is tiktoken's, so that a corpus gets the same ids as the prompts that a model is later given.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 
 from tillhouse.llm.workers import list_array
 
@@ -17,6 +22,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CONTRACTION = regex.compile("'(?:s|t|re|ve|m|ll|d)")
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_NEVER_ASSIGNED = 0xFFFF
+_SURROGATES = slice(0xD800, 0xE000)
 
 
 def split_texts(texts: Sequence[str], pattern: str = SPLIT_PATTERN) -> pa.ListArray:
@@ -26,7 +33,7 @@ def split_texts(texts: Sequence[str], pattern: str = SPLIT_PATTERN) -> pa.ListAr
     making a Python string of each.
     """
     if pattern != SPLIT_PATTERN:
-        return pa.array(map(regex.compile(pattern).findall, texts), pa.list_(pa.string()))
+        return pa.array([_matches(pattern, text) for text in texts], pa.list_(pa.string()))
     joined = "".join(texts)
     origins = np.cumsum([0, *map(len, texts)])
     starts = np.flatnonzero(_word_starts(joined, origins))
@@ -36,6 +43,37 @@ def split_texts(texts: Sequence[str], pattern: str = SPLIT_PATTERN) -> pa.ListAr
     return list_array(words, np.diff(np.searchsorted(starts, origins)))
 
 
+def _matches(pattern: str, text: str) -> list[str]:
+    as_known = _as_text(_known_characters()[_code_points(text)])
+    return [text[match.start() : match.end()] for match in regex.finditer(pattern, as_known)]
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _as_text(points: np.ndarray) -> str:
+    return points.tobytes().decode("utf-32-le")
+
+
+@cache
+def _known_characters() -> np.ndarray:
+    """Each code point itself or, if tiktoken takes it to be unassigned, one that always is."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    points[_SURROGATES] = _NEVER_ASSIGNED
+    # Without any merges, encoding gives back the bytes of whatever the pattern matches.
+    sieve = tiktoken.Encoding(
+        "assigned",
+        pat_str=r"\P{Cn}",
+        mergeable_ranks={bytes([value]): value for value in range(256)},
+        special_tokens={},
+    )
+    assigned = _code_points(bytes(sieve.encode_ordinary(_as_text(points))).decode())
+    known = np.full_like(points, _NEVER_ASSIGNED)
+    known[assigned] = assigned
+    return known
+
+
 def _byte_offsets(encoded: bytes, characters: np.ndarray) -> np.ndarray:
     """Where characters begin in UTF-8: their number, plus the continuation bytes before them."""
     continuations = np.flatnonzero(np.frombuffer(encoded, np.uint8) & 0xC0 == 0x80)
@@ -45,8 +83,7 @@ def _byte_offsets(encoded: bytes, characters: np.ndarray) -> np.ndarray:
 
 @cache
 def _character_classes() -> np.ndarray:
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    everything = points.tobytes().decode("utf-32-le", "surrogatepass")
+    everything = _as_text(_known_characters())
     classes = np.full(len(everything), _OTHER, np.uint8)
     for kind, members in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
         for run in regex.finditer(members, everything):
@@ -56,7 +93,7 @@ def _character_classes() -> np.ndarray:
 
 def _word_starts(joined: str, origins: np.ndarray) -> np.ndarray:
     """Whether a word starts at each position of the joined texts. Their end counts as one."""
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    points = _code_points(joined)
     classes = _character_classes()[points]
     opens_text = np.zeros(len(points) + 1, bool)
     opens_text[origins] = True
