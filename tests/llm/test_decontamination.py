@@ -1,8 +1,10 @@
 """The questions here are made up, and belong to no real benchmark."""
 
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, sample_rows, table
 from tests.support import values
@@ -77,6 +79,39 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, benchmark):
     assert flag_leaks(documents(spark, []), benchmark).count() == 0
 
 
+def test_a_stock_phrase_does_not_pair_all_its_items_with_all_its_documents(spark, monkeypatch):
+    phrase = "which of the following is the most likely"
+    items = [(n, f"{phrase} cause of fault f{n} in unit u{n} here") for n in range(100)]
+    texts = [f"{phrase} reason for d{n}" for n in range(200)] + [items[7][1]]
+    joined, align = [], decontamination._consistent_alignments
+
+    def count_and_align(shared, width):
+        joined.append(shared.count())
+        return align(shared, width)
+
+    monkeypatch.setattr(decontamination, "_consistent_alignments", count_and_align)
+    leaks = find_leaks(documents(spark, texts), table(spark, "benchmark", items))
+    assert values(leaks, "doc_id", "item_id", "coverage") == [(200, 7, 1.0)]
+    # The one copy has 11 windows in each of the two views.
+    assert joined == [22]
+
+
+def test_pairing_by_the_rarest_windows_equals_pairing_by_all(spark, monkeypatch):
+    chance = random.Random(3)
+    phrases = [" ".join(f"p{n}w{k}" for k in range(2 + n)) for n in range(14)]
+
+    def text(most):
+        return " ".join(chance.choices(phrases, range(14, 0, -1), k=chance.randint(1, most)))
+
+    items = table(spark, "benchmark", [(n % 70 or None, text(4)) for n in range(80)])
+    docs = table(spark, "documents", [(n % 140 or None, text(8)) for n in range(150)])
+    found, mark = values(find_leaks(docs, items)), decontamination._mark_probes
+    monkeypatch.setattr(
+        decontamination, "_mark_probes", lambda *args: mark(*args).withColumn("probe", F.lit(True))
+    )
+    assert found == values(find_leaks(docs, items)) and len(found) > 100
+
+
 def test_the_sample_equals_searching_every_document_for_every_item(spark, sample_dir):
     def plain(row):
         return " ".join(["", *re.findall(r"[^\W_]+", row["text"].casefold()), ""])

@@ -4,6 +4,9 @@ Items and documents become windows of template tokens (:mod:`tillhouse.llm.templ
 joined on their hashes. The windows that one item shares with a document at one offset form an
 alignment. It counts if its slots are consistent: what the item calls Tom throughout, the document
 calls by one name throughout, and by another name than anyone else.
+
+A stock phrase can be in thousands of items and millions of documents. So documents and items are
+paired by each item's rarest windows, and its commoner ones are looked up for those pairs only.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ids_and_texts
@@ -66,8 +69,8 @@ def find_leaks(
     sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
     seen = materialize(_windows(ids_and_texts(docs, id_column, text_column), rule.window, sieve))
 
-    wanted = items.select("template", F.struct("id", "position", "tokens", "fillers").alias("item"))
-    alignments = _consistent_alignments(spread_join(seen, wanted, "template", "id"), rule.window)
+    shared = _shared_windows(seen, _mark_probes(items, rule))
+    alignments = _consistent_alignments(shared, rule.window)
     reach = rule.min_tokens - 1
     run_starts = F.filter("covered", lambda token, n: F.get("covered", n + reach) == token + reach)
     matches = (
@@ -166,6 +169,46 @@ def _passing(hashes: np.ndarray, bloom_filter: np.ndarray) -> np.ndarray:
     return np.flatnonzero((words >> (signed & 63) & words >> (signed >> 6 & 63) & 1) != 0)
 
 
+def _mark_probes(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add each window's ``reading``, which is its item and view, and whether it is a ``probe``.
+
+    An item's probes are its rarest windows in the benchmark, up to the frequency beyond which the
+    others cover too little for a leak, in a run or in all. Every leak therefore has a probe in it.
+    """
+    uses = items.groupBy("template").agg(F.count("*").alias("uses"))
+    readings = items.withColumn("reading", F.struct("id", "view"))
+    counted = spread_join(readings, uses, "template", "id")
+    tokens = (
+        counted.withColumn("token", F.expr(f"explode(sequence(0, {rule.window - 1}))"))
+        .groupBy("reading", (F.col("position") + F.col("token")).alias("token"))
+        .agg(F.max("uses").alias("uses"), F.min("tokens").alias("tokens"))
+    )
+    # These windows hold one row per token of one item.
+    item = Window.partitionBy("reading")
+    run = item.orderBy("token").rowsBetween(0, rule.min_tokens - 1)
+    coverage = F.count("*").over(item.orderBy(F.desc("uses"))) / F.min("tokens").over(item)
+    enough = F.greatest(
+        F.when(F.count("*").over(run) == rule.min_tokens, F.min("uses").over(run)),
+        F.when(coverage >= rule.min_coverage, F.col("uses")),
+    )
+    limits = tokens.withColumn("uses", enough).groupBy("reading").agg(F.max("uses").alias("most"))
+    limited = spread_join(counted, limits, "reading", "template")
+    return materialize(limited.withColumn("probe", F.col("uses") <= F.col("most")))
+
+
+def _shared_windows(seen: DataFrame, items: DataFrame) -> DataFrame:
+    """Each window of a document with each equal window of an ``item`` whose probe it holds."""
+    item = F.struct("id", "position", "tokens", "fillers").alias("item")
+    probes, common = (
+        items.where(kind).select("reading", "template", item) for kind in ("probe", "NOT probe")
+    )
+    # In a struct, a null id equals itself.
+    held = seen.withColumn("holder", F.struct("id"))
+    probed = spread_join(held, probes, "template", "id")
+    wanted = spread_join(probed.select("holder", "reading").distinct(), common, "reading", "holder")
+    return probed.unionByName(held.join(wanted, ["holder", "template"]))
+
+
 def _consistent_alignments(shared: DataFrame, width: int) -> DataFrame:
     """The item's tokens ``covered`` by each alignment whose slots are consistent.
 
