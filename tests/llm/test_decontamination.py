@@ -79,10 +79,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, benchmark):
     assert flag_leaks(documents(spark, []), benchmark).count() == 0
 
 
-def test_a_stock_phrase_does_not_pair_all_its_items_with_all_its_documents(spark, monkeypatch):
+@pytest.mark.parametrize("copies", [1, 300])
+def test_neither_a_stock_phrase_nor_copies_of_an_item_multiply_the_join(spark, monkeypatch, copies):
     phrase = "which of the following is the most likely"
     items = [(n, f"{phrase} cause of fault f{n} in unit u{n} here") for n in range(100)]
     texts = [f"{phrase} reason for d{n}" for n in range(200)] + [items[7][1]]
+    copy_ids = [7, *range(101, 100 + copies)]
+    items += [(n, items[7][1]) for n in copy_ids]
     joined, align = [], decontamination._consistent_alignments
 
     def count_and_align(shared, width):
@@ -90,10 +93,12 @@ def test_a_stock_phrase_does_not_pair_all_its_items_with_all_its_documents(spark
         return align(shared, width)
 
     monkeypatch.setattr(decontamination, "_consistent_alignments", count_and_align)
-    leaks = find_leaks(documents(spark, texts), table(spark, "benchmark", items))
-    assert values(leaks, "doc_id", "item_id", "coverage") == [(200, 7, 1.0)]
-    # The one copy has 11 windows in each of the two views.
-    assert joined == [22]
+    tables = documents(spark, texts), table(spark, "benchmark", items)
+    leaks, flagged = find_leaks(*tables), flag_leaks(*tables).where("contaminated")
+    assert values(leaks, "doc_id", "item_id", "coverage") == [(200, n, 1.0) for n in copy_ids]
+    assert values(flagged, "doc_id", "leaked_items", "item_id") == [(200, copies, copy_ids[-1])]
+    # The leaked text has 11 windows in each of the two views.
+    assert joined == [22, 22]
 
 
 def test_pairing_by_the_rarest_windows_equals_pairing_by_all(spark, monkeypatch):

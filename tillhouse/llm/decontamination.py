@@ -7,6 +7,7 @@ calls by one name throughout, and by another name than anyone else.
 
 A stock phrase can be in thousands of items and millions of documents. So documents and items are
 paired by each item's rarest windows, and its commoner ones are looked up for those pairs only.
+Of several items with the same text, only one is searched for.
 """
 
 from __future__ import annotations
@@ -64,32 +65,10 @@ def find_leaks(
     document or item, so repeated rows change nothing. If either table is empty there are no
     leaks. Other columns are ignored.
     """
-    item_texts = ids_and_texts(benchmark, "item_id", "text").distinct()
-    items = materialize(_windows(item_texts, rule.window))
-    sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
-    seen = materialize(_windows(ids_and_texts(docs, id_column, text_column), rule.window, sieve))
-
-    shared = _shared_windows(seen, _mark_probes(items, rule))
-    alignments = _consistent_alignments(shared, rule.window)
-    reach = rule.min_tokens - 1
-    run_starts = F.filter("covered", lambda token, n: F.get("covered", n + reach) == token + reach)
-    matches = (
-        alignments.withColumn("has_run", F.size(run_starts) > 0)
-        .withColumn("token", F.explode("covered"))
-        .groupBy("id", "item_id", "view")
-        .agg(
-            (F.size(F.collect_set("token")) / F.max("tokens")).alias("coverage"),
-            F.max("has_run").alias("has_run"),
-            F.max("changed_slots").alias("changed_slots"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-        )
-        .where(F.col("has_run") | (F.col("coverage") >= rule.min_coverage))
-    )
-    merit = F.struct("coverage", -F.col("changed_slots"), -F.col("view"))
-    best = F.max_by(F.struct("coverage", "changed_slots", "start", "end"), merit)
-    leaks = matches.groupBy("id", "item_id").agg(best.alias("best"))
-    return leaks.select(F.col("id").alias(id_column), "item_id", "best.*")
+    items = _read_items(benchmark)
+    leaks = _leaked_contents(ids_and_texts(docs, id_column, text_column), items, rule)
+    named = spread_join(leaks, items.select("content", "item_id").distinct(), "content", "id")
+    return named.select(F.col("id").alias(id_column), "item_id", "match.*")
 
 
 def flag_leaks(
@@ -104,9 +83,14 @@ def flag_leaks(
     The other columns of :func:`find_leaks` follow, for the item with the greatest coverage and
     among those the highest id. They are null for a clean document.
     """
-    leaks = find_leaks(ids_and_texts(docs, id_column, text_column), benchmark, rule, "id")
-    worst = leaks.groupBy(F.col("id").alias("leaking")).agg(
-        F.count("*").alias("items"),
+    items = _read_items(benchmark)
+    copies = items.groupBy("content").agg(
+        F.count_distinct(F.struct("item_id")).alias("copies"), F.max("item_id").alias("item_id")
+    )
+    leaks = _leaked_contents(ids_and_texts(docs, id_column, text_column), items, rule)
+    counted = spread_join(leaks, copies, "content", "id").select("*", "match.*")
+    worst = counted.groupBy(F.col("id").alias("leaking")).agg(
+        F.sum("copies").alias("items"),
         F.max(F.struct("coverage", "item_id", "changed_slots", "start", "end")).alias("leak"),
     )
     ids = docs.select(F.col(id_column).alias("id"))
@@ -126,10 +110,49 @@ def drop_leaks(
     text_column: str = "text",
 ) -> DataFrame:
     """The documents in which :func:`find_leaks` finds nothing, with all their columns."""
-    leaks = find_leaks(ids_and_texts(docs, id_column, text_column), benchmark, rule, "id")
+    texts = ids_and_texts(docs, id_column, text_column)
+    leaks = _leaked_contents(texts, _read_items(benchmark), rule)
     return without_ids(docs, id_column, leaks.select("id"))
 
 
+def _read_items(benchmark: DataFrame) -> DataFrame:
+    """Each ``item_id`` with each ``text`` it has and ``content``, a hash that its copies share."""
+    rows = ids_and_texts(benchmark, "item_id", "text")
+    texts = rows.select(F.struct("id").alias("item"), "text").distinct()
+    contents = texts.groupBy("item").agg(F.bit_xor(F.xxhash64("text")).alias("content"))
+    items = spread_join(texts, contents, "item", "text")
+    return materialize(items.selectExpr("item.id AS item_id", "content", "text"))
+
+
+def _leaked_contents(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The best ``match`` of each ``content`` that a text's ``id`` leaks, whatever its copies."""
+    originals = items.selectExpr("content AS id", "text").distinct()
+    wanted = materialize(_windows(originals, rule.window))
+    sieve = texts.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
+    seen = materialize(_windows(texts, rule.window, sieve))
+
+    shared = _shared_windows(seen, _mark_probes(wanted, rule))
+    alignments = _consistent_alignments(shared, rule.window)
+    reach = rule.min_tokens - 1
+    run_starts = F.filter("covered", lambda token, n: F.get("covered", n + reach) == token + reach)
+    matches = (
+        alignments.withColumn("has_run", F.size(run_starts) > 0)
+        .withColumn("token", F.explode("covered"))
+        .groupBy("id", "content", "view")
+        .agg(
+            (F.size(F.collect_set("token")) / F.max("tokens")).alias("coverage"),
+            F.max("has_run").alias("has_run"),
+            F.max("changed_slots").alias("changed_slots"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+        )
+        .where(F.col("has_run") | (F.col("coverage") >= rule.min_coverage))
+    )
+    merit = F.struct("coverage", -F.col("changed_slots"), -F.col("view"))
+    best = F.max_by(F.struct("coverage", "changed_slots", "start", "end"), merit)
+    return materialize(matches.groupBy("id", "content").agg(best.alias("match")))
+
+
 def _windows(texts: DataFrame, width: int, sieve: Broadcast | None = None) -> DataFrame:
     """The template windows of the texts; with a filter, only those that may be in it."""
 
@@ -216,7 +239,7 @@ def _consistent_alignments(shared: DataFrame, width: int) -> DataFrame:
     """
     shared = shared.selectExpr(
         "id",
-        "item.id AS item_id",
+        "item.id AS content",
         "view",
         "position - item.position AS offset",
         "item.tokens AS tokens",
@@ -226,7 +249,7 @@ def _consistent_alignments(shared: DataFrame, width: int) -> DataFrame:
         "transform(kinds, (kind, n) -> struct(kind, item.fillers[n] AS was, fillers[n] AS now))"
         " AS slots",
     )
-    alignments = shared.groupBy("id", "item_id", "view", "offset", "tokens").agg(
+    alignments = shared.groupBy("id", "content", "view", "offset", "tokens").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered"),
