@@ -106,6 +106,18 @@ def test_a_store_of_odd_rows_in_several_shards_can_be_searched(spark, tmp_path):
     assert values(store.count([cat, end, 7])) == [(7, 0), (cat, 30_001), (end, 6)]
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_rows_without_an_id_are_shared_among_tasks_in_order_of_text(spark, tmp_path, draw):
+    name, texts = "byte_bpe_50k.json", [draw.text(20) for _ in range(400)]
+    docs = table(spark, "documents", [(None, text) for text in texts])
+    store = write_token_store(docs, str(tmp_path), TextEncoder(tokenizer_file(name)), 1)
+    assert max(values(store.manifest, "documents")) < len(texts) / 4
+    encode = library_encoder(name)
+    expected = [token for text in sorted(texts) for token in (*encode(text), 1)]
+    packed = b"".join(ids for _, ids in values(store.documents(), "start", "ids"))
+    assert np.frombuffer(packed, "<u4").tolist() == expected
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER))
     store = write_token_store(documents(spark, []), str(tmp_path), encoder, 1)

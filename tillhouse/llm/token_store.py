@@ -33,6 +33,8 @@ DEFAULT_SHARD_TOKENS = 1 << 23
 
 _TOKENS_PER_BATCH = 1 << 20
 _SHARDS_PER_TASK = 4
+# Ranges are also cut by so many characters of the text, to spread the rows of a much-used id.
+_RANGE_CHARACTERS = 64
 
 
 def write_token_store(
@@ -80,7 +82,8 @@ def write_token_store(
             yield {"file": [name], "documents": [len(ids)], "tokens": [sum(map(len, tokens))]}
 
     texts = ids_and_texts(docs, id_column, text_column)
-    ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
+    ranges = texts.repartitionByRange("id", F.substring("text", 1, _RANGE_CHARACTERS))
+    ordered = ranges.sortWithinPartitions("id", "text")
     files = materialize(map_batches(ordered, write, "file string, documents long, tokens long"))
     manifest, _ = with_prefix_sums(files, ["file"], {"start": F.col("tokens")})
     manifest.write.parquet(f"{folder}/manifest")
