@@ -83,6 +83,31 @@ def test_a_replayed_batch_adds_no_version(spark, warehouse, crash_and_resume):
     assert check_scd2(history, CUSTOMER).count() == 0
 
 
+def test_a_batch_does_not_open_the_closed_versions_of_the_snapshot(spark, warehouse, tmp_path):
+    inbox, history = str(tmp_path / "inbox"), loads.customer_history(warehouse)
+
+    def deliver(changes):
+        rows = [{"last_modified_date": f"2024-01-{d}", "city": city} for d, city in changes.items()]
+        records = table(spark, "crm_customers", *rows)
+        records.coalesce(1).write.mode("append").parquet(inbox)
+        stream = watch_folder(spark, inbox, records.schema)
+        drain(spark, loads.track_customer_history(warehouse, stream))
+
+    deliver({"01": "A", "02": "B", "03": "C"})
+    files = Path(history.folder).glob("snapshots/*/is_current=false/*.parquet")
+    closed = {file: file.read_bytes() for file in files}
+    assert closed
+    for file, content in closed.items():
+        # Damage made up for the test: a batch that opened the file would fail.
+        file.write_bytes(bytes(len(content)))
+    deliver({"04": "C", "05": "A"})
+    deliver({"06": "B"})
+    for file, content in closed.items():
+        file.write_bytes(content)
+    assert values(history.read(), "customer_key", "city") == list(enumerate("ABCAB", 1))
+    assert check_scd2(history.read(), CUSTOMER).count() == 0
+
+
 def test_a_replayed_batch_neither_loses_nor_doubles_a_first_copy(
     spark, warehouse, crash_and_resume
 ):

@@ -49,7 +49,7 @@ def _latest_form(versions: DataFrame) -> DataFrame:
 
 def customer_history(warehouse: Warehouse) -> StateTable:
     """Every version of every customer that the stream has brought."""
-    return StateTable(warehouse, "customer_history", _latest_form)
+    return StateTable(warehouse, "customer_history", _latest_form, live_flag="is_current")
 
 
 def track_customer_history(
@@ -58,7 +58,8 @@ def track_customer_history(
     """Keep :func:`customer_history` from a stream in order of modification.
 
     Each change opens a version as of its own time, also where a batch holds several for one
-    customer. A batch writes only the versions that it opens or closes.
+    customer. A batch writes only the versions that it opens or closes, and of the last snapshot
+    reads only the current ones. They include the highest key, as a successor's is always higher.
     """
     table = customer_history(warehouse)
 
@@ -67,7 +68,7 @@ def track_customer_history(
             return
         updates = materialize(customer_updates(batch))
         if table.exists():
-            stored = table.parts()
+            stored = table.live_parts()
         else:
             stored = control_rows(warehouse.spark, [], DIM_CUSTOMER.schema)
         ids = broadcast_if_small(updates.select("customer_id").distinct())

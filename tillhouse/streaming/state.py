@@ -52,13 +52,23 @@ class StateTable:
 
     Args:
         combine: reduces rows to one per key. It must accept its own results, in any order.
+        live_flag: a boolean column that is false once a row is final. Snapshots keep such rows
+            in a partition of their own, which :meth:`live_parts` does not open.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, combine: Transform, fold_every: int = 16):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        combine: Transform,
+        fold_every: int = 16,
+        live_flag: str | None = None,
+    ):
         self.folder = stream_folder(warehouse, name)
         self._snapshots, self._changes = _snapshots_and_changes(warehouse, name)
         self._combine = combine
         self._fold_every = fold_every
+        self._live_flag = live_flag
 
     def exists(self) -> bool:
         return self._snapshots.latest() is not None
@@ -78,15 +88,24 @@ class StateTable:
         else:
             target = self._changes
         combined = self._combine(rows)
-        combined.write.mode("overwrite").parquet(target.path(batch_id))
+        partition = self._live_flag if target is self._snapshots else None
+        combined.write.parquet(target.path(batch_id), "overwrite", partition)
         target.publish(batch_id, combined.schema)
 
     def parts(self) -> DataFrame:
         """The snapshot and the later changes, not yet combined."""
+        return self._parts("true")
+
+    def live_parts(self) -> DataFrame:
+        """Like :meth:`parts`, without the rows that were final when the snapshot was taken."""
+        return self._parts(f"{self._live_flag} IS NOT FALSE" if self._live_flag else "true")
+
+    def _parts(self, of_snapshot: str) -> DataFrame:
         snapshot = self._snapshots.latest()
         if snapshot is None:
             raise FileNotFoundError(f"No batch has reached {self.folder} yet")
-        rows, pending = self._snapshots.read(snapshot), self._changes_after(snapshot)
+        rows = self._snapshots.read(snapshot).where(of_snapshot)
+        pending = self._changes_after(snapshot)
         return rows.unionByName(self._changes.read(*pending)) if pending else rows
 
     def read(self) -> DataFrame:
