@@ -40,6 +40,8 @@ from tillhouse.session import materialize
 
 DEFAULT_LEXICON_BYTES = 8 << 20
 
+# Encoding takes about twice the memory per byte of text that counting words does.
+_ENCODED_BLOCK_BYTES = LARGE_BLOCK_BYTES // 2
 _NONE = -1
 
 
@@ -176,7 +178,7 @@ def encode_documents(
         return pa.StructArray.from_arrays(fields, list(types))
 
     result_type = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    encoder = text_function(spark, encode, result_type, LARGE_BLOCK_BYTES)
+    encoder = text_function(spark, encode, result_type, _ENCODED_BLOCK_BYTES)
     result = unused_name(docs, "encoded")
     encoded = docs.withColumn(result, encoder(text_of(text_column)))
     return encoded.withColumns({name: F.col(result)[name] for name in types}).drop(result)

@@ -5,13 +5,15 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
+# Enough for an ordinary block. The powers for a longer text are not kept.
+_KEPT_POWERS = 1 << 19
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -48,11 +50,15 @@ def prose_alphabet() -> np.ndarray:
     return letters
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2 ** bits`` powers of the base and of its inverse, modulo ``2 ** 64``."""
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``count`` powers of the base and of its inverse, modulo ``2 ** 64``."""
     inverse = pow(_BASE, -1, 1 << 64)
-    return tuple(np.full(1 << bits, base, np.uint64).cumprod() for base in (_BASE, inverse))
+    return tuple(np.full(count, base, np.uint64).cumprod() for base in (_BASE, inverse))
+
+
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_KEPT_POWERS)
 
 
 class Words:
@@ -76,7 +82,8 @@ class Words:
         self.origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
         self.bounds = np.searchsorted(self.starts, self.origins)
 
-        powers, self._inverse_powers = _powers(max(len(letters).bit_length(), 19))
+        is_long = len(letters) > _KEPT_POWERS
+        powers, self._inverse_powers = _powers(len(letters)) if is_long else _kept_powers()
         letters *= powers[: len(letters)]
         self._sums = letters.cumsum()
 

@@ -10,6 +10,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -66,6 +67,19 @@ def _ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+@contextmanager
+def _one_heap() -> Iterator[None]:
+    """Have Arrow reuse the memory that NumPy frees, and give back what is free afterwards."""
+    own, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(own)
+        own.release_unused()
+        shared.release_unused()
+
+
 def block_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``budget`` at most; a larger item is alone."""
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -96,10 +110,10 @@ def text_function(
     prepare_workers(spark)
 
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for block in block_slices(pc.binary_length(texts).to_numpy(), block_bytes):
-                yield compute(texts[block].to_pylist())
-        pa.default_memory_pool().release_unused()
+        with _one_heap():
+            for texts in batches:
+                for block in block_slices(pc.binary_length(texts).to_numpy(), block_bytes):
+                    yield compute(texts[block].to_pylist())
 
     return F.arrow_udf(by_block, result_type)
 
@@ -112,11 +126,11 @@ def map_batches(
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def as_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batches):
-            batch = pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
-            if batch.num_rows:
-                yield batch
-        pa.default_memory_pool().release_unused()
+        with _one_heap():
+            for columns in compute(batches):
+                batch = pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
+                if batch.num_rows:
+                    yield batch
 
     return rows.mapInArrow(as_arrow, schema)
 
