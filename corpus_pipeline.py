@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm.bpe import Vocabulary, encode_documents
 from tillhouse.llm.columns import text_of
 from tillhouse.llm.decontamination import drop_leaks
-from tillhouse.llm.line_dedup import remove_boilerplate
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.queries import BYTE_RANKS
 from tillhouse.llm.tables import read_table, tokenizer_file, training_labels
+from tillhouse.llm.thinning import thin_shared_lines
 from tillhouse.llm.toxicity import drop_toxic, train_toxicity
 from tillhouse.session import build_session, work_folder
 
@@ -37,13 +37,14 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines that many sources share, and drop the documents that had no others.
+    """Delete the lines that several sources share, and drop the documents that had no others.
 
     The first document with such a line keeps it, so that an article copied to many sites is
-    thinned to one and not wiped out. ``n_chars`` follows a changed text. Null and empty texts
-    pass unchanged, and repeated rows are cleaned alike.
+    thinned to one and not wiped out. Its near copies on a few sites keep it too, so that the next
+    stage recognises them. ``n_chars`` follows a changed text. Null and empty texts pass unchanged,
+    and repeated rows are cleaned alike.
     """
-    cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
+    cleaned = thin_shared_lines(docs.select(*DOCUMENT_COLUMNS))
     untouched = F.col("removed_lines") == 0
     return (
         cleaned.where(untouched | F.col("text").rlike(r"\S"))

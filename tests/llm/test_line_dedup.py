@@ -59,3 +59,19 @@ def test_a_text_of_very_many_lines_and_an_empty_table(spark):
     docs = pages(spark, (1, "a", "\nmenu\n".join(own)), (2, "b", "menu"))
     assert values(remove_boilerplate(docs, min_sites=2), "text") == ["", "\n".join(own)]
     assert remove_boilerplate(pages(spark)).count() == 0
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_long_lines_go_from_three_sites_and_short_ones_from_ten(spark, draw):
+    # The passages and notices are made up for the test.
+    going = {draw.text(60): 3, "All rights reserved.": 3, draw.text(5): 9, "Menu": 10}
+    staying = {draw.text(60): 2, f"  {'é' * 19}\r": 9, "Yes.": 9}
+
+    def page(site, spreads):
+        return "\n".join(line for line, sites in spreads.items() if site < sites)
+
+    sites = [*range(10), *[0] * 5]
+    rows = [(n, f"site{site}", page(site, going | staying)) for n, site in enumerate(sites)]
+    assert values(remove_boilerplate(pages(spark, *rows)), "doc_id", "text") == [
+        (n, page(site, staying)) for n, site in enumerate(sites)
+    ]

@@ -44,6 +44,25 @@ def test_each_stage_drops_its_own_documents_and_no_others(spark, corpus, tmp_pat
     assert all(n_chars in (None, len(text or "")) for _, text, _, _, n_chars in rows)
 
 
+def test_a_passage_on_a_few_sources_goes_and_near_copies_fall_in_the_next_stage(spark, draw):
+    # The texts and their edited copies are made up for the test.
+    passage, footer = draw.text(60), draw.text(300)
+    hosts, notes = [draw.text(100) for _ in range(4)], [draw.text(10) for _ in range(10)]
+    article = [draw.text(60) for _ in range(5)]
+    copies = [[*article[:n], draw.edited(article[n], 1), *article[n + 1 :]] for n in range(3)]
+    texts = [
+        *(f"{host}\n{passage}" for host in hosts),
+        *("\n".join([*lines, passage]) for lines in [article, *copies]),
+        *(f"{note}\n{footer}" for note in notes),
+    ]
+    docs = table(spark, "documents", [(n, text, None, f"site{n}") for n, text in enumerate(texts)])
+    cleaned = corpus_pipeline.remove_shared_lines(spark, docs, "")
+    expected = [texts[0], *hosts[1:], *map("\n".join, [article, *copies]), texts[8], *notes[1:]]
+    assert values(cleaned, "doc_id", "text") == list(enumerate(expected))
+    kept = corpus_pipeline.remove_near_duplicates(spark, cleaned, "")
+    assert values(kept, "doc_id") == [n for n in range(len(texts)) if n not in (5, 6, 7)]
+
+
 def test_a_run_encodes_what_all_stages_kept(spark, corpus, tmp_path):
     fates, tables = corpus
     encoded = corpus_pipeline.run(spark, land(tmp_path, **tables))

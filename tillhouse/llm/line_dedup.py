@@ -1,7 +1,8 @@
-"""Removing boilerplate: lines that are found on many different sites.
+"""Removing boilerplate: lines that different sites have in common.
 
 Counting sites, not occurrences, spares a line that one site repeats on all its pages and finds a
-cookie notice that a thousand sites show once each.
+cookie notice that a thousand sites show once each. A short line such as "Yes." is on a few sites by
+chance, so it takes many to condemn it. A longer one was copied, and a few sites are enough.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from tillhouse.operators.skew import spread_join
 from tillhouse.session import is_small, materialize
 
 DEFAULT_MIN_SITES = 10
+DEFAULT_LONG_LINE_SITES = 3
+# Three or four words, as in "All rights reserved."
+DEFAULT_LONG_LINE_CHARACTERS = 20
 DEFAULT_SKETCH_BITS = 10
 
 # An estimate this many standard errors from the threshold, or nearer, is not relied on.
@@ -28,23 +32,33 @@ def remove_boilerplate(
     text_column: str = "text",
     site_column: str = "source",
     sketch_bits: int = DEFAULT_SKETCH_BITS,
+    long_line_sites: int = DEFAULT_LONG_LINE_SITES,
+    long_line_characters: int = DEFAULT_LONG_LINE_CHARACTERS,
+    group_column: str | None = None,
 ) -> DataFrame:
     """Delete the lines that occur on ``min_sites`` sites or more, and add ``removed_lines``.
 
-    Lines end at a line feed, and are compared by a 64-bit hash without the ASCII white space
-    around them. Blank lines always stay. With ``keep_first``, the document with the lowest id
-    keeps the line, so that a widely syndicated article survives once.
+    For a line of ``long_line_characters`` code points or more, ``long_line_sites`` sites suffice.
+
+    Lines end at a line feed, and are measured, and compared by a 64-bit hash, without the ASCII
+    white space around them. Blank lines always stay. With ``keep_first``, the document with the
+    lowest id keeps the line, so that a widely syndicated article survives once. If there is a
+    ``group_column``, all documents of the lowest group keep it instead.
 
     Every row is returned, repeated ones too, with its other columns; one named ``removed_lines``
     is replaced. A null text stays null, and a text of nothing but boilerplate becomes empty. Rows
     without a site add to no count, but are cleaned. A null id is never the first.
     """
-    row_key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"))
+    version = F.xxhash64(text_column, id_column) if group_column else F.xxhash64(text_column)
+    row_key = F.struct(F.col(group_column or id_column).alias("id"), version.alias("version"))
     lines = F.split(text_column, "\n")
-    occurrences = materialize(_occurrences(docs, row_key, F.col(site_column), lines))
-    boilerplate = widespread_lines(occurrences, min_sites, sketch_bits)
+    occurrences = materialize(
+        _occurrences(docs, row_key, F.col(site_column), lines, long_line_characters)
+    )
+    needed = F.when(F.col("is_long"), min(long_line_sites, min_sites)).otherwise(min_sites)
+    boilerplate = widespread_lines(occurrences, needed, sketch_bits)
 
-    doomed = spread_join(occurrences.drop("site"), boilerplate, "line", "row")
+    doomed = spread_join(occurrences.drop("site", "is_long"), boilerplate, "line", "row")
     if keep_first:
         doomed = doomed.where("row.id IS NULL OR row.id != first_id")
     cut = unused_name(docs, "cut")
@@ -66,9 +80,12 @@ def remove_boilerplate(
     )
 
 
-def _occurrences(docs: DataFrame, row_key: Column, site: Column, lines: Column) -> DataFrame:
-    """One narrow row per line that is not blank: ``row``, ``position``, ``site`` and ``line``."""
+def _occurrences(
+    docs: DataFrame, row_key: Column, site: Column, lines: Column, long_line_characters: int
+) -> DataFrame:
+    """One narrow row per non-blank line: ``row``, ``position``, ``site``, ``line``, ``is_long``."""
     trimmed = F.btrim("content", F.lit(" \t\v\f\r"))
+    is_long = (F.length(trimmed) >= long_line_characters).alias("is_long")
     return (
         docs.select(
             row_key.alias("row"),
@@ -77,30 +94,31 @@ def _occurrences(docs: DataFrame, row_key: Column, site: Column, lines: Column)
         )
         .select("row", "site", F.posexplode_outer("lines").alias("position", "content"))
         .where(trimmed != "")
-        .select("row", "position", "site", F.xxhash64(trimmed).alias("line"))
+        .select("row", "position", "site", F.xxhash64(trimmed).alias("line"), is_long)
     )
 
 
-def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+def widespread_lines(occurrences: DataFrame, min_sites: Column, sketch_bits: int) -> DataFrame:
     """Each ``line`` that is on at least ``min_sites`` sites, with the ``first_id`` that has it.
 
     Each task sketches the sites of its lines with HyperLogLog and the aggregation merges the
     sketches, so a line on millions of sites costs ``2 ** sketch_bits`` bytes per task. Only the
     lines whose estimate is too near the threshold to decide have their sites counted exactly.
+    The threshold may depend on whether the line ``is_long``.
     """
     margin = 1 + min_sites * _DOUBT * 1.04 / 2 ** (sketch_bits / 2)
-    spread = occurrences.groupBy("line").agg(
+    spread = occurrences.groupBy("line", "is_long").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"),
         F.min("row.id").alias("first_id"),
     )
     plausible = materialize(spread.where(F.col("sites") >= min_sites - margin))
     certain = F.col("sites") > min_sites + margin
 
-    doubtful = plausible.where(~certain).drop("sites")
+    doubtful = plausible.where(~certain).drop("sites", "is_long")
     recounted = (
         spread_join(occurrences, doubtful, "line", "row")
-        .groupBy("line", "first_id")
+        .groupBy("line", "is_long", "first_id")
         .agg(F.count_distinct("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
-    return plausible.where(certain).unionByName(recounted).drop("sites")
+    return plausible.where(certain).unionByName(recounted).drop("sites", "is_long")

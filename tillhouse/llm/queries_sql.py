@@ -21,7 +21,8 @@ WITH lines AS (
 ), trimmed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines
 ), judged AS (
-    SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 10 AS goes
+    SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content)
+                  >= CASE WHEN length(content) >= 20 THEN 3 ELSE 10 END AS goes
     FROM trimmed
 ), rebuilt AS (
     SELECT doc_id, count(*) FILTER (goes) AS removed,
