@@ -84,3 +84,34 @@ def test_huge_dialogues_are_cut_into_bounded_parts_that_lose_nothing(spark, draw
         for conv_id in (None, 1)
         for own in "AB"
     }
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_participants_also_get_the_parts_in_which_they_are_silent(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("without_broadcasts")
+    # These turns are made up for the test.
+    long = "x" * 250_000
+    dialogues = {
+        1: [("system", "Be brief"), ("user", long), ("assistant", "No")],
+        None: [("system", long), (None, long), ("Ann", long), ("Bo", long), ("Cy", "Bye")],
+        2: [("system", long), ("system", "alone")],
+        3: [("Di", "short")],
+    }
+    rows = [(key, n, *turn) for key, said in dialogues.items() for n, turn in enumerate(said)]
+    found = rotate_perspectives(table(spark, "conversations", rows)).collect()
+    sides = defaultdict(list)
+    for row in sorted(found, key=lambda row: row.part):
+        sides[row.conv_id, row.perspective].append(row)
+    assert {side: len(parts) for side, parts in sides.items()} == {
+        **{(1, own): 2 for own in ("user", "assistant")},
+        **{(None, own): 5 for own in ("Ann", "Bo", "Cy")},
+        (3, "Di"): 1,
+    }
+    for (conv_id, own), parts in sides.items():
+        said = [(speaker or "unknown", text) for speaker, text in dialogues[conv_id]]
+        assert "".join(part.text for part in parts) == render(said, own)
+        assert [flag for part in parts for flag in part.message_mask] == [s == own for s, _ in said]
+        assert [text for part in parts for text in learned(part)] == [
+            f"{text}<|im_end|>" for speaker, text in said if speaker == own
+        ]

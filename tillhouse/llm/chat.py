@@ -54,12 +54,13 @@ def rotate_perspectives(
 
     A dialogue longer than ``part_characters`` is cut between turns into parts of about that
     length, numbered in rising order, so that no task has to hold it whole. Each part is rendered
-    for those who speak in it. No turn is cut or left out of its part, however long it is.
+    for every participant of the dialogue, with nothing to learn where they are silent, so that
+    anyone's parts add up to the whole dialogue. No turn is cut or left out, however long it is.
 
     Turns go by number, null last, and then by speaker and text; repeated rows are repeated turns.
     A null text is empty. A turn without a speaker is a user's named ``unknown`` and is never
-    learned. Null ids form one dialogue. A part without participants, like an empty table, gives no
-    rows. Other columns are ignored.
+    learned. Null ids form one dialogue. A dialogue without participants, like an empty table,
+    gives no rows. Other columns are ignored.
     """
     plain = turns.select(
         F.struct(F.col(id_column).alias("id")).alias("dialogue"),
@@ -68,13 +69,7 @@ def rotate_perspectives(
         F.nullif(F.col(speaker_column).cast("string"), F.lit("")).alias("speaker"),
         text_of(text_column).alias("text"),
     )
-    parts = (
-        _number_parts(plain, part_characters)
-        .groupBy("dialogue", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
-    )
-    participants = F.array_distinct(F.filter("turns.speaker", lambda speaker: speaker != SYSTEM))
-    rendered = parts.withColumn("perspective", F.explode(participants)).withColumn(
+    rendered = _parts_per_participant(plain, part_characters).withColumn(
         "messages", F.transform("turns", lambda turn: _message(turn, template))
     )
     whole = F.transform("messages", lambda each: F.concat(each["head"], each["body"], F.lit("\n")))
@@ -88,17 +83,17 @@ def rotate_perspectives(
     )
 
 
-def _number_parts(turns: DataFrame, part_characters: int) -> DataFrame:
-    """Add ``part``: how many whole part lengths of its dialogue come before a turn.
+def _parts_per_participant(turns: DataFrame, part_characters: int) -> DataFrame:
+    """The ``turns`` of each ``part`` of a dialogue, once for each ``perspective`` on the dialogue.
 
-    That is zero throughout a short dialogue, so only the long ones are sorted to find out.
+    A turn's part is how many whole part lengths of its dialogue come before it. That is zero
+    throughout a short dialogue, so only the long ones are sorted to find out.
     """
     size = F.length("text") + F.coalesce(F.length("speaker"), F.lit(0)) + _TURN_OVERHEAD
     lengths = turns.groupBy("dialogue").agg(F.sum(size).alias("length"))
     long_ones = materialize(lengths.where(F.col("length") > part_characters).select("dialogue"))
-    first_part = F.lit(0).cast("long")
     if long_ones.isEmpty():
-        return turns.withColumn("part", first_part)
+        return _whole_per_participant(turns)
 
     long_turns = with_ids(turns, "dialogue", long_ones)
     summed, _ = with_prefix_sums(long_turns, ["dialogue", *_TURN_ORDER], {"before": size})
@@ -107,7 +102,26 @@ def _number_parts(turns: DataFrame, part_characters: int) -> DataFrame:
     cut = spread_join(summed, openings, "dialogue", "before").selectExpr(
         *turns.columns, f"(before - opening) DIV {part_characters} AS part"
     )
-    return without_ids(turns, "dialogue", long_ones).withColumn("part", first_part).unionByName(cut)
+    speakers = summed.select("dialogue", F.col("speaker").alias("perspective"))
+    participants = speakers.where(_takes_part(F.col("perspective"))).distinct()
+    parts = spread_join(_gather_parts(cut), participants, "dialogue", "part")
+    return _whole_per_participant(without_ids(turns, "dialogue", long_ones)).unionByName(parts)
+
+
+def _whole_per_participant(turns: DataFrame) -> DataFrame:
+    """Each dialogue as a single part, which names all its participants and so needs no join."""
+    parts = _gather_parts(turns.withColumn("part", F.lit(0).cast("long")))
+    participants = F.array_distinct(F.filter("turns.speaker", _takes_part))
+    return parts.withColumn("perspective", F.explode(participants))
+
+
+def _gather_parts(turns: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    return turns.groupBy("dialogue", "part").agg(in_order.alias("turns"))
+
+
+def _takes_part(speaker: Column) -> Column:
+    return speaker.isNotNull() & (speaker != SYSTEM)
 
 
 def _message(turn: Column, template: ChatTemplate) -> Column:
