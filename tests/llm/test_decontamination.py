@@ -126,3 +126,20 @@ def test_the_sample_equals_searching_every_document_for_every_item(spark, sample
     expected = sorted((n, any(item in text for item in items)) for n, text in texts.items())
     assert values(benchmark_leaks(spark, sample_dir), "doc_id", "contaminated") == expected
     assert sum(leaks for _, leaks in expected) > 10
+
+
+def test_windows_that_are_mostly_slots_count_once_the_item_is_recognised(spark, draw):
+    # The questions and their altered copies are made up for the test.
+    convert = "Convert {} miles to kilometers and {} pounds to kilograms"
+    opening = "find the median of these values"
+    primes = "2 3 5 7 11 13 17 19 23 29 31 37 41 43"
+    others = " ".join(map(str, range(50, 64)))
+    items = [convert.format(5, 3), f"{opening} {primes}", f"{ORIGINAL} 1 2 3 4 4 4"]
+    retold = QUESTION.format("Ann", 9, "km", "Ida", "Ann", 8, "km", "Ann")
+    leaking = [convert.format(8, 7), f"{opening} {others}", f"{retold} 1 2 3 21 22 23"]
+    clean = [others, f"{opening} {draw.text(20)} {others}"]
+    docs = documents(spark, leaking + clean)
+    leaks = find_leaks(docs, table(spark, "benchmark", enumerate(items)))
+    found = values(leaks, "doc_id", "item_id", "coverage", "changed_slots")
+    assert [row[:2] for row in found] == [(0, 0), (1, 1), (2, 2)]
+    assert found[:2] == [(0, 0, 1.0, 2), (1, 1, 1.0, 14)]

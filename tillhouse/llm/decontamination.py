@@ -7,6 +7,7 @@ calls by one name throughout, and by another name than anyone else.
 
 A stock phrase can be in thousands of items and millions of documents. So documents and items are
 paired by each item's rarest windows, and its commoner ones are looked up for those pairs only.
+So are its vague windows, which are mostly slots: they pair nothing unless copied word for word.
 Of several items with the same text, only one is searched for.
 """
 
@@ -32,6 +33,9 @@ from tillhouse.session import materialize
 _FILTER_WORDS_PER_WINDOW = 16
 _MAX_FILTER_WORDS = 1 << 22
 
+# A vague window ranks as commoner than any other.
+_VAGUE_USES = (1 << 63) - 1
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -159,10 +163,11 @@ def _windows(texts: DataFrame, width: int, sieve: Broadcast | None = None) -> Da
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_blocks(batches):
             for view in read_views(block["text"].to_pylist()):
-                hashes = view.templates(width)
-                chosen = _passing(hashes, sieve.value) if sieve else np.arange(len(hashes))
-                owners, columns = view.describe(chosen, hashes, width)
-                yield {"id": block["id"].take(owners), **columns}
+                for firsts, hashes, vague in view.templates(width):
+                    chosen = _passing(hashes, sieve.value) if sieve else slice(None)
+                    owners, columns = view.describe(firsts[chosen], hashes[chosen], width)
+                    flags = np.full(len(owners), vague)
+                    yield {"id": block["id"].take(owners), "vague": flags, **columns}
 
     id_type = texts.schema["id"].dataType.simpleString()
     return map_batches(texts, scan, f"id {id_type}, {WINDOW_SCHEMA}")
@@ -197,10 +202,13 @@ def _mark_probes(items: DataFrame, rule: LeakRule) -> DataFrame:
 
     An item's probes are its rarest windows in the benchmark, up to the frequency beyond which the
     others cover too little for a leak, in a run or in all. Every leak therefore has a probe in it.
+    Vague windows are never probes. If they alone cover enough, all the item's other windows are.
     """
     uses = items.groupBy("template").agg(F.count("*").alias("uses"))
     readings = items.withColumn("reading", F.struct("id", "view"))
-    counted = spread_join(readings, uses, "template", "id")
+    counted = spread_join(readings, uses, "template", "id").withColumn(
+        "uses", F.when(F.col("vague"), _VAGUE_USES).otherwise(F.col("uses"))
+    )
     tokens = (
         counted.withColumn("token", F.expr(f"explode(sequence(0, {rule.window - 1}))"))
         .groupBy("reading", (F.col("position") + F.col("token")).alias("token"))
@@ -216,7 +224,7 @@ def _mark_probes(items: DataFrame, rule: LeakRule) -> DataFrame:
     )
     limits = tokens.withColumn("uses", enough).groupBy("reading").agg(F.max("uses").alias("most"))
     limited = spread_join(counted, limits, "reading", "template")
-    return materialize(limited.withColumn("probe", F.col("uses") <= F.col("most")))
+    return materialize(limited.withColumn("probe", F.expr("NOT vague AND uses <= most")))
 
 
 def _shared_windows(seen: DataFrame, items: DataFrame) -> DataFrame:
@@ -235,7 +243,9 @@ def _shared_windows(seen: DataFrame, items: DataFrame) -> DataFrame:
 def _consistent_alignments(shared: DataFrame, width: int) -> DataFrame:
     """The item's tokens ``covered`` by each alignment whose slots are consistent.
 
-    An alignment has at most one window per token of its item, however long the document is.
+    An alignment has at most two windows per token of its item, however long the document is. If
+    its vague windows contradict it, it counts without them. It needs a window that has a literal
+    word or is copied as it stands, since bare slots fit any table anywhere in the document.
     """
     shared = shared.selectExpr(
         "id",
@@ -245,21 +255,46 @@ def _consistent_alignments(shared: DataFrame, width: int) -> DataFrame:
         "item.tokens AS tokens",
         "start",
         "end",
+        "vague",
+        f"NOT vague OR size(kinds) < {width} AS anchored",
         f"sequence(item.position, item.position + {width - 1}) AS covered",
         "transform(kinds, (kind, n) -> struct(kind, item.fillers[n] AS was, fillers[n] AS now))"
         " AS slots",
     )
-    alignments = shared.groupBy("id", "content", "view", "offset", "tokens").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered"),
-        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+    keys = ("id", "content", "view", "offset", "tokens")
+    alignments = shared.groupBy(*keys).agg(
+        F.max("anchored").alias("anchored"),
+        _extent(F.lit(True)).alias("whole"),
+        _extent(~F.col("vague")).alias("firm"),
+    )
+    extents = [F.when(_consistent(F.col(name)["slots"]), F.col(name)) for name in ("whole", "firm")]
+    consistent = (
+        alignments.where("anchored")
+        .withColumn("extent", F.coalesce(*extents))
+        .select(*keys, "extent.*")
+        .where("start IS NOT NULL")
     )
-    names = F.filter("slots", lambda slot: slot["kind"] == NAME)
     changed = F.filter("slots", lambda slot: slot["was"] != slot["now"])
-    consistent = alignments.where(_all_differ(F.col("slots.was")) & _all_differ(names["now"]))
     return consistent.withColumn("changed_slots", F.size(changed)).drop("slots")
 
 
+def _extent(included: Column) -> Column:
+    """The ``start``, ``end``, ``covered`` tokens and ``slots`` of the included windows together."""
+    start, end, covered, slots = (
+        F.when(included, F.col(name)) for name in ("start", "end", "covered", "slots")
+    )
+    return F.struct(
+        F.min(start).alias("start"),
+        F.max(end).alias("end"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("covered"),
+        F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
+    )
+
+
+def _consistent(slots: Column) -> Column:
+    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
+    return _all_differ(slots["was"]) & _all_differ(names["now"])
+
+
 def _all_differ(values: Column) -> Column:
     return F.size(F.array_distinct(values)) == F.size(values)

@@ -19,7 +19,7 @@ LITERAL, NUMBER, UNIT, NAME = range(4)
 
 WINDOW_SCHEMA = (
     "template long, view int, position int, tokens int, start int, end int, "
-    "kinds array<tinyint>, fillers array<long>"
+    "kinds array<tinyint>, fillers array<long>, vague boolean"
 )
 
 # English numbers that are written as words. "One" is left out, being more often a pronoun.
@@ -81,23 +81,25 @@ class View:
     kinds: np.ndarray
     fillers: np.ndarray
 
-    def templates(self, width: int) -> np.ndarray:
-        """A hash of the window of ``width`` tokens that begins at each token.
+    def templates(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """Windows of ``width`` tokens: their first tokens, their hashes, and if they are vague.
 
-        A window that is mostly slots, such as a row of a table, would fit too much as a template.
-        It is hashed as it stands.
+        A window that is mostly slots, such as a row of a table, fits too much as a template to
+        identify a text. It comes twice: as a template, which is vague, and hashed as it stands.
         """
         is_slot = self.kinds != LITERAL
         slots = np.flatnonzero(is_slot)
         canonical = self.fillers.copy()
         canonical[slots] = _PLACEHOLDERS[self.kinds[slots]]
-        hashes = window_hashes(canonical, width)
+        hashes = window_hashes(canonical, width) + np.uint64(self.number)
 
         slots_before = np.concatenate([[0], is_slot.cumsum()])
         vague = np.flatnonzero(2 * (slots_before[width:] - slots_before[:-width]) > width)
-        spelt_out = self.fillers[vague[:, None] + np.arange(width)].ravel()
-        hashes[vague] = window_hashes(spelt_out, width)[::width]
-        return hashes + np.uint64(self.number)
+        if len(vague):
+            yield vague, hashes[vague], True
+            spelt_out = self.fillers[vague[:, None] + np.arange(width)].ravel()
+            hashes[vague] = window_hashes(spelt_out, width)[::width] + np.uint64(self.number)
+        yield np.arange(len(hashes)), hashes, False
 
     def describe(
         self, chosen: np.ndarray, hashes: np.ndarray, width: int
@@ -111,7 +113,7 @@ class View:
         is_slot = self.kinds[tokens] != LITERAL
         slots, slot_counts = tokens[is_slot], is_slot.sum(axis=1)
         return owners, {
-            "template": hashes[chosen].view(np.int64),
+            "template": hashes[whole].view(np.int64),
             "view": np.full(len(chosen), self.number),
             "position": chosen - bounds[owners],
             "start": words.starts[self.firsts[chosen]] - words.origins[owners],
