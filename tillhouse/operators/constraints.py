@@ -11,10 +11,11 @@ from tillhouse.errors import DataError
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.names import ColumnOrName, as_column, quoted
 from tillhouse.functions.rules import Rules, all_that_apply
+from tillhouse.operators.key_bitmaps import join_bitmaps, key_bitmaps
 from tillhouse.operators.lookups import mark_known, new_members
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
 from tillhouse.specs import Field, TableSpec
-from tillhouse.tables import CUSTOMER, UNKNOWN_KEY
+from tillhouse.tables import CUSTOMER, PRODUCT, UNKNOWN_KEY
 
 
 def _present(rows: DataFrame, spec: TableSpec) -> list[Field]:
@@ -123,9 +124,16 @@ def orphan_facts(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     for key, parent in parents.items():
         is_guest = F.lit(key == CUSTOMER.surrogate_key) & F.col(key).eqNullSafe(UNKNOWN_KEY)
         sought = F.when(is_guest, F.hash(*parents)).otherwise(F.col(key))
-        members = parent.select(F.col(key).alias("_sought"))
-        marked = mark_known(marked.withColumn("_sought", sought), members, "_sought", f"_has_{key}")
-        rules[key] = ~(F.col(f"_has_{key}") | is_guest)
+        members, flag = parent.select(F.col(key).alias("_sought")), f"_has_{key}"
+        marked = marked.withColumn("_sought", sought)
+        bitmaps = None
+        if key in (CUSTOMER.surrogate_key, PRODUCT.surrogate_key):
+            bitmaps = key_bitmaps(members.withColumn(flag, F.lit(True)), "_sought")
+        if bitmaps is None:
+            marked = mark_known(marked, members, "_sought", flag)
+        else:
+            marked = join_bitmaps(marked, bitmaps, "_sought")
+        rules[key] = ~(F.col(flag).eqNullSafe(True) | is_guest)
     broken = all_that_apply(rules)
     return marked.select(*facts.columns, broken.alias("broken_keys")).where("broken_keys <> ''")
 

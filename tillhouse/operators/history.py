@@ -133,6 +133,7 @@ def scd2_apply(
     run_ts: datetime,
     null_safe: bool = True,
     deleted: DataFrame | None = None,
+    keys_above: DataFrame | None = None,
 ) -> Revision:
     """Bring a dimension up to date with ``source``, which has one row per member.
 
@@ -143,10 +144,12 @@ def scd2_apply(
     Args:
         null_safe: if off, a change to or from null does not count as a change.
         deleted: members to close without a successor, each once and none of them in ``source``.
+        keys_above: the whole dimension, if ``dim`` is only the part that the load concerns.
     """
     existing = scd2_expire(dim, source, dimension, run_ts, null_safe, deleted)
     lacking = new_members(source, existing.where("is_current"), dimension.business_key)
-    return Revision(existing, _open(materialize(lacking), dim, dimension, run_ts))
+    whole = dim if keys_above is None else keys_above
+    return Revision(existing, _open(materialize(lacking), whole, dimension, run_ts))
 
 
 def scd2_replay(

@@ -28,12 +28,14 @@ from tillhouse.operators.lookups import (
 from tillhouse.operators.pricing import effective_cost
 from tillhouse.operators.routing import snapshot_for_day, split_by_reason, with_reason
 from tillhouse.operators.sales import daily_units
+from tillhouse.operators.sieve import Sieve, sift_repeats
 from tillhouse.specs import MONEY_LIMIT
 from tillhouse.tables import STAGED_STOCK
 
 POSITION = ["store_id", "product_id"]
 SUPPLY_WINDOW_DAYS = 28
 
+_COUNT = [*POSITION, "snapshot_date"]
 _NUMBERS = ["quantity_on_hand", "quantity_on_order", "reorder_point"]
 
 
@@ -52,12 +54,15 @@ def whole_days(stock: DataFrame, touched: DataFrame) -> DataFrame:
     return stock.where(F.col("snapshot_date").isin(sorted(snapshot_days(touched))))
 
 
-def _checked_counts(stock: DataFrame) -> DataFrame:
+def _checked_counts(stock: DataFrame, single: DataFrame | None = None) -> DataFrame:
     """The last count of each position and day, in integers, with a ``reason`` if unusable.
 
-    Where converting changes a number, ``source_row`` keeps the row as it came.
+    Where converting changes a number, ``source_row`` keeps the row as it came. ``single`` are
+    further counts, each known to be the only one of its position and day.
     """
-    latest = keep_latest(stock, [*POSITION, "snapshot_date"], "extract_date")
+    latest = keep_latest(stock, _COUNT, "extract_date")
+    if single is not None:
+        latest = latest.union(single)
     rules = {**missing_value_rules(stock, STAGED_STOCK), **conversion_rules(stock, STAGED_STOCK)}
     intact = F.expr(" AND ".join(f"{name} <=> try_cast({name} AS INT)" for name in _NUMBERS))
     checked = with_reason(latest.withColumn("source_row", F.when(~intact, F.struct("*"))), rules)
@@ -104,9 +109,10 @@ def screen_stock(stock: DataFrame, dims: Dimensions, sales: DataFrame | None = N
 
     One that cannot be loaded has a ``reason`` instead, and as ``source_row`` the row as it came.
     """
-    counts = _checked_counts(stock)
+    counts = _checked_counts(*sift_repeats(stock, _COUNT))
     if sales is not None:
-        counts = with_days_of_supply(counts, _in_supply_windows(sales, stock))
+        counted = Sieve(stock, POSITION).candidates(_in_supply_windows(sales, stock))
+        counts = with_days_of_supply(counts, counted)
     keyed = lookup_required_keys(counts, dims, "snapshot_date", product=["unit_cost"])
     valued = keyed.withColumn("inventory_value", F.expr("quantity_on_hand * unit_cost"))
     too_large = {"amount_out_of_range": F.abs("inventory_value") >= MONEY_LIMIT}

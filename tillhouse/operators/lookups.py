@@ -18,9 +18,12 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.names import packed, quoted
 from tillhouse.functions.rules import Rules
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
+from tillhouse.session import shuffle_partitions
 from tillhouse.specs import Dimension
 from tillhouse.tables import CUSTOMER, PRODUCT, UNKNOWN_KEY
 
+_GUEST_IDS_PER_PARTITION = 500
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -125,13 +128,19 @@ def lookup_product_key(rows: DataFrame, dim_product: DataFrame, *take: str) -> D
 def lookup_customer_key(rows: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Add the current ``customer_key``; guests and strangers get the unknown member's.
 
-    Guests have no id. They travel under a hash of their row, so that they do not meet in one task.
+    Guests have no id. They travel under a short hash of their row, so as not to meet in one task.
     """
-    buyer = F.coalesce("customer_id", F.xxhash64(packed(rows.columns)).cast("string"))
-    members = current_members(dim_customer, CUSTOMER).withColumnRenamed("customer_id", "_buyer")
-    key = F.coalesce(F.when(F.isnotnull("customer_id"), F.col("customer_key")), F.lit(UNKNOWN_KEY))
-    found = enrich(rows.withColumn("_buyer", buyer), members, "_buyer")
-    return found.withColumn("customer_key", key).drop("_buyer")
+    guest_ids = F.lit(shuffle_partitions(rows.sparkSession) * _GUEST_IDS_PER_PARTITION)
+    guest_id = F.pmod(F.xxhash64(packed(rows.columns)), guest_ids).cast("string")
+    buyers = rows.withColumns(
+        {"_guest": F.isnull("customer_id"), "customer_id": F.coalesce("customer_id", guest_id)}
+    )
+    found = enrich(buyers, current_members(dim_customer, CUSTOMER), "customer_id")
+    unmasked = {
+        "customer_id": F.expr("IF(_guest, NULL, customer_id)"),
+        "customer_key": F.expr(f"coalesce(IF(_guest, NULL, customer_key), {UNKNOWN_KEY})"),
+    }
+    return found.withColumns(unmasked).drop("_guest")
 
 
 def lookup_required_keys(

@@ -38,13 +38,21 @@ _LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd
 
 
 class Inspection(NamedTuple):
-    """Rows, joined to whatever their rules need, and those rules."""
+    """Rows, joined to whatever their rules need, and those rules.
+
+    Attributes:
+        parts: cheaper inspections that share the rules between them and give the same counts. A
+            row that has the column ``_rows`` stands for that many.
+    """
 
     rows: DataFrame
     rules: Rules
+    parts: tuple[Inspection, ...] = ()
 
     def only(self, *names: str) -> Inspection:
-        return Inspection(self.rows, {name: self.rules[name] for name in names})
+        parts = [part.only(*[name for name in names if name in part.rules]) for part in self.parts]
+        rules = {name: self.rules[name] for name in names}
+        return Inspection(self.rows, rules, tuple(part for part in parts if part.rules))
 
 
 def stock_row_id() -> Column:
@@ -61,6 +69,16 @@ def _check_links(rows: DataFrame, parents: Mapping[str, DataFrame]) -> Inspectio
     return Inspection(rows, rules)
 
 
+def _inspect(rows: DataFrame, values: Rules, parents: Mapping[str, DataFrame]) -> Inspection:
+    """Value and link rules. Where links are only counted, each id is looked up, not each row."""
+    linked = _check_links(rows, parents)
+    per_id = [
+        _check_links(rows.groupBy(f"{name}_id").agg(F.count("*").alias("_rows")), {name: parent})
+        for name, parent in parents.items()
+    ]
+    return Inspection(linked.rows, {**values, **linked.rules}, (Inspection(rows, values), *per_id))
+
+
 def known_members(dims: Dimensions) -> dict[str, DataFrame]:
     """The stores, products and customers that a lookup would find."""
     return {
@@ -72,25 +90,23 @@ def known_members(dims: Dimensions) -> dict[str, DataFrame]:
 
 def inspect_sales(sales: DataFrame, parents: Mapping[str, DataFrame]) -> Inspection:
     """Value and cross-field rules for sales, and a link rule for each of the ``parents``."""
-    rows, links = _check_links(sales, parents)
     due_in_cents = "quantity * unit_price * (100 - coalesce(discount, 0.00BD))"
     values = {
         "not_positive": ~is_positive(),
         "total_mismatch": F.expr(f"abs(total_amount * 100 - {due_in_cents}) > 1"),
         "future_date": F.expr("transaction_date > extract_date"),
     }
-    return Inspection(rows, {**values, **links})
+    return _inspect(sales, values, parents)
 
 
 def inspect_stock(stock: DataFrame, parents: Mapping[str, DataFrame]) -> Inspection:
     """Value and cross-field rules for stock counts, and link rules for stores and products."""
-    rows, links = _check_links(stock, {n: p for n, p in parents.items() if n != "customer"})
     values = {
         "missing_quantity": F.expr("quantity_on_hand IS NULL OR quantity_on_order IS NULL"),
         "negative_stock": F.expr("quantity_on_hand < 0"),
         "restock_after_snapshot": day_of("last_restock_date") > F.col("snapshot_date"),
     }
-    return Inspection(rows, {**values, **links})
+    return _inspect(stock, values, {n: p for n, p in parents.items() if n != "customer"})
 
 
 def inspect_customers(customers: DataFrame) -> Inspection:
@@ -111,22 +127,25 @@ def mark_invalid(inspection: Inspection) -> DataFrame:
 
 
 def issue_summary(inspections: Mapping[str, Inspection]) -> DataFrame:
-    """The ``affected_rows`` of each ``source_table`` and ``issue_type``, in one pass per table."""
+    """The ``affected_rows`` of each ``source_table`` and ``issue_type``."""
     summaries = []
-    for table, (rows, rules) in inspections.items():
-        counts = rows.agg(*[F.count_if(broken).alias(name) for name, broken in rules.items()])
-        summaries.append(
-            counts.withColumn("source_table", F.lit(table)).unpivot(
-                "source_table", list(rules), "issue_type", "affected_rows"
+    for table, inspection in inspections.items():
+        for rows, rules, _ in inspection.parts or [inspection]:
+            weight = F.col("_rows") if "_rows" in rows.columns else F.lit(1)
+            sums = {name: F.sum(F.when(broken, weight)) for name, broken in rules.items()}
+            counts = rows.agg(*[F.coalesce(n, F.lit(0)).alias(name) for name, n in sums.items()])
+            summaries.append(
+                counts.withColumn("source_table", F.lit(table)).unpivot(
+                    "source_table", list(rules), "issue_type", "affected_rows"
+                )
             )
-        )
     return union_branches(*summaries)
 
 
 def lookup_misses(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Each value that misses a lookup, with the sales it holds up and when it was seen."""
     parents = known_members(dims)
-    rows, links = _check_links(lookup_date_key(sales, dims.date, "transaction_date"), parents)
+    rows, links, _ = _check_links(lookup_date_key(sales, dims.date, "transaction_date"), parents)
     missing = {
         "date": F.when(F.isnull("date_key"), day_of("transaction_date").cast("string")),
         **{name: F.when(links[f"unknown_{name}"], F.col(f"{name}_id")) for name in parents},

@@ -7,7 +7,7 @@ and computes net revenue instead of trusting the till.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,20 @@ _TRANSACTION = ["transaction_id"]
 # New facts are numbered in the order in which they are stored.
 FACT_ORDER = ("date_key", "store_key", "product_key", "transaction_id")
 
+# All that a screened sale needs to become a fact. Its measures follow from these.
+FACT_INPUTS = (
+    *FACT_ORDER,
+    "customer_id",
+    "transaction_date",
+    "quantity",
+    "unit_price",
+    "unit_cost",
+    "discount",
+    "total_amount",
+)
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def is_positive() -> Column:
     """Whether both quantity and price are above zero. A null is not."""
@@ -197,9 +211,15 @@ def screen_for_flow(staged: DataFrame, dims: Dimensions, run_ts: datetime) -> Da
     return with_reason(sales_revenue(lookup_required_keys(recent, dims, "transaction_date")), rules)
 
 
-def to_facts(accepted: DataFrame, dims: Dimensions, run_ts: datetime) -> DataFrame:
-    """Fact rows for screened sales, complete but for their ``sales_key``."""
-    return conform(lookup_customer_key(accepted, dims.customer), FACT_SALES, run_ts)
+def to_facts(
+    accepted: DataFrame, dims: Dimensions, run_ts: datetime, finish: Transform | None = None
+) -> DataFrame:
+    """Fact rows for screened sales.
+
+    ``finish`` adds what need not travel through the customer lookup, such as the ``sales_key``.
+    """
+    keyed = lookup_customer_key(accepted, dims.customer)
+    return conform(finish(keyed) if finish else keyed, FACT_SALES, run_ts)
 
 
 def key_new_transactions(staged: DataFrame, facts: DataFrame) -> DataFrame:

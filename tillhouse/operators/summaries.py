@@ -1,8 +1,8 @@
 """Reporting summaries of the sales facts.
 
-Facts are added up by surrogate key before they meet a dimension that can be large, so those joins
-move one row per key, not one per sale. Facts whose key a dimension lacks are kept, with null
-attributes, unless a report says otherwise.
+As a rule, facts are added up by surrogate key before they meet a dimension that can be large, so
+those joins move one row per key, not one per sale. Facts whose key a dimension lacks are kept, with
+null attributes, unless a report says otherwise.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.money import or_zero, ratio, totals
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.operators.columns import union_branches
+from tillhouse.operators.key_bitmaps import join_bitmaps, key_bitmaps
 from tillhouse.operators.lookups import current_members, enrich
 from tillhouse.operators.point_in_time import with_version_at
 from tillhouse.operators.statistics import DISTINCT_SKETCH_BITS
 from tillhouse.session import materialize
-from tillhouse.tables import CUSTOMER
+from tillhouse.tables import CUSTOMER, UNKNOWN_KEY
 
 AMOUNTS = ("revenue", "discount_amount", "cost", "gross_profit", "net_revenue")
 
@@ -88,9 +89,19 @@ def by_category(product_totals: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def monthly_segment_totals(facts: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Count and sums per month and segment of the customer version that bought."""
-    buyers = _per_member(facts, dim_customer, "customer_key", ["segment"], [sale_month()])
-    return sales_summary(buyers, ["sale_month", "segment"])
+    """Count and sums per month and segment of the customer version that bought.
+
+    A customer buys only a few times a month, so adding up first would cost a second shuffle of
+    wider rows. Only the guests, who all share a key, are added up before a join that may shuffle.
+    """
+    is_guest, by = F.col("customer_key").eqNullSafe(UNKNOWN_KEY), ["sale_month", "segment"]
+    sales = facts.withColumn("sale_month", month_of("transaction_date"))
+    segments = dim_customer.select("customer_key", "segment")
+    if (bitmaps := key_bitmaps(segments, "customer_key")) is not None:
+        return sales_summary(join_bitmaps(sales, bitmaps, "customer_key"), by)
+    guests = _per_member(sales.where(is_guest), segments, "customer_key", ["segment"], by[:1])
+    customers = sales_summary(sales.where(~is_guest).join(segments, "customer_key", "left"), by)
+    return sales_summary(union_branches(guests, customers), by)
 
 
 def category_trends(facts: DataFrame, dim_product: DataFrame) -> DataFrame:

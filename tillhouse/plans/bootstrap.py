@@ -30,6 +30,8 @@ from tillhouse.tables import (
 # The tables that an earlier warehouse hands over.
 INHERITED_TABLES = (DIM_STORE, DIM_PRODUCT, DIM_CUSTOMER, FACT_SALES)
 
+_FILES_PER_PARTITION = 2
+
 
 def init_warehouse(warehouse: Warehouse, drop_existing: bool = False) -> None:
     """Create each core table that is missing, empty. Others are emptied only on request."""
@@ -46,8 +48,20 @@ def import_tables(warehouse: Warehouse, inherited: Mapping[TableSpec, DataFrame]
 
 def _import(table: StoredTable, rows: DataFrame) -> None:
     if not table.exists() or table.read().isEmpty():
-        layout = table.spec.layout
-        table.replace(MeasuredRanges(rows, layout).arrange(rows) if layout else rows)
+        layout, partition = table.spec.layout, table.spec.partition_by
+        if layout and not (partition and _lies_together(rows, partition)):
+            rows = MeasuredRanges(rows, layout).arrange(rows)
+        table.replace(rows)
+
+
+def _lies_together(rows: DataFrame, partition: str) -> bool:
+    """Whether rows written as they are read keep the cores busy and give few files a partition."""
+    files = rows.select(F.spark_partition_id().alias("_task"), partition).distinct()
+    count, tasks, partitions = files.agg(
+        F.count("*"), F.count_distinct("_task"), F.count_distinct(partition)
+    ).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return 2 * tasks >= cores and count <= tasks + _FILES_PER_PARTITION * partitions
 
 
 def add_unknown_customer(warehouse: Warehouse) -> None:

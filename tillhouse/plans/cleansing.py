@@ -94,12 +94,19 @@ def load_marked_sales(warehouse: Warehouse, sales: DataFrame, dims: Dimensions)
 
 
 def write_error_files(
-    warehouse: Warehouse, rejects: Mapping[str, tuple[DataFrame, ColumnOrName]], run_date: date
+    warehouse: Warehouse,
+    rejects: Mapping[str, tuple[DataFrame, ColumnOrName]],
+    run_date: date,
+    gzip_above: int | None = None,
 ) -> DataFrame:
-    """Write a day's bad rows from all sources in one format, and return what the files hold."""
+    """Write a day's bad rows from all sources in one format, and return what the files hold.
+
+    With more rows than ``gzip_above``, the files are gzipped.
+    """
     errors = route_errors(rejects)
     folder = warehouse.error_folder("rows")
-    write_rejects(errors, folder, run_date, by=["source_table"])
+    gzip = gzip_above is not None and errors.count() > gzip_above
+    write_rejects(errors, folder, run_date, by=["source_table"], gzip=gzip)
     return read_rejects(warehouse.spark, folder, run_date, errors.schema)
 
 

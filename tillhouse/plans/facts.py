@@ -23,11 +23,11 @@ def next_key(table: StoredTable) -> int:
 def write_facts(
     table: StoredTable, facts: DataFrame, ranges: MeasuredRanges, first_key: int, write: Write
 ) -> DataFrame:
-    """Number the facts, write them, and return them as stored.
+    """Write facts that ``ranges`` has numbered from ``first_key``, and return them as stored.
 
     ``ranges`` are measured on the stored rows from which the facts derive, so that the facts
     themselves are computed and shuffled only once.
     """
     key, day = table.spec.columns[0], table.spec.partition_by
-    write(table, ranges.number(facts, key, first_key))
+    write(table, facts)
     return table.read().where(F.col(day).isin(ranges.days) & (F.col(key) >= first_key))

@@ -19,9 +19,8 @@ from tillhouse.operators.inventory import (
 from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.ordered import MeasuredRanges
 from tillhouse.operators.routing import Split, split_by_reason
-from tillhouse.operators.sales import daily_units
 from tillhouse.plans.facts import next_key, write_facts
-from tillhouse.session import materialize, run_together
+from tillhouse.session import run_together, store_if_large
 from tillhouse.sources.warehouse import StoredTable, Warehouse, batch_label
 from tillhouse.tables import FACT_INVENTORY
 
@@ -32,15 +31,14 @@ def days_touched_since(stock: DataFrame, since: datetime) -> DataFrame:
 
 
 def units_sold(facts: DataFrame, dims: Dimensions, stock_days: Collection[date]) -> DataFrame:
-    """The sales that bear on those days' days of supply, read from the facts and summed by day."""
+    """The sales that bear on those days' days of supply, read from the facts."""
     spans = [timedelta(days=back) for back in range(SUPPLY_WINDOW_DAYS)]
     days = {day - min(span, day - date.min) for day in stock_days for span in spans}
     recent = facts.where(F.col("date_key").isin(sorted(map(date_key_of, days))))
     return (
-        daily_units(recent, "store_key", "product_key")
-        .join(dims.store.select("store_key", "store_id"), "store_key")
+        recent.join(dims.store.select("store_key", "store_id"), "store_key")
         .join(dims.product.select("product_key", "product_id"), "product_key")
-        .selectExpr("store_id", "product_id", "sale_day AS transaction_date", "units AS quantity")
+        .select("store_id", "product_id", "transaction_date", "quantity")
     )
 
 
@@ -57,13 +55,16 @@ def load_inventory(
     """
     table = warehouse.table(FACT_INVENTORY)
     screened, first_key = run_together(
-        table.spark, lambda: materialize(screen_stock(stock, dims, sales)), lambda: next_key(table)
+        table.spark,
+        lambda: store_if_large(screen_stock(stock, dims, sales), stock),
+        lambda: next_key(table),
     )
 
     def load(accepted: DataFrame) -> DataFrame:
         is_reload, rows = table.exists(), conform(accepted, FACT_INVENTORY, run_ts)
         ranges = MeasuredRanges(accepted, FACT_INVENTORY.layout)
-        facts = write_facts(table, rows, ranges, first_key, StoredTable.replace_partitions)
+        numbered = ranges.number(rows, "inventory_key", first_key)
+        facts = write_facts(table, numbered, ranges, first_key, StoredTable.replace_partitions)
         if is_reload:
             table.empty_partitions(snapshot_days(stock) - snapshot_days(facts))
         return facts

@@ -24,6 +24,7 @@ from tillhouse.operators.customers import CLEANSED_CUSTOMER, screen_newest
 from tillhouse.operators.history import scd2_apply
 from tillhouse.operators.inventory import snapshot_days
 from tillhouse.operators.lookups import Dimensions, mark_known, new_members
+from tillhouse.operators.sieve import sift
 from tillhouse.plans import arrivals, cleansing, dimensions, extracts
 from tillhouse.plans.audit import BatchLog, Step, record_issues
 from tillhouse.plans.bookmarks import Position, Watermarks
@@ -49,6 +50,9 @@ from tillhouse.tables import (
 BATCH_NAME = "nightly_refresh"
 DEFAULT_LOOKBACK = timedelta(days=3)
 
+# Every error row repeats its field names, so a night with more than these gzips its error files.
+MAX_PLAIN_ERRORS = 50_000
+
 # Parquet stores text of any length, so no sale is turned away for a long id.
 _STAGERS = {
     "pos_sales": partial(extracts.stage_sales, check_widths=False),
@@ -176,9 +180,11 @@ class _Night:
         changes = materialize(net_changes(self.new["crm_changes"]))
         self.deleted_customers = changes.where(is_delete())
         if self.marks.start_of("crm_customers", self.run_ts).dated is None:
-            records = new_members(records, self.deleted_customers, "customer_id")
+            maybe_deleted, kept = sift(records, self.deleted_customers, ["customer_id"])
+            records = new_members(maybe_deleted, self.deleted_customers, "customer_id").union(kept)
         else:
-            named = mark_known(records, changes.where(~is_delete()), "customer_id", "_named")
+            maybe_named, _ = sift(records, changes, ["customer_id"])
+            named = mark_known(maybe_named, changes.where(~is_delete()), "customer_id", "_named")
             records = named.where("_named").drop("_named")
             del self.new["crm_customers"]
         self.delivered["crm_customers"] = records
@@ -234,9 +240,14 @@ class _Night:
 
     def _load_customers(self) -> int:
         dim, cleansed = map(self.warehouse.read, (DIM_CUSTOMER, cleansing.CLEANSED_CUSTOMERS))
-        deleted = self.deleted_customers
-        revision = scd2_apply(dim, cleansed, CLEANSED_CUSTOMER, self.run_ts, deleted=deleted)
-        self.warehouse.table(DIM_CUSTOMER).replace(revision.dimension)
+        deleted, ids = self.deleted_customers, cleansed.select("customer_id")
+        if deleted is not None:
+            ids = ids.union(deleted.select("customer_id"))
+        concerned, untouched = sift(dim, ids, ["customer_id"])
+        revision = scd2_apply(
+            concerned, cleansed, CLEANSED_CUSTOMER, self.run_ts, deleted=deleted, keys_above=dim
+        )
+        self.warehouse.table(DIM_CUSTOMER).replace(revision.dimension.unionByName(untouched))
         return revision.opened.count()
 
     def fact_steps(self) -> dict[str, Step]:
@@ -316,7 +327,7 @@ class _Night:
             for name, row_id in row_ids.items()
             if (table := self.warehouse.quarantine(name)).exists()
         }
-        cleansing.write_error_files(self.warehouse, rejects, self.run_ts.date())
+        cleansing.write_error_files(self.warehouse, rejects, self.run_ts.date(), MAX_PLAIN_ERRORS)
 
     def advance_watermarks(self) -> None:
         if self.offered is not None:

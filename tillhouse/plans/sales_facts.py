@@ -14,10 +14,19 @@ from tillhouse.operators.constraints import missing_value_rules
 from tillhouse.operators.lookups import Dimensions, missing_key_rules, new_members
 from tillhouse.operators.ordered import MeasuredRanges
 from tillhouse.operators.routing import Split, split_by_reason, with_reason
-from tillhouse.operators.sales import FACT_ORDER, screen_for_flow, screen_for_merge, to_facts
+from tillhouse.operators.sales import (
+    FACT_INPUTS,
+    FACT_ORDER,
+    Transform,
+    sales_profit,
+    sales_revenue,
+    screen_for_flow,
+    screen_for_merge,
+    to_facts,
+)
 from tillhouse.plans.facts import Write, next_key, write_facts
 from tillhouse.plans.maintenance import refresh_statistics
-from tillhouse.session import is_small, materialize, run_together, store
+from tillhouse.session import materialize, run_together, store_if_large
 from tillhouse.sources.flat_files import write_rejects
 from tillhouse.sources.warehouse import StoredTable, Warehouse, batch_label
 from tillhouse.specs import TableSpec
@@ -30,27 +39,32 @@ WAITING_SALES = TableSpec(
 
 
 def _settle(screened: DataFrame, staged: DataFrame) -> Split:
-    """Store screened rows once, in a part for each output. Rejects keep their staged columns.
-
-    A small batch, such as a stream's, is only checkpointed: that is quicker and leaves no folder.
-    """
+    """Store screened rows once, without their measures. Rejects keep their staged columns."""
     checked = with_reason(screened, missing_value_rules(screened, FACT_SALES))
-    rejected, for_facts = F.isnotnull("reason"), {*FACT_SALES.columns, "customer_id"}
-    spare = {name: F.when(rejected, F.col(name)) for name in set(checked.columns) - for_facts}
-    routed = checked.withColumns({**spare, "rejected": rejected.cast("int")})
-    small_batch = is_small(staged.select("extract_date"))
-    stored = materialize(routed) if small_batch else store(routed, "rejected")
+    rejected, inputs = F.isnotnull("reason"), [n for n in FACT_INPUTS if n in screened.columns]
+    spare = [F.when(rejected, F.col(n)).alias(n) for n in staged.columns if n not in inputs]
+    stored = store_if_large(checked.select(*inputs, *spare, "reason"), staged)
     return Split(
-        stored.where("rejected = 0").drop("reason", "rejected"),
-        stored.where("rejected = 1").select(*staged.columns, "reason"),
+        stored.where(~rejected).select(*inputs),
+        stored.where(rejected).select(*staged.columns, "reason"),
     )
 
 
 class _Load:
-    """Screened sales, stored and ready to be written as facts."""
+    """Screened sales, stored and ready to be written as facts.
 
-    def __init__(self, warehouse: Warehouse, screened: DataFrame, staged: DataFrame):
+    The ``measures`` are added after the last shuffle, which keeps the shuffled rows narrow.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        screened: DataFrame,
+        staged: DataFrame,
+        measures: Transform = sales_profit,
+    ):
         self._warehouse, self._table = warehouse, warehouse.table(FACT_SALES)
+        self._measures = measures
         self.split, self._first_key = run_together(
             warehouse.spark, lambda: _settle(screened, staged), lambda: next_key(self._table)
         )
@@ -61,7 +75,12 @@ class _Load:
         """Write the facts and quarantine the rejects; return the facts."""
 
         def load(accepted: DataFrame) -> DataFrame:
-            ranges, facts = MeasuredRanges(accepted, FACT_ORDER), to_facts(accepted, dims, run_ts)
+            ranges = MeasuredRanges(accepted, FACT_ORDER)
+
+            def finish(keyed: DataFrame) -> DataFrame:
+                return self._measures(ranges.number(keyed, "sales_key", self._first_key))
+
+            facts = to_facts(accepted, dims, run_ts, finish)
             return write_facts(self._table, facts, ranges, self._first_key, write)
 
         batch = batch or batch_label(run_ts)
@@ -159,7 +178,7 @@ def load_recent_sales(
     Invalid sales go to a flat file for the run date. Rows that miss a lookup go to quarantine
     with them or, with ``fail_on_miss``, stop the load before anything is written.
     """
-    load = _Load(warehouse, screen_for_flow(staged, dims, run_ts), staged)
+    load = _Load(warehouse, screen_for_flow(staged, dims, run_ts), staged, sales_revenue)
     is_miss = F.col("reason").isin(*missing_key_rules())
     if fail_on_miss and (miss := load.split.rejected.where(is_miss).first()):
         raise DataError(f"Transaction {miss.transaction_id}: {miss.reason}")

@@ -39,6 +39,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Delta encodings suit keys, ids and times that mostly rise.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "v2",
+}
+
 _POOL_PROPERTY = "spark.scheduler.pool"
 
 _folder_lock = threading.Lock()
@@ -105,23 +112,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+def store(rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
     """Like :func:`materialize`, as Parquet, so that reads can skip columns and partitions."""
     spark = rows.sparkSession
     folder = work_folder(spark, "rows")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_if_large(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as compact Parquet if their ``source`` is large.
+
+    Few rows are only checkpointed: that is quicker and leaves no folder.
+    """
+    return store(rows, **COMPACT_PARQUET) if is_large(source) else materialize(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """How many rows may be broadcast at most."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+
+
 def fits_broadcast(spark: SparkSession, rows: int, size: int) -> bool:
     """Whether so many rows, of so many bytes in all, may be broadcast."""
-    limit = int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-    return rows <= limit and size <= MAX_BROADCAST_BYTES
+    return rows <= max_broadcast_rows(spark) and size <= MAX_BROADCAST_BYTES
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Count ``rows``, and tell whether they are too many to be broadcast."""
+    return rows.count() > max_broadcast_rows(rows.sparkSession)
 
 
 def is_small(rows: DataFrame) -> bool:

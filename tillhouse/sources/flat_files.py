@@ -61,7 +61,9 @@ def read_delimited(
     return rows.select(*[typed(field).alias(field.name) for field in schema])
 
 
-def write_rejects(rows: DataFrame, folder: str, run_date: date, by: Sequence[str] = ()) -> None:
+def write_rejects(
+    rows: DataFrame, folder: str, run_date: date, by: Sequence[str] = (), gzip: bool = False
+) -> None:
     """Write bad rows under ``run_date=<date>``, replacing that date's files and no others."""
     (
         rows.write.mode("overwrite")
@@ -71,6 +73,7 @@ def write_rejects(rows: DataFrame, folder: str, run_date: date, by: Sequence[str
             header=True,
             lineSep="\n",
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+            compression="gzip" if gzip else "none",
             maxRecordsPerFile=_ROWS_PER_ERROR_FILE,
             partitionOverwriteMode="static",
         )

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.columns import conform
 from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.routing import Split
-from tillhouse.session import control_rows, default_settings, run_together
+from tillhouse.session import COMPACT_PARQUET, control_rows, default_settings, run_together
 from tillhouse.sources.files import Folder, listing_settings
 from tillhouse.specs import TableSpec
 from tillhouse.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE
@@ -217,7 +217,8 @@ class StoredTable:
         column, folder = self.spec.partition_by, self._partition_folder(value)
         rows = self._shaped(rows.withColumn(column, F.lit(value)))
         table = self._open(rows.schema)
-        self._sorted(rows).drop(column).write.mode("overwrite").parquet(f"{table}/{folder}")
+        writer = self._sorted(rows).drop(column).write.options(**COMPACT_PARQUET)
+        writer.mode("overwrite").parquet(f"{table}/{folder}")
         return self._read_folder(table, folder, rows.schema)
 
     def empty_partitions(self, values: Iterable[PartitionValue]) -> None:
@@ -251,7 +252,7 @@ class StoredTable:
         return rows.sortWithinPartitions(*self.spec.layout) if self.spec.sort_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._sorted(rows).write
+        writer = self._sorted(rows).write.options(**COMPACT_PARQUET)
         return writer.partitionBy(self.spec.partition_by) if self.spec.partition_by else writer
 
 
