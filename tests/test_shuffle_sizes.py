@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from tests.support import RUN, data_files, dimensions, settings, table, texts, values
 from tillhouse.operators import quality
 from tillhouse.operators.constraints import orphan_facts
+from tillhouse.operators.customers import screen_newest
 from tillhouse.operators.inventory import screen_stock
 from tillhouse.operators.lookups import lookup_customer_key
 from tillhouse.operators.ordered import MeasuredRanges
+from tillhouse.operators.sales import screen_arrivals, screen_for_merge
 from tillhouse.operators.sieve import Sieve
 from tillhouse.operators.summaries import monthly_segment_totals
 from tillhouse.plans import sales_facts
@@ -169,3 +171,33 @@ def test_many_error_rows_are_gzipped(spark, warehouse, gzip_above, pattern):
     found = write_error_files(warehouse, {"sales": (bad, "transaction_id")}, RUN.date(), gzip_above)
     assert values(found, "row_id") == ["T1", "T2"]
     assert data_files(warehouse.error_folder("rows"), pattern)
+
+
+@pytest.mark.parametrize("screen", [screen_for_merge, screen_arrivals])
+@pytest.mark.parametrize("loaded", [300, ROWS - 800], ids=["first attempt", "restart"])
+def test_a_large_batch_shuffles_only_its_unusual_sales(spark, screen, loaded):
+    ids, extracted = f"nullif(id % {ROWS - 500}, 5)", "date_add(DATE '2024-01-01', INT(id % 7))"
+    staged = many(spark, "pos_sales", transaction_id=ids, quantity="id % 9", extract_date=extracted)
+    facts, dims = many(spark, "fact_sales", loaded, transaction_id="id + 200"), dimensions(spark)
+    shown = ["transaction_id", "extract_date", "quantity", "reason", "revenue"]
+    expected = texts(screen(staged, facts, dims), *shown)
+    with settings(spark, {MAX_BROADCAST_ROWS_SETTING: "2000"}):
+        screened = screen(staged, facts, dims).select(*shown)
+        assert rows_shuffled(screened, "quantity") < ROWS / 10
+    assert texts(screened, *shown) == expected
+
+
+@pytest.mark.usefixtures("few_broadcast_rows")
+def test_a_store_listed_twice_doubles_no_arriving_sale(spark):
+    staged = many(spark, "pos_sales", transaction_id="id")
+    dims = dimensions(spark, stores=({}, {"store_key": 2}))
+    screened = screen_arrivals(staged, table(spark, "fact_sales"), dims)
+    assert screened.where("reason IS NULL").count() == ROWS
+
+
+@pytest.mark.usefixtures("few_broadcast_rows")
+def test_only_customers_with_several_records_are_shuffled(spark):
+    records = many(spark, "crm_customers", customer_id=f"id % {ROWS - 500}", loyalty_points="id")
+    screened = screen_newest(records)
+    assert rows_shuffled(screened) < ROWS / 10 and screened.count() == ROWS
+    assert values(screened.where("reason = 'duplicate'"), "loyalty_points") == list(range(500))

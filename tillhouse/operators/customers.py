@@ -15,6 +15,7 @@ from tillhouse.operators.columns import add_full_name
 from tillhouse.operators.constraints import missing_value_rules, width_rules
 from tillhouse.operators.dedupe import keep_latest, mark_first, newest_first
 from tillhouse.operators.routing import with_reason
+from tillhouse.operators.sieve import sift_repeats
 from tillhouse.tables import CUSTOMER, STAGED_CUSTOMERS
 
 _CUSTOMER = ["customer_id"]
@@ -75,7 +76,9 @@ def screen_newest(records: DataFrame) -> DataFrame:
     Unlike :func:`screen_customers`, this never falls back on a stale copy of a customer.
     """
     order = newest_first(records, _CUSTOMER, "last_modified_date")
-    ranked = add_full_name(mark_first(records, _CUSTOMER, order, "_latest"))
+    repeated, single = sift_repeats(records, _CUSTOMER)
+    marked = mark_first(repeated, _CUSTOMER, order, "_latest")
+    ranked = add_full_name(marked.union(single.withColumn("_latest", F.lit(True))))
     rules = {
         "missing_name": ~F.expr(_NAMED),
         "duplicate": ~F.col("_latest"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tillhouse.operators.dedupe import keep_latest, mark_first, newest_first
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookups import (
     Dimensions,
+    enrich,
     lookup,
     lookup_customer_key,
     lookup_date_key,
@@ -31,12 +33,14 @@ from tillhouse.operators.lookups import (
     star_join,
 )
 from tillhouse.operators.routing import trailing_window, with_reason
+from tillhouse.operators.sieve import Sieve
 from tillhouse.operators.skew import probe_keys
-from tillhouse.session import fits_broadcast
+from tillhouse.session import fits_broadcast, materialize
 from tillhouse.specs import MONEY, MONEY_LIMIT
 from tillhouse.tables import FACT_SALES
 
 _TRANSACTION = ["transaction_id"]
+_SAMPLED_IDS = 64
 
 # New facts are numbered in the order in which they are stored.
 FACT_ORDER = ("date_key", "store_key", "product_key", "transaction_id")
@@ -137,22 +141,57 @@ class _Batch:
     """What one pass over the ids of staged sales tells of how to match them with the facts."""
 
     def __init__(self, staged: DataFrame):
-        self._ids = staged.select("transaction_id")
+        self._staged, self._ids = staged, staged.select("transaction_id")
         ends = F.array(F.min("transaction_id"), F.max("transaction_id")).alias("ends")
         size = F.sum(F.octet_length("transaction_id")).alias("size")
-        self.hot, buckets = probe_keys(staged, _TRANSACTION, ends, size)
+        drawn = F.min_by("transaction_id", F.xxhash64("transaction_id")).alias("drawn")
+        self.hot, buckets = probe_keys(staged, _TRANSACTION, ends, size, drawn)
+        self._sample = [bucket.drawn for bucket in buckets[:_SAMPLED_IDS]]
         self._ends = [end for bucket in buckets for end in bucket.ends if end is not None]
         totals = [sum(bucket[name] or 0 for bucket in buckets) for name in ("rows", "size")]
         self._is_small = fits_broadcast(staged.sparkSession, *totals)
 
     def rank_and_match(
-        self, rows: DataFrame, order: Sequence[ColumnOrName], facts: DataFrame | None
+        self,
+        order: Sequence[ColumnOrName],
+        facts: DataFrame | None,
+        prepare: Transform = lambda rows: rows,
+        rank_all: bool = False,
     ) -> DataFrame:
-        """Flag each transaction's ``_first`` row, and whether the transaction is ``_loaded``."""
-        ranked = mark_first(rows, _TRANSACTION, order, "_first", self.hot)
-        if facts is None:
-            return ranked.withColumn("_loaded", F.lit(False))
-        return mark_known(ranked, self.nearby(facts), "transaction_id", "_loaded", self.hot)
+        """Flag each transaction's ``_first`` row, and whether the transaction is ``_loaded``.
+
+        Most transactions have one row and are new or, in a rerun, loaded. Of a large batch, only
+        the ids are shuffled to find the exceptions, and then the rows of those. ``prepare`` adds
+        the columns that ``order`` needs; if it may repeat a row, ask to ``rank_all``.
+        """
+
+        def ranked(rows: DataFrame) -> DataFrame:
+            return mark_first(prepare(rows), _TRANSACTION, order, "_first", self.hot)
+
+        if self._is_small and facts is None:
+            return ranked(self._staged).withColumn("_loaded", F.lit(False))
+        loaded = self._ids.limit(0) if facts is None else self.nearby(facts).select(*_TRANSACTION)
+        if self._is_small or rank_all:
+            return mark_known(ranked(self._staged), loaded, "transaction_id", "_loaded", self.hot)
+
+        found = loaded.where(F.col("transaction_id").isin(self._sample)).distinct().count()
+        as_a_rule = F.lit(2 * found > len(self._sample))
+        exceptions = materialize(
+            union_branches(self._ids, loaded.withColumn("_fact", F.lit(True)))
+            .groupBy("transaction_id")
+            .agg(F.expr("count_if(_fact IS NULL) AS _rows"), F.expr("count(_fact) > 0 AS _loaded"))
+            .where(F.expr("_rows > 1") | F.expr("_rows = 1") & (F.col("_loaded") != as_a_rule))
+            .drop("_rows")
+        )
+        sieve = Sieve(exceptions, _TRANSACTION)
+        unusual = ranked(sieve.candidates(self._staged))
+        is_loaded = F.isnotnull("transaction_id") & F.coalesce("_loaded", as_a_rule)
+        usual = prepare(sieve.others(self._staged))
+        return (
+            enrich(unusual, exceptions, "transaction_id", self.hot)
+            .withColumn("_loaded", is_loaded)
+            .unionByName(usual.withColumns({"_first": F.lit(True), "_loaded": as_a_rule}))
+        )
 
     def nearby(self, facts: DataFrame) -> DataFrame:
         """A part of the facts that has all those of the batch's transactions."""
@@ -177,7 +216,7 @@ def screen_for_merge(staged: DataFrame, facts: DataFrame | None, dims: Dimension
     """
     batch, order = _Batch(staged), newest_first(staged, _TRANSACTION, "extract_date")
     rules = {"duplicate": ~F.col("_first"), "already_loaded": F.col("_loaded")}
-    rows = with_reason(batch.rank_and_match(staged, order, facts), rules).drop("_first", "_loaded")
+    rows = with_reason(batch.rank_and_match(order, facts), rules).drop("_first", "_loaded")
     if not batch.hot:
         return _merge_checks(rows, dims)
     # The copies of a hot transaction share their day, store and product, and need none of them.
@@ -195,7 +234,9 @@ def screen_arrivals(staged: DataFrame, facts: DataFrame, dims: Dimensions) -> Da
     earliest_loadable = F.expr("IF(reason IS NULL, extract_date, NULL)")
     order = [F.isnotnull("reason"), earliest_loadable, latest, *tie_breaks]
     rules = {"already_loaded": F.col("_loaded"), "duplicate": ~F.col("_first")}
-    rows = _Batch(staged).rank_and_match(_merge_checks(staged, dims), order, facts)
+    store_repeats = not dims.store.groupBy("store_id").count().where("count > 1").isEmpty()
+    checked = partial(_merge_checks, dims=dims)
+    rows = _Batch(staged).rank_and_match(order, facts, checked, rank_all=store_repeats)
     reason = F.coalesce(first_that_applies(rules), "reason")
     return rows.withColumn("reason", reason).drop("_first", "_loaded")
 

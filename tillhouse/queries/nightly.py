@@ -83,12 +83,15 @@ def nightly_restart_after_failure(
     with suppress(RehearsedFailure):
         run_nightly(spark, sources, root, run_ts, after_phase=fail_after_facts)
     facts = run_nightly(spark, sources, root, run_ts).read(FACT_SALES)
-    return facts.groupBy("load_date", sale_day()).agg(
-        F.count("*").alias("facts"),
-        F.count_distinct("transaction_id").alias("transactions"),
-        F.count_distinct("sales_key").alias("sales_keys"),
-        *totals("net_revenue"),
+    # In one aggregation, every id and every key would carry the sums through the shuffle.
+    loads = facts.groupBy("load_date", sale_day())
+    parts = union_branches(
+        loads.agg(F.count("*").alias("facts"), *totals("net_revenue")),
+        loads.agg(F.count_distinct("transaction_id").alias("transactions")),
+        loads.agg(F.count_distinct("sales_key").alias("sales_keys")),
     )
+    counts = [F.sum(name).alias(name) for name in ("facts", "transactions", "sales_keys")]
+    return parts.groupBy("load_date", "sale_day").agg(*counts, *totals("net_revenue"))
 
 
 def nightly_second_night(
