@@ -9,6 +9,7 @@ from tillhouse.operators import quality
 from tillhouse.operators.constraints import orphan_facts
 from tillhouse.operators.customers import screen_newest
 from tillhouse.operators.inventory import screen_stock
+from tillhouse.operators.load_checks import FAULTS, SIZES, Loads, night_verdicts
 from tillhouse.operators.lookups import lookup_customer_key
 from tillhouse.operators.ordered import MeasuredRanges
 from tillhouse.operators.sales import screen_arrivals, screen_for_merge
@@ -19,6 +20,8 @@ from tillhouse.plans.bootstrap import import_tables
 from tillhouse.plans.cleansing import write_error_files
 from tillhouse.plans.nightly import Sources, run_nightly
 from tillhouse.session import MAX_BROADCAST_ROWS_SETTING, materialize
+from tillhouse.sources.warehouse import StoredTable
+from tillhouse.streaming.replay import write_deliveries
 from tillhouse.tables import DIM_CUSTOMER, FACT_SALES
 
 ROWS = 20_000
@@ -201,3 +204,50 @@ def test_only_customers_with_several_records_are_shuffled(spark):
     screened = screen_newest(records)
     assert rows_shuffled(screened) < ROWS / 10 and screened.count() == ROWS
     assert values(screened.where("reason = 'duplicate'"), "loyalty_points") == list(range(500))
+
+
+def test_one_night_is_checked_with_one_shuffle_of_its_transactions(spark):
+    ids = ["loaded", "loaded", "lost", "excused", "twice"]
+    staged = table(spark, "pos_sales", *[{"transaction_id": t} for t in ids], {"quantity": 0})
+    facts = table(
+        spark,
+        "fact_sales",
+        {"transaction_id": "twice"},
+        {"transaction_id": "twice", "sales_key": 8, "load_date": RUN},
+        {"transaction_id": "loaded", "sales_key": 9, "load_date": RUN},
+    )
+    dims = dimensions(spark)
+    loads = Loads(staged, facts, facts, dims.customer, staged.where("transaction_id = 'excused'"))
+    tonight = night_verdicts(loads, dims, RUN.date())
+    assert sum("transaction_id" in columns for columns, _ in shuffles(tonight)) == 1
+    assert values(tonight, *SIZES, *FAULTS) == [(5, 2, 1, 1, 0, 0)]
+    assert values(tonight) == values(night_verdicts(loads, dims))[-1:]
+
+
+def test_days_that_keep_the_cores_busy_are_numbered_without_a_sample(spark):
+    days = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(days * 12_000).selectExpr(f"INT(id % {days}) AS day", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(2 * days)}):
+        numbered = MeasuredRanges(rows, ["day", "id"]).number(rows, "key")
+        assert numbered.select("day", F.spark_partition_id()).distinct().count() == days
+        assert numbered.where(f"key <> day * 12000 + id DIV {days} + 1").count() == 0
+
+
+@pytest.mark.usefixtures("few_broadcast_rows")
+def test_a_batch_is_not_shuffled_to_find_the_sales_that_wait_on(spark, warehouse, monkeypatch):
+    waiting = many(spark, "pos_sales", 400, transaction_id="id - 200")
+    warehouse.table(sales_facts.WAITING_SALES).replace(waiting)
+    tried, written = many(spark, "pos_sales", transaction_id="id"), []
+    rejected = tried.where("transaction_id = '7'").withColumn("reason", F.lit("unknown_store"))
+    monkeypatch.setattr(StoredTable, "replace", lambda _, rows: written.append(rows))
+    sales_facts.hold_waiting_sales(warehouse, rejected, tried)
+    assert rows_shuffled(written[0]) < ROWS / 10
+    assert values(written[0], "INT(transaction_id)") == [*range(-200, 0), 7]
+
+
+def test_a_delivery_in_one_file_is_read_by_several_tasks(spark):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS name")
+    (folder,) = write_deliveries(rows, F.lit(0))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        sizes = values(spark.read.parquet(folder).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 200_000 and max(sizes) < 100_000

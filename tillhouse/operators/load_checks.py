@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,8 +13,8 @@ from tillhouse.functions.dates import day_of
 from tillhouse.operators.columns import union_branches
 from tillhouse.operators.constraints import orphan_facts
 from tillhouse.operators.history_checks import mark_broken
-from tillhouse.operators.lookups import Dimensions, enrich, star_join
-from tillhouse.operators.sales import valid_sales
+from tillhouse.operators.lookups import Dimensions, enrich, lookup_required_keys, missing_key_rules
+from tillhouse.operators.sales import is_positive
 from tillhouse.tables import CUSTOMER
 
 SIZES = ("staged_rows", "facts")
@@ -27,50 +29,84 @@ class Loads(NamedTuple):
         facts: facts that were added, on the night of their ``load_date``.
         all_facts: at least all facts of the transactions in either.
         versions: customer versions, made on the night of their ``record_created_date``.
+        excused: transactions whose staged rows do not count.
     """
 
     staged: DataFrame
     facts: DataFrame
     all_facts: DataFrame
     versions: DataFrame
+    excused: DataFrame | None = None
 
 
-def night_verdicts(loads: Loads, dims: Dimensions) -> DataFrame:
+def night_verdicts(loads: Loads, dims: Dimensions, only: date | None = None) -> DataFrame:
     """Per ``night``: its sizes, its four counts of faults, and whether it ``passed`` without any.
 
     A sale is missing if it could have been loaded, but has no fact of that night or earlier. A
     fact is repeated if its transaction also has a lower key, and an orphan if one of its keys has
-    no dimension row.
+    no dimension row. Asking for ``only`` one night saves two shuffles of the transactions.
     """
     staged = loads.staged.withColumn("night", day_of("extract_date"))
     facts = loads.facts.withColumn("night", day_of("load_date"))
     versions = loads.versions.withColumn("night", day_of("record_created_date"))
-    loadable = star_join(valid_sales(staged), dims, "transaction_date")
     parts = [
-        staged.selectExpr("night", "1 AS staged_rows"),
-        _transaction_faults(loadable, facts, loads.all_facts),
+        _transaction_faults(_mark_loadable(staged, dims), facts, loads, only),
         orphan_facts(facts, dims.by_key(facts)).selectExpr("night", "1 AS orphan_facts"),
         mark_broken(versions, CUSTOMER).selectExpr("night", "INT(is_broken) AS broken_versions"),
     ]
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*SIZES, *FAULTS)]
     nights = union_branches(*parts).groupBy("night").agg(*sums)
+    if only:
+        nights = nights.where(F.col("night") == only)
     return nights.withColumn("passed", F.greatest(*FAULTS) == 0)
 
 
-def _transaction_faults(loadable: DataFrame, facts: DataFrame, all_facts: DataFrame) -> DataFrame:
-    """Per night and transaction: its ``facts``, how many are repeats, and whether it is missing."""
-    firsts = all_facts.groupBy("transaction_id").agg(
-        F.min("sales_key").alias("first_key"), day_of(F.min("load_date")).alias("first_night")
-    )
+def _mark_loadable(staged: DataFrame, dims: Dimensions) -> DataFrame:
+    """Add ``is_due``: whether the sale is valid and finds its keys. No row is repeated."""
+    stores = dims.store.groupBy("store_id").agg(F.max("store_key").alias("store_key"))
+    keyed = lookup_required_keys(staged, replace(dims, store=stores), "transaction_date")
+    return keyed.withColumn("is_due", is_positive() & ~F.greatest(*missing_key_rules().values()))
+
+
+def _transaction_faults(
+    staged: DataFrame, facts: DataFrame, loads: Loads, only: date | None
+) -> DataFrame:
+    """Per night and transaction: its sizes, its repeated facts, and whether it is missing."""
     of_night = ["night", "transaction_id"]
-    transactions = (
-        union_branches(loadable.select(*of_night), facts.select(*of_night, "sales_key"))
-        .groupBy(*of_night)
-        .agg(F.count("sales_key").alias("facts"), F.min("sales_key").alias("lowest_key"))
+    seen = union_branches(
+        staged.select(*of_night, "is_due"), facts.selectExpr(*of_night, "sales_key", "true is_fact")
     )
-    return enrich(transactions, firsts, "transaction_id", hot=False).selectExpr(
+    nightly = [
+        F.count("is_due").alias("staged_rows"),
+        F.max("is_due").alias("is_due"),
+        F.max("is_fact").alias("has_fact"),
+        F.count("sales_key").alias("facts"),
+        F.min("sales_key").alias("lowest_key"),
+    ]
+    known = loads.all_facts.selectExpr(
+        "transaction_id", "sales_key AS any_key", "DATE(load_date) AS any_night", "false is_excused"
+    )
+    if loads.excused is not None:
+        known = union_branches(known, loads.excused.selectExpr("transaction_id", "true is_excused"))
+    known = known.where("transaction_id IS NOT NULL")
+    overall = [
+        F.min("any_key").alias("first_key"),
+        F.min("any_night").alias("first_night"),
+        F.max("is_excused").alias("is_excused"),
+    ]
+    if only:
+        both = union_branches(seen.where(F.col("night") == only), known).groupBy("transaction_id")
+        transactions = both.agg(F.max("night").alias("night"), *nightly, *overall)
+    else:
+        firsts = known.groupBy("transaction_id").agg(*overall)
+        per_night = seen.groupBy(*of_night).agg(*nightly)
+        transactions = enrich(per_night, firsts, "transaction_id", hot=False)
+    is_expected = "(has_fact OR is_due AND is_excused IS NOT TRUE) IS TRUE"
+    return transactions.selectExpr(
         "night",
+        "IF(is_excused, 0, staged_rows) AS staged_rows",
         "facts",
         "facts - INT(lowest_key = first_key) AS repeated_facts",
-        "INT((first_night <= night) IS NOT TRUE) AS missing_sales",
-    )
+        f"INT({is_expected} AND (first_night <= night) IS NOT TRUE) AS missing_sales",
+        "has_fact",
+    ).where("has_fact OR staged_rows > 0")

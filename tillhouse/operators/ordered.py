@@ -25,6 +25,7 @@ Named = Mapping[str, Column]
 _POSITION_BITS = 33
 
 _MIN_ROWS_PER_RANGE = 10_000
+_MAX_ROWS_PER_RANGE = 2_000_000
 _SAMPLES_PER_RANGE = 100
 _MAX_BRANCHES = 32
 
@@ -81,7 +82,7 @@ class MeasuredRanges:
 
     Knowing the counts beforehand, :meth:`number` needs one shuffle and, unlike
     :func:`number_rows`, no further copy of the rows. The order starts with a day. Ranges end
-    with a day where that balances them, and otherwise where a sample says.
+    with a day where that balances them or keeps all cores busy, and otherwise where a sample says.
 
     Attributes:
         days: the days that have rows, ascending.
@@ -92,8 +93,11 @@ class MeasuredRanges:
         counted = rows.groupBy(order[0]).count().collect()
         per_day = dict(sorted(counted, key=lambda row: (row[0] is not None, row[0])))
         self.days, total = list(per_day), sum(per_day.values())
-        self._count = min(total // _MIN_ROWS_PER_RANGE + 1, shuffle_partitions(rows.sparkSession))
-        if max(per_day.values(), default=0) * self._count <= total:
+        spark, largest_day = rows.sparkSession, max(per_day.values(), default=0)
+        most = max(shuffle_partitions(spark), total // _MAX_ROWS_PER_RANGE + 1)
+        self._count = min(total // _MIN_ROWS_PER_RANGE + 1, most)
+        per_core = min(total // (2 * spark.sparkContext.defaultParallelism), _MAX_ROWS_PER_RANGE)
+        if largest_day * self._count <= total or largest_day <= per_core:
             self._cut_between_days(per_day, total)
         else:
             self._cut_by_sample(rows.select(*order), total)

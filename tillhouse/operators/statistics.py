@@ -82,17 +82,19 @@ def partition_statistics(rows: DataFrame, partition: str) -> DataFrame:
 
     Keeping them lets a load refresh a table's statistics from the partitions it touched alone.
     """
+    names = list(map(quoted, rows.columns))
+    # Spark compiles a projection, but interprets the argument of a sketch row by row.
+    hashes = [f"nvl2({name}, xxhash64({name}), NULL) AS _hash{n}" for n, name in enumerate(names)]
     columns = [
         F.expr(
             f"""struct(
                 count(*) - count({name}) AS nulls, min({name}) AS least, max({name}) AS most,
-                hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name}))) AS sketch) AS {name}"""
+                hll_sketch_agg(_hash{n}) AS sketch) AS {name}"""
         )
-        for name in map(quoted, rows.columns)
+        for n, name in enumerate(names)
     ]
-    return rows.groupBy(F.col(partition).alias("partition_value")).agg(
-        F.count("*").alias("row_count"), *columns
-    )
+    partitions = rows.selectExpr("*", *hashes).groupBy(F.col(partition).alias("partition_value"))
+    return partitions.agg(F.count("*").alias("row_count"), *columns)
 
 
 def combine_statistics(partitions: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from tillhouse.plans.maintenance import refresh_statistics
 from tillhouse.plans.sales_facts import append_new_sales, hold_waiting_sales, with_waiting_sales
 from tillhouse.plans.summaries import refresh_summaries
 from tillhouse.plans.validation import require_balance, validate_run
-from tillhouse.session import materialize, run_together
+from tillhouse.session import HASH_JOINS, default_settings, materialize, run_together
 from tillhouse.sources.files import Folder
 from tillhouse.sources.landing import scan_source
 from tillhouse.sources.warehouse import Warehouse, batch_label
@@ -118,7 +118,7 @@ def run_nightly(
         DataError: if what the night stored fails its checks. No watermark has moved then.
     """
     warehouse = Warehouse(spark, root)
-    with BatchLog(warehouse, BATCH_NAME) as log:
+    with default_settings(spark, HASH_JOINS), BatchLog(warehouse, BATCH_NAME) as log:
         night = _Night(warehouse, sources, run_ts, calendar or Calendar.for_run(run_ts), lookback)
         phases = {
             "extract": night.extract_steps,

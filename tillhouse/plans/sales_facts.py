@@ -24,6 +24,7 @@ from tillhouse.operators.sales import (
     screen_for_merge,
     to_facts,
 )
+from tillhouse.operators.sieve import sift
 from tillhouse.plans.facts import Write, next_key, write_facts
 from tillhouse.plans.maintenance import refresh_statistics
 from tillhouse.session import materialize, run_together, store_if_large
@@ -109,7 +110,13 @@ def with_waiting_sales(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     table = warehouse.table(WAITING_SALES)
     if not table.exists():
         return staged
-    return staged.unionByName(materialize(new_members(table.read(), staged, "transaction_id")))
+    return staged.unionByName(materialize(_not_among(table.read(), staged)))
+
+
+def _not_among(waiting: DataFrame, sales: DataFrame) -> DataFrame:
+    """The waiting sales of other transactions. Of many ``sales``, few need to be compared."""
+    maybe_waiting, _ = sift(sales, waiting, ["transaction_id"])
+    return new_members(waiting, maybe_waiting, "transaction_id")
 
 
 def hold_waiting_sales(
@@ -122,7 +129,7 @@ def hold_waiting_sales(
     table = warehouse.table(WAITING_SALES)
     held = rejected.where("reason IN ('unknown_store', 'unknown_product')")
     if tried is not None and table.exists():
-        held = union_branches(held, new_members(table.read(), tried, "transaction_id"))
+        held = union_branches(held, _not_among(table.read(), tried))
     table.replace(held.hint("rebalance"))
 
 

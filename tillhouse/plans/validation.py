@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import DataError
 from tillhouse.functions.dates import date_key_of, day_of, moment
 from tillhouse.operators.load_checks import FAULTS, Loads, night_verdicts
-from tillhouse.operators.lookups import Dimensions, new_members
+from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.sales import facts_near
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse, batch_label
@@ -24,9 +24,7 @@ def audit_loads(
     warehouse: Warehouse, loads: Loads, dims: Dimensions, run_ts: datetime, only: date | None = None
 ) -> DataFrame:
     """Write and return the counts and the verdict of every night, or of ``only`` one."""
-    verdicts = night_verdicts(loads, dims)
-    if only:
-        verdicts = verdicts.where(F.col("night") == only)
+    verdicts = night_verdicts(loads, dims, only)
     stored = warehouse.table(LOAD_CHECKS).replace_partition(verdicts, batch_label(run_ts))
     return stored.drop("batch")
 
@@ -54,14 +52,14 @@ def validate_run(
         lambda: facts_near(facts, offered),
     )
     on_those_days = F.col("date_key").isin([date_key_of(day) for (day,) in days])
-    excused = rejected.where("reason NOT IN ('duplicate', 'already_loaded')")
     versions = dims.customer.where(F.col("is_current") | (F.col("end_date") == now))
     made_now = F.when(F.col("record_created_date") == now, now)
     loads = Loads(
-        staged=new_members(offered, excused, "transaction_id").withColumn("extract_date", now),
+        staged=offered.withColumn("extract_date", now),
         facts=facts.where(on_those_days & (F.col("load_date") == now)),
         all_facts=nearby.withColumn("load_date", now),
         versions=versions.withColumn("record_created_date", made_now),
+        excused=rejected.where("reason NOT IN ('duplicate', 'already_loaded')"),
     )
     for night in audit_loads(warehouse, loads, dims, run_ts, run_ts.date()).collect():
         if not night.passed:

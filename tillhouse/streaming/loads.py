@@ -15,7 +15,13 @@ from tillhouse.operators.history import scd2_replay
 from tillhouse.operators.lookups import Dimensions
 from tillhouse.operators.sales import screen_arrivals
 from tillhouse.plans.sales_facts import append_new_sales, hold_waiting_sales
-from tillhouse.session import broadcast_if_small, control_rows, materialize
+from tillhouse.session import (
+    HASH_JOINS,
+    broadcast_if_small,
+    control_rows,
+    default_settings,
+    materialize,
+)
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.state import StateTable, for_each_batch, stream_folder
 from tillhouse.tables import CUSTOMER, DIM_CUSTOMER, FACT_SALES
@@ -35,7 +41,8 @@ def merge_arriving_sales(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         current, label = dims or warehouse.dimensions(), f"stream-{batch_id}"
-        append_new_sales(warehouse, batch, current, clock(), screen_arrivals, label)
+        with default_settings(batch.sparkSession, HASH_JOINS):
+            append_new_sales(warehouse, batch, current, clock(), screen_arrivals, label)
         rejected = warehouse.quarantine(FACT_SALES.name).read_partition(label)
         hold_waiting_sales(warehouse, rejected, tried=batch)
 
