@@ -12,7 +12,7 @@ from tillhouse.operators.inventory import screen_stock
 from tillhouse.operators.load_checks import FAULTS, SIZES, Loads, night_verdicts
 from tillhouse.operators.lookups import lookup_customer_key
 from tillhouse.operators.ordered import MeasuredRanges
-from tillhouse.operators.sales import screen_arrivals, screen_for_merge
+from tillhouse.operators.sales import facts_near, screen_arrivals, screen_for_merge
 from tillhouse.operators.sieve import Sieve
 from tillhouse.operators.summaries import monthly_segment_totals
 from tillhouse.plans import sales_facts
@@ -251,3 +251,14 @@ def test_a_delivery_in_one_file_is_read_by_several_tasks(spark):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
         sizes = values(spark.read.parquet(folder).groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 200_000 and max(sizes) < 100_000
+
+
+@pytest.mark.usefixtures("few_broadcast_rows")
+def test_a_late_sale_does_not_shuffle_all_the_facts_since(spark):
+    facts = many(spark, "fact_sales", 5 * ROWS, transaction_id="100000 + id")
+    sales = many(spark, "pos_sales", 4_000, transaction_id="IF(id = 0, 100000, 200000 + id)")
+    near = facts_near(facts, sales).select("transaction_id").distinct()
+    assert rows_shuffled(near) < 4_000
+    assert values(near.join(sales, "transaction_id"), "transaction_id") == ["100000"]
+    screened = screen_for_merge(sales, facts, dimensions(spark))
+    assert values(screened.groupBy("reason").count()) == [(None, 3_999), ("already_loaded", 1)]

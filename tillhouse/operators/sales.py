@@ -148,8 +148,8 @@ class _Batch:
         self.hot, buckets = probe_keys(staged, _TRANSACTION, ends, size, drawn)
         self._sample = [bucket.drawn for bucket in buckets[:_SAMPLED_IDS]]
         self._ends = [end for bucket in buckets for end in bucket.ends if end is not None]
-        totals = [sum(bucket[name] or 0 for bucket in buckets) for name in ("rows", "size")]
-        self._is_small = fits_broadcast(staged.sparkSession, *totals)
+        self._rows, id_bytes = (sum(row[name] or 0 for row in buckets) for name in ("rows", "size"))
+        self._is_small = fits_broadcast(staged.sparkSession, self._rows, id_bytes)
 
     def rank_and_match(
         self,
@@ -198,9 +198,12 @@ class _Batch:
         lowest, highest = min(self._ends, default=None), max(self._ends, default=None)
         # Tills number their sales upwards, so Parquet statistics rule out most of a long history.
         in_range = facts.where(F.col("transaction_id").between(lowest, highest))
-        if not self._is_small:
-            return in_range
-        return in_range.join(F.broadcast(self._ids), _TRANSACTION, "left_semi")
+        if self._is_small:
+            return in_range.join(F.broadcast(self._ids), _TRANSACTION, "left_semi")
+        # A single late or waiting sale stretches the range over all the facts since.
+        if in_range.count() > 2 * self._rows:
+            return Sieve(self._ids, _TRANSACTION).candidates(in_range)
+        return in_range
 
 
 def facts_near(facts: DataFrame, staged: DataFrame) -> DataFrame:
