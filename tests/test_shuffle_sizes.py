@@ -15,7 +15,7 @@ from tillhouse.operators.ordered import MeasuredRanges
 from tillhouse.operators.sales import facts_near, screen_arrivals, screen_for_merge
 from tillhouse.operators.sieve import Sieve
 from tillhouse.operators.summaries import monthly_segment_totals
-from tillhouse.plans import sales_facts
+from tillhouse.plans import sales_facts, validation
 from tillhouse.plans.bootstrap import import_tables
 from tillhouse.plans.cleansing import write_error_files
 from tillhouse.plans.nightly import Sources, run_nightly
@@ -262,3 +262,19 @@ def test_a_late_sale_does_not_shuffle_all_the_facts_since(spark):
     assert values(near.join(sales, "transaction_id"), "transaction_id") == ["100000"]
     screened = screen_for_merge(sales, facts, dimensions(spark))
     assert values(screened.groupBy("reason").count()) == [(None, 3_999), ("already_loaded", 1)]
+
+
+@pytest.mark.usefixtures("few_broadcast_rows")
+def test_checking_a_run_shuffles_each_new_fact_once(spark, warehouse, monkeypatch):
+    sales, asked = many(spark, "pos_sales", transaction_id="id"), []
+    sales_facts.append_new_sales(warehouse, sales, dimensions(spark), RUN)
+
+    def verdicts(loads, _, only):
+        asked.append(night_verdicts(loads, dimensions(spark), only))
+        return asked[-1]
+
+    monkeypatch.setattr(validation, "night_verdicts", verdicts)
+    validation.validate_run(warehouse, sales, warehouse.quarantine("fact_sales").read(), RUN)
+    grouped = [n for columns, n in shuffles(asked[0]) if {"transaction_id", "min"} <= columns]
+    assert grouped == [2 * ROWS]
+    assert values(asked[0], *SIZES, "passed") == [(ROWS, ROWS, True)]

@@ -27,14 +27,14 @@ class Loads(NamedTuple):
     Attributes:
         staged: sales that were offered, on the night of their ``extract_date``.
         facts: facts that were added, on the night of their ``load_date``.
-        all_facts: at least all facts of the transactions in either.
+        other_facts: at least all further facts of the transactions in either.
         versions: customer versions, made on the night of their ``record_created_date``.
         excused: transactions whose staged rows do not count.
     """
 
     staged: DataFrame
     facts: DataFrame
-    all_facts: DataFrame
+    other_facts: DataFrame
     versions: DataFrame
     excused: DataFrame | None = None
 
@@ -83,7 +83,9 @@ def _transaction_faults(
         F.count("sales_key").alias("facts"),
         F.min("sales_key").alias("lowest_key"),
     ]
-    known = loads.all_facts.selectExpr(
+    # The facts of the only night are among those seen, and need not be shuffled a second time.
+    unseen = facts.where(~F.col("night").eqNullSafe(only)) if only else facts
+    known = union_branches(unseen, loads.other_facts).selectExpr(
         "transaction_id", "sales_key AS any_key", "DATE(load_date) AS any_night", "false is_excused"
     )
     if loads.excused is not None:
@@ -96,7 +98,13 @@ def _transaction_faults(
     ]
     if only:
         both = union_branches(seen.where(F.col("night") == only), known).groupBy("transaction_id")
-        transactions = both.agg(F.max("night").alias("night"), *nightly, *overall)
+        has_own = F.expr("has_fact AND transaction_id IS NOT NULL")
+        transactions = both.agg(F.max("night").alias("night"), *nightly, *overall).withColumns(
+            {
+                "first_key": F.least("first_key", F.when(has_own, F.col("lowest_key"))),
+                "first_night": F.least("first_night", F.when(has_own, F.col("night"))),
+            }
+        )
     else:
         firsts = known.groupBy("transaction_id").agg(*overall)
         per_night = seen.groupBy(*of_night).agg(*nightly)

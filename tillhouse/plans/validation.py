@@ -52,12 +52,13 @@ def validate_run(
         lambda: facts_near(facts, offered),
     )
     on_those_days = F.col("date_key").isin([date_key_of(day) for (day,) in days])
+    is_new = on_those_days & (F.col("load_date") == now)
     versions = dims.customer.where(F.col("is_current") | (F.col("end_date") == now))
     made_now = F.when(F.col("record_created_date") == now, now)
     loads = Loads(
         staged=offered.withColumn("extract_date", now),
-        facts=facts.where(on_those_days & (F.col("load_date") == now)),
-        all_facts=nearby.withColumn("load_date", now),
+        facts=facts.where(is_new),
+        other_facts=nearby.where(~is_new.eqNullSafe(True)).withColumn("load_date", now),
         versions=versions.withColumn("record_created_date", made_now),
         excused=rejected.where("reason NOT IN ('duplicate', 'already_loaded')"),
     )

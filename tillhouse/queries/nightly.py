@@ -140,5 +140,5 @@ def validate_nightly_loads(
     """Pass or fail each past night, by its lost and doubled sales, orphans and broken versions."""
     staged, facts = scan_tables(spark, data_dir, "pos_sales", "fact_sales")
     dims = landed_dimensions(spark, data_dir, run_ts)
-    loads = Loads(staged, facts, all_facts=facts, versions=dims.customer)
+    loads = Loads(staged, facts, other_facts=facts.limit(0), versions=dims.customer)
     return audit_loads(new_warehouse(spark), loads, dims, run_ts)
