@@ -1,5 +1,7 @@
 """How much the loads shuffle and write. All sales, stock and customers are made up."""
 
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tillhouse.operators.lookups import lookup_customer_key
 from tillhouse.operators.ordered import MeasuredRanges
 from tillhouse.operators.sales import facts_near, screen_arrivals, screen_for_merge
 from tillhouse.operators.sieve import Sieve
-from tillhouse.operators.summaries import monthly_segment_totals
+from tillhouse.operators.summaries import monthly_segment_totals, sales_summary
 from tillhouse.plans import sales_facts, validation
 from tillhouse.plans.bootstrap import import_tables
 from tillhouse.plans.cleansing import write_error_files
@@ -278,3 +280,19 @@ def test_checking_a_run_shuffles_each_new_fact_once(spark, warehouse, monkeypatc
     grouped = [n for columns, n in shuffles(asked[0]) if {"transaction_id", "min"} <= columns]
     assert grouped == [2 * ROWS]
     assert values(asked[0], *SIZES, "passed") == [(ROWS, ROWS, True)]
+
+
+def test_summaries_add_amounts_of_any_size_exactly_as_longs(spark):
+    cases = [
+        ["0.01", "-999999.99", "1000000.00", "-1000000.01", "1999999.99", None],
+        ["9999999999999999.99"] * 12,
+        ["-9999999999999999.99", "0.05"],
+        [None],
+    ]
+    rows = [{"store_key": n, "cost": c and Decimal(c)} for n, cs in enumerate(cases) for c in cs]
+    facts = table(spark, "fact_sales", *rows)
+    summary = sales_summary(facts, ["store_key"])
+    assert not any("isEmpty" in columns for columns, _ in shuffles(summary))
+    plain = facts.groupBy("store_key").agg(F.sum("cost").cast("decimal(38,2)").alias("cost"))
+    assert summary.select(*plain.columns).dtypes == plain.dtypes
+    assert values(summary, *plain.columns) == values(plain)

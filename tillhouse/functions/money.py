@@ -35,6 +35,18 @@ def totals(*names: str) -> list[Column]:
     return [F.expr(f"CAST(sum({name}) AS {TOTAL}) AS {name}") for name in map(quoted, names)]
 
 
+def money_total(name: str) -> Column:
+    """The exact sum of a ``decimal(18,2)`` column, under the same name.
+
+    Spark adds decimals of up to eight digits as longs, and wider ones as objects, which is slow
+    and takes more room in a shuffle. So whole millions and the rest are added up apart.
+    """
+    amount = quoted(name)
+    millions = f"BIGINT({amount}) DIV 1000000"
+    rest = f"CAST(IF({millions} = 0, {amount}, {amount} % 1000000) AS decimal(8,2))"
+    return F.expr(f"CAST(sum({millions}) * 1000000BD + sum({rest}) AS {TOTAL}) AS {amount}")
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """An unrounded quotient; null if the denominator is zero or null."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

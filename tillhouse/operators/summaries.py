@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_of
-from tillhouse.functions.money import or_zero, ratio, totals
+from tillhouse.functions.money import money_total, or_zero, ratio, total, totals
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.operators.columns import union_branches
 from tillhouse.operators.key_bitmaps import join_bitmaps, key_bitmaps
@@ -21,6 +21,7 @@ from tillhouse.operators.lookups import current_members, enrich
 from tillhouse.operators.point_in_time import with_version_at
 from tillhouse.operators.statistics import DISTINCT_SKETCH_BITS
 from tillhouse.session import materialize
+from tillhouse.specs import MONEY
 from tillhouse.tables import CUSTOMER, UNKNOWN_KEY
 
 AMOUNTS = ("revenue", "discount_amount", "cost", "gross_profit", "net_revenue")
@@ -37,7 +38,11 @@ def sale_month() -> Column:
 def _measures(rows: DataFrame) -> list[Column]:
     """The additive measures, over single facts or over earlier summaries of them."""
     facts = F.sum("facts") if "facts" in rows.columns else F.count("*")
-    return [facts.alias("facts"), F.sum("quantity").alias("quantity"), *totals(*AMOUNTS)]
+    amounts = [
+        money_total(name) if rows.schema[name].dataType == MONEY else total(name).alias(name)
+        for name in AMOUNTS
+    ]
+    return [facts.alias("facts"), F.sum("quantity").alias("quantity"), *amounts]
 
 
 def sales_summary(
