@@ -77,6 +77,20 @@ def count_up_to(ascending: Column, length: int, value: Column) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
+def _with_range(rows: DataFrame, cuts: Column, length: int, value: Column) -> DataFrame:
+    """Add ``_range``: the :func:`count_up_to` of ``value``, compiled for any number of cuts.
+
+    A long bisection takes one projection per step, as Spark would interpret a loop row by row.
+    """
+    if length < _MAX_BRANCHES:
+        return rows.withColumn("_range", count_up_to(cuts, length, value))
+    count, rows = F.col("_range"), rows.withColumns({"_sought": value, "_range": F.lit(0)})
+    for bit in reversed(range(length.bit_length())):
+        reached = F.get(cuts, count + ((1 << bit) - 1)) <= F.col("_sought")
+        rows = rows.withColumn("_range", count + F.when(reached, 1 << bit).otherwise(0))
+    return rows.drop("_sought")
+
+
 class MeasuredRanges:
     """Ranges of stored rows, cut and counted from a read of their ``order`` columns alone.
 
@@ -109,7 +123,7 @@ class MeasuredRanges:
             first_days.setdefault(index, day)
             sizes[index] += count
         cuts = list(first_days.values())[1:]
-        self._range = count_up_to(F.lit(cuts), len(cuts), F.col(self._order[0]))
+        self._search = (F.lit(cuts), len(cuts), F.col(self._order[0]))
         self._sizes = dict(enumerate(sizes.values()))
 
     def _cut_by_sample(self, keys: DataFrame, total: int) -> None:
@@ -121,8 +135,8 @@ class MeasuredRanges:
             .first()
         )
         ascending = F.from_json(F.lit(cuts), ArrayType(keys.schema))
-        self._range = count_up_to(ascending, self._count - 1, packed(self._order))
-        self._sizes = dict(keys.groupBy(self._range).count().collect())
+        self._search = (ascending, self._count - 1, packed(self._order))
+        self._sizes = dict(_with_range(keys, *self._search).groupBy("_range").count().collect())
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle the measured rows, which may have gained columns, into a partition per range."""
@@ -135,7 +149,7 @@ class MeasuredRanges:
         return ordered.withColumn(name, number).drop("_range")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_range", self._range).repartitionById(self._count, "_range")
+        return _with_range(rows, *self._search).repartitionById(self._count, "_range")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

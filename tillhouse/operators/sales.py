@@ -7,7 +7,7 @@ and computes net revenue instead of trusting the till.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -42,6 +42,9 @@ from tillhouse.tables import FACT_SALES
 _TRANSACTION = ["transaction_id"]
 _SAMPLED_IDS = 64
 
+# While every input stays below its bound, no measure can reach the money limit.
+_SAFE_BELOW = {"quantity": 10**6, "unit_price": 10**8, "unit_cost": 10**8, "discount": 999}
+
 # New facts are numbered in the order in which they are stored.
 FACT_ORDER = ("date_key", "store_key", "product_key", "transaction_id")
 
@@ -82,22 +85,25 @@ def daily_units(sales: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _with_revenue(sales: DataFrame) -> DataFrame:
+def _revenue_measures() -> dict[str, Column]:
     revenue = F.expr("quantity * unit_price")
-    return sales.withColumns(
-        {
-            "discount_percent": F.col("discount"),
-            "revenue": revenue,
-            "discount_amount": to_cents(percent_of(revenue, "discount")),
-        }
-    )
+    return {"revenue": revenue, "discount_amount": to_cents(percent_of(revenue, "discount"))}
+
+
+def _flow_measures() -> dict[str, Column]:
+    gross = _revenue_measures()
+    discount = F.coalesce(gross["discount_amount"], F.lit(0))
+    return {**gross, "net_revenue": gross["revenue"] - discount}
+
+
+def _merge_measures() -> dict[str, Column]:
+    gross, cost = _revenue_measures(), F.expr("quantity * unit_cost")
+    return {**gross, "cost": cost, "gross_profit": gross["revenue"] - cost}
 
 
 def sales_revenue(sales: DataFrame) -> DataFrame:
     """The flow's measures. Net revenue is revenue less the discount, if there is one."""
-    return _with_revenue(sales).withColumn(
-        "net_revenue", F.expr("revenue - coalesce(discount_amount, 0)")
-    )
+    return sales.withColumns({"discount_percent": F.col("discount"), **_flow_measures()})
 
 
 def sales_profit(sales: DataFrame) -> DataFrame:
@@ -105,10 +111,10 @@ def sales_profit(sales: DataFrame) -> DataFrame:
 
     Gross profit is before discount, and net revenue is what the customer paid.
     """
-    return _with_revenue(sales).withColumns(
+    return sales.withColumns(
         {
-            "cost": F.expr("quantity * unit_cost"),
-            "gross_profit": F.expr("revenue - quantity * unit_cost"),
+            "discount_percent": F.col("discount"),
+            **_merge_measures(),
             "net_revenue": F.col("total_amount"),
         }
     )
@@ -122,9 +128,15 @@ def costed_sales(
     return sales_profit(star_join(sales, dims, "transaction_date", store, [*product, "unit_cost"]))
 
 
-def _too_large(*measures: str) -> dict[str, Column]:
-    largest = f"greatest({', '.join(f'abs({name})' for name in measures)})"
-    return {"amount_out_of_range": F.expr(largest) >= MONEY_LIMIT}
+def _too_large(measures: Mapping[str, Column], *inputs: str) -> dict[str, Column]:
+    """Wide decimals are slow, so the measures are worked out only if some input is very large."""
+    doubtful = F.expr(" OR ".join(_is_beyond(name, _SAFE_BELOW[name]) for name in inputs))
+    largest = F.greatest(*map(F.abs, measures.values()))
+    return {"amount_out_of_range": F.when(doubtful, largest) >= MONEY_LIMIT}
+
+
+def _is_beyond(name: str, bound: int) -> str:
+    return f"{name} >= {bound} OR {name} <= {-bound}"
 
 
 def _merge_checks(sales: DataFrame, dims: Dimensions) -> DataFrame:
@@ -132,12 +144,12 @@ def _merge_checks(sales: DataFrame, dims: Dimensions) -> DataFrame:
     rules = {
         "not_positive": ~is_positive(),
         **missing_key_rules(),
-        **_too_large("revenue", "discount_amount", "cost", "gross_profit"),
+        **_too_large(_merge_measures(), "quantity", "unit_price", "discount", "unit_cost"),
     }
     return with_reason(sales_profit(keyed), rules)
 
 
-class _Batch:
+class SalesBatch:
     """What one pass over the ids of staged sales tells of how to match them with the facts."""
 
     def __init__(self, staged: DataFrame):
@@ -148,8 +160,8 @@ class _Batch:
         self.hot, buckets = probe_keys(staged, _TRANSACTION, ends, size, drawn)
         self._sample = [bucket.drawn for bucket in buckets[:_SAMPLED_IDS]]
         self._ends = [end for bucket in buckets for end in bucket.ends if end is not None]
-        self._rows, id_bytes = (sum(row[name] or 0 for row in buckets) for name in ("rows", "size"))
-        self._is_small = fits_broadcast(staged.sparkSession, self._rows, id_bytes)
+        self.count, id_bytes = (sum(row[name] or 0 for row in buckets) for name in ("rows", "size"))
+        self._is_small = fits_broadcast(staged.sparkSession, self.count, id_bytes)
 
     def rank_and_match(
         self,
@@ -201,14 +213,14 @@ class _Batch:
         if self._is_small:
             return in_range.join(F.broadcast(self._ids), _TRANSACTION, "left_semi")
         # A single late or waiting sale stretches the range over all the facts since.
-        if in_range.count() > 2 * self._rows:
+        if in_range.count() > 2 * self.count:
             return Sieve(self._ids, _TRANSACTION).candidates(in_range)
         return in_range
 
 
 def facts_near(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """A cheaply found part of the facts that has all those of the staged transactions."""
-    return _Batch(staged).nearby(facts)
+    return SalesBatch(staged).nearby(facts)
 
 
 def screen_for_merge(staged: DataFrame, facts: DataFrame | None, dims: Dimensions) -> DataFrame:
@@ -217,7 +229,7 @@ def screen_for_merge(staged: DataFrame, facts: DataFrame | None, dims: Dimension
     Of a transaction's rows only the latest extract is considered. Without ``facts``, nothing
     counts as already loaded.
     """
-    batch, order = _Batch(staged), newest_first(staged, _TRANSACTION, "extract_date")
+    batch, order = SalesBatch(staged), newest_first(staged, _TRANSACTION, "extract_date")
     rules = {"duplicate": ~F.col("_first"), "already_loaded": F.col("_loaded")}
     rows = with_reason(batch.rank_and_match(order, facts), rules).drop("_first", "_loaded")
     if not batch.hot:
@@ -227,19 +239,22 @@ def screen_for_merge(staged: DataFrame, facts: DataFrame | None, dims: Dimension
     return union_branches(_merge_checks(open_rows, dims), settled)
 
 
-def screen_arrivals(staged: DataFrame, facts: DataFrame, dims: Dimensions) -> DataFrame:
+def screen_arrivals(
+    staged: DataFrame, facts: DataFrame, dims: Dimensions, measured: SalesBatch | None = None
+) -> DataFrame:
     """Like :func:`screen_for_merge`, but the earliest *loadable* row of a transaction wins.
 
     Facts are never updated, so this is the one choice that comes out the same wherever a stream
     is cut into batches. If no row is loadable, the latest one gives the transaction's reason.
+    A caller that has ``measured`` the staged rows already saves a read of them.
     """
     latest, *tie_breaks = newest_first(staged, _TRANSACTION, "extract_date")
     earliest_loadable = F.expr("IF(reason IS NULL, extract_date, NULL)")
     order = [F.isnotnull("reason"), earliest_loadable, latest, *tie_breaks]
     rules = {"already_loaded": F.col("_loaded"), "duplicate": ~F.col("_first")}
     store_repeats = not dims.store.groupBy("store_id").count().where("count > 1").isEmpty()
-    checked = partial(_merge_checks, dims=dims)
-    rows = _Batch(staged).rank_and_match(order, facts, checked, rank_all=store_repeats)
+    batch, checked = measured or SalesBatch(staged), partial(_merge_checks, dims=dims)
+    rows = batch.rank_and_match(order, facts, checked, rank_all=store_repeats)
     reason = F.coalesce(first_that_applies(rules), "reason")
     return rows.withColumn("reason", reason).drop("_first", "_loaded")
 
@@ -250,7 +265,7 @@ def screen_for_flow(staged: DataFrame, dims: Dimensions, run_ts: datetime) -> Da
     rules = {
         "not_positive": ~is_positive(),
         **missing_key_rules(),
-        **_too_large("revenue", "discount_amount", "net_revenue"),
+        **_too_large(_flow_measures(), "quantity", "unit_price", "discount"),
     }
     return with_reason(sales_revenue(lookup_required_keys(recent, dims, "transaction_date")), rules)
 

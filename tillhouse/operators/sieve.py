@@ -21,15 +21,16 @@ class Sieve:
     """
 
     def __init__(self, members: DataFrame, keys: Sequence[str]):
-        hashed = F.xxhash64(*keys)
-        (count,) = members.agg(F.approx_count_distinct(hashed)).first()
+        self._hash, hashed = F.xxhash64(*keys), F.col("_sieve_hash")
+        hashes = members.select(self._hash.alias("_sieve_hash"))
+        (count,) = hashes.agg(F.approx_count_distinct(hashed)).first()
         words = max(min(count // _KEYS_PER_WORD, max_broadcast_rows(members.sparkSession)), 1)
         places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
         bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
         self._word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
         self._mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
         self._table = materialize(
-            members.groupBy(self._word.alias("_word")).agg(F.bit_or(self._mask).alias("_bits"))
+            hashes.groupBy(self._word.alias("_word")).agg(F.bit_or(self._mask).alias("_bits"))
         )
 
     def candidates(self, rows: DataFrame) -> DataFrame:
@@ -41,9 +42,10 @@ class Sieve:
         return self._marked(rows).where("NOT _passes").drop("_passes")
 
     def _marked(self, rows: DataFrame) -> DataFrame:
-        found = rows.join(F.broadcast(self._table), self._word == F.col("_word"), "left")
+        hashed = rows.withColumn("_sieve_hash", self._hash)
+        found = hashed.join(F.broadcast(self._table), self._word == F.col("_word"), "left")
         passes = F.col("_bits").bitwiseAND(self._mask).eqNullSafe(self._mask)
-        return found.withColumn("_passes", passes).drop("_word", "_bits")
+        return found.withColumn("_passes", passes).drop("_sieve_hash", "_word", "_bits")
 
 
 def sift(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

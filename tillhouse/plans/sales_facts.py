@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -38,13 +39,16 @@ WAITING_SALES = TableSpec(
     "staging", "waiting_sales", tuple(f for f in STAGED_SALES.fields if f.name != "batch")
 )
 
+# Numbering new facts leaves them in the table's order, so writing them takes no second sort.
+_FACTS_IN_ORDER = replace(FACT_SALES, sort_by=())
 
-def _settle(screened: DataFrame, staged: DataFrame) -> Split:
+
+def _settle(screened: DataFrame, staged: DataFrame, count: int | None) -> Split:
     """Store screened rows once, without their measures. Rejects keep their staged columns."""
     checked = with_reason(screened, missing_value_rules(screened, FACT_SALES))
     rejected, inputs = F.isnotnull("reason"), [n for n in FACT_INPUTS if n in screened.columns]
     spare = [F.when(rejected, F.col(n)).alias(n) for n in staged.columns if n not in inputs]
-    stored = store_if_large(checked.select(*inputs, *spare, "reason"), staged)
+    stored = store_if_large(checked.select(*inputs, *spare, "reason"), staged, count)
     return Split(
         stored.where(~rejected).select(*inputs),
         stored.where(rejected).select(*staged.columns, "reason"),
@@ -63,11 +67,12 @@ class _Load:
         screened: DataFrame,
         staged: DataFrame,
         measures: Transform = sales_profit,
+        count: int | None = None,
     ):
-        self._warehouse, self._table = warehouse, warehouse.table(FACT_SALES)
+        self._warehouse, self._table = warehouse, warehouse.table(_FACTS_IN_ORDER)
         self._measures = measures
         self.split, self._first_key = run_together(
-            warehouse.spark, lambda: _settle(screened, staged), lambda: next_key(self._table)
+            warehouse.spark, lambda: _settle(screened, staged, count), lambda: next_key(self._table)
         )
 
     def write(
@@ -95,13 +100,15 @@ def append_new_sales(
     run_ts: datetime,
     screen: Callable[[DataFrame, DataFrame, Dimensions], DataFrame] = screen_for_merge,
     batch: str | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """Append the valid transactions that the table lacks, and return their facts.
 
     The table itself is the record of what is loaded, so a rerun adds only what a stopped attempt
-    left undone. Rows that are left out go to quarantine with their reason.
+    left undone. Rows that are left out go to quarantine with their reason. Passing the ``count`` of
+    the staged rows, if it is known, saves a read of them.
     """
-    load = _Load(warehouse, screen(staged, warehouse.read(FACT_SALES), dims), staged)
+    load = _Load(warehouse, screen(staged, warehouse.read(FACT_SALES), dims), staged, count=count)
     return load.write(dims, run_ts, StoredTable.append, batch)
 
 

@@ -123,12 +123,14 @@ def store(rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def store_if_large(rows: DataFrame, source: DataFrame) -> DataFrame:
+def store_if_large(rows: DataFrame, source: DataFrame, count: int | None = None) -> DataFrame:
     """Compute ``rows`` once, as compact Parquet if their ``source`` is large.
 
-    Few rows are only checkpointed: that is quicker and leaves no folder.
+    Few rows are only checkpointed: that is quicker and leaves no folder. The source is counted
+    unless its ``count`` is given.
     """
-    return store(rows, **COMPACT_PARQUET) if is_large(source) else materialize(rows)
+    large = is_large(source) if count is None else count > max_broadcast_rows(source.sparkSession)
+    return store(rows, **COMPACT_PARQUET) if large else materialize(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +14,7 @@ from tillhouse.operators.customers import customer_updates
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.history import scd2_replay
 from tillhouse.operators.lookups import Dimensions
-from tillhouse.operators.sales import screen_arrivals
+from tillhouse.operators.sales import SalesBatch, screen_arrivals
 from tillhouse.plans.sales_facts import append_new_sales, hold_waiting_sales
 from tillhouse.session import (
     HASH_JOINS,
@@ -41,10 +42,17 @@ def merge_arriving_sales(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         current, label = dims or warehouse.dimensions(), f"stream-{batch_id}"
+        # Any pass over a micro-batch, even a count, decodes all its columns. So it is measured
+        # once, and its ids are read back from where its rows were stored.
         with default_settings(batch.sparkSession, HASH_JOINS):
-            append_new_sales(warehouse, batch, current, clock(), screen_arrivals, label)
+            measured = SalesBatch(batch)
+            screen = partial(screen_arrivals, measured=measured)
+            added = append_new_sales(
+                warehouse, batch, current, clock(), screen, label, measured.count
+            )
         rejected = warehouse.quarantine(FACT_SALES.name).read_partition(label)
-        hold_waiting_sales(warehouse, rejected, tried=batch)
+        tried = added.select("transaction_id").union(rejected.select("transaction_id"))
+        hold_waiting_sales(warehouse, rejected, tried)
 
     return for_each_batch(sales, stream_folder(warehouse, "sales_facts"), handle)
 

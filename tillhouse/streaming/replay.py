@@ -15,8 +15,15 @@ from tillhouse.sources.files import ANY_FILE_AGE, Folder, listing_settings
 
 DELIVERIES = 3
 
-# A task reads whole row groups, and a delivery may lie in very few files.
-_ROW_GROUP_BYTES = 2 << 20
+# A task reads whole row groups, and a delivery may lie in very few files. In groups this small,
+# dictionaries take more time to build than they save.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20), "parquet.enable.dictionary": "false"}
+
+# A task that keeps a file open for each delivery need not sort its rows by delivery.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
+# Costly rows, such as replayed ones, arrive together. With a task per core, all wait for one.
+_TASKS_PER_CORE = 3
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
@@ -29,7 +36,8 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, process all that has arrived, and stop."""
     # No job here holds output back for a watermark, so a last batch without data is of no use.
     settings = {**listing_settings(spark), "spark.sql.streaming.noDataMicroBatches.enabled": False}
-    with default_settings(spark, settings):
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with default_settings(spark, {**settings, "spark.sql.files.minPartitionNum": tasks}):
         query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
@@ -54,7 +62,8 @@ def write_deliveries(rows: DataFrame, delivery: Column) -> list[str]:
     spark = rows.sparkSession
     parent = work_folder(spark, "deliveries")
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(parent)
+    with default_settings(spark, _UNSORTED_WRITES):
+        writer.options(**_SMALL_ROW_GROUPS).parquet(parent)
     names = [name for name in Folder(spark, parent).names() if name.startswith("delivery=")]
     if not names:
         names = ["delivery=0"]
